@@ -10,6 +10,11 @@ from pyspark.sql import functions as F
 UNKNOWN = "N/A"
 
 
+def quoted(identifier: str) -> str:
+    """A name of any spelling as Spark SQL text."""
+    return "`" + identifier.replace("`", "``") + "`"
+
+
 def clean_text(text: Column | str) -> Column:
     """Remove every CR and LF, then the spaces at both ends."""
     return F.trim(F.replace(F.replace(text, F.lit("\r")), F.lit("\n")))

@@ -108,12 +108,12 @@ def convert_int_dates(df: DataFrame, cols: Iterable[str], strict: bool = False)
     """
 
     def convert(col: str) -> Column:
-        number = F.col(col)
         if not strict:
-            return date_from_int(number)
+            return date_from_int(col)
+        number = F.col(col)
         failure = F.raise_error(F.concat(F.lit(f"{col} names no day: "), number.cast("string")))
         has_eight_digits = number.between(10_000_000, 99_999_999)
-        return F.coalesce(date_from_int(number), F.when(has_eight_digits, failure))
+        return F.coalesce(date_from_int(col), F.when(has_eight_digits, failure))
 
     return df.withColumns({col: convert(col) for col in cols})
 

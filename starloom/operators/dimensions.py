@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from starloom.functions.text import UNKNOWN
 from starloom.operators.joins import lookup
 from starloom.operators.ordering import number_rows
+from starloom.sources.scratch import materialize
 
 
 class Link(NamedTuple):
@@ -73,3 +74,33 @@ def resolve_surrogate_keys(fact: DataFrame, links: Iterable[Link]) -> DataFrame:
         on = {link.fact_column: link.natural_key}
         fact = lookup_attributes(fact, link.dimension, on, [link.surrogate_key]).select(*in_place)
     return fact
+
+
+def merge_members(
+    stored: DataFrame, incoming: DataFrame, key: str, natural_key: str, order_by: Sequence[str]
+) -> DataFrame:
+    """Overwrite a dimension's members with ``incoming`` ones while every stored ``key`` stays valid.
+
+    ``incoming`` has one row per natural key, which meets the stored row with the greatest key.
+    The added ``status`` is unchanged, updated, retired if nothing came, or inserted for new
+    members, whose keys follow the stored ones in the given order. Other stored rows, whose natural
+    key is null or taken, remain for the facts that point at them, with a null status.
+    """
+    attributes = F.struct(*incoming.columns)
+    heads = stored.dropna(subset=[natural_key]).groupBy(natural_key).agg(F.max(key).alias(key))
+    arrivals = incoming.select(natural_key, attributes.alias("_new"))
+    paired = materialize(heads.join(arrivals, natural_key, "full"), "members")
+
+    old, new = F.col("_old"), F.col("_new")
+    status = F.when(new.isNull(), "retired").when(new == old, "unchanged").otherwise("updated")
+    kept = (
+        stored.select(key, attributes.alias("_old"))
+        .join(paired, key, "left")
+        .withColumn("status", F.when(F.isnotnull(natural_key), status))
+        .withColumn("_new", F.coalesce(new, old))
+        .select(key, "_new.*", "status")
+    )
+    last_key = stored.agg(F.coalesce(F.max(key), F.lit(0))).first()[0]
+    unknown = paired.where(F.isnull(key)).select("_new.*")
+    inserted = assign_surrogate_key(unknown, key, order_by, after=last_key)
+    return kept.unionByName(inserted.withColumn("status", F.lit("inserted")))

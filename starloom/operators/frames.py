@@ -2,18 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import json
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of all frames, matching columns by name."""
-    return reduce(lambda stacked, frame: stacked.unionByName(frame), frames)
+    """All rows of all frames, matching columns by name; a column that a frame lacks is null."""
+    return reduce(lambda top, frame: top.unionByName(frame, allowMissingColumns=True), frames)
 
 
 def labelled(df: DataFrame, **labels: object) -> DataFrame:
     """Put constant columns, such as the name of the source table, before the others."""
     return df.select(*[F.lit(value).alias(name) for name, value in labels.items()], "*")
+
+
+def constant_rows(
+    spark: SparkSession, rows: Iterable[Mapping[str, object]], schema: str
+) -> DataFrame:
+    """A handful of known rows. Unlike ``createDataFrame``, this starts no Python workers."""
+    text = F.lit(json.dumps(list(rows), default=str))
+    records = F.from_json(text, ArrayType(StructType.fromDDL(schema)), {"mode": "FAILFAST"})
+    return spark.range(1, numPartitions=1).select(F.inline(records))

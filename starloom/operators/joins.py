@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +10,7 @@ from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
 from starloom.functions.measures import add_up, total
 
-BROADCAST_BYTES = 256 * 2**20
+BROADCAST_BYTES = 128 * 2**20
 ROWS_PER_TASK = 1_000_000
 
 
@@ -48,11 +47,6 @@ def spread_join(
     return joined.drop("_route", "_right_route", *aliases.values())
 
 
-class _Size(NamedTuple):
-    bytes: int
-    largest_key_rows: int
-
-
 def _cell_bytes(field: StructField) -> Column:
     if isinstance(field.dataType, (StringType, BinaryType)):
         return 8 + F.coalesce(F.octet_length(field.name), F.lit(0))
@@ -61,36 +55,42 @@ def _cell_bytes(field: StructField) -> Column:
     return 8 + F.coalesce(F.octet_length(F.to_json(field.name)), F.lit(0))
 
 
-def _measure(df: DataFrame, keys: Sequence[str]) -> _Size:
-    row_bytes = 16 + add_up(_cell_bytes(field) for field in df.schema)
-    per_key = df.groupBy(*keys).agg(F.sum(row_bytes).alias("_bytes"), F.count("*").alias("_rows"))
-    return _Size(*per_key.agg(total("_bytes"), F.coalesce(F.max("_rows"), F.lit(0))).first())
+def _measured_bytes(df: DataFrame) -> int:
+    return df.agg(total(16 + add_up(map(_cell_bytes, df.schema)))).first()[0]
+
+
+def _estimated_bytes(df: DataFrame) -> int:
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def _planner_broadcast_limit(df: DataFrame) -> int:
+def _automatic_broadcast_bytes(df: DataFrame) -> int:
     return df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def _planner_estimate(df: DataFrame) -> int:
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def _keys_with_more_rows(df: DataFrame, keys: Sequence[str], than: int) -> DataFrame:
+    counts = df.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    return counts.where(F.col("_rows") > than).drop("_rows")
 
 
-def lookup(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+def lookup(left: DataFrame, right: DataFrame, on: Sequence[str], unique: bool = False) -> DataFrame:
     """Left join on like-named columns, carried out in the way that suits the size of ``right``.
 
     Unless Spark already knows it to be small, ``right`` is measured. Up to ``BROADCAST_BYTES``
     it is broadcast, which spares ``left`` a shuffle. Beyond that both sides are shuffled and hot
     keys are split. An outer join can only be split on its left, so when one key is hot on the
-    right, matched and unmatched rows are found separately.
+    right, matched and unmatched rows are found separately. ``unique`` rules that case out.
     """
-    right = right.dropna(subset=list(on))
-    limit = _planner_broadcast_limit(right)
-    if _planner_estimate(right) <= limit:
-        return left.join(right, list(on), "left")
-    size = _measure(right, on)
-    if size.largest_key_rows > ROWS_PER_TASK:
-        unmatched = spread_join(left, right.select(*on).distinct(), on, "left_anti")
-        return spread_join(left, right, on).unionByName(unmatched, allowMissingColumns=True)
-    if limit >= 0 and size.bytes <= BROADCAST_BYTES:
-        return left.join(F.broadcast(right), list(on), "left")
-    return spread_join(left, right, on, "left")
+    on = list(on)
+    right = right.dropna(subset=on)
+    automatic = _automatic_broadcast_bytes(right)
+    if _estimated_bytes(right) <= automatic:
+        return left.join(right, on, "left")
+    if len(right.columns) == len(on):
+        # With no columns to add, the join has an effect only through the keys that repeat.
+        right = spread_join(right, _keys_with_more_rows(right, on, than=1), on, "left_semi")
+    if automatic >= 0 and _measured_bytes(right) <= BROADCAST_BYTES:
+        return left.join(F.broadcast(right), on, "left")
+    if unique or _keys_with_more_rows(right, on, than=ROWS_PER_TASK).isEmpty():
+        return spread_join(left, right, on, "left")
+    unmatched = spread_join(left, right.select(*on).distinct(), on, "left_anti")
+    return spread_join(left, right, on).unionByName(unmatched, allowMissingColumns=True)

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, StringType, StructField, TimestampNTZType
 
 from starloom.functions.dates import date_from_int
-from starloom.functions.measures import total
+from starloom.functions.measures import add_up, total
 from starloom.functions.text import is_padded
+from starloom.operators.frames import constant_rows
 
 
 def _record(**fields: Column) -> Column:
@@ -22,6 +23,29 @@ def _as_text(value: Column, field: StructField) -> Column:
     return F.substring_index(text, ".", 1) if isinstance(field.dataType, TimestampNTZType) else text
 
 
+def _total_over(cols: Iterable[str], per_cell: Callable[[str], Column]) -> Column:
+    return add_up(total(per_cell(col).cast("long")) for col in cols).cast("long")
+
+
+def _text_columns(df: DataFrame) -> list[str]:
+    return [field.name for field in df.schema if isinstance(field.dataType, StringType)]
+
+
+def null_cells(df: DataFrame) -> Column:
+    """An aggregate: the number of nulls in all columns."""
+    return _total_over(df.columns, F.isnull)
+
+
+def text_chars(df: DataFrame) -> Column:
+    """An aggregate: the number of characters in all text columns."""
+    return _total_over(_text_columns(df), F.length)
+
+
+def cells_equal_to(df: DataFrame, text: str) -> Column:
+    """An aggregate: how often any text column holds exactly ``text``."""
+    return _total_over(_text_columns(df), lambda col: F.equal_null(col, F.lit(text)))
+
+
 def profile_columns(df: DataFrame, max_lengths: Mapping[str, int]) -> DataFrame:
     """One row per column: nulls, exact distinct values, range and, for text, padding and length.
 
@@ -63,14 +87,12 @@ def profile_columns(df: DataFrame, max_lengths: Mapping[str, int]) -> DataFrame:
         ).alias("found")
     )
     declared = [
-        _record(
-            position=F.lit(position),
-            column_name=F.lit(field.name),
-            is_text=F.lit(isinstance(field.dataType, StringType)),
-        )
-        for position, field in enumerate(df.schema)
+        {"position": position, "column_name": col, "is_text": col in _text_columns(df)}
+        for position, col in enumerate(df.columns)
     ]
-    columns = df.sparkSession.range(1, numPartitions=1).select(F.inline(F.array(*declared)))
+    columns = constant_rows(
+        df.sparkSession, declared, "position INT, column_name STRING, is_text BOOLEAN"
+    )
 
     def count(name: str) -> Column:
         return F.coalesce(f"found.{name}", F.lit(0))
@@ -88,11 +110,13 @@ def profile_columns(df: DataFrame, max_lengths: Mapping[str, int]) -> DataFrame:
     )
 
 
-def _comparable(old: Column, before: StructField, after: StructField) -> Column:
+def _comparable(old: str, before: StructField, after: StructField) -> Column:
     """An old value in the type of the new one, where a date was made from it."""
     if not isinstance(after.dataType, DateType):
-        return old
-    return date_from_int(old) if isinstance(before.dataType, IntegralType) else old.cast("date")
+        return F.col(old)
+    if isinstance(before.dataType, IntegralType):
+        return date_from_int(old)
+    return F.col(old).cast("date")
 
 
 def count_changes(df: DataFrame, original: str) -> DataFrame:
@@ -103,8 +127,9 @@ def count_changes(df: DataFrame, original: str) -> DataFrame:
     """
 
     def counts(before: StructField) -> Column:
-        old, new = F.col(original)[before.name], F.col(before.name)
-        is_same_value = new.eqNullSafe(_comparable(old, before, df.schema[before.name]))
+        old_name = f"{original}.{before.name}"
+        old, new = F.col(old_name), F.col(before.name)
+        is_same_value = new.eqNullSafe(_comparable(old_name, before, df.schema[before.name]))
         filled = F.count_if(old.isNull() & new.isNotNull())
         nulled = F.count_if(old.isNotNull() & new.isNull())
         changed = F.count_if(old.isNotNull() & new.isNotNull() & ~is_same_value)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -22,6 +24,15 @@ class Folder:
         """Whether there is a file or folder of that name."""
         return self._file_system.exists(self._at(name))
 
+    def count(self, pattern: str) -> int:
+        """How many files and folders match a glob pattern."""
+        return len(self._file_system.globStatus(self._at(pattern)) or ())
+
+    def names(self, pattern: str = "*") -> list[str]:
+        """The names, without their parents, of the files and folders that match a glob pattern."""
+        matches = self._file_system.globStatus(self._at(pattern)) or ()
+        return [match.getPath().getName() for match in matches]
+
     def make(self, name: str = "") -> None:
         """Create a subfolder, or this folder, along with its parents."""
         self._file_system.mkdirs(self._at(name))
@@ -33,6 +44,16 @@ class Folder:
         self._file_system.deleteOnExit(self._at(name))
         return f"{self.path}/{name}"
 
+    @contextmanager
+    def temporary(self, label: str) -> Iterator[str]:
+        """Create a uniquely named subfolder that is removed when the block ends."""
+        name = f"{label}-{uuid4().hex}"
+        self.make(name)
+        try:
+            yield f"{self.path}/{name}"
+        finally:
+            self._file_system.delete(self._at(name), True)
+
     def rename(self, name: str, new_name: str) -> None:
         """Give a file or folder a name that is still free."""
         if self.exists(new_name):

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 from uuid import uuid4
 
@@ -31,13 +33,17 @@ def shared_folder(spark: SparkSession) -> str:
     return _single_machine_folder()
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path below the shared folder that lasts until the application ends."""
+def _application_folder(spark: SparkSession) -> str:
     shared = shared_folder(spark)
     owner = (spark.sparkContext.applicationId, shared)
     if owner not in _application_folders:
         _application_folders[owner] = Folder(spark, shared).make_temporary("starloom")
-    return f"{_application_folders[owner]}/{label}-{uuid4().hex}"
+    return _application_folders[owner]
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """An unused path below the shared folder that lasts until the application ends."""
+    return f"{_application_folder(spark)}/{label}-{uuid4().hex}"
 
 
 def materialize(df: DataFrame, label: str) -> DataFrame:
@@ -48,3 +54,11 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     path = scratch_path(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def staged(spark: SparkSession, df: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize`` for the length of a block, so that a stream leaves nothing behind."""
+    with Folder(spark, _application_folder(spark)).temporary("staged") as path:
+        df.write.parquet(f"{path}/rows")
+        yield spark.read.schema(df.schema).parquet(f"{path}/rows")
