@@ -1 +1 @@
-"""The sales warehouse itself: its schemas, layers, checks, reports and incremental loads."""
+"""The sales warehouse itself: its schemas, its cleansing rules, its star and their loads."""
