@@ -18,17 +18,13 @@ _LOOSE_DATE = rf"\A({YEAR_PATTERN}([-.])\d{{1,2}}\2\d{{1,2}}){TIME_PATTERN}\z"
 def date_from_int(number: str) -> Column:
     """The day that a column of ``yyyyMMdd`` integers names; null for any other integer.
 
-    Arithmetic is ten times cheaper than printing the number and parsing the text.
+    Arithmetic is many times cheaper than printing the number and parsing the text. ``make_date``
+    has no form that tolerates an impossible day, and adding no days with ``try_add`` gives it one.
+    Spelling out the calendar instead makes stages too long for the JVM to compile.
     """
     name = ".".join(map(quoted, number.split(".")))
-    year, month, day = f"int({name} div 10000)", f"int({name} div 100 % 100)", f"int({name} % 100)"
-    is_leap = f"{year} % 4 = 0 AND ({year} % 100 != 0 OR {year} % 400 = 0)"
-    last_day = f"if({month} = 2, if({is_leap}, 29, 28), if({month} IN (4, 6, 9, 11), 30, 31))"
-    is_real = (
-        f"{name} BETWEEN 10000000 AND 99999999 AND {month} BETWEEN 1 AND 12"
-        f" AND {day} BETWEEN 1 AND {last_day}"
-    )
-    return F.expr(f"if({is_real}, make_date({year}, {month}, {day}), NULL)")
+    day = f"make_date(int({name} div 10000), int({name} div 100 % 100), int({name} % 100))"
+    return F.expr(f"if({name} >= 10000101 AND {name} <= 99991231, try_add({day}, 0), NULL)")
 
 
 def date_from_loose_text(text: Column) -> Column:

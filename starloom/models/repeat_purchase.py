@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import date, timedelta
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,6 +50,20 @@ def _histories(sales: DataFrame, cutoffs: list[date], horizon_days: int) -> Data
     )
 
 
+def _fit_probability(examples: DataFrame) -> Column:
+    """The learned chance of ``bought_again``, as an expression of ``features``."""
+    count, returned = examples.agg(F.count("*"), F.count_if("bought_again")).first()
+    if returned in (0, count):
+        return F.lit((returned + 1) / (count + 2))
+    training = examples.select(
+        array_to_vector("features").alias("features"), F.expr("double(bought_again) AS label")
+    )
+    model = LogisticRegression(regParam=1e-3 + 1 / count, maxIter=25).fit(training)
+    weights = enumerate(model.coefficients.toArray().tolist())
+    terms = [f"{model.intercept}D", *(f"{weight}D * features[{at}]" for at, weight in weights)]
+    return F.expr(f"1 / (1 + exp(-({' + '.join(terms)})))")
+
+
 def predict_repeat_purchases(sales: DataFrame, cutoff: date, horizon_days: int) -> DataFrame:
     """Each earlier buyer's ``probability`` of an order within ``horizon_days`` from ``cutoff``.
 
@@ -59,20 +73,11 @@ def predict_repeat_purchases(sales: DataFrame, cutoff: date, horizon_days: int)
     """
     lags = {0, horizon_days, max(horizon_days, 365)}
     cutoffs = [cutoff - timedelta(days=lag) for lag in sorted(lags)]
-    histories = materialize(_histories(sales, cutoffs, horizon_days), "histories").withColumns(
-        {"features": array_to_vector("features"), "label": F.col("bought_again").cast("double")}
-    )
+    histories = materialize(_histories(sales, cutoffs, horizon_days), "histories")
     is_present = F.col("cutoff") == cutoff
-    present, past = histories.where(is_present), histories.where(~is_present)
-
-    examples, returned = past.agg(F.count("*"), F.count_if("bought_again")).first()
-    if 0 < returned < examples:
-        model = LogisticRegression(regParam=1e-3 + 1 / examples, maxIter=40, tol=1e-7).fit(past)
-        present, probability = model.transform(present), vector_to_array("probability")[1]
-    else:
-        probability = F.lit((returned + 1) / (examples + 2))
-    return present.select(
-        "sls_cust_id", "last_order_date", "bought_again", probability.alias("probability")
+    probability = _fit_probability(histories.where(~is_present)).alias("probability")
+    return histories.where(is_present).select(
+        "sls_cust_id", "last_order_date", "bought_again", probability
     )
 
 

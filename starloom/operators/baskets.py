@@ -10,7 +10,7 @@ order number, is not: it only confirms the candidates that other baskets propose
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,81 +20,105 @@ from starloom.operators.joins import spread_join
 from starloom.operators.ranks import top_per_key
 from starloom.sources.scratch import materialize
 
-# The most items of one basket that a task pairs up at once.
-TILE_ITEMS = 256
+# A basket with more rows than this is oversized, and is never gathered in one place.
+ORDINARY_SIZE = 256
 
 
-def basket_items(df: DataFrame, basket: str, item: str) -> DataFrame:
-    """The distinct, non-null rows of ``basket`` and ``item``, computed now."""
-    return materialize(df.select(basket, item).toDF("basket", "item").dropna().distinct(), "baskets")
+class Baskets:
+    """Rows of ``basket`` and ``item``, stored as one list per ordinary basket and as rows otherwise.
 
+    Repeated rows count once, and rows with a null count not at all.
+    """
 
-def _paired(left: DataFrame, right: DataFrame, tile: list[str]) -> DataFrame:
-    partners = right.withColumnRenamed("item", "partner").hint("merge")
-    return left.join(partners, tile).where("item < partner")
+    def __init__(self, rows: DataFrame, prefix: Sequence[str] = (), all_ordinary: bool = False):
+        self.prefix = list(prefix)
+        group = self._group = ["basket", *prefix]
+        rows = rows.dropna()
+        self._oversized: DataFrame | None = None
+        if not all_ordinary:
+            sizes = rows.groupBy(*group).agg(F.count("*").alias("size"))
+            sizes = materialize(sizes.where(F.col("size") > ORDINARY_SIZE), "sizes")
+            if not sizes.isEmpty():
+                self._oversized = materialize(spread_join(rows, sizes, group).distinct(), "oversized")
+                rows = spread_join(rows, sizes, group, "left_anti")
+        items = F.sort_array(F.collect_set("item")).alias("items")
+        self._ordinary = materialize(rows.groupBy(*group).agg(items), "baskets")
+
+    @property
+    def all_ordinary(self) -> bool:
+        """Whether no basket is oversized."""
+        return self._oversized is None
+
+    def count(self) -> int:
+        """The number of baskets."""
+        oversized = 0 if self.all_ordinary else self._oversized.select("basket").distinct().count()
+        return self._ordinary.count() + oversized
+
+    def item_counts(self) -> DataFrame:
+        """Each ``item`` with the number of ``baskets`` that hold it."""
+        items = self._ordinary.select(F.explode("items").alias("item"))
+        if not self.all_ordinary:
+            items = items.union(self._oversized.select("item"))
+        return items.groupBy("item").agg(F.count("*").alias("baskets"))
+
+    def pairs(self, min_baskets: int) -> DataFrame:
+        """Every occurrence of every pair ``item`` < ``partner`` that can reach ``min_baskets``."""
+        firsts = self._ordinary.selectExpr("*", "posexplode(items) AS (place, item)")
+        partners = "explode(slice(items, place + 2, size(items))) AS partner"
+        ordinary = firsts.selectExpr(*self._group, "item", partners)
+        return ordinary if self.all_ordinary else self._with_oversized(ordinary, min_baskets)
+
+    def _with_oversized(self, ordinary: DataFrame, min_baskets: int) -> DataFrame:
+        """Add the occurrences in oversized baskets to those in ``ordinary`` ones.
+
+        Each item holds back its ``min_baskets - 1`` largest oversized baskets. A frequent pair
+        shares more than that, so its smallest shared basket is held back by neither item and
+        proposes it. The held-back baskets are then searched for the proposed pairs only.
+        """
+        group, oversized = self._group, self._oversized
+        by_size = [F.desc("size"), "basket"]
+        held = top_per_key(oversized, [*self.prefix, "item"], by_size, min_baskets - 1, "place")
+        held = materialize(held.select(*group, "item"), "held")
+        proposing = spread_join(oversized, held, [*group, "item"], "left_anti")
+        proposed = ordinary.unionByName(_paired_in_tiles(proposing.drop("size"), group))
+        # Even with all held-back baskets, a pair that is proposed less often would fall short.
+        least = min_baskets - held.select("basket").distinct().count()
+        candidates = proposed.groupBy(*self.prefix, "item", "partner").count()
+        candidates = materialize(candidates.where(F.col("count") >= least).drop("count"), "pairs")
+
+        def held_back_by(holder: str, other: str) -> DataFrame:
+            holding = held.withColumnRenamed("item", holder)
+            tried = spread_join(candidates, holding, [*self.prefix, holder])
+            present = oversized.withColumnRenamed("item", other)
+            return spread_join(tried, present, [*group, other], "left_semi")
+
+        confirmed = held_back_by("item", "partner").unionByName(held_back_by("partner", "item"))
+        return proposed.unionByName(confirmed.distinct())
 
 
 def _paired_in_tiles(rows: DataFrame, group: list[str]) -> DataFrame:
-    """Pairs within groups of any ``size``, each pair of an item range and another in one tile."""
-    ranges = divide_up(F.col("size"), TILE_ITEMS)
+    """Pairs in groups of any size: items fall into ranges, and two ranges make one task's tile."""
+    needed = divide_up(F.count("*"), ORDINARY_SIZE).alias("ranges")
+    rows, ranges = spread_join(rows, rows.groupBy(*group).agg(needed), group), F.col("ranges")
     own, each = F.pmod(F.xxhash64("item"), ranges), F.explode(F.sequence(F.lit(0), ranges - 1))
     left = rows.select(*group, "item", own.alias("row"), each.alias("column"))
-    right = rows.select(*group, "item", each.alias("row"), own.alias("column"))
-    return _paired(left, right, [*group, "row", "column"]).drop("row", "column")
-
+    right = rows.select(*group, F.expr("item AS partner"), each.alias("row"), own.alias("column"))
+    tiles = left.join(right.hint("merge"), [*group, "row", "column"])
+    return tiles.where("item < partner").drop("row", "column")
 
-def _pairs_despite_oversized(
-    rows: DataFrame, prefix: list[str], oversized: DataFrame, min_baskets: int
-) -> DataFrame:
-    """Every occurrence of every pair that can reach ``min_baskets``.
 
-    Each item holds back its ``min_baskets - 1`` largest oversized baskets. A frequent pair shares
-    more than that, so its smallest shared basket is held back by neither item and proposes it.
-    The held-back baskets are then searched for the proposed pairs only.
-    """
-    group = ["basket", *prefix]
-    ordinary = spread_join(rows, oversized, group, "left_anti")
-    large = materialize(spread_join(rows, oversized, group), "oversized")
-    by_size = [F.desc("size"), "basket"]
-    held = top_per_key(large, [*prefix, "item"], by_size, min_baskets - 1, "place")
-    held = held.select(*group, "item")
-    proposing = spread_join(large, held, [*group, "item"], "left_anti")
-    proposed = materialize(
-        _paired(ordinary, ordinary, group).unionByName(_paired_in_tiles(proposing, group)), "pairs"
-    )
-    candidates = proposed.drop("basket").distinct()
-
-    def held_back_by(holder: str, other: str) -> DataFrame:
-        tried = spread_join(candidates, held.withColumnRenamed("item", holder), [*prefix, holder])
-        present = large.withColumnRenamed("item", other)
-        return spread_join(tried, present, [*group, other], "left_semi")
-
-    confirmed = held_back_by("item", "partner").unionByName(held_back_by("partner", "item"))
-    return proposed.unionByName(confirmed.distinct())
-
-
-def frequent_sets(items: DataFrame, min_baskets: int) -> Iterator[DataFrame]:
+def frequent_sets(baskets: Baskets, min_baskets: int) -> Iterator[DataFrame]:
     """The sets that ``min_baskets`` baskets hold: a frame of pairs, one of triples, and so on.
 
-    ``items`` comes from ``basket_items``. Each frame has the members in ascending order as
-    ``item_1``, ``item_2``, ... and the number of ``baskets``, and is computed when it is asked for.
+    Each frame has the members in ascending order as ``item_1``, ``item_2``, ... and the number of
+    ``baskets``, and is computed when it is asked for.
     """
-    rows, prefix, has_oversized = items, [], True
     while True:
-        group = ["basket", *prefix]
-        if has_oversized:
-            sizes = rows.groupBy(*group).agg(F.count("*").alias("size"))
-            oversized = materialize(sizes.where(F.col("size") > TILE_ITEMS), "sizes")
-            has_oversized = not oversized.isEmpty()
-        if has_oversized:
-            pairs = _pairs_despite_oversized(rows, prefix, oversized, min_baskets)
-        else:
-            pairs = _paired(rows, rows, group)
-
-        prefix = [*prefix, f"item_{len(prefix) + 1}"]
+        prefix = [*baskets.prefix, f"item_{len(baskets.prefix) + 1}"]
         members = [*prefix, "item"]
-        grown = pairs.select(*group, "item", "partner").toDF("basket", *members)
+        grown = baskets.pairs(min_baskets).toDF("basket", *members)
         counts = grown.groupBy(*members).agg(F.count("*").alias("baskets"))
         frequent = materialize(counts.where(F.col("baskets") >= min_baskets), "sets")
         yield frequent.withColumnRenamed("item", f"item_{len(members)}")
-        rows = materialize(spread_join(grown, frequent, members, "left_semi"), "holders")
+        holders = spread_join(grown, frequent, members, "left_semi")
+        baskets = Baskets(holders, prefix, baskets.all_ordinary)

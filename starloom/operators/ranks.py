@@ -18,14 +18,10 @@ def histogram(df: DataFrame, keys: Sequence[str], value: str, *measures: Column)
     ``rows`` counts the key's rows that hold the value; ``below`` and ``above`` count those that
     hold a smaller and a greater one.
     """
-    counts = (
-        df.where(F.col(value).isNotNull())
-        .groupBy(*keys, value)
-        .agg(F.count("*").alias("rows"), *measures)
-    )
+    counts = df.groupBy(*keys, value).agg(F.count(value).alias("rows"), *measures)
     rows = F.col("rows")
     return with_running(
-        counts,
+        counts.where(rows > 0),
         keys,
         [value],
         integer_slices(value),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime
 from functools import cached_property
 
@@ -28,6 +28,7 @@ class Dataset:
     bronze: Snapshot
     silver: Snapshot
     gold: Snapshot
+    _derived: dict[str, DataFrame] = field(default_factory=dict, init=False)
 
     @classmethod
     def open(cls, spark: SparkSession, source_dir: str, as_of: datetime = SNAPSHOT_TIME) -> Dataset:
@@ -46,7 +47,9 @@ class Dataset:
         """The business columns of a cleansed table."""
         if table in self.silver:
             return self.silver.read(table).select(*column_names(SILVER[table]))
-        return cleanse_table(table, self.raw(table), self.as_of)
+        if table not in self._derived:
+            self._derived[table] = cleanse_table(table, self.raw(table), self.as_of)
+        return self._derived[table]
 
     @cached_property
     def star(self) -> Star:

@@ -17,7 +17,7 @@ from starloom.plans.dataset import Dataset
 from starloom.plans.schemas import BRONZE, EXTRACT_LINES, SALES, SNAPSHOT_TIME
 from starloom.plans.star import CUSTOMER, PRODUCT
 from starloom.quality import rules
-from starloom.sources.extracts import count_faults, is_empty_line, parse_lines
+from starloom.sources.extracts import count_faults, judge_lines
 from starloom.sources.scratch import materialize
 
 IDENTIFYING_COLUMNS = {
@@ -130,16 +130,12 @@ def check_references(
 
 def check_extract_files(spark: SparkSession, source_dir: str) -> DataFrame:
     """Judge each archived CSV file against its table's schema, and say where it first goes wrong."""
-    file, table_name = ["source_table", "file_id"], F.col("source_table")
-    lines = Dataset.open(spark, source_dir).raw(EXTRACT_LINES).where(table_name.isin(*BRONZE))
-    is_skipped = (F.col("line_no") == 1) | is_empty_line()
-    judged = [
-        parse_lines(lines.where((table_name == table) & ~is_skipped), schema).select(
-            *lines.columns, "fault"
-        )
+    lines, is_header = Dataset.open(spark, source_dir).raw(EXTRACT_LINES), F.col("line_no") == 1
+    judged = stack(
+        judge_lines(lines.where(F.col("source_table") == table), schema, is_header)
         for table, schema in BRONZE.items()
-    ]
-    return count_faults(stack([*judged, lines.where(is_skipped).select(*file)]), file)
+    )
+    return count_faults(judged, ["source_table", "file_id"])
 
 
 def check_order_consistency(spark: SparkSession, source_dir: str) -> DataFrame:

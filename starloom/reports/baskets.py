@@ -7,7 +7,7 @@ from itertools import islice
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.operators.baskets import basket_items, frequent_sets
+from starloom.operators.baskets import Baskets, frequent_sets
 from starloom.operators.frames import stack
 from starloom.operators.graphs import page_rank
 from starloom.operators.joins import spread_join
@@ -18,22 +18,22 @@ MIN_PAIR_ORDERS = 3
 MIN_BUNDLE_ORDERS = 10
 
 
-def _ordered_products(spark: SparkSession, source_dir: str) -> DataFrame:
+def _orders(spark: SparkSession, source_dir: str) -> Baskets:
     sales = Dataset.open(spark, source_dir).cleansed(SALES)
-    return basket_items(sales, "sls_ord_num", "sls_prd_key")
+    return Baskets(sales.selectExpr("sls_ord_num AS basket", "sls_prd_key AS item"))
 
 
 def product_pair_affinity(
     spark: SparkSession, source_dir: str, min_orders: int = MIN_PAIR_ORDERS
 ) -> DataFrame:
     """Pairs of products that orders share, with confidence in both directions and lift."""
-    items = _ordered_products(spark, source_dir)
-    pairs = next(frequent_sets(items, min_orders)).toDF("product_a", "product_b", "pair_orders")
-    singles = items.groupBy("item").count()
+    orders = _orders(spark, source_dir)
+    pairs = next(frequent_sets(orders, min_orders)).toDF("product_a", "product_b", "pair_orders")
+    singles = orders.item_counts()
     for side in ("a", "b"):
         product = f"product_{side}"
         pairs = spread_join(pairs, singles.toDF(product, f"orders_{side}"), [product])
-    all_orders = items.agg(F.count_distinct("basket")).scalar()
+    all_orders = orders.count()
     both, orders_a, orders_b = F.col("pair_orders"), F.col("orders_a"), F.col("orders_b")
     return pairs.withColumns(
         {
@@ -48,7 +48,7 @@ def frequent_product_sets(
     spark: SparkSession, source_dir: str, min_orders: int = MIN_BUNDLE_ORDERS
 ) -> DataFrame:
     """Sets of three or four products that are often ordered together: candidates for bundles."""
-    _, triples, quadruples = islice(frequent_sets(_ordered_products(spark, source_dir), min_orders), 3)
+    _, triples, quadruples = islice(frequent_sets(_orders(spark, source_dir), min_orders), 3)
     members = [f"item_{place} AS product_{place}" for place in range(1, 5)]
     return stack([triples, quadruples]).selectExpr(*members, "baskets AS order_count")
 
@@ -57,6 +57,6 @@ def product_copurchase_rank(
     spark: SparkSession, source_dir: str, min_orders: int = MIN_PAIR_ORDERS, iterations: int = 20
 ) -> DataFrame:
     """How central each product is among those bought together: its PageRank, weighted by orders."""
-    pairs = next(frequent_sets(_ordered_products(spark, source_dir), min_orders))
+    pairs = next(frequent_sets(_orders(spark, source_dir), min_orders))
     ranks = page_rank(pairs, "item_1", "item_2", "baskets", iterations)
     return ranks.withColumnRenamed("node", "sls_prd_key")

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -20,6 +20,7 @@ from starloom.functions.text import quoted
 from starloom.operators.conform import FAULT
 from starloom.session import session_with
 from starloom.sources.layers import Update, Warehouse
+from starloom.sources.scratch import materialize
 
 BAD_WIDTH = "bad_width"
 BAD_VALUE = "bad_value"
@@ -37,6 +38,7 @@ _FIELD_PATTERNS = {
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 # With each split in a task of its own, a task's row counter tells which line is a file's first.
 _ONE_SPLIT_PER_TASK = {"spark.sql.files.openCostInBytes": "1t", "spark.sql.files.maxPartitionNum": None}
+_IS_DATA = "line_no > 1 OR split_start > 0"
 
 
 def _located(text: DataFrame) -> DataFrame:
@@ -65,8 +67,12 @@ def data_lines(scanned: DataFrame) -> DataFrame:
     Store the result before combining it with other frames, whose session would plan the scan
     with several splits per task.
     """
+    return _numbered(scanned).where(_IS_DATA)
+
+
+def _numbered(scanned: DataFrame) -> DataFrame:
     row_of_task = F.monotonically_increasing_id() % 2**33
-    return scanned.withColumn("line_no", row_of_task + 1).where("line_no > 1 OR split_start > 0")
+    return scanned.withColumn("line_no", row_of_task + 1)
 
 
 def parse_lines(lines: DataFrame, schema: str, loose_dates: Collection[str] = ()) -> DataFrame:
@@ -75,6 +81,10 @@ def parse_lines(lines: DataFrame, schema: str, loose_dates: Collection[str] = ()
     One final CR is ignored, and lines that are then empty are dropped. Empty fields are null.
     A ``loose_dates`` column never spoils a line: text that is no date just gives null.
     """
+    return _parsed(lines.where(~_is_empty()), schema, loose_dates)
+
+
+def _parsed(lines: DataFrame, schema: str, loose_dates: Collection[str] = ()) -> DataFrame:
     fields = StructType.fromDDL(schema).fields
 
     def read_as(field: StructField) -> str:
@@ -98,8 +108,7 @@ def parse_lines(lines: DataFrame, schema: str, loose_dates: Collection[str] = ()
     )
     content = r"if(endswith(line_text, '\r'), left(line_text, length(line_text) - 1), line_text)"
     return (
-        lines.where(~is_empty_line())
-        .withColumn("_content", F.expr(content))
+        lines.withColumn("_content", F.expr(content))
         .withColumns(
             {
                 "_fields": F.split("_content", ","),
@@ -112,8 +121,7 @@ def parse_lines(lines: DataFrame, schema: str, loose_dates: Collection[str] = ()
     )
 
 
-def is_empty_line() -> Column:
-    """Whether ``line_text`` holds nothing but the rest of its line ending."""
+def _is_empty() -> Column:
     return F.col("line_text").isin("", "\r")
 
 
@@ -153,16 +161,38 @@ def read_extract(
     return staging.read("extract")
 
 
-def count_faults(parsed: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per group of parsed lines: how many there are, how many are bad, and the first of those.
+def judge_lines(lines: DataFrame, schema: str, is_header: Column) -> DataFrame:
+    """Add each line's ``fault`` and whether it ``is_data``; headers and empty lines have neither."""
+    is_data = ~is_header & ~_is_empty()
+    fault = F.when(is_data, F.col(FAULT))
+    return _parsed(lines, schema).select(*lines.columns, is_data.alias("is_data"), fault.alias(FAULT))
 
-    A row without ``line_text`` counts for nothing; it only makes its group appear.
-    """
+
+def count_faults(judged: DataFrame, by: Sequence[str], *measures: Column) -> DataFrame:
+    """Per group of judged lines: how many hold data, how many are bad, and the first of those."""
     fault = F.col(FAULT)
-    return parsed.groupBy(*by).agg(
-        F.count("line_text").alias("data_lines"),
+    return judged.groupBy(*by).agg(
+        F.count_if("is_data").alias("data_lines"),
         F.count_if(fault == BAD_WIDTH).alias(BAD_WIDTH),
         F.count_if(fault == BAD_VALUE).alias(BAD_VALUE),
         F.min(F.when(fault.isNotNull(), F.col("line_no"))).alias("first_bad_line"),
         verdict(F.count(fault)).alias("status"),
+        *measures,
+    )
+
+
+def validate_extract(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """``count_faults`` for each ``file`` at ``path``, worked out now in one pass, loading nothing."""
+    split = ["file", "split_start"]
+    lines = _numbered(scan_lines(spark, path))
+    judged = judge_lines(lines, schema, is_header=F.expr(f"NOT ({_IS_DATA})"))
+    splits = count_faults(judged, split, F.count("*").alias("lines"))
+    lines_before = F.sum("lines").over(Window.partitionBy("file").orderBy("split_start")) - F.col("lines")
+    counts = [F.sum(count).alias(count) for count in ("data_lines", BAD_WIDTH, BAD_VALUE)]
+    files = (
+        splits.withColumn("first_bad_line", F.col("first_bad_line") + lines_before)
+        .groupBy("file")
+        .agg(*counts, F.min("first_bad_line").alias("first_bad_line"))
+        .withColumn("status", verdict(F.col(BAD_WIDTH) + F.col(BAD_VALUE)))
     )
+    return materialize(files, "verdicts", spark)

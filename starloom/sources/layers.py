@@ -285,6 +285,13 @@ class Layer:
             update.replace(name, df)
         return update.read(name)
 
+    def compact(self) -> None:
+        """Rewrite every table that lies in more than one folder."""
+        for name, table in self.snapshot().tables.items():
+            if len(table.folders) > 1 or table.amendments:
+                with self.update() as update:
+                    update.compact(name)
+
     def unused_folders(self) -> list[str]:
         """The folders that the latest manifest does not need, for a retention job to remove.
 

@@ -46,14 +46,14 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_application_folder(spark)}/{label}-{uuid4().hex}"
 
 
-def materialize(df: DataFrame, label: str) -> DataFrame:
-    """Compute ``df`` now and return it as read back from a scratch table.
+def materialize(df: DataFrame, label: str, spark: SparkSession | None = None) -> DataFrame:
+    """Compute ``df`` now and return it as its session, or ``spark``, reads it from a scratch table.
 
     This cuts the lineage, and later plans get column pruning and a true size to plan joins by.
     """
     path = scratch_path(df.sparkSession, label)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return (spark or df.sparkSession).read.schema(df.schema).parquet(path)
 
 
 @contextmanager
