@@ -24,8 +24,13 @@ from starloom.sources.layers import Warehouse
 
 Command = Callable[[SparkSession, argparse.Namespace], int]
 
-# How the text of a job's parameter is read, by the type of its default.
-_CONVERTERS = {datetime: datetime.fromisoformat, date: date.fromisoformat, int: int, bool: json.loads}
+# How the text of a job's parameter is read, by the type that the job declares for it.
+_CONVERTERS = {
+    "datetime | None": datetime.fromisoformat,
+    "date": date.fromisoformat,
+    "int": int,
+    "bool": json.loads,
+}
 
 
 def _assignment(text: str) -> tuple[str, str]:
@@ -53,7 +58,7 @@ def _job_arguments(job: Job, args: argparse.Namespace) -> dict[str, object]:
     if unknown := given.keys() - parameters.keys():
         raise SystemExit(f"{args.job} has no parameter {', '.join(sorted(unknown))}")
     return {
-        name: _CONVERTERS.get(type(parameters[name].default), str)(text)
+        name: _CONVERTERS.get(parameters[name].annotation, str)(text)
         for name, text in given.items()
     }
 

@@ -13,7 +13,7 @@ from starloom.operators.joins import spread_join
 from starloom.operators.versions import build_history, latest_per_key
 from starloom.plans.cleansing import CUSTOMER_STATE, cleanse_customer_values
 from starloom.plans.dataset import Dataset
-from starloom.plans.schemas import CUSTOMER_CHANGES, CUSTOMERS, SILVER, SNAPSHOT_TIME, column_names
+from starloom.plans.schemas import CUSTOMER_CHANGES, CUSTOMERS, SILVER, column_names
 from starloom.plans.silver import store_cleansed_if_missing
 from starloom.session import run_together
 from starloom.sources.layers import Update, Warehouse, rejects_of, side_table
@@ -107,7 +107,7 @@ def merge_customer_changes(
     spark: SparkSession,
     source_dir: str,
     warehouse_dir: str | None = None,
-    as_of: datetime = SNAPSHOT_TIME,
+    as_of: datetime | None = None,
 ) -> DataFrame:
     """Merge the change feed into the stored cleansed customers, and return them.
 
@@ -116,7 +116,7 @@ def merge_customer_changes(
     data, warehouse = Dataset.open(spark, source_dir, as_of), Warehouse(spark, warehouse_dir)
     store_cleansed_if_missing(warehouse, CUSTOMERS, data)
     with warehouse.silver.update() as update:
-        merge_changes(update, data.raw(CUSTOMER_CHANGES), as_of)
+        merge_changes(update, data.raw(CUSTOMER_CHANGES), data.as_of)
     return update.read(CUSTOMERS).select(*CUSTOMER_COLUMNS, "last_change_id")
 
 

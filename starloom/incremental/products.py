@@ -3,52 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from starloom.operators.dimensions import merge_members
 from starloom.operators.profiling import diff_snapshots
-from starloom.operators.versions import latest_per_key
-from starloom.plans.cleansing import cleanse_products
 from starloom.plans.dataset import Dataset
-from starloom.plans.gold import store_dimension
-from starloom.plans.schemas import CATEGORIES, NEXT_PRODUCTS, PRODUCTS
-from starloom.plans.star import PRODUCT, Dimension
-from starloom.sources.layers import Update, Warehouse
-
-
-def merge_dimension(update: Update, dimension: Dimension, members: DataFrame) -> None:
-    """Merge a full set of members, still without keys, into a stored dimension.
-
-    Where a natural key comes more than once, the member that would be keyed last stands for it.
-    """
-    key, order = dimension.natural_key, dimension.key_order
-    incoming = latest_per_key(members.dropna(subset=[key]), [key], order)
-    stored = update.read(dimension.table).drop("status")
-    merged = merge_members(stored, incoming, dimension.surrogate_key, key, order)
-    update.replace(dimension.table, merged)
+from starloom.plans.schemas import NEXT_PRODUCTS, PRODUCTS
 
 
 def diff_product_extracts(spark: SparkSession, source_dir: str) -> DataFrame:
     """The product ids that the next extract adds, removes or changes, and the changed columns."""
     data = Dataset.open(spark, source_dir)
     return diff_snapshots(data.raw(PRODUCTS), data.raw(NEXT_PRODUCTS), "prd_id")
-
-
-def merge_product_dimension(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
-) -> DataFrame:
-    """Merge the next extract into the stored product dimension without changing any key.
-
-    Returns one row per product number, with what the merge did to it as ``status``.
-    """
-    data, gold = Dataset.open(spark, source_dir), Warehouse(spark, warehouse_dir).gold
-    with gold.update() as update:
-        if PRODUCT.table not in update:
-            store_dimension(update, PRODUCT, data.cleansed)
-    incoming = {
-        PRODUCTS: cleanse_products(data.raw(NEXT_PRODUCTS)),
-        CATEGORIES: data.cleansed(CATEGORIES),
-    }
-    with gold.update() as update:
-        merge_dimension(update, PRODUCT, PRODUCT.members(incoming.get))
-    return update.read(PRODUCT.table).where(F.isnotnull("status"))

@@ -14,13 +14,14 @@ from starloom.operators.frames import stack
 from starloom.operators.joins import spread_join
 from starloom.plans.cleansing import cleanse_sales
 from starloom.plans.dataset import Dataset
-from starloom.plans.schemas import SALES, SALES_DELTA, SILVER, SNAPSHOT_TIME, column_names
+from starloom.plans.schemas import SALES, SALES_DELTA, SILVER, column_names
 from starloom.plans.silver import store_cleansed_if_missing
 from starloom.session import run_together
-from starloom.sources.layers import Update, Warehouse, rejects_of, side_table
+from starloom.sources.layers import Update, Warehouse, side_table
 from starloom.sources.scratch import staged
 
 APPLIED_EXTRACTS = side_table(SALES, "extracts")
+UNNUMBERED_LINES = side_table(SALES, "unnumbered")
 MONTHLY_TOTALS = side_table(SALES, "monthly_totals")
 RESTATED_TOTALS = side_table(SALES, "restated_totals")
 
@@ -84,7 +85,7 @@ def apply_extracts(update: Update, delta: DataFrame, as_of: datetime) -> None:
         orders = lines.select(*_ORDER).distinct()
         writes = [
             lambda: update.upsert(SALES, add_load_timestamp(lines, as_of), orders),
-            lambda: update.append(rejects_of(SALES), arrived.where("sls_ord_num IS NULL")),
+            lambda: update.append(UNNUMBERED_LINES, arrived.where("sls_ord_num IS NULL")),
             lambda: update.append(APPLIED_EXTRACTS, extracts),
         ]
         if MONTHLY_TOTALS in update:
@@ -97,7 +98,7 @@ def upsert_sales_orders(
     spark: SparkSession,
     source_dir: str,
     warehouse_dir: str | None = None,
-    as_of: datetime = SNAPSHOT_TIME,
+    as_of: datetime | None = None,
 ) -> DataFrame:
     """Apply the nightly extracts to the stored cleansed sales, and return all lines.
 
@@ -106,7 +107,7 @@ def upsert_sales_orders(
     data, warehouse = Dataset.open(spark, source_dir, as_of), Warehouse(spark, warehouse_dir)
     store_cleansed_if_missing(warehouse, SALES, data)
     with warehouse.silver.update() as update:
-        apply_extracts(update, data.raw(SALES_DELTA), as_of)
+        apply_extracts(update, data.raw(SALES_DELTA), data.as_of)
     return update.read(SALES).select(*column_names(SILVER[SALES]), "extracted_at")
 
 
@@ -114,7 +115,7 @@ def refresh_monthly_totals(
     spark: SparkSession,
     source_dir: str,
     warehouse_dir: str | None = None,
-    as_of: datetime = SNAPSHOT_TIME,
+    as_of: datetime | None = None,
 ) -> DataFrame:
     """Apply the nightly extracts, and report the monthly product totals that this run restated."""
     data, warehouse = Dataset.open(spark, source_dir, as_of), Warehouse(spark, warehouse_dir)
@@ -123,5 +124,5 @@ def refresh_monthly_totals(
         if MONTHLY_TOTALS not in update:
             update.replace(MONTHLY_TOTALS, monthly_totals(update.read(SALES)))
     with warehouse.silver.update() as update:
-        apply_extracts(update, data.raw(SALES_DELTA), as_of)
+        apply_extracts(update, data.raw(SALES_DELTA), data.as_of)
     return update.read(RESTATED_TOTALS)

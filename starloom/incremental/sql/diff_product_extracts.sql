@@ -4,7 +4,8 @@ WITH earlier AS (
     SELECT prd_id AS id, list(t ORDER BY t) AS records FROM crm_prd_next t GROUP BY prd_id
 ), differing AS (
     SELECT coalesce(earlier.id, later.id) AS prd_id, earlier.records[1] AS a, later.records[1] AS b,
-           coalesce(len(earlier.records), 0) AS old_rows, coalesce(len(later.records), 0) AS new_rows
+           coalesce(len(earlier.records), 0) AS old_rows,
+           coalesce(len(later.records), 0) AS new_rows
     FROM earlier FULL JOIN later ON earlier.id IS NOT DISTINCT FROM later.id
     WHERE earlier.records IS DISTINCT FROM later.records
 )

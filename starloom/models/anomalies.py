@@ -47,11 +47,11 @@ def _as_surprises(df: DataFrame, key: str, cols: Sequence[str]) -> DataFrame:
         return F.expr(f"coalesce(abs({gap}) / {deviation}, 0)")
 
     surprises = {col: surprise(col, variance) for col, variance in zip(cols, pooled)}
-    return lookup(df, norms, [key], unique=True).withColumns(surprises).select(*df.columns)
+    return lookup(df, norms, [key]).withColumns(surprises).select(*df.columns)
 
 
 def score_orders(raw_sales: DataFrame) -> DataFrame:
-    """Rank the orders that pass the sales checks by their most surprising trait, named as ``reason``.
+    """Rank the orders that pass the sales checks by their most surprising trait, the ``reason``.
 
     A line's ``price`` and ``quantity`` are held against its product's other lines, and an order's
     ``value`` and ``size`` against its customer's other orders, all on a logarithmic scale.
@@ -102,5 +102,5 @@ def score_orders(raw_sales: DataFrame) -> DataFrame:
 
 
 def order_anomaly_scores(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rank all orders that pass the fixed rules, the most unusual first, for a person to look at."""
+    """Rank all orders that pass the fixed rules, the most unusual first, for a closer look."""
     return score_orders(Dataset.open(spark, source_dir).raw(SALES))

@@ -22,8 +22,8 @@ def _words() -> Column:
     """The words of the name, the product line, and the order of magnitude of the cost."""
     name = F.lower(F.coalesce("product_name", F.lit("")))
     magnitude = F.floor(F.log2(F.greatest("cost", F.lit(1))))
-    traits = F.array(F.format_string("line:%s", "product_line"), F.format_string("cost:%d", magnitude))
-    return F.array_union(F.regexp_extract_all(name, F.lit(r"[\p{L}\p{N}]+"), 0), traits)
+    traits = [F.format_string("line:%s", "product_line"), F.format_string("cost:%d", magnitude)]
+    return F.array_union(F.regexp_extract_all(name, F.lit(r"[\p{L}\p{N}]+"), 0), F.array(*traits))
 
 
 def predict_categories(products: DataFrame, is_training: Column) -> DataFrame:
@@ -44,7 +44,7 @@ def predict_categories(products: DataFrame, is_training: Column) -> DataFrame:
 
 
 def predict_product_category(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Suggest a category for every product. Every fifth is held out, to show how far to trust it."""
+    """Suggest a category for every product. Every fifth is held out, to test the suggestions on."""
     split = (
         F.when(F.isnull("category"), "unlabelled")
         .when(F.col("product_key") % TEST_EVERY == 0, "test")

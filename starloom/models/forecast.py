@@ -29,17 +29,20 @@ def _weekly_units(sales: DataFrame, products: DataFrame, cutoff: date) -> DataFr
     listings = products.groupBy(F.col("product_number").alias("sls_prd_key"), "category").count()
     lines = lookup(sales, materialize(listings.dropna(), "listings"), ["sls_prd_key"])
     week = F.floor(F.datediff("sls_order_dt", F.lit(cutoff)) / 7).cast("int")
+    plausible = f"least(greatest(sls_quantity, 0), {MAX_LINE_UNITS})"
     return (
         lines.dropna(subset=["category", "sls_order_dt"])
         .groupBy("category", week.alias("week"))
         .agg(
             F.expr("sum(count * sls_quantity)").alias("actual"),
-            F.expr(f"sum(count * least(greatest(sls_quantity, 0), {MAX_LINE_UNITS}))").alias("plausible"),
+            F.expr(f"sum(count * {plausible})").alias("plausible"),
         )
     )
 
 
-def forecast_categories(sales: DataFrame, products: DataFrame, cutoff: date, weeks: int) -> DataFrame:
+def forecast_categories(
+    sales: DataFrame, products: DataFrame, cutoff: date, weeks: int
+) -> DataFrame:
     """Forecast each category's units for ``weeks`` weeks from ``cutoff``, from earlier sales only.
 
     The level is what the half year before the cutoff sold. Earlier years show how much a week,
@@ -49,7 +52,8 @@ def forecast_categories(sales: DataFrame, products: DataFrame, cutoff: date, wee
         raise ValueError(f"can forecast 1 to {WEEKS_PER_YEAR - 1} weeks, not {weeks}")
     weekly = materialize(_weekly_units(sales, products, cutoff), "weeks")
     span = F.sequence(F.lit(-SEASON_YEARS * WEEKS_PER_YEAR - LEVEL_WEEKS), F.lit(weeks - 1))
-    calendar = weekly.where("week < 0").select("category").distinct().withColumn("week", F.explode(span))
+    categories = weekly.where("week < 0").select("category").distinct()
+    calendar = categories.withColumn("week", F.explode(span))
     series = calendar.join(weekly, ["category", "week"], "left").fillna(0)
 
     week, units = F.col("week"), F.col("plausible")

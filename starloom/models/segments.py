@@ -12,13 +12,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.plans.dataset import Dataset
-from starloom.plans.schemas import SALES, SNAPSHOT_TIME
 from starloom.reports.customers import recency_frequency_spend
 from starloom.session import run_together
 from starloom.sources.scratch import materialize
 
 RESTARTS = 6
-# Points within one cell of this width, in standard deviations, are trained on as one weighted point.
+# For training, the points in a cell this many standard deviations wide become one weighted point.
 CELL_WIDTH = 0.1
 
 Centre = Sequence[float]
@@ -50,7 +49,10 @@ def _fit_centres(points: DataFrame, count: int) -> list[Centre]:
         array_to_vector(F.array(*map(F.avg, axes))).alias("features"), F.count("*").alias("weight")
     )
     cells = materialize(cells.select("features", "weight"), "cells")
-    runs = [KMeans(k=count, seed=seed, weightCol="weight", maxIter=60, tol=5e-3) for seed in range(RESTARTS)]
+    runs = [
+        KMeans(k=count, seed=seed, weightCol="weight", maxIter=60, tol=5e-3)
+        for seed in range(RESTARTS)
+    ]
     models = run_together(points.sparkSession, [partial(run.fit, cells) for run in runs])
     best = min(models, key=lambda model: model.summary.trainingCost)
     return [centre.tolist() for centre in best.clusterCenters()]
@@ -77,13 +79,13 @@ def assign_segments(df: DataFrame, cols: Sequence[str], count: int) -> DataFrame
     located = df.withColumns(axes)
     points = located.select(*axes)
     centres = _all_in_use(points, _fit_centres(points, count), count)
-    return located.select(*df.columns, _nearest(list(axes), sorted(centres))["segment"].alias("segment"))
+    segment = _nearest(list(axes), sorted(centres))["segment"]
+    return located.select(*df.columns, segment.alias("segment"))
 
 
 def customer_segments(
-    spark: SparkSession, source_dir: str, as_of: datetime = SNAPSHOT_TIME, count: int = 5
+    spark: SparkSession, source_dir: str, as_of: datetime | None = None, count: int = 5
 ) -> DataFrame:
     """Sort all buyers into segments of like behaviour, numbered from the most recent buyers on."""
-    sales = Dataset.open(spark, source_dir).cleansed(SALES)
-    buyers = materialize(recency_frequency_spend(sales, as_of.date()), "buyers")
+    buyers = recency_frequency_spend(Dataset.open(spark, source_dir, as_of))
     return assign_segments(buyers, ["recency_days", "frequency", "monetary"], count)

@@ -25,7 +25,7 @@ ORDINARY_SIZE = 256
 
 
 class Baskets:
-    """Rows of ``basket`` and ``item``, stored as one list per ordinary basket and as rows otherwise.
+    """Rows of ``basket`` and ``item``, stored as one list per basket unless it is oversized.
 
     Repeated rows count once, and rows with a null count not at all.
     """
@@ -39,7 +39,8 @@ class Baskets:
             sizes = rows.groupBy(*group).agg(F.count("*").alias("size"))
             sizes = materialize(sizes.where(F.col("size") > ORDINARY_SIZE), "sizes")
             if not sizes.isEmpty():
-                self._oversized = materialize(spread_join(rows, sizes, group).distinct(), "oversized")
+                oversized = spread_join(rows, sizes, group).distinct()
+                self._oversized = materialize(oversized, "oversized")
                 rows = spread_join(rows, sizes, group, "left_anti")
         items = F.sort_array(F.collect_set("item")).alias("items")
         self._ordinary = materialize(rows.groupBy(*group).agg(items), "baskets")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Iterable, Mapping
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -21,13 +21,24 @@ def schema_of(df: DataFrame) -> str:
     return ", ".join(f"{quoted(name)} {data_type}" for name, data_type in df.dtypes)
 
 
-def conform_schema(df: DataFrame, schema: str, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Select the declared columns, in order and cast to their types, followed by ``keep``."""
-    casts = [
-        f"CAST({quoted(field.name)} AS {field.dataType.simpleString()}) AS {quoted(field.name)}"
+def conforming_columns(schema: str, lacking: Collection[str] = ()) -> list[str]:
+    """SQL for each declared column, cast to its type; those that are ``lacking`` are null."""
+    return [
+        f"CAST({'NULL' if field.name in lacking else quoted(field.name)}"
+        f" AS {field.dataType.simpleString()}) AS {quoted(field.name)}"
         for field in StructType.fromDDL(schema)
     ]
-    return df.selectExpr(*casts, *map(quoted, keep))
+
+
+def conform_schema(
+    df: DataFrame, schema: str, keep: Iterable[str] = (), optional: Collection[str] = ()
+) -> DataFrame:
+    """Select the declared columns, in order and cast to their types, followed by ``keep``.
+
+    A missing column is an error, unless it is ``optional``; then it is null.
+    """
+    lacking = set(optional) - set(df.columns) if optional else ()
+    return df.selectExpr(*conforming_columns(schema, lacking), *map(quoted, keep))
 
 
 def flag_overlong_text(df: DataFrame, max_lengths: Mapping[str, int]) -> DataFrame:

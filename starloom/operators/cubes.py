@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.measures import total
+from starloom.functions.measures import named, total
 from starloom.operators.frames import stack
 from starloom.sources.scratch import materialize
 
@@ -35,15 +35,14 @@ def cube(
     in which a value occurs are brought together first, one row each, so that the value is counted
     at all levels in place and only the counts are shuffled.
     """
-    finest = df.groupBy(*dimensions, *distinct_counts.values())
-    finest = materialize(finest.agg(*[total(term).alias(name) for name, term in sums.items()]), "cube")
+    rows = materialize(df.select(*dimensions, *distinct_counts.values(), *named(sums)), "cube")
 
     def occurrences(name: str, col: str) -> DataFrame:
-        cells = finest.select(*dimensions, col).dropna(subset=[col]).distinct().repartition(col)
+        cells = rows.select(*dimensions, col).dropna(subset=[col]).distinct().repartition(col)
         counted = _at_every_level(cells, dimensions).distinct()
         return counted.drop(col).withColumn(name, F.lit(1))
 
-    cell_sums = finest.groupBy(*dimensions).agg(*[F.sum(name).alias(name) for name in sums])
+    cell_sums = rows.groupBy(*dimensions).agg(*[F.sum(name).alias(name) for name in sums])
     parts = [_at_every_level(cell_sums, dimensions)]
     parts += [occurrences(name, col) for name, col in distinct_counts.items()]
     totals = [total(name).alias(name) for name in (*sums, *distinct_counts)]

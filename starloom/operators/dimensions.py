@@ -79,7 +79,7 @@ def resolve_surrogate_keys(fact: DataFrame, links: Iterable[Link]) -> DataFrame:
 def merge_members(
     stored: DataFrame, incoming: DataFrame, key: str, natural_key: str, order_by: Sequence[str]
 ) -> DataFrame:
-    """Overwrite a dimension's members with ``incoming`` ones while every stored ``key`` stays valid.
+    """Overwrite a dimension's members with ``incoming`` ones; every stored ``key`` stays valid.
 
     ``incoming`` has one row per natural key, which meets the stored row with the greatest key.
     The added ``status`` is unchanged, updated, retired if nothing came, or inserted for new

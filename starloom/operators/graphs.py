@@ -58,7 +58,8 @@ def page_rank(
     degrees = [F.count("*").alias("neighbours"), F.sum(weight).alias("strength")]
     nodes = materialize(arcs.groupBy("node").agg(*degrees), "nodes")
     share = (F.col(weight) / F.col("strength")).alias("share")
-    shares = materialize(spread_join(arcs, nodes, ["node"]).select("node", "target", share), "shares")
+    weighed = spread_join(arcs, nodes, ["node"])
+    shares = materialize(weighed.select("node", "target", share), "shares")
 
     even = 1 / max(nodes.count(), 1)
     received = ((1 - damping) * even + damping * F.sum(F.expr("share * score"))).alias("score")

@@ -8,10 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
-from starloom.functions.measures import add_up, total
+from starloom.functions.measures import total
+from starloom.functions.text import quoted
+from starloom.sources.scratch import materialize
 
 BROADCAST_BYTES = 128 * 2**20
+# A key is hot if its bucket has this many rows more than the average one.
 ROWS_PER_TASK = 1_000_000
+KEY_BUCKETS = 1024
 
 
 def spread_join(
@@ -47,50 +51,56 @@ def spread_join(
     return joined.drop("_route", "_right_route", *aliases.values())
 
 
-def _cell_bytes(field: StructField) -> Column:
+def _cell_bytes(field: StructField) -> str:
     if isinstance(field.dataType, (StringType, BinaryType)):
-        return 8 + F.coalesce(F.octet_length(field.name), F.lit(0))
+        return f"8 + coalesce(octet_length({quoted(field.name)}), 0)"
     if isinstance(field.dataType, AtomicType):
-        return F.lit(8)
-    return 8 + F.coalesce(F.octet_length(F.to_json(field.name)), F.lit(0))
+        return "8"
+    return f"8 + coalesce(octet_length(to_json({quoted(field.name)})), 0)"
 
 
-def _measured_bytes(df: DataFrame) -> int:
-    return df.agg(total(16 + add_up(map(_cell_bytes, df.schema)))).first()[0]
+def _measure(df: DataFrame, keys: Sequence[str]) -> tuple[int, bool]:
+    """The bytes that the rows take in memory, and whether one key has too many for a task.
 
-
-def _estimated_bytes(df: DataFrame) -> int:
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def _automatic_broadcast_bytes(df: DataFrame) -> int:
-    return df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    Keys are counted by hash bucket, so this takes one scan and shuffles only those counts.
+    """
+    row_bytes = F.expr(" + ".join(["16L", *map(_cell_bytes, df.schema)]))
+    buckets = df.groupBy(F.pmod(F.hash(*keys), F.lit(KEY_BUCKETS))).agg(
+        F.count("*").alias("rows"), F.sum(row_bytes).alias("bytes")
+    )
+    excess = F.max("rows") - F.sum("rows") / KEY_BUCKETS
+    size, has_hot_key = buckets.agg(total("bytes"), excess > ROWS_PER_TASK).first()
+    return size, bool(has_hot_key)
 
 
-def _keys_with_more_rows(df: DataFrame, keys: Sequence[str], than: int) -> DataFrame:
-    counts = df.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    return counts.where(F.col("_rows") > than).drop("_rows")
+def _planned_bytes(df: DataFrame) -> tuple[int, int]:
+    """The size that Spark plans with, and the size up to which it broadcasts unasked."""
+    estimate = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    settings = df.sparkSession._jsparkSession.sessionState().conf()
+    return int(estimate), settings.autoBroadcastJoinThreshold()
 
 
-def lookup(left: DataFrame, right: DataFrame, on: Sequence[str], unique: bool = False) -> DataFrame:
+def lookup(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """Left join on like-named columns, carried out in the way that suits the size of ``right``.
 
     Unless Spark already knows it to be small, ``right`` is measured. Up to ``BROADCAST_BYTES``
-    it is broadcast, which spares ``left`` a shuffle. Beyond that both sides are shuffled and hot
-    keys are split. An outer join can only be split on its left, so when one key is hot on the
-    right, matched and unmatched rows are found separately. ``unique`` rules that case out.
+    it is broadcast, which spares ``left`` a shuffle. Beyond that, or if the session forbids
+    broadcasts, both sides are shuffled and hot keys are split. An outer join can only be split on
+    its left, so when one key is hot on the right, matched and unmatched rows are found separately.
     """
     on = list(on)
     right = right.dropna(subset=on)
-    automatic = _automatic_broadcast_bytes(right)
-    if _estimated_bytes(right) <= automatic:
+    estimate, threshold = _planned_bytes(right)
+    if estimate <= threshold:
         return left.join(right, on, "left")
     if len(right.columns) == len(on):
         # With no columns to add, the join has an effect only through the keys that repeat.
-        right = spread_join(right, _keys_with_more_rows(right, on, than=1), on, "left_semi")
-    if automatic >= 0 and _measured_bytes(right) <= BROADCAST_BYTES:
+        repeated = right.groupBy(*on).agg(F.count("*").alias("_rows")).where("_rows > 1")
+        right = materialize(spread_join(right, repeated, on, "left_semi"), "repeats")
+    size, has_hot_key = _measure(right, on)
+    if threshold >= 0 and size <= BROADCAST_BYTES:
         return left.join(F.broadcast(right), on, "left")
-    if unique or _keys_with_more_rows(right, on, than=ROWS_PER_TASK).isEmpty():
+    if not has_hot_key:
         return spread_join(left, right, on, "left")
     unmatched = spread_join(left, right.select(*on).distinct(), on, "left_anti")
     return spread_join(left, right, on).unionByName(unmatched, allowMissingColumns=True)

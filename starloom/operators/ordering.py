@@ -58,7 +58,7 @@ def number_and_accumulate(
 ) -> DataFrame:
     """Like ``number_rows``, adding the sum of an integer column up to and including each row."""
     blocks = _sorted_blocks(df, order_by)
-    so_far = Window.partitionBy("_block").orderBy("_index").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy("_block").orderBy("_index")
     in_block = F.coalesce(F.sum(value).over(so_far), F.lit(0))
     return blocks.select(
         *df.columns,

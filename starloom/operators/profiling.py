@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, StringType, StructField, TimestampNTZType
 
 from starloom.functions.dates import date_from_int
-from starloom.functions.measures import add_up, total
+from starloom.functions.measures import add_up, named, total
 from starloom.functions.text import is_padded
 from starloom.operators.frames import constant_rows
 
 
 def _record(**fields: Column) -> Column:
-    return F.struct(*[value.alias(name) for name, value in fields.items()])
+    return F.struct(*named(fields))
 
 
 def _as_text(value: Column, field: StructField) -> Column:

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from starloom.functions.amounts import breaks_amount_rule
 from starloom.functions.measures import any_of, total
 from starloom.functions.text import fold_text, is_padded
 from starloom.operators.joins import lookup, spread_join
+from starloom.session import run_together
+from starloom.sources.scratch import materialize
 
 # The plausible range of a yyyyMMdd integer, both ends included.
 EARLIEST_INT_DATE = 19000101
@@ -82,27 +86,38 @@ def check_date_range(df: DataFrame, col: str, lo: date, hi: date) -> DataFrame:
     return df.where(~F.col(col).between(lo, hi)).select(col).distinct()
 
 
-def check_references(fact: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
-    """Fact rows that miss any dimension, with the attributes of those they do find.
+def _gap_free_range(dimension: DataFrame, key: str) -> tuple[int, int] | None:
+    """The least and the greatest key, if they are integers and all between them occur too."""
+    if not isinstance(dimension.schema[key].dataType, IntegralType):
+        return None
+    least, greatest, count = dimension.agg(F.min(key), F.max(key), F.count_distinct(key)).first()
+    return (least, greatest) if count and count == greatest - least + 1 else None
+
 
-    ``dimensions`` maps each key column to the dimension that has it under the same name. The
-    fact meets only the keys; attributes are fetched afterwards, for the few rows at fault.
+def find_orphans(fact: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
+    """Fact rows with a key that is null or that its dimension lacks, each row once.
+
+    ``dimensions`` maps each key column to the dimension that has it under the same name. Where
+    its keys prove to be gap-free, as surrogate keys are, a range test takes the place of a join.
     """
-    orphans = find_orphans(fact, dimensions)
-    for key, dimension in dimensions.items():
-        attributes = [col for col in dimension.columns if col != key]
-        orphans = spread_join(orphans, dimension, [key], "left").select(*orphans.columns, *attributes)
-    return orphans
+    tasks = [partial(_gap_free_range, dimension, key) for key, dimension in dimensions.items()]
+    marked, misses = fact, []
+    for key, bounds in zip(dimensions, run_together(fact.sparkSession, tasks)):
+        if bounds:
+            misses.append(F.isnull(key) | ~F.col(key).between(*bounds))
+        else:
+            known = dimensions[key].select(key).distinct().withColumn(f"_has_{key}", F.lit(True))
+            marked = lookup(marked, known, [key])
+            misses.append(F.isnull(f"_has_{key}"))
+    return marked.where(any_of(misses)).select(*fact.columns)
 
 
-def find_orphans(fact: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
-    """Fact rows with a key that is null or that its dimension lacks, each row once."""
-    marked = fact
+def check_references(fact: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows of ``find_orphans``, with the attributes of the dimensions that they do reach."""
+    orphans = find_orphans(fact, dimensions)
     for key, dimension in dimensions.items():
-        known = dimension.select(key).distinct().withColumn(f"_has_{key}", F.lit(True))
-        marked = lookup(marked, known, [key])
-    misses_any = any_of(F.col(f"_has_{key}").isNull() for key in dimensions)
-    return marked.where(misses_any).select(*fact.columns)
+        orphans = spread_join(orphans, dimension, [key], "left")
+    return orphans
 
 
 def _rows_per_key(left: DataFrame, right: DataFrame, on: tuple[str, str]) -> DataFrame:
@@ -158,3 +173,22 @@ def check_join_coverage(left: DataFrame, right: DataFrame, on: tuple[str, str])
         "unused_keys",
     ]
     return per_spelling.agg(*[total(count).alias(count) for count in counts])
+
+
+def suggest_matches(
+    left: DataFrame, right: DataFrame, on: tuple[str, str], essence: Callable[[Column], Column]
+) -> DataFrame:
+    """Each unmatched left ``key``, its ``left_rows`` and the ``suggested_key`` that it may mean.
+
+    That is the right key with the same ``essence``. If there are several, none is suggested.
+    """
+    keys = _rows_per_key(left, right, on).withColumn("essence", essence(F.col("key")))
+    keys = materialize(keys, "keys")
+    meant = (
+        keys.where("right_rows > 0")
+        .groupBy("essence")
+        .agg(F.first("key").alias("suggested_key"), F.count("*").alias("choices"))
+        .where("choices = 1")
+    )
+    suggested = spread_join(keys.where("right_rows = 0"), meant, ["essence"])
+    return suggested.select("key", "left_rows", "suggested_key")

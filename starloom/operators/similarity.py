@@ -48,10 +48,11 @@ def _layout_table(spark: SparkSession, edits: int) -> DataFrame:
 def _signature(edits: int) -> Column:
     base_length = "(length - growth)"
 
+    def offset(segment: str) -> str:
+        return f"int({base_length} * {segment} div (intact + {edits}))"
+
     def stretch(part: int) -> Column:
-        start, end = (
-            f"int({base_length} * {edge}_{part} div (intact + {edits}))" for edge in ("start", "end")
-        )
+        start, end = offset(f"start_{part}"), offset(f"end_{part}")
         return F.expr(f"substr(text, 1 + {start} + shift_{part}, {end} - {start})")
 
     return F.xxhash64("mask", F.expr(base_length), *map(stretch, range(edits + 1)))

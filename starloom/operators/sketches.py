@@ -8,6 +8,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.functions.measures import all_of
 from starloom.operators.frames import labelled, stack
 
 # 2^14 registers: at most 16 KB per sketch, and a standard error of 0.8%.
@@ -24,6 +25,19 @@ def distinct_estimate(sketches: str) -> Column:
     return F.hll_sketch_estimate(F.hll_union_agg(sketches))
 
 
+def may_repeat(fingerprint: str, bitmaps: int = 4) -> Column:
+    """An aggregate of a 64-bit hash: true if two rows share it, and seldom in other small groups.
+
+    Each row sets one bit in each bitmap. A bitmap with as many bits as rows proves them distinct.
+    """
+
+    def bits_set(bitmap: int) -> Column:
+        bit = F.expr(f"shiftleft(1L, int(shiftright({fingerprint}, {6 * bitmap}) & 63))")
+        return F.bit_count(F.bit_or(bit))
+
+    return all_of(bits_set(bitmap) < F.count("*") for bitmap in range(bitmaps))
+
+
 def heavy_values(df: DataFrame, cols: Sequence[str], share: Fraction) -> DataFrame:
     """The values of each column that hold at least ``share`` of all rows, as text.
 

@@ -40,8 +40,9 @@ def derive_validity(
     # The hash spreads different rows, and the partition number spreads copies of one row.
     salt = F.pmod(F.xxhash64(*order, F.spark_partition_id()), F.lit(SALTS))
     same_day = Window.partitionBy(*keys, "_group").orderBy(*order)
-    unsettled = Window.partitionBy(*keys, F.when(F.col("_settled"), F.col("_group"))).orderBy(*order)
-    next_day = F.when(F.col("_settled"), day).otherwise(F.lead(day).over(unsettled))
+    is_settled = F.col("_settled")
+    unsettled = Window.partitionBy(*keys, F.when(is_settled, F.col("_group"))).orderBy(*order)
+    next_day = F.when(is_settled, day).otherwise(F.lead(day).over(unsettled))
     return (
         df.withColumn("_group", F.struct(day.alias("day"), salt.alias("salt")))
         .withColumn("_settled", F.lead(F.lit(True), 1, False).over(same_day))

@@ -12,7 +12,7 @@ from starloom.operators.frames import labelled, stack
 from starloom.operators.profiling import null_cells, text_chars
 from starloom.plans.dataset import Dataset
 from starloom.plans.loads import LoadRun
-from starloom.plans.schemas import BRONZE, CUSTOMERS, EXTRACT_LINES, SALES, SILVER, SNAPSHOT_TIME
+from starloom.plans.schemas import BRONZE, CUSTOMERS, EXTRACT_LINES, SALES, SILVER
 from starloom.sources.extracts import load_extract
 from starloom.sources.files import Folder
 from starloom.sources.landing import write_extract_files
@@ -75,12 +75,12 @@ def load_bronze(
     spark: SparkSession,
     source_dir: str,
     warehouse_dir: str | None = None,
-    as_of: datetime = SNAPSHOT_TIME,
+    as_of: datetime | None = None,
 ) -> DataFrame:
     """Reload all six raw tables from the archived CSV files, and say what each now holds."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    folder, files = land_extracts(Dataset.open(spark, source_dir))
-    build_bronze(warehouse, folder, as_of, files=files)
+    data, warehouse = Dataset.open(spark, source_dir, as_of), Warehouse(spark, warehouse_dir)
+    folder, files = land_extracts(data)
+    build_bronze(warehouse, folder, data.as_of, files=files)
     bronze = warehouse.bronze.snapshot()
 
     def describe(table: str) -> DataFrame:

@@ -9,9 +9,10 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.plans.cleansing import cleanse_table
+from starloom.plans.loads import load_time
 from starloom.plans.schemas import BRONZE, FEEDS, GOLD, SILVER, SNAPSHOT_TIME, column_names
 from starloom.plans.star import DerivedStar, Star, StoredStar
-from starloom.sources.layers import Layer, Snapshot
+from starloom.sources.layers import Layer, Snapshot, Warehouse
 
 
 @dataclass(frozen=True)
@@ -31,10 +32,15 @@ class Dataset:
     _derived: dict[str, DataFrame] = field(default_factory=dict, init=False)
 
     @classmethod
-    def open(cls, spark: SparkSession, source_dir: str, as_of: datetime = SNAPSHOT_TIME) -> Dataset:
-        """The present content of the folder, for a job whose run time is ``as_of``."""
-        layers = [Layer(spark, source_dir, name) for name in ("bronze", "silver", "gold")]
-        return cls(spark, source_dir, as_of, *(layer.snapshot() for layer in layers))
+    def open(cls, spark: SparkSession, source_dir: str, as_of: datetime | None = None) -> Dataset:
+        """The present content of the folder, for a job whose run time is ``as_of``.
+
+        Without one, the job runs as of a warehouse's latest load, or else of ``SNAPSHOT_TIME``.
+        """
+        source = Warehouse(spark, source_dir)
+        bronze, silver, gold = map(Layer.snapshot, (source.bronze, source.silver, source.gold))
+        as_of = as_of or load_time(silver) or load_time(bronze) or SNAPSHOT_TIME
+        return cls(spark, source_dir, as_of, bronze, silver, gold)
 
     def raw(self, table: str) -> DataFrame:
         """A full extract or a feed, typed but otherwise as delivered."""

@@ -15,7 +15,7 @@ from starloom.operators.dimensions import Link, project_business_names, resolve_
 from starloom.operators.frames import labelled, stack
 from starloom.plans.dataset import Dataset
 from starloom.plans.loads import LoadRun
-from starloom.plans.schemas import FACT_SALES, GOLD, SALES, SNAPSHOT_TIME
+from starloom.plans.schemas import FACT_SALES, GOLD, SALES
 from starloom.plans.silver import with_stored_silver
 from starloom.plans.star import (
     CUSTOMER,
@@ -28,7 +28,7 @@ from starloom.plans.star import (
 )
 from starloom.session import run_together
 from starloom.sources.catalog import publish_view
-from starloom.sources.layers import Update, Warehouse
+from starloom.sources.layers import Snapshot, Update, Warehouse
 
 SALES_BY_COUNTRY_AND_LINE = """
 SELECT c.country, p.product_line,
@@ -62,10 +62,14 @@ def create_fact(update: Update) -> None:
     update.create(FACT_SALES, f"{GOLD[FACT_SALES]}, order_year INT", ["order_year"])
 
 
+def fact_rows(gold: Snapshot, sales: DataFrame) -> DataFrame:
+    """Cleansed lines as the fact stores them, with the keys of the dimensions beside it."""
+    return key_sales(sales, gold.read).withColumn("order_year", F.year("order_date"))
+
+
 def append_facts(update: Update, sales: DataFrame) -> None:
-    """Add cleansed lines to the fact, with the keys of the dimensions that are stored beside it."""
-    facts = key_sales(sales, update.read)
-    update.append(FACT_SALES, facts.withColumn("order_year", F.year("order_date")))
+    """Add cleansed lines to the stored fact."""
+    update.append(FACT_SALES, fact_rows(update, sales))
 
 
 def store_dimension(update: Update, dimension: Dimension, cleansed: Tables) -> None:
@@ -106,7 +110,7 @@ def publish_star_views(cleansed: Tables) -> None:
 
 
 def dim_customers(
-    spark: SparkSession, source_dir: str, as_of: datetime = SNAPSHOT_TIME
+    spark: SparkSession, source_dir: str, as_of: datetime | None = None
 ) -> DataFrame:
     """The customer dimension: CRM customers with their ERP birth date and country, keyed 1 to N."""
     return Dataset.open(spark, source_dir, as_of).star.dimension(CUSTOMER)
@@ -117,7 +121,7 @@ def dim_products(spark: SparkSession, source_dir: str) -> DataFrame:
     return Dataset.open(spark, source_dir).star.dimension(PRODUCT)
 
 
-def fact_sales(spark: SparkSession, source_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
+def fact_sales(spark: SparkSession, source_dir: str, as_of: datetime | None = None) -> DataFrame:
     """The sales fact: every cleansed line with its dimensions' keys, null where it has none."""
     return Dataset.open(spark, source_dir, as_of).star.fact
 
@@ -126,11 +130,11 @@ def load_gold(
     spark: SparkSession,
     source_dir: str,
     warehouse_dir: str | None = None,
-    as_of: datetime = SNAPSHOT_TIME,
+    as_of: datetime | None = None,
 ) -> DataFrame:
     """Store the star schema, and say what each dimension and each year of the fact now holds."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    build_gold(warehouse, Dataset.open(spark, source_dir, as_of).cleansed, as_of)
+    data, warehouse = Dataset.open(spark, source_dir, as_of), Warehouse(spark, warehouse_dir)
+    build_gold(warehouse, data.cleansed, data.as_of)
     gold = warehouse.gold.snapshot()
     rows = F.count("*").alias("row_count")
     greatest = {
@@ -151,7 +155,7 @@ def publish_gold_views(
     spark: SparkSession,
     source_dir: str,
     warehouse_dir: str | None = None,
-    as_of: datetime = SNAPSHOT_TIME,
+    as_of: datetime | None = None,
     sql: str = SALES_BY_COUNTRY_AND_LINE,
 ) -> DataFrame:
     """Publish the star schema as views over stored cleansed tables, and answer ``sql`` on them.

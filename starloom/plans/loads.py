@@ -54,7 +54,7 @@ class LoadRun:
                 notes["as_of"] = as_of.isoformat()
             notes.update({f"pending:{table}": True for table in self._pending})
         # A resumed load carries on with the time that its finished tables were stamped with.
-        self.as_of = datetime.fromisoformat(notes["as_of"])
+        self.as_of = load_time(update)
 
     def __enter__(self) -> LoadRun:
         return self
@@ -126,6 +126,11 @@ def _describe(error: BaseException) -> str:
     return f"{type(error).__name__}: {message}"
 
 
+def load_time(layer: Snapshot) -> datetime | None:
+    """The run time of the layer's latest load, if it has had one."""
+    return datetime.fromisoformat(layer.notes["as_of"]) if "as_of" in layer.notes else None
+
+
 def read_audit(warehouse: Warehouse) -> DataFrame:
     """Every recorded run of every layer's load."""
     return warehouse.audit.snapshot().read(AUDIT_TABLE, if_missing=AUDIT_SCHEMA)

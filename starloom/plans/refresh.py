@@ -14,7 +14,7 @@ from starloom.plans.bronze import build_bronze, land_extracts
 from starloom.plans.dataset import Dataset
 from starloom.plans.gold import build_gold
 from starloom.plans.loads import LoadRun
-from starloom.plans.schemas import BRONZE, GOLD, SILVER, SNAPSHOT_TIME
+from starloom.plans.schemas import BRONZE, GOLD, SILVER
 from starloom.plans.silver import build_silver
 from starloom.quality.suites import GOLD_VERDICTS, SILVER_VERDICTS, check_gold, check_silver
 from starloom.sources.layers import Layer, Warehouse, owner_of
@@ -66,11 +66,12 @@ def refresh_warehouse(
     spark: SparkSession,
     source_dir: str,
     warehouse_dir: str | None = None,
-    as_of: datetime = SNAPSHOT_TIME,
+    as_of: datetime | None = None,
 ) -> DataFrame:
-    """Rebuild the warehouse from the archived CSV files; report sales by month, country, category."""
-    folder, files = land_extracts(Dataset.open(spark, source_dir))
-    star = build_warehouse(spark, folder, warehouse_dir, as_of, files=files).star
+    """Rebuild the warehouse from archived CSV files; report sales by month, country, category."""
+    archive = Dataset.open(spark, source_dir, as_of)
+    folder, files = land_extracts(archive)
+    star = build_warehouse(spark, folder, warehouse_dir, archive.as_of, files=files).star
     return (
         star.sales("order_date", "country", "category", "quantity", "sales_amount")
         .groupBy(month_of("order_date").alias("order_month"), "country", "category")

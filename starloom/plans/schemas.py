@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-# The moment that the full extracts describe, and the run time of jobs that are given no other.
+# The moment that a folder of full extracts is taken to describe, unless a job is given another.
 SNAPSHOT_TIME = datetime(2025, 1, 1)
 
 CUSTOMERS = "crm_cust_info"

@@ -24,7 +24,6 @@ from starloom.plans.schemas import (
     PRODUCTS,
     SALES,
     SILVER,
-    SNAPSHOT_TIME,
     text_lengths,
 )
 from starloom.sources.layers import Layer, Update, Warehouse
@@ -91,12 +90,12 @@ def load_silver(
     spark: SparkSession,
     source_dir: str,
     warehouse_dir: str | None = None,
-    as_of: datetime = SNAPSHOT_TIME,
+    as_of: datetime | None = None,
     resume: bool = False,
 ) -> DataFrame:
     """Rebuild all six cleansed tables, and say for each what went in and what it now holds."""
-    data, warehouse = Dataset.open(spark, source_dir), Warehouse(spark, warehouse_dir)
-    build_silver(warehouse, data.raw, as_of, resume=resume)
+    data, warehouse = Dataset.open(spark, source_dir, as_of), Warehouse(spark, warehouse_dir)
+    build_silver(warehouse, data.raw, data.as_of, resume=resume)
     silver = warehouse.silver.snapshot()
 
     def describe(table: str) -> DataFrame:
@@ -117,14 +116,14 @@ def load_audit(
     spark: SparkSession,
     source_dir: str,
     warehouse_dir: str | None = None,
-    as_of: datetime = SNAPSHOT_TIME,
+    as_of: datetime | None = None,
 ) -> DataFrame:
     """Rebuild the cleansed layer and return the audit trail: the outcome of every run and table.
 
     The row without a table name stands for its whole run. The stored trail also has durations.
     """
-    warehouse = Warehouse(spark, warehouse_dir)
-    build_silver(warehouse, Dataset.open(spark, source_dir).raw, as_of)
+    data, warehouse = Dataset.open(spark, source_dir, as_of), Warehouse(spark, warehouse_dir)
+    build_silver(warehouse, data.raw, data.as_of)
     return read_audit(warehouse).drop("seconds")
 
 
@@ -132,20 +131,19 @@ def recreate_customer_table(
     spark: SparkSession,
     source_dir: str,
     warehouse_dir: str | None = None,
-    as_of: datetime = SNAPSHOT_TIME,
+    as_of: datetime | None = None,
     table: str = "customer_records",
 ) -> DataFrame:
     """Drop and re-create a customer table, and fit the raw records to its types and lengths."""
-    records = add_load_timestamp(Dataset.open(spark, source_dir).raw(CUSTOMERS), as_of)
+    data = Dataset.open(spark, source_dir, as_of)
+    records = add_load_timestamp(data.raw(CUSTOMERS), data.as_of)
     silver = Warehouse(spark, warehouse_dir).silver
     return recreate_table(silver, table, records, STORED_SCHEMAS[CUSTOMERS])
 
 
-def _reload(
-    table: str, spark: SparkSession, source_dir: str, warehouse_dir: str | None, as_of: datetime
-) -> DataFrame:
-    with Warehouse(spark, warehouse_dir).silver.update() as update:
-        store_cleansed(update, table, Dataset.open(spark, source_dir).raw(table), as_of)
+def _reload(table: str, data: Dataset, warehouse_dir: str | None) -> DataFrame:
+    with Warehouse(data.spark, warehouse_dir).silver.update() as update:
+        store_cleansed(update, table, data.raw(table), data.as_of)
     return update.read(table).drop(LOAD_TIMESTAMP)
 
 
@@ -153,57 +151,57 @@ def silver_customers(
     spark: SparkSession,
     source_dir: str,
     warehouse_dir: str | None = None,
-    as_of: datetime = SNAPSHOT_TIME,
+    as_of: datetime | None = None,
 ) -> DataFrame:
     """Reload the cleansed customers: newest record of each, names trimmed, codes spelled out."""
-    return _reload(CUSTOMERS, spark, source_dir, warehouse_dir, as_of)
+    return _reload(CUSTOMERS, Dataset.open(spark, source_dir, as_of), warehouse_dir)
 
 
 def silver_products(
     spark: SparkSession,
     source_dir: str,
     warehouse_dir: str | None = None,
-    as_of: datetime = SNAPSHOT_TIME,
+    as_of: datetime | None = None,
 ) -> DataFrame:
     """Reload the cleansed product versions: key split, cost defaulted, end dates rebuilt."""
-    return _reload(PRODUCTS, spark, source_dir, warehouse_dir, as_of)
+    return _reload(PRODUCTS, Dataset.open(spark, source_dir, as_of), warehouse_dir)
 
 
 def silver_sales(
     spark: SparkSession,
     source_dir: str,
     warehouse_dir: str | None = None,
-    as_of: datetime = SNAPSHOT_TIME,
+    as_of: datetime | None = None,
 ) -> DataFrame:
     """Reload the cleansed sales lines: real dates, and repaired amounts and prices."""
-    return _reload(SALES, spark, source_dir, warehouse_dir, as_of)
+    return _reload(SALES, Dataset.open(spark, source_dir, as_of), warehouse_dir)
 
 
 def silver_demographics(
     spark: SparkSession,
     source_dir: str,
     warehouse_dir: str | None = None,
-    as_of: datetime = SNAPSHOT_TIME,
+    as_of: datetime | None = None,
 ) -> DataFrame:
     """Reload the cleansed demographics: numbers as in the CRM, no future birth dates."""
-    return _reload(DEMOGRAPHICS, spark, source_dir, warehouse_dir, as_of)
+    return _reload(DEMOGRAPHICS, Dataset.open(spark, source_dir, as_of), warehouse_dir)
 
 
 def silver_locations(
     spark: SparkSession,
     source_dir: str,
     warehouse_dir: str | None = None,
-    as_of: datetime = SNAPSHOT_TIME,
+    as_of: datetime | None = None,
 ) -> DataFrame:
     """Reload the cleansed locations: numbers as in the CRM, standard country names."""
-    return _reload(LOCATIONS, spark, source_dir, warehouse_dir, as_of)
+    return _reload(LOCATIONS, Dataset.open(spark, source_dir, as_of), warehouse_dir)
 
 
 def silver_categories(
     spark: SparkSession,
     source_dir: str,
     warehouse_dir: str | None = None,
-    as_of: datetime = SNAPSHOT_TIME,
+    as_of: datetime | None = None,
 ) -> DataFrame:
     """Reload the cleansed categories: a maintenance flag without line breaks or padding."""
-    return _reload(CATEGORIES, spark, source_dir, warehouse_dir, as_of)
+    return _reload(CATEGORIES, Dataset.open(spark, source_dir, as_of), warehouse_dir)

@@ -1,5 +1,6 @@
 WITH days AS (
-    SELECT DISTINCT number, try(make_date(number // 10000, number // 100 % 100, number % 100)) AS day
+    SELECT DISTINCT number,
+           try(make_date(number // 10000, number // 100 % 100, number % 100)) AS day
     FROM (SELECT unnest([sls_order_dt, sls_ship_dt, sls_due_dt]) AS number FROM crm_sales_details)
     WHERE number BETWEEN 10000000 AND 99999999
 )

@@ -17,7 +17,8 @@ WITH declared(source_table, types) AS (VALUES
         WHEN 'bigint' THEN regexp_full_match(x, '[+-]?\d+') AND try_cast(x AS BIGINT) IS NOT NULL
         WHEN 'date' THEN regexp_full_match(x, '\d{4}-\d\d-\d\d')
             AND x NOT LIKE '0000%' AND try_cast(x AS DATE) IS NOT NULL
-        WHEN 'timestamp' THEN regexp_full_match(x, '\d{4}-\d\d-\d\d( ([01]\d|2[0-3])(:[0-5]\d){2})?')
+        WHEN 'timestamp'
+            THEN regexp_full_match(x, '\d{4}-\d\d-\d\d( ([01]\d|2[0-3])(:[0-5]\d){2})?')
             AND x NOT LIKE '0000%' AND try_cast(x AS TIMESTAMP) IS NOT NULL
         ELSE true END) AS fits
     FROM split

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
+from starloom.functions.measures import named
 from starloom.operators.dimensions import (
     assign_surrogate_key,
     integrate_sources,
@@ -16,7 +17,7 @@ from starloom.operators.dimensions import (
     prefer_source,
     project_business_names,
 )
-from starloom.operators.joins import lookup
+from starloom.operators.joins import lookup, spread_join
 from starloom.operators.versions import current_versions
 from starloom.plans.schemas import (
     CATEGORIES,
@@ -145,8 +146,12 @@ class Star(ABC):
         """The rows of a dimension."""
 
     @abstractmethod
-    def sales(self, *columns: str) -> DataFrame:
-        """One row per fact row, with the given columns of the fact and of its dimensions."""
+    def _link(self, dimension: Dimension) -> str:
+        """The column through which the sales reach a dimension."""
+
+    @abstractmethod
+    def _joined(self, dimensions: Sequence[Dimension], columns: Sequence[str]) -> DataFrame:
+        """The sales, with those of the ``columns`` that the given dimensions add."""
 
     def dimensions(self) -> dict[Dimension, DataFrame]:
         """The rows of both dimensions."""
@@ -158,6 +163,29 @@ class Star(ABC):
         """The rows of the fact."""
         return self.sales(*FACT_COLUMNS)
 
+    def sales(self, *columns: str) -> DataFrame:
+        """One row per fact row, with the given columns of the fact and of its dimensions."""
+        return self._joined(DIMENSIONS, columns).select(*columns)
+
+    def totals(
+        self,
+        dimension: Dimension,
+        columns: Sequence[str],
+        measures: Mapping[str, Column],
+        by: Sequence[Column | str] = (),
+    ) -> DataFrame:
+        """Each member of a dimension beside ``measures`` of its fact rows, null if it has none.
+
+        The measures, and the groups ``by`` which they are split, read ``columns`` of the fact and
+        of the other dimension. Sales are aggregated before they meet the members, so the busiest
+        member brings no more rows to that join than any other.
+        """
+        link, others = self._link(dimension), [each for each in DIMENSIONS if each != dimension]
+        tasks = [partial(self.dimension, dimension), partial(self._joined, others, columns)]
+        members, sales = run_together(self._spark, tasks)
+        figures = sales.dropna(subset=[link]).groupBy(link, *by).agg(*named(measures))
+        return spread_join(members, figures, [link], "left")
+
 
 class StoredStar(Star):
     """The star schema of a warehouse, read from one snapshot of its gold layer."""
@@ -169,14 +197,17 @@ class StoredStar(Star):
     def dimension(self, dimension: Dimension) -> DataFrame:
         return self._gold.read(dimension.table).select(*column_names(GOLD[dimension.table]))
 
-    def sales(self, *columns: str) -> DataFrame:
+    def _link(self, dimension: Dimension) -> str:
+        return dimension.surrogate_key
+
+    def _joined(self, dimensions: Sequence[Dimension], columns: Sequence[str]) -> DataFrame:
         rows = self._gold.read(FACT_SALES)
-        for dimension in DIMENSIONS:
+        for dimension in dimensions:
             key = dimension.surrogate_key
             if attributes := [col for col in dimension.columns_among(columns) if col != key]:
                 members = self.dimension(dimension).select(key, *attributes)
-                rows = lookup(rows, members, [key], unique=True)
-        return rows.select(*columns)
+                rows = lookup(rows, members, [key])
+        return rows
 
 
 class DerivedStar(Star):
@@ -196,14 +227,17 @@ class DerivedStar(Star):
             self._keyed[dimension] = dimension.build(self._cleansed)
         return self._keyed[dimension]
 
-    def sales(self, *columns: str) -> DataFrame:
+    def _link(self, dimension: Dimension) -> str:
+        return dimension.natural_key
+
+    def _joined(self, dimensions: Sequence[Dimension], columns: Sequence[str]) -> DataFrame:
         rows = project_business_names(self._cleansed(SALES), SALES_NAMES)
-        tasks = [partial(self._lookup_table, dimension, columns) for dimension in DIMENSIONS]
-        for dimension, table in zip(DIMENSIONS, run_together(self._spark, tasks)):
+        tasks = [partial(self._lookup_table, dimension, columns) for dimension in dimensions]
+        for dimension, table in zip(dimensions, run_together(self._spark, tasks)):
             # Even a dimension that adds no column is joined: a repeated member repeats its sales.
             linked = rows.withColumnRenamed(dimension.natural_key, "_link")
             rows = lookup(linked, table, ["_link"]).drop("_link")
-        return rows.select(*columns)
+        return rows
 
     def _lookup_table(self, dimension: Dimension, wanted: Sequence[str]) -> DataFrame:
         columns = [f"{dimension.natural_key} AS _link", *dimension.columns_among(wanted)]

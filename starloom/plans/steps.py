@@ -24,7 +24,6 @@ from starloom.plans.schemas import (
     PRODUCTS,
     SALES,
     SILVER,
-    SNAPSHOT_TIME,
 )
 from starloom.plans.silver import recreate_table
 from starloom.sources.catalog import publish_view
@@ -70,10 +69,11 @@ def conformed_customers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stamped_customers(
-    spark: SparkSession, source_dir: str, as_of: datetime = SNAPSHOT_TIME
+    spark: SparkSession, source_dir: str, as_of: datetime | None = None
 ) -> DataFrame:
     """Raw customers with the time of the load."""
-    return conform.add_load_timestamp(_raw(spark, source_dir, CUSTOMERS), as_of)
+    data = Dataset.open(spark, source_dir, as_of)
+    return conform.add_load_timestamp(data.raw(CUSTOMERS), data.as_of)
 
 
 def product_versions_view(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -146,10 +146,11 @@ def unprefixed_numbers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def past_birthdates(
-    spark: SparkSession, source_dir: str, as_of: datetime = SNAPSHOT_TIME
+    spark: SparkSession, source_dir: str, as_of: datetime | None = None
 ) -> DataFrame:
     """Raw demographics with null for birth dates that have yet to come."""
-    return cleanse.null_future_dates(_raw(spark, source_dir, DEMOGRAPHICS), ["bdate"], as_of)
+    data = Dataset.open(spark, source_dir, as_of)
+    return cleanse.null_future_dates(data.raw(DEMOGRAPHICS), ["bdate"], data.as_of)
 
 
 def unified_genders(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -176,7 +177,7 @@ def standardized_countries(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def integrated_customers(
-    spark: SparkSession, source_dir: str, as_of: datetime = SNAPSHOT_TIME
+    spark: SparkSession, source_dir: str, as_of: datetime | None = None
 ) -> DataFrame:
     """Cleansed customers beside their ERP birth date, gender and country."""
     return star.integrate_customers(Dataset.open(spark, source_dir, as_of).cleansed)
@@ -212,7 +213,7 @@ def renamed_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     return dimensions.project_business_names(sales, star.SALES_NAMES)
 
 
-def keyed_sales(spark: SparkSession, source_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
+def keyed_sales(spark: SparkSession, source_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Cleansed sales with surrogate keys in place of product number and customer id."""
     data = Dataset.open(spark, source_dir, as_of)
     columns = {star.PRODUCT: "sls_prd_key", star.CUSTOMER: "sls_cust_id"}

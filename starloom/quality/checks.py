@@ -8,13 +8,14 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.measures import divide_up
+from starloom.functions.measures import any_of, divide_up, total
 from starloom.operators import quality
 from starloom.operators.frames import labelled, stack
-from starloom.operators.joins import lookup
+from starloom.operators.joins import lookup, spread_join
 from starloom.operators.ranks import exact_quantiles
+from starloom.operators.sketches import may_repeat
 from starloom.plans.dataset import Dataset
-from starloom.plans.schemas import BRONZE, EXTRACT_LINES, SALES, SNAPSHOT_TIME
+from starloom.plans.schemas import BRONZE, EXTRACT_LINES, SALES
 from starloom.plans.star import CUSTOMER, PRODUCT
 from starloom.quality import rules
 from starloom.sources.extracts import count_faults, judge_lines
@@ -31,6 +32,12 @@ MIN_PRICES = 20
 OUTLIER_SPREADS = 3
 LEAST_SPREAD_DIVISOR = 5
 
+# A day is compared with this many weeks on either side. Its volume may differ by this factor, and
+# by this many lines more, which quiet days need.
+WEEKS_AROUND = 4
+VOLUME_FACTOR = 2
+VOLUME_SLACK = 20
+
 
 def _cells(df: DataFrame, cols: list[str], value: str) -> DataFrame:
     texts = df.select(*[F.col(col).cast("string") for col in cols])
@@ -112,14 +119,14 @@ def check_amounts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def check_birthdates(
-    spark: SparkSession, source_dir: str, as_of: datetime = SNAPSHOT_TIME
+    spark: SparkSession, source_dir: str, as_of: datetime | None = None
 ) -> DataFrame:
     """The implausible birth dates that remain after cleansing."""
     return rules.BIRTHDATES.find(Dataset.open(spark, source_dir, as_of))
 
 
 def check_references(
-    spark: SparkSession, source_dir: str, as_of: datetime = SNAPSHOT_TIME
+    spark: SparkSession, source_dir: str, as_of: datetime | None = None
 ) -> DataFrame:
     """Fact rows that miss their customer or their product, with whichever of the two they have."""
     star = Dataset.open(spark, source_dir, as_of).star
@@ -129,7 +136,7 @@ def check_references(
 
 
 def check_extract_files(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Judge each archived CSV file against its table's schema, and say where it first goes wrong."""
+    """Judge each archived CSV file by its table's schema, and say where it first goes wrong."""
     lines, is_header = Dataset.open(spark, source_dir).raw(EXTRACT_LINES), F.col("line_no") == 1
     judged = stack(
         judge_lines(lines.where(F.col("source_table") == table), schema, is_header)
@@ -139,23 +146,55 @@ def check_extract_files(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def check_order_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Orders whose lines disagree on the customer or the order date, or that hold a line twice."""
-    sales = Dataset.open(spark, source_dir).cleansed(SALES).dropna(subset=["sls_ord_num"])
-    headers = (
-        sales.groupBy(*sales.columns)
-        .count()
-        .groupBy("sls_ord_num", "sls_cust_id", "sls_order_dt")
-        .agg(F.sum("count").alias("lines"), F.sum(F.col("count") - 1).alias("repeats"))
+    """Orders whose lines disagree on the customer or the order date, or that hold a line twice.
+
+    One small summary per order clears nearly all of them; only the rest are compared line by line.
+    """
+    order = ["sls_ord_num"]
+    sales = Dataset.open(spark, source_dir).cleansed(SALES).dropna(subset=order)
+    disagrees = any_of(F.min(col) < F.max(col) for col in ("sls_cust_id", "sls_order_dt"))
+    screened = (
+        sales.withColumn("fingerprint", F.xxhash64("*"))
+        .groupBy(*order)
+        .agg((disagrees | may_repeat("fingerprint")).alias("is_suspect"))
     )
-    orders = headers.groupBy("sls_ord_num").agg(
-        F.sum("lines").alias("line_count"),
+    suspects = materialize(screened.where("is_suspect").select(*order), "suspects")
+    lines = spread_join(sales, suspects, order, "left_semi").groupBy(*sales.columns).count()
+    orders = lines.groupBy(*order).agg(
+        F.sum("count").alias("line_count"),
         F.count_distinct("sls_cust_id").alias("customer_count"),
         F.count_distinct("sls_order_dt").alias("date_count"),
-        F.sum("repeats").alias("repeated_lines"),
+        F.sum(F.col("count") - 1).alias("repeated_lines"),
     )
     return orders.where("customer_count > 1 OR date_count > 1 OR repeated_lines > 0")
 
 
+def check_daily_volumes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order days with far fewer or more lines than usual, as after a lost or repeated delivery.
+
+    Usual is the lower median of the same weekday in the weeks around, so a day without any line
+    is found too, and neither season nor weekends raise an alarm.
+    """
+    sales = Dataset.open(spark, source_dir).cleansed(SALES)
+    weeks = F.explode(F.lit(list(range(-WEEKS_AROUND, WEEKS_AROUND + 1))))
+    is_own, count = F.col("weeks") == 0, F.col("count")
+    others = F.sort_array(F.collect_list(F.when(~is_own, count)), asc=False)
+    days = (
+        sales.groupBy("sls_order_dt")
+        .count()
+        .withColumn("weeks", weeks)
+        .groupBy(F.date_add("sls_order_dt", 7 * F.col("weeks")).alias("order_date"))
+        .agg(
+            total(F.when(is_own, count)).alias("line_count"),
+            F.get(others, WEEKS_AROUND).alias("usual_lines"),
+        )
+        .dropna()
+    )
+    fewer, more = F.least("line_count", "usual_lines"), F.greatest("line_count", "usual_lines")
+    side = F.when(F.col("line_count") == fewer, "low").otherwise("high")
+    return days.where(more > VOLUME_FACTOR * fewer + VOLUME_SLACK).withColumn("side", side)
+
+
 def price_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales lines whose unit price lies far outside the quartiles of their product's prices."""
     columns = ["sls_ord_num", "sls_prd_key", "sls_order_dt", "sls_price"]
@@ -169,5 +208,5 @@ def price_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
     price, q1, q3 = F.col("sls_price"), F.col("q1"), F.col("q3")
     allowance = OUTLIER_SPREADS * F.greatest(q3 - q1, divide_up(q3, LEAST_SPREAD_DIVISOR))
     side = F.when(price < q1 - allowance, "low").when(price > q3 + allowance, "high")
-    lines = lookup(priced, judged, ["sls_prd_key"], unique=True)
+    lines = lookup(priced, judged, ["sls_prd_key"])
     return lines.select(*columns, q1, q3, side.alias("side")).dropna(subset=["side"])

@@ -7,17 +7,20 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.text import fold_text
+from starloom.functions.measures import named
+from starloom.functions.text import UNKNOWN, fold_text
 from starloom.operators.frames import stack
 from starloom.operators.graphs import connected_components, link_to_smallest
 from starloom.operators.joins import spread_join
 from starloom.operators.similarity import similar_texts
 from starloom.plans.dataset import Dataset
-from starloom.plans.schemas import CUSTOMERS, DEMOGRAPHICS, SNAPSHOT_TIME
+from starloom.plans.schemas import CUSTOMERS, DEMOGRAPHICS
+from starloom.plans.star import customer_members
 from starloom.quality.rules import EARLIEST_BIRTHDATE
 from starloom.sources.scratch import materialize
 
 MAX_NAME_EDITS = 2
+SURVIVING_TEXTS = ("first_name", "last_name", "country", "marital_status", "gender")
 
 
 def _identities(data: Dataset) -> DataFrame:
@@ -44,7 +47,7 @@ def _bearers(name_pairs: DataFrame, identities: DataFrame) -> DataFrame:
 
 
 def customer_duplicate_pairs(
-    spark: SparkSession, source_dir: str, as_of: datetime = SNAPSHOT_TIME
+    spark: SparkSession, source_dir: str, as_of: datetime | None = None
 ) -> DataFrame:
     """Pairs of customers with the same birth date and names at most two edits apart."""
     identities = _identities(Dataset.open(spark, source_dir, as_of))
@@ -59,15 +62,11 @@ def customer_duplicate_pairs(
     ).distinct()
 
 
-def customer_identity_clusters(
-    spark: SparkSession, source_dir: str, as_of: datetime = SNAPSHOT_TIME
-) -> DataFrame:
-    """Give every customer id the smallest id of the same person, and the number of their ids.
+def _clusters(data: Dataset) -> DataFrame:
+    """Each ``cst_id`` with its ``master_id`` and ``cluster_size``.
 
-    Ids belong together if they ever had the same customer number or are a duplicate pair, through
-    chains of any length. Ids that share a number or a name are linked to one of them, not pairwise.
+    Ids that share a number or a name are linked to one of them, not pairwise.
     """
-    data = Dataset.open(spark, source_dir, as_of)
     records = data.raw(CUSTOMERS).dropna(subset=["cst_id"])
     numbers = records.select(F.col("cst_id").alias("id"), fold_text("cst_key").alias("number"))
     same_number = link_to_smallest(numbers.where("number != ''"), ["number"], "id")
@@ -84,3 +83,37 @@ def customer_identity_clusters(
     customers = records.select("cst_id").distinct().join(merged, "cst_id", "left")
     customers = customers.withColumn("master_id", F.coalesce("master_id", "cst_id"))
     return spread_join(customers, sizes, ["master_id"], "left").fillna({"cluster_size": 1})
+
+
+def customer_identity_clusters(
+    spark: SparkSession, source_dir: str, as_of: datetime | None = None
+) -> DataFrame:
+    """Give every customer id the smallest id of the same person, and the number of their ids.
+
+    Ids belong together if they ever had the same customer number or are a duplicate pair, through
+    chains of any length.
+    """
+    return _clusters(Dataset.open(spark, source_dir, as_of))
+
+
+def customer_golden_records(
+    spark: SparkSession, source_dir: str, as_of: datetime | None = None
+) -> DataFrame:
+    """Fold all records of a person into one, each attribute from the newest record that knows it.
+
+    Blank text, ``N/A`` and filler birth dates count as unknown. Among records of one day the
+    greatest id prevails, and then the greatest value.
+    """
+    data = Dataset.open(spark, source_dir, as_of)
+    is_known = {col: ~F.trim(col).isin("", UNKNOWN) for col in SURVIVING_TEXTS}
+    is_known["birthdate"] = F.col("birthdate") >= EARLIEST_BIRTHDATE
+    survivors = {
+        col: F.max(F.when(known, F.struct("create_date", "customer_id", col)))[col]
+        for col, known in is_known.items()
+    }
+    masters = _clusters(data).withColumnRenamed("cst_id", "customer_id")
+    return (
+        spread_join(customer_members(data.cleansed), masters, ["customer_id"])
+        .groupBy("master_id", "cluster_size")
+        .agg(*named(survivors), F.min("create_date").alias("customer_since"))
+    )

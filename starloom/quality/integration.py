@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.text import UNKNOWN
@@ -10,14 +12,16 @@ from starloom.operators import quality
 from starloom.operators.dimensions import lookup_attributes, prefer_source
 from starloom.operators.frames import labelled, stack
 from starloom.operators.versions import current_versions
+from starloom.plans.cleansing import ERP_KEY_PREFIX
 from starloom.plans.dataset import Dataset
 from starloom.plans.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES
 from starloom.plans.star import customer_members, product_members
+from starloom.session import run_together
 
 Join = tuple[DataFrame, DataFrame, tuple[str, str]]
 
 
-def _star_joins(data: Dataset) -> dict[str, Join]:
+def _text_joins(data: Dataset) -> dict[str, Join]:
     customers, sales = data.cleansed(CUSTOMERS), data.cleansed(SALES)
     products = current_versions(data.cleansed(PRODUCTS), "prd_end_dt")
     return {
@@ -25,10 +29,14 @@ def _star_joins(data: Dataset) -> dict[str, Join]:
         "customer_location": (customers, data.cleansed(LOCATIONS), ("cst_key", "cid")),
         "product_category": (products, data.cleansed(CATEGORIES), ("cat_id", "id")),
         "sales_product": (sales, product_members(data.cleansed), ("sls_prd_key", "product_number")),
-        "sales_customer": (sales, customer_members(data.cleansed), ("sls_cust_id", "customer_id")),
     }
 
 
+def _star_joins(data: Dataset) -> dict[str, Join]:
+    by_id = (data.cleansed(SALES), customer_members(data.cleansed), ("sls_cust_id", "customer_id"))
+    return _text_joins(data) | {"sales_customer": by_id}
+
+
 def check_join_fanout(spark: SparkSession, source_dir: str) -> DataFrame:
     """The keys for which a join of the star schema multiplies rows, and how many it adds."""
     return stack(
@@ -51,6 +59,26 @@ def check_source_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def _essence(key: Column) -> Column:
+    """A key's letters and digits in upper case, without the ERP's prefix; null if none are left."""
+    plain = F.regexp_replace(F.upper(key), r"[^\p{L}\p{N}]", "")
+    return F.nullif(F.regexp_replace(plain, f"^(?:{ERP_KEY_PREFIX})+", ""), F.lit(""))
+
+
+def suggest_key_repairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The keys that a join of the star misses only by case, padding, punctuation or prefix.
+
+    Each comes with the one key that it can mean and the number of rows that a repair would match.
+    """
+
+    def repairs(name: str, join: Join) -> DataFrame:
+        suggested = quality.suggest_matches(*join, _essence).withColumnRenamed("key", "key_value")
+        return labelled(suggested, join_name=name)
+
+    joins = _text_joins(Dataset.open(spark, source_dir))
+    return stack(run_together(spark, [partial(repairs, *entry) for entry in joins.items()]))
+
+
 def check_gender_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many customers have each pair of CRM and ERP gender, and which of the two prevails."""
     data = Dataset.open(spark, source_dir)

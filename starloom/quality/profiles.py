@@ -13,7 +13,7 @@ from starloom.operators import profiling
 from starloom.operators.frames import labelled, stack
 from starloom.plans.cleansing import cleanse_sales, cleanse_table
 from starloom.plans.dataset import Dataset
-from starloom.plans.schemas import BRONZE, SALES, SNAPSHOT_TIME, text_lengths
+from starloom.plans.schemas import BRONZE, SALES, text_lengths
 
 
 def profile_columns(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -26,14 +26,14 @@ def profile_columns(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def cleansing_impact(
-    spark: SparkSession, source_dir: str, as_of: datetime = SNAPSHOT_TIME
+    spark: SparkSession, source_dir: str, as_of: datetime | None = None
 ) -> DataFrame:
-    """Per raw column, how many values the rules keep, fill, null, rewrite or drop with their row."""
+    """Per raw column, how many values the rules keep, fill, null, rewrite or drop."""
     data = Dataset.open(spark, source_dir)
 
     def impact(table: str) -> DataFrame:
         raw = data.raw(table)
-        cleansed = cleanse_table(table, raw.withColumn("original", F.struct("*")), as_of)
+        cleansed = cleanse_table(table, raw.withColumn("original", F.struct("*")), data.as_of)
         kept = F.expr("same_rows + filled_rows + nulled_rows + changed_rows")
         dropped = raw.agg(F.count("*")).scalar() - kept
         changes = profiling.count_changes(cleansed, "original").withColumn("dropped_rows", dropped)

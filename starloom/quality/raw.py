@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.operators import quality
 from starloom.plans.dataset import Dataset
-from starloom.plans.schemas import DEMOGRAPHICS, PRODUCTS, SALES, SNAPSHOT_TIME
+from starloom.plans.schemas import DEMOGRAPHICS, PRODUCTS, SALES
 from starloom.quality.rules import EARLIEST_BIRTHDATE, PRODUCT_DATE_ORDER
 
 
@@ -29,8 +29,9 @@ def check_raw_order_dates(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def check_raw_birthdates(
-    spark: SparkSession, source_dir: str, as_of: datetime = SNAPSHOT_TIME
+    spark: SparkSession, source_dir: str, as_of: datetime | None = None
 ) -> DataFrame:
     """The raw birth dates that are implausibly old or lie in the future."""
-    demographics = Dataset.open(spark, source_dir).raw(DEMOGRAPHICS)
-    return quality.check_date_range(demographics, "bdate", EARLIEST_BIRTHDATE, as_of.date())
+    data = Dataset.open(spark, source_dir, as_of)
+    demographics = data.raw(DEMOGRAPHICS)
+    return quality.check_date_range(demographics, "bdate", EARLIEST_BIRTHDATE, data.as_of.date())

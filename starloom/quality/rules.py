@@ -41,7 +41,7 @@ EARLIEST_BIRTHDATE = date(1924, 1, 1)
 
 
 class Check(NamedTuple):
-    """A rule for one table. ``find`` returns what breaks it or, without a verdict, what to review."""
+    """A rule for one table. ``find`` returns what breaks it or, without a verdict, what to read."""
 
     name: str
     table: str

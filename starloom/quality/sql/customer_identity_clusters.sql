@@ -1,5 +1,6 @@
 WITH RECURSIVE numbers AS (
-    SELECT DISTINCT cst_id, nullif(upper(trim(cst_key, ' ')), '') AS number FROM identified_customers
+    SELECT DISTINCT cst_id, nullif(upper(trim(cst_key, ' ')), '') AS number
+    FROM identified_customers
 ), links(one, other) AS (
     SELECT a.cst_id, b.cst_id FROM numbers a JOIN numbers b USING (number)
     UNION SELECT customer_id_a, customer_id_b FROM customer_duplicate_pairs

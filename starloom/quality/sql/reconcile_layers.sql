@@ -12,8 +12,8 @@ WITH amounts AS (
 ), gold AS (
     SELECT date_trunc('month', order_date)::DATE AS month, count(*) AS gold_rows,
            coalesce(sum(sales_amount), 0)::BIGINT AS gold_amount,
-           coalesce(sum(sales_amount) FILTER (customer_key IS NULL OR product_key IS NULL), 0)::BIGINT
-               AS unmatched_amount
+           coalesce(sum(sales_amount) FILTER (customer_key IS NULL OR product_key IS NULL), 0)
+               ::BIGINT AS unmatched_amount
     FROM fact_sales
     GROUP BY ALL
 )

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from starloom.operators.frames import constant_rows
 from starloom.plans.dataset import Dataset
 from starloom.plans.gold import with_stored_gold
-from starloom.plans.schemas import SNAPSHOT_TIME
 from starloom.plans.silver import with_stored_silver
 from starloom.quality.rules import GOLD_CHECKS, SILVER_CHECKS, Check
 from starloom.session import run_together
@@ -56,7 +55,7 @@ def quality_checks_silver(
     spark: SparkSession,
     source_dir: str,
     warehouse_dir: str | None = None,
-    as_of: datetime = SNAPSHOT_TIME,
+    as_of: datetime | None = None,
 ) -> DataFrame:
     """Run the sixteen checks of the cleansed layer, and give each a count and a verdict."""
     warehouse = Warehouse(spark, warehouse_dir)
@@ -70,7 +69,7 @@ def quality_checks_gold(
     spark: SparkSession,
     source_dir: str,
     warehouse_dir: str | None = None,
-    as_of: datetime = SNAPSHOT_TIME,
+    as_of: datetime | None = None,
 ) -> DataFrame:
     """Check that surrogate keys are unique and that every fact reaches both dimensions."""
     warehouse = Warehouse(spark, warehouse_dir)

@@ -53,7 +53,8 @@ def approx_active_customers(
 ) -> DataFrame:
     """Estimate buyers and orders per day, month and year from one stored summary per day."""
     days = summarize_days(Dataset.open(spark, source_dir).cleansed(SALES))
-    return estimate_activity(Warehouse(spark, warehouse_dir).gold.full_refresh(DAILY_ACTIVITY, days))
+    stored = Warehouse(spark, warehouse_dir).gold.full_refresh(DAILY_ACTIVITY, days)
+    return estimate_activity(stored)
 
 
 def approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -62,11 +63,11 @@ def approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFr
         Dataset.open(spark, source_dir)
         .cleansed(SALES)
         .groupBy("sls_ord_num")
-        .agg(F.sum("sls_sales").alias("value"), month_of(F.min("sls_order_dt")).alias("order_month"))
+        .agg(F.sum("sls_sales").alias("value"), F.min("sls_order_dt").alias("day"))
         .dropna()
     )
     shares = [percentile / 100 for percentile in PERCENTILES]
-    months = orders.groupBy("order_month").agg(
+    months = orders.groupBy(month_of("day").alias("order_month")).agg(
         F.count("*").alias("order_count"),
         F.percentile_approx("value", shares, PERCENTILE_ACCURACY).alias("values"),
     )
@@ -76,7 +77,7 @@ def approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFr
 
 
 def approx_heavy_keys(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The customers and products with 0.5% of all sales lines or more, which skew reports and joins."""
+    """The customers and products with 0.5% of all lines or more, which skew reports and joins."""
     sales = Dataset.open(spark, source_dir).raw(SALES)
     heavy = heavy_values(sales, ["sls_cust_id", "sls_prd_key"], HEAVY_SHARE)
     return heavy.withColumnRenamed("rows", "row_estimate")

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from starloom.functions.amounts import margin
 from starloom.functions.measures import total
-from starloom.operators.joins import spread_join
 from starloom.operators.ordering import number_and_accumulate
 from starloom.operators.ranks import rank_descending, top_per_key
 from starloom.operators.versions import as_of_join, latest_per_key
@@ -33,36 +32,39 @@ def agg_products(
 
     The margin is over today's cost, and leaves out lines whose amount or quantity is unknown.
     """
-    star = Dataset.open(spark, source_dir).star
-    sales = star.sales(
-        "product_key", "customer_key", "order_number", "quantity", "sales_amount", "cost"
-    )
-    sold = sales.groupBy("product_key").agg(
-        F.count_distinct("order_number").alias("order_count"),
-        F.count_distinct("customer_key").alias("customer_count"),
-        F.sum("quantity").alias("quantity"),
-        F.sum("sales_amount").alias("sales_amount"),
-        F.sum(margin(F.col("sales_amount"), F.col("quantity"), F.col("cost"))).alias("margin"),
-    )
-    products = star.dimension(PRODUCT).select("product_key", "product_number", "category")
-    figures = materialize(products.join(sold, "product_key", "left").fillna(0), "products")
+    is_costed = F.isnotnull("sales_amount") & F.isnotnull("quantity")
+    measures = {
+        "order_count": F.count_distinct("order_number"),
+        "customer_count": F.count_distinct("customer_key"),
+        "quantity": F.sum("quantity"),
+        "sales_amount": F.sum("sales_amount"),
+    }
+    costed = {
+        "costed_amount": F.sum(F.when(is_costed, F.col("sales_amount"))),
+        "costed_quantity": F.sum(F.when(is_costed, F.col("quantity"))),
+    }
+    earned = margin(*map(F.col, costed), F.col("cost")).alias("margin")
+    columns = ["customer_key", "order_number", "quantity", "sales_amount"]
+    sold = Dataset.open(spark, source_dir).star.totals(PRODUCT, columns, measures | costed)
+    figures = sold.select("product_key", "product_number", "category", *measures, earned)
+    figures = materialize(figures.fillna(0), "products")
     report = rank_descending(figures, ["category"], "sales_amount", "category_rank")
     return Warehouse(spark, warehouse_dir).gold.full_refresh("agg_products", report)
 
 
 def top_products_by_country(spark: SparkSession, source_dir: str, count: int = 10) -> DataFrame:
     """The best-selling products of each country and year."""
-    star = Dataset.open(spark, source_dir).star
-    revenue = (
-        star.sales("country", "order_date", "product_key", "sales_amount")
-        .dropna(subset=["product_key", "order_date"])
-        .groupBy("country", F.year("order_date").alias("order_year"), "product_key")
-        .agg(total("sales_amount").alias("sales_amount"))
+    revenue = Dataset.open(spark, source_dir).star.totals(
+        PRODUCT,
+        ["country", "order_date", "sales_amount"],
+        {"sales_amount": total("sales_amount")},
+        by=["country", F.year("order_date").alias("order_year")],
+    )
+    market, best_first = ["country", "order_year"], [F.desc("sales_amount"), "product_key"]
+    dated = revenue.dropna(subset=["order_year"])
+    return top_per_key(dated, market, best_first, count, "sales_rank").select(
+        *market, "sales_rank", "product_key", "product_number", "product_name", "sales_amount"
     )
-    market, product = ["country", "order_year"], ["product_key", "product_number", "product_name"]
-    best = top_per_key(revenue, market, [F.desc("sales_amount"), "product_key"], count, "sales_rank")
-    named = spread_join(best, star.dimension(PRODUCT).select(*product), ["product_key"])
-    return named.select(*market, "sales_rank", *product, "sales_amount")
 
 
 def sales_moving_totals(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -103,6 +105,46 @@ def product_yearly_growth(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def revenue_bridge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Explain each year's change in revenue by new products, lost products, volume and price.
+
+    Volume is the change in a product's units at last year's mean price, in whole money units, and
+    price is the rest, so the four effects add up to the change exactly. Only lines with an amount
+    and a positive quantity count, and only years that follow a year with such lines.
+    """
+    yearly = (
+        _dated_sales(spark, source_dir)
+        .where("sls_sales IS NOT NULL AND sls_quantity > 0")
+        .groupBy("sls_prd_key", F.year("sls_order_dt").alias("year"))
+        .agg(F.sum("sls_quantity").alias("units"), F.sum("sls_sales").alias("amount"))
+    )
+
+    def of_year(col: str, years_back: int) -> Column:
+        return F.sum(F.when(F.col("years_back") == years_back, F.col(col)))
+
+    products = (
+        yearly.withColumn("years_back", F.explode(F.lit([0, 1])))
+        .groupBy("sls_prd_key", F.expr("year + years_back AS order_year"))
+        .agg(
+            of_year("units", 1).alias("old_units"),
+            of_year("units", 0).alias("new_units"),
+            of_year("amount", 1).alias("old"),
+            of_year("amount", 0).alias("new"),
+        )
+    )
+    old, new = F.col("old"), F.col("new")
+    volume = F.expr("CAST(old AS DECIMAL(38, 0)) * (new_units - old_units) div old_units")
+    years = products.groupBy("order_year").agg(
+        F.sum(old).alias("previous_sales"),
+        total(F.when(old.isNull(), new)).alias("new_products"),
+        total(F.when(new.isNull(), -old)).alias("lost_products"),
+        total(volume).alias("volume_effect"),
+        total(new - old - volume).alias("price_effect"),
+        F.sum(new).alias("sales_amount"),
+    )
+    return years.dropna()
+
+
 def product_abc_classes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rank all products by revenue, and class them A, B or C by their cumulative share of it."""
     revenue = materialize(

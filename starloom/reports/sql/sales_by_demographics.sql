@@ -5,7 +5,8 @@ WITH aged AS (
     WHERE customer_key IS NOT NULL
 ), grouped AS (
     SELECT category,
-           if(birthdate >= DATE '1924-01-01' AND years >= 0, years // 10 * 10, NULL)::INT AS age_decade,
+           if(birthdate >= DATE '1924-01-01' AND years >= 0, years // 10 * 10, NULL)::INT
+               AS age_decade,
            gender, marital_status, count(DISTINCT customer_id) AS customer_count,
            coalesce(sum(sales_amount), 0)::BIGINT AS sales_amount
     FROM aged

@@ -18,6 +18,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.autoBroadcastJoinThreshold": "32m",
+    # Tasks write the years of the fact side by side instead of sorting their rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
     # Streaming state lives on disk, so it may outgrow the executors' memory.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -29,10 +31,15 @@ SETTINGS = {
 
 
 def build_session(
-    master: str | None = None, settings: Mapping[str, str] | None = None
+    master: str | None = None, settings: Mapping[str, str] | None = None, memory: str | None = None
 ) -> SparkSession:
-    """Start a session with the recommended settings. No result depends on them."""
+    """Start a session with the recommended settings. No result depends on them.
+
+    ``memory``, such as ``"8g"``, sizes the one JVM in which a local master does all its work.
+    """
     builder = SparkSession.builder.appName("starloom").config(map={**SETTINGS, **(settings or {})})
+    if memory:
+        builder = builder.config("spark.driver.memory", memory)
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from starloom.functions.text import quoted
+from starloom.operators.conform import conforming_columns
 from starloom.sources.layers import SUPERSEDES, Layer, Table
 
 
@@ -16,24 +17,21 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
 
 
 def _view_text(layer: Layer, table: Table) -> str:
-    fields = StructType.fromDDL(table.schema)
+    declared = set(StructType.fromDDL(table.schema).names)
 
-    def select(folder: str) -> str:
-        # Files that were written before the table gained a column do not hold it.
-        stored = layer.spark.read.parquet(f"{layer.path}/{folder}").columns
-        return f"SELECT {columns(stored)} FROM {files(folder)}"
+    def columns(lacking: set[str]) -> str:
+        return ", ".join(conforming_columns(table.schema, lacking))
 
     def files(folder: str) -> str:
         return f"parquet.{quoted(f'{layer.path}/{folder}')}"
 
-    def columns(stored: list[str]) -> str:
-        return ", ".join(
-            f"CAST({quoted(field.name) if field.name in stored else 'NULL'}"
-            f" AS {field.dataType.simpleString()}) AS {quoted(field.name)}"
-            for field in fields
-        )
+    def select(folder: str) -> str:
+        # Files that were written before the table gained a column do not hold it.
+        stored = layer.spark.read.parquet(f"{layer.path}/{folder}").columns
+        return f"SELECT {columns(declared.difference(stored))} FROM {files(folder)}"
 
-    rows = " UNION ALL ".join(map(select, table.folders)) or f"SELECT {columns([])} WHERE false"
+    no_rows = f"SELECT {columns(lacking=declared)} WHERE false"
+    rows = " UNION ALL ".join(map(select, table.folders)) or no_rows
     if table.amendments is None:
         return rows
     same_key = " AND ".join(f"o.{quoted(key)} <=> a.{quoted(key)}" for key in table.key)

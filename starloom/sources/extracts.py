@@ -36,11 +36,20 @@ _FIELD_PATTERNS = {
     "timestamp_ntz": _DAY + TIME_PATTERN,
 }
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
-# With each split in a task of its own, a task's row counter tells which line is a file's first.
-_ONE_SPLIT_PER_TASK = {"spark.sql.files.openCostInBytes": "1t", "spark.sql.files.maxPartitionNum": None}
 _IS_DATA = "line_no > 1 OR split_start > 0"
 
 
+def _line_session(spark: SparkSession) -> SparkSession:
+    """A session that gives each split a task of its own, whose row counter then numbers lines."""
+    settings = {
+        "spark.sql.files.openCostInBytes": spark.conf.get("spark.sql.files.maxPartitionBytes"),
+        "spark.sql.files.maxPartitionNum": None,
+        # Loaded and rejected lines are written side by side instead of being sorted apart.
+        "spark.sql.maxConcurrentOutputFileWriters": "4",
+    }
+    return session_with(spark, settings)
+
+
 def _located(text: DataFrame) -> DataFrame:
     return text.selectExpr(
         "_metadata.file_path AS file",
@@ -51,14 +60,12 @@ def _located(text: DataFrame) -> DataFrame:
 
 def scan_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of the files at or below ``path``, to be passed to ``data_lines``."""
-    reader = session_with(spark, _ONE_SPLIT_PER_TASK).read
-    return _located(reader.options(**_TEXT_OPTIONS).text(path))
+    return _located(_line_session(spark).read.options(**_TEXT_OPTIONS).text(path))
 
 
 def watch_lines(spark: SparkSession, path: str, **options: str) -> DataFrame:
-    """Like ``scan_lines``, as a stream of the files that arrive; ``data_lines`` takes its batches."""
-    reader = session_with(spark, _ONE_SPLIT_PER_TASK).readStream
-    return _located(reader.options(**_TEXT_OPTIONS, **options).text(path))
+    """Like ``scan_lines``, as a stream of arriving files; ``data_lines`` takes its batches."""
+    return _located(_line_session(spark).readStream.options(**_TEXT_OPTIONS, **options).text(path))
 
 
 def data_lines(scanned: DataFrame) -> DataFrame:
@@ -155,17 +162,17 @@ def read_extract(
     strict: bool = True,
     loose_dates: Collection[str] = (),
 ) -> DataFrame:
-    """The rows of the files at ``path``, read now. Unless ``strict``, malformed lines are skipped."""
+    """The rows of the files at ``path``, read now. Unless ``strict``, bad lines are skipped."""
     with Warehouse(spark).bronze.update() as staging:
         load_extract(staging, "extract", path, schema, strict=strict, loose_dates=loose_dates)
     return staging.read("extract")
 
 
 def judge_lines(lines: DataFrame, schema: str, is_header: Column) -> DataFrame:
-    """Add each line's ``fault`` and whether it ``is_data``; headers and empty lines have neither."""
+    """Add whether each line ``is_data``, as headers and empty ones are not, and its ``fault``."""
     is_data = ~is_header & ~_is_empty()
-    fault = F.when(is_data, F.col(FAULT))
-    return _parsed(lines, schema).select(*lines.columns, is_data.alias("is_data"), fault.alias(FAULT))
+    fault = F.when(is_data, F.col(FAULT)).alias(FAULT)
+    return _parsed(lines, schema).select(*lines.columns, is_data.alias("is_data"), fault)
 
 
 def count_faults(judged: DataFrame, by: Sequence[str], *measures: Column) -> DataFrame:
@@ -182,12 +189,13 @@ def count_faults(judged: DataFrame, by: Sequence[str], *measures: Column) -> Dat
 
 
 def validate_extract(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """``count_faults`` for each ``file`` at ``path``, worked out now in one pass, loading nothing."""
+    """``count_faults`` for each ``file`` at ``path``, worked out now without loading anything."""
     split = ["file", "split_start"]
     lines = _numbered(scan_lines(spark, path))
     judged = judge_lines(lines, schema, is_header=F.expr(f"NOT ({_IS_DATA})"))
     splits = count_faults(judged, split, F.count("*").alias("lines"))
-    lines_before = F.sum("lines").over(Window.partitionBy("file").orderBy("split_start")) - F.col("lines")
+    so_far = Window.partitionBy("file").orderBy("split_start")
+    lines_before = F.sum("lines").over(so_far) - F.col("lines")
     counts = [F.sum(count).alias(count) for count in ("data_lines", BAD_WIDTH, BAD_VALUE)]
     files = (
         splits.withColumn("first_bad_line", F.col("first_bad_line") + lines_before)

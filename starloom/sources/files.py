@@ -24,15 +24,16 @@ class Folder:
         """Whether there is a file or folder of that name."""
         return self._file_system.exists(self._at(name))
 
-    def count(self, pattern: str) -> int:
-        """How many files and folders match a glob pattern."""
-        return len(self._file_system.globStatus(self._at(pattern)) or ())
-
     def names(self, pattern: str = "*") -> list[str]:
         """The names, without their parents, of the files and folders that match a glob pattern."""
         matches = self._file_system.globStatus(self._at(pattern)) or ()
         return [match.getPath().getName() for match in matches]
 
+    def last_name(self, pattern: str) -> str | None:
+        """The one of those ``names`` that sorts last, without fetching the others."""
+        matches = self._file_system.globStatus(self._at(pattern))
+        return matches[-1].getPath().getName() if matches else None
+
     def make(self, name: str = "") -> None:
         """Create a subfolder, or this folder, along with its parents."""
         self._file_system.mkdirs(self._at(name))

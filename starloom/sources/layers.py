@@ -17,6 +17,7 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starloom.operators.conform import FAULT, conform_schema, schema_of
 from starloom.operators.frames import constant_rows, stack
@@ -61,6 +62,8 @@ class Table:
 
     schema: str
     partition_by: Sequence[str] = ()
+    # Columns that upserts have brought since the table was declared; appended rows may lack them.
+    added_columns: Sequence[str] = ()
     folders: Sequence[str] = ()
     rows: int = 0
     key: Sequence[str] = ()
@@ -69,7 +72,17 @@ class Table:
 
     def plus(self, folder: str, rows: int) -> Table:
         """The table with the rows of one more folder."""
-        return replace(self, folders=[*self.folders, folder], rows=self.rows + rows) if rows else self
+        if not rows:
+            return self
+        return replace(self, folders=[*self.folders, folder], rows=self.rows + rows)
+
+    def widened_for(self, df: DataFrame) -> Table:
+        """The table with those columns of ``df`` that it does not have yet."""
+        new = df.drop(*StructType.fromDDL(self.schema).names)
+        if not new.columns:
+            return self
+        added = [*self.added_columns, *new.columns]
+        return replace(self, schema=f"{self.schema}, {schema_of(new)}", added_columns=added)
 
 
 class Snapshot:
@@ -151,8 +164,8 @@ class Update(Snapshot):
 
     def append(self, name: str, df: DataFrame) -> None:
         """Add rows, cast to the table's columns. A missing table takes the columns of ``df``."""
-        table = self.tables.get(name) or Table(schema_of(df))
-        rows = conform_schema(df, table.schema)
+        table = self._appendable(name) if name in self else Table(schema_of(df))
+        rows = conform_schema(df, table.schema, optional=table.added_columns)
         folder, written = self._write(name, rows, table.partition_by)
         self.tables[name] = table.plus(folder, written["rows"])
 
@@ -166,11 +179,13 @@ class Update(Snapshot):
 
         The quarantine gets the fault and the ``evidence`` columns. One pass writes both.
         """
-        table, quarantine = self.tables[name], rejects_of(name)
-        declared = conform_schema(df, table.schema).columns
-        extra = tuple(col for col in (*evidence, FAULT) if col not in declared)
+        table, quarantine = self._appendable(name), rejects_of(name)
+        declared = StructType.fromDDL(table.schema).names
         is_rejected = F.isnotnull(FAULT)
-        rows = conform_schema(df, table.schema, extra).withColumn("is_rejected", is_rejected)
+        extra = {col: F.when(is_rejected, F.col(col)) for col in evidence if col not in declared}
+        extra["is_rejected"] = is_rejected
+        marked = df.withColumns(extra)
+        rows = conform_schema(marked, table.schema, [*extra, FAULT], table.added_columns)
         folder, written = self._write(name, rows, ["is_rejected"], bad=F.count_if(is_rejected))
         rejects = self.tables.get(quarantine) or Table(schema_of(rows.select(*evidence, FAULT)))
         good, bad = written["rows"] - written["bad"], written["bad"]
@@ -184,30 +199,32 @@ class Update(Snapshot):
         does not rewrite a large table, it joins the table's amendments, which readers lay over
         the original rows. Only when these have grown large is the table written anew.
         """
-        table = self.tables.get(name) or Table(schema_of(rows))
-        if table.amendments and list(table.key) != keys.columns:
-            raise ValueError(f"{name} has been amended by {table.key}, not by {keys.columns}")
+        key = keys.columns
+        table = (self.tables.get(name) or Table(schema_of(rows))).widened_for(rows)
+        if table.amendments and list(table.key) != key:
+            raise ValueError(f"{name} has been amended by {table.key}, not by {key}")
+        self.tables[name] = table
         if table.amended_rows >= table.rows * AMENDED_SHARE:
-            self._rewrite(name, stack([_without(self.read(name, table.schema), keys), rows]))
+            self._rewrite(name, stack([_without(self.read(name), keys), rows]))
             return
         earlier = _without(self._amendments(table), keys)
         amendments = stack([earlier, rows, keys.withColumn(SUPERSEDES, F.lit(True))])
-        folder, written = self._write(name, amendments)
-        self.tables[name] = replace(
-            table,
-            schema=schema_of(amendments.drop(SUPERSEDES)),
-            key=keys.columns,
-            amendments=folder,
-            amended_rows=written["rows"],
-        )
+        folder, written = self._write(name, conform_schema(amendments, table.schema, [SUPERSEDES]))
+        self.tables[name] = replace(table, key=key, amendments=folder, amended_rows=written["rows"])
 
     def compact(self, name: str) -> None:
         """Write a table that many appends or upserts have scattered into evenly sized files."""
         self._rewrite(name, self.read(name).hint("rebalance", *self.tables[name].partition_by))
 
+    def _appendable(self, name: str) -> Table:
+        # Amendments would hide later rows with an amended key, so they are folded in first.
+        if self.tables[name].amendments:
+            self._rewrite(name, self.read(name))
+        return self.tables[name]
+
     def _rewrite(self, name: str, df: DataFrame) -> None:
-        partition_by = self.tables[name].partition_by if name in self else ()
-        self.tables[name] = Table(schema_of(df), partition_by)
+        table = self.tables[name]
+        self.tables[name] = Table(table.schema, table.partition_by, table.added_columns)
         self.append(name, df)
 
     def _write(
@@ -222,9 +239,10 @@ class Update(Snapshot):
 
     def commit(self) -> None:
         """Show all changes to readers, next to what others have since done to other tables."""
-        before = self._tables_before
-        changed = [name for name in before | self.tables if before.get(name) != self.tables.get(name)]
-        notes = {key: note for key, note in self.notes.items() if self._notes_before.get(key) != note}
+        before, noted = self._tables_before, self._notes_before
+        names = before | self.tables
+        changed = [name for name in names if before.get(name) != self.tables.get(name)]
+        notes = {key: note for key, note in self.notes.items() if noted.get(key) != note}
         if not changed and not notes:
             return
         with _commit_lock:
@@ -249,10 +267,11 @@ class Layer:
 
     def read_manifest(self) -> tuple[int, dict]:
         """The number and the content of the latest manifest; a new layer is at number 0."""
-        version = self._folder.count("_manifests/*.json")
-        if version == 0:
+        latest = self._folder.last_name("_manifests/*.json")
+        if latest is None:
             return 0, {"tables": {}, "notes": {}}
-        return version, json.loads(self._folder.read_text(f"_manifests/{version:09}.json"))
+        manifest = json.loads(self._folder.read_text(f"_manifests/{latest}"))
+        return int(latest.removesuffix(".json")), manifest
 
     def write_manifest(self, version: int, manifest: dict) -> None:
         """Create the manifest of that number, which must still be free."""

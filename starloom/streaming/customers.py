@@ -23,7 +23,7 @@ from starloom.incremental.customers import (
     is_usable_change,
     unseen_changes,
 )
-from starloom.operators.conform import conform_schema, schema_of
+from starloom.operators.conform import conform_schema
 from starloom.operators.frames import stack
 from starloom.operators.intervals import merge_periods
 from starloom.operators.joins import spread_join
@@ -136,7 +136,7 @@ def start_buying_spells(
 def stream_buying_spells(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Replay the sales lines into spells of buying, which more than 30 idle days bring to an end."""
+    """Replay the sales lines into spells of buying, each ended by more than 30 idle days."""
     warehouse = Warehouse(spark, warehouse_dir)
     replay = Replay(warehouse, BUYING_SPELLS)
     sales = replay.rows(Dataset.open(spark, source_dir).raw(SALES), BRONZE[SALES])

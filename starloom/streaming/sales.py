@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starloom.functions.amounts import breaks_amount_rule
 from starloom.functions.measures import any_of, total
+from starloom.incremental.sales import MONTHLY_TOTALS
 from starloom.operators.conform import LOAD_TIMESTAMP, add_load_timestamp
 from starloom.operators.joins import lookup
 from starloom.operators.quality import is_implausible_int_date, is_out_of_order
@@ -30,7 +31,6 @@ from starloom.plans.schemas import (
     PRODUCTS,
     SALES,
     SALES_DELTA,
-    SNAPSHOT_TIME,
 )
 from starloom.plans.silver import STORED_SCHEMAS
 from starloom.plans.star import DIMENSIONS, FACT_COLUMNS
@@ -54,7 +54,10 @@ SCORE_SCHEMA = (
 
 
 def start_sales_files(
-    lines: DataFrame, warehouse: Warehouse, as_of: datetime | None = None, interval: str | None = None
+    lines: DataFrame,
+    warehouse: Warehouse,
+    as_of: datetime | None = None,
+    interval: str | None = None,
 ) -> StreamingQuery:
     """Append the lines that ``watch_lines`` brings to the cleansed sales; quarantine bad ones.
 
@@ -66,6 +69,8 @@ def start_sales_files(
         cleansed = cleanse_sales(parse_lines(arrived, BRONZE[SALES]))
         stamped = add_load_timestamp(cleansed, as_of or datetime.now())
         update.append_screened(SALES, stamped, EVIDENCE)
+        # Totals of the earlier lines are now out of date; their next refresh starts them anew.
+        update.drop(MONTHLY_TOTALS)
 
     warehouse.silver.declare(SALES, STORED_SCHEMAS[SALES])
     return start_updates(lines, warehouse.silver, "sales_files", apply, interval)
@@ -75,14 +80,13 @@ def stream_sales_files(
     spark: SparkSession,
     source_dir: str,
     warehouse_dir: str | None = None,
-    as_of: datetime = SNAPSHOT_TIME,
+    as_of: datetime | None = None,
 ) -> DataFrame:
     """Deliver the archived sales CSV files to a watched folder; return the table they fill."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    archive = Dataset.open(spark, source_dir).raw(EXTRACT_LINES)
+    data, warehouse = Dataset.open(spark, source_dir, as_of), Warehouse(spark, warehouse_dir)
     replay = Replay(warehouse, "sales_files")
-    lines = replay.files(archive.where(F.col("source_table") == SALES))
-    replay.run(lambda: start_sales_files(lines, warehouse, as_of))
+    lines = replay.files(data.raw(EXTRACT_LINES).where(F.col("source_table") == SALES))
+    replay.run(lambda: start_sales_files(lines, warehouse, data.as_of))
     return warehouse.silver.read(SALES).drop(LOAD_TIMESTAMP)
 
 
@@ -97,7 +101,7 @@ def stream_fact_sales(
     spark: SparkSession,
     source_dir: str,
     warehouse_dir: str | None = None,
-    as_of: datetime = SNAPSHOT_TIME,
+    as_of: datetime | None = None,
 ) -> DataFrame:
     """Store the dimensions once, then replay the sales lines into the fact and return it."""
     data, warehouse = Dataset.open(spark, source_dir, as_of), Warehouse(spark, warehouse_dir)
@@ -164,7 +168,7 @@ def start_quality_monitor(
 
     def apply(update: Update, batch: DataFrame) -> None:
         cleansed = cleanse_sales(batch.withColumn("stated_due_dt", F.col("sls_due_dt")))
-        judged = lookup(cleansed, known, ["sls_prd_key"], unique=True).withColumns(faults)
+        judged = lookup(cleansed, known, ["sls_prd_key"]).withColumns(faults)
         with staged(update.spark, judged.select(*cleansed.columns, *faults)) as lines:
             scores = lines.groupBy("extracted_at").agg(*counts).union(update.read(EXTRACT_SCORES))
             update.replace(EXTRACT_SCORES, scores.groupBy("extracted_at").agg(*sums))

@@ -9,4 +9,5 @@ FROM purchases
 LEFT JOIN crm_cust_changes
     ON change_op = 'I' AND cst_id = sls_cust_id
     AND changed_at BETWEEN extracted_at - INTERVAL 168 HOURS AND extracted_at + INTERVAL 168 HOURS
-QUALIFY row_number() OVER (PARTITION BY extracted_at, sls_cust_id ORDER BY changed_at, change_id) = 1
+QUALIFY row_number() OVER (
+    PARTITION BY extracted_at, sls_cust_id ORDER BY changed_at, change_id) = 1

@@ -1,27 +1,29 @@
-"""Comparing a DataFrame with the result of SQL in DuckDB."""
+"""Looking at DataFrames, and comparing them with the result of SQL in DuckDB."""
 
 from __future__ import annotations
 
+import io
 import math
 from collections import Counter
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
 from starloom.plans.schemas import BRONZE, FEEDS
+from starloom.statements import statement
 
 _SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string", "TIMESTAMP": "timestamp_ntz"}
 
 
-def connect(source_dir: str | Path) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB with a view for each source table in the folder."""
-    connection = duckdb.connect()
+def connect(source_dir: str | Path, *results: str) -> duckdb.DuckDBPyConnection:
+    """An in-process DuckDB that holds the folder's source tables and the named stated results."""
+    connection = duckdb.connect(config={"threads": 2})
     for table in BRONZE | FEEDS:
-        path = Path(source_dir, f"{table}.parquet")
-        if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{files}'")
+        connection.execute(f"CREATE VIEW {table} AS FROM '{source_dir}/{table}.parquet'")
+    for result in results:
+        connection.execute(f"CREATE TABLE {result} AS {statement(result)}")
     return connection
 
 
@@ -30,19 +32,35 @@ def rows(df: DataFrame) -> Counter:
     return Counter(map(tuple, df.collect()))
 
 
+def values(df: DataFrame, col: str) -> list:
+    """One column, in the order of the rows."""
+    return [row[0] for row in df.select(col).collect()]
+
+
+def plan(df: DataFrame) -> str:
+    """The physical plan: the final one once the frame has been collected."""
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain()
+    return printed.getvalue().partition("== Initial Plan ==")[0]
+
+
+def assert_rows(df: DataFrame, expected: list[tuple]) -> None:
+    """The frame holds exactly these rows, in any order."""
+    assert rows(df) == Counter(expected)
+
+
 def _exact_part(row: tuple) -> str:
     return repr([value for value in row if not isinstance(value, float)])
 
 
-def _is_close(found: tuple, expected: tuple) -> bool:
-    return all(
-        math.isclose(a, b, rel_tol=1e-9) if isinstance(a, float) and isinstance(b, float) else a == b
-        for a, b in zip(found, expected)
-    )
+def _is_close(found: object, expected: object) -> bool:
+    if isinstance(found, float) and isinstance(expected, float):
+        return math.isclose(found, expected, rel_tol=1e-9)
+    return found == expected
 
 
-def assert_matches_sql(df: DataFrame, sql: str, source_dir: str | Path) -> None:
-    """The frame has the columns, types and rows of the query, in any row order."""
+def assert_matches_sql(df: DataFrame, sql: str, source_dir: str | Path) -> int:
+    """The frame has the columns, types and rows of the query; returns how many rows these are."""
     with connect(source_dir) as connection:
         connection.execute(f"CREATE TABLE expected AS {sql}")
         columns = connection.execute("DESCRIBE expected").fetchall()
@@ -51,6 +69,7 @@ def assert_matches_sql(df: DataFrame, sql: str, source_dir: str | Path) -> None:
     found = rows(df)
     surplus = sorted((found - expected).elements(), key=_exact_part)
     missing = sorted((expected - found).elements(), key=_exact_part)
-    assert len(surplus) == len(missing), f"surplus {surplus[:3]}, missing {missing[:3]}"
+    assert len(surplus) == len(missing), f"{source_dir}: has {surplus[:3]}, lacks {missing[:3]}"
     for one, other in zip(surplus, missing):
-        assert _is_close(one, other), f"found {one}, expected {other}"
+        assert all(map(_is_close, one, other)), f"{source_dir}: has {one}, lacks {other}"
+    return found.total()
