@@ -49,6 +49,8 @@ def _fit_centres(points: DataFrame, count: int) -> list[Centre]:
         array_to_vector(F.array(*map(F.avg, axes))).alias("features"), F.count("*").alias("weight")
     )
     cells = materialize(cells.select("features", "weight"), "cells")
+    if len(few := cells.take(count + 1)) <= count:
+        return [cell.features.tolist() for cell in few]
     runs = [
         KMeans(k=count, seed=seed, weightCol="weight", maxIter=60, tol=5e-3)
         for seed in range(RESTARTS)

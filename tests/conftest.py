@@ -63,6 +63,12 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(params=["odd", "empty", "sf0.01"])
+def any_dir(request: pytest.FixtureRequest, data_dir: Path, odd_dir: str, empty_dir: str) -> str:
+    """Odd rows, no rows, and enough ordinary rows to judge a model by."""
+    return {"odd": odd_dir, "empty": empty_dir}.get(request.param, str(data_dir / request.param))
+
+
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))

@@ -59,6 +59,26 @@ def write_tables(folder: Path, **tables: Iterable[Sequence[object]]) -> str:
     return str(folder)
 
 
+def write_extracts(folder: Path) -> str:
+    """Write one tiny CSV file per raw table, each in the subfolder of the table's name."""
+    files = {
+        "crm_cust_info": ["7,KD7,Anna,Lind,S,,2020-01-01", "7,KD7, Ana,Lind,M,,2021-01-01"],
+        "crm_prd_info": ["1,AA-AA-P-1,Tent,10,M ,2022-01-01,", "2,AA-AA-P-1,Tent,,M ,2023-01-01,"],
+        "crm_sales_details": [
+            "SO1,P-1,7,20240105,20240105,20240105,,2,25",
+            "SO2,P-404,7,0,20240105,20240105,9,1,",
+            "SO3,cut off",
+        ],
+        "erp_cust_az12": ["NASKD7,1970-03-01,F"],
+        "erp_loc_a101": ["KD-7,DE"],
+        "erp_px_cat_g1v2": ["AA_AA,Tents,Dome,Yes"],
+    }
+    for table, lines in files.items():
+        (folder / table).mkdir(parents=True)
+        (folder / table / "part.csv").write_bytes("\r\n".join(["header", *lines, ""]).encode())
+    return str(folder)
+
+
 def sale(
     order: str | None = "SO1",
     product: str | None = "P-1",
