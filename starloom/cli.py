@@ -65,8 +65,8 @@ def _job_arguments(job: Job, args: argparse.Namespace) -> dict[str, object]:
 
 def refresh(spark: SparkSession, args: argparse.Namespace) -> int:
     """Rebuild a warehouse from a folder of CSV files, and show the verdicts of its checks."""
-    files, as_of = dict(args.file), args.as_of or datetime.now()
-    build_warehouse(spark, args.extracts, args.warehouse, as_of, files=files, strict=args.strict)
+    options = {"files": dict(args.file), "strict": args.strict, "resume": args.resume}
+    build_warehouse(spark, args.extracts, args.warehouse, args.as_of or datetime.now(), **options)
     quality = Warehouse(spark, args.warehouse).quality
     verdicts = stack([quality.read(SILVER_VERDICTS), quality.read(GOLD_VERDICTS)])
     _deliver(verdicts, args)
@@ -132,6 +132,7 @@ def _parser() -> argparse.ArgumentParser:
     refreshing = add(refresh, extracts, warehouse, results)
     refreshing.add_argument("--as-of", type=datetime.fromisoformat, help="run time; default now")
     refreshing.add_argument("--strict", action="store_true", help="fail on any malformed line")
+    refreshing.add_argument("--resume", action="store_true", help="finish a run that stopped")
     add(validate, extracts, results)
     running = add(run, results)
     running.add_argument("job", choices=all_jobs(), metavar="job")

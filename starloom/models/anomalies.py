@@ -97,8 +97,7 @@ def score_orders(raw_sales: DataFrame) -> DataFrame:
         .withColumn("worst", F.greatest(*traits))
         .select("sls_ord_num", "sls_cust_id", "order_date", "line_count", "order_value", "worst.*")
     )
-    ranking = [F.desc("anomaly_score"), "sls_ord_num"]
-    return number_rows(materialize(scored, "scores"), ranking, "anomaly_rank")
+    return number_rows(scored, [F.desc("anomaly_score"), "sls_ord_num"], "anomaly_rank")
 
 
 def order_anomaly_scores(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.measures import add_up
+from starloom.models.history import is_bulk_day
 from starloom.operators.joins import lookup
 from starloom.plans.dataset import Dataset
 from starloom.plans.schemas import SALES
@@ -29,13 +30,15 @@ def _weekly_units(sales: DataFrame, products: DataFrame, cutoff: date) -> DataFr
     listings = products.groupBy(F.col("product_number").alias("sls_prd_key"), "category").count()
     lines = lookup(sales, materialize(listings.dropna(), "listings"), ["sls_prd_key"])
     week = F.floor(F.datediff("sls_order_dt", F.lit(cutoff)) / 7).cast("int")
-    plausible = f"least(greatest(sls_quantity, 0), {MAX_LINE_UNITS})"
+    quantity, matches = F.col("sls_quantity"), F.col("count")
+    is_demand = (quantity > 0) & ~is_bulk_day(sales, cutoff)
+    plausible = F.when(is_demand, F.least(quantity, F.lit(MAX_LINE_UNITS)))
     return (
         lines.dropna(subset=["category", "sls_order_dt"])
         .groupBy("category", week.alias("week"))
         .agg(
-            F.expr("sum(count * sls_quantity)").alias("actual"),
-            F.expr(f"sum(count * {plausible})").alias("plausible"),
+            F.sum(matches * quantity).alias("actual"),
+            F.sum(matches * plausible).alias("plausible"),
         )
     )
 

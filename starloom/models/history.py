@@ -1,0 +1,22 @@
+"""What the models must not learn from."""
+
+from __future__ import annotations
+
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# A day with this many times the lines of a typical one shows a filler date or an import.
+BULK_FACTOR = 20
+
+
+def is_bulk_day(sales: DataFrame, cutoff: date) -> Column:
+    """Whether a line's order day lies before ``cutoff`` and holds too many lines to be demand.
+
+    The typical day is that of the median line, so stray days with a line or two do not lower it.
+    """
+    day, lines = F.col("sls_order_dt"), F.col("count")
+    days = sales.where(day < cutoff).groupBy(day).count()
+    typical = days.agg(F.percentile(lines, 0.5, frequency=lines)).scalar()
+    return day.isin([row[0] for row in days.where(lines > BULK_FACTOR * typical).collect()])

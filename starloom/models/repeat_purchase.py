@@ -9,6 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.models.history import is_bulk_day
 from starloom.plans.dataset import Dataset
 from starloom.plans.schemas import SALES
 from starloom.sources.scratch import materialize
@@ -20,31 +21,34 @@ RECENT_PERIODS = (90, 180, 365, 730)
 
 def _histories(sales: DataFrame, cutoffs: list[date], horizon_days: int) -> DataFrame:
     """Each customer as seen at each ``cutoff``, and whether they ``bought_again`` after it."""
+    is_visit = ~is_bulk_day(sales, max(cutoffs))
     days = (
         sales.dropna(subset=["sls_cust_id", "sls_order_dt"])
         .groupBy("sls_cust_id", "sls_order_dt")
         .agg(F.sum("sls_sales").alias("spend"))
         .withColumn("cutoff", F.explode(F.lit(cutoffs)))
-        .withColumn("age", F.datediff("cutoff", "sls_order_dt"))
+        .withColumn("age", F.when(is_visit, F.datediff("cutoff", "sls_order_dt")))
     )
     facts = {
         "recency": "min(age) FILTER (WHERE age > 0)",
-        "tenure": "max(age)",
+        "tenure": "max(age) FILTER (WHERE age > 0)",
         "visits": "count_if(age > 0)",
         "spend": "greatest(sum(spend) FILTER (WHERE age > 0), 0)",
         **{f"visits_{span}": f"count_if(age BETWEEN 1 AND {span})" for span in RECENT_PERIODS},
     }
     # The silence so far, measured in the customer's own usual pauses.
     overdue = "recency * visits / tenure"
-    features = F.array(*[F.log1p(F.expr(fact)) for fact in (*facts, overdue)])
+    terms = [*facts, overdue, "int(visits = 0)"]
+    features = F.array(*[F.expr(f"coalesce(log1p({term}), 0)") for term in terms])
+    last_order = "max(sls_order_dt) FILTER (WHERE sls_order_dt < cutoff)"
     return (
         days.groupBy("sls_cust_id", "cutoff")
         .agg(
-            F.expr("max(sls_order_dt) FILTER (WHERE age > 0)").alias("last_order_date"),
-            F.bool_or(F.col("age").between(1 - horizon_days, 0)).alias("bought_again"),
+            F.expr(last_order).alias("last_order_date"),
+            F.expr(f"count_if(age BETWEEN {1 - horizon_days} AND 0) > 0").alias("bought_again"),
             *[F.expr(fact).alias(name) for name, fact in facts.items()],
         )
-        .where("visits > 0")
+        .dropna(subset=["last_order_date"])
         .withColumn("features", features)
         .drop(*facts)
     )

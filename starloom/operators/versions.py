@@ -12,7 +12,7 @@ from starloom.operators.ranks import top_per_key
 from starloom.operators.windows import earlier, hour_slices, later, with_running
 from starloom.sources.scratch import materialize
 
-SALTS = 1024
+MOST_SALTS = 1024
 VERSIONS_PER_PAGE = 64
 
 
@@ -37,8 +37,9 @@ def derive_validity(
     """
     day = F.col(start).cast("date")
     order = [start, *tiebreak]
+    salts = min(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), MOST_SALTS)
     # The hash spreads different rows, and the partition number spreads copies of one row.
-    salt = F.pmod(F.xxhash64(*order, F.spark_partition_id()), F.lit(SALTS))
+    salt = F.pmod(F.xxhash64(*order, F.spark_partition_id()), F.lit(salts))
     same_day = Window.partitionBy(*keys, "_group").orderBy(*order)
     is_settled = F.col("_settled")
     unsettled = Window.partitionBy(*keys, F.when(is_settled, F.col("_group"))).orderBy(*order)

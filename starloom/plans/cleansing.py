@@ -37,6 +37,9 @@ PRODUCT_KEY_PARTS = {"cat_id": KeyPart(1, 5, separator="_"), "prd_key": KeyPart(
 ERP_KEY_PREFIX = "NAS"
 ERP_KEY_SEPARATORS = "-"
 
+# The tables whose rules compare the versions of an entity, which takes a shuffle.
+VERSIONED_TABLES = (CUSTOMERS, PRODUCTS)
+
 NAMES = ("cst_firstname", "cst_lastname")
 CUSTOMER_STATE = ("cst_key", *NAMES, "cst_marital_status", "cst_gndr")
 PRODUCT_DEFAULTS = {"prd_cost": 0}

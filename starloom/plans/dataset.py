@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 from datetime import datetime
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.plans.cleansing import cleanse_table
+from starloom.plans.cleansing import VERSIONED_TABLES, cleanse_table
 from starloom.plans.loads import load_time
 from starloom.plans.schemas import BRONZE, FEEDS, GOLD, SILVER, SNAPSHOT_TIME, column_names
 from starloom.plans.star import DerivedStar, Star, StoredStar
+from starloom.session import run_together
 from starloom.sources.layers import Layer, Snapshot, Warehouse
+from starloom.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -20,7 +22,7 @@ class Dataset:
     """The sales tables in a source folder, which holds files ``NAME.parquet`` or is a warehouse.
 
     What a warehouse had stored when it was opened is read as it is. Anything else is derived from
-    the raw tables.
+    the raw tables, whose files are listed once, so that all reads of a dataset agree.
     """
 
     spark: SparkSession
@@ -29,6 +31,7 @@ class Dataset:
     bronze: Snapshot
     silver: Snapshot
     gold: Snapshot
+    _raw: dict[str, DataFrame] = field(default_factory=dict, init=False)
     _derived: dict[str, DataFrame] = field(default_factory=dict, init=False)
 
     @classmethod
@@ -46,8 +49,10 @@ class Dataset:
         """A full extract or a feed, typed but otherwise as delivered."""
         if table in self.bronze:
             return self.bronze.read(table)
-        reader = self.spark.read.schema((BRONZE | FEEDS)[table])
-        return reader.parquet(f"{self.source_dir}/{table}.parquet")
+        if table not in self._raw:
+            reader = self.spark.read.schema((BRONZE | FEEDS)[table])
+            self._raw[table] = reader.parquet(f"{self.source_dir}/{table}.parquet")
+        return self._raw[table]
 
     def cleansed(self, table: str) -> DataFrame:
         """The business columns of a cleansed table."""
@@ -57,6 +62,19 @@ class Dataset:
             self._derived[table] = cleanse_table(table, self.raw(table), self.as_of)
         return self._derived[table]
 
+    def pin_cleansed(self) -> None:
+        """Settle what the cleansed tables hold, for several steps that read them side by side.
+
+        Those that are neither stored nor cleansed row by row are worked out once, now.
+        """
+
+        def pin(table: str) -> None:
+            cleansed = self.cleansed(table)
+            if table in VERSIONED_TABLES and table not in self.silver:
+                self._derived[table] = materialize(cleansed, table)
+
+        run_together(self.spark, [partial(pin, table) for table in SILVER])
+
     @cached_property
     def star(self) -> Star:
         """The star schema."""

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
 from datetime import datetime
 from functools import partial
 
@@ -92,14 +91,6 @@ def build_gold(warehouse: Warehouse, cleansed: Tables, as_of: datetime) -> None:
             append_facts(update, cleansed(SALES))
 
 
-def with_stored_gold(data: Dataset, warehouse: Warehouse) -> Dataset:
-    """``data`` with a stored star schema: its own, or else one now loaded into ``warehouse``."""
-    if data.gold.has_all(GOLD):
-        return data
-    build_gold(warehouse, data.cleansed, data.as_of)
-    return replace(data, gold=warehouse.gold.snapshot())
-
-
 def publish_star_views(cleansed: Tables) -> None:
     """Create or replace the views ``dim_customers``, ``dim_products`` and ``fact_sales``."""
     sales = cleansed(SALES)

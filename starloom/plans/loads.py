@@ -21,6 +21,8 @@ AUDIT_SCHEMA = (
     " row_count BIGINT, seconds DOUBLE, error STRING"
 )
 
+_PENDING = "pending:"
+
 log = logging.getLogger(__name__)
 
 
@@ -46,13 +48,12 @@ class LoadRun:
         self._seconds: dict[str, float] = {}
         self._errors: dict[str, str] = {}
         with layer.update() as update:
-            notes = update.notes
-            self.run_no = notes["run_no"] = notes.get("run_no", 0) + 1
-            unfinished = [table for table in self._tables if notes.get(f"pending:{table}")]
-            self._pending = unfinished if resume and unfinished else self._tables
-            if not (resume and unfinished):
-                notes["as_of"] = as_of.isoformat()
-            notes.update({f"pending:{table}": True for table in self._pending})
+            self.run_no = update.notes["run_no"] = update.notes.get("run_no", 0) + 1
+            self._pending = unfinished_tables(update) if resume else []
+            if not self._pending:
+                self._pending = self._tables
+                update.notes["as_of"] = as_of.isoformat()
+                update.notes.update({_PENDING + table: True for table in self._tables})
         # A resumed load carries on with the time that its finished tables were stamped with.
         self.as_of = load_time(update)
 
@@ -88,7 +89,7 @@ class LoadRun:
             return "failed"
         if table not in self._pending:
             return "kept"
-        if not layer.notes[f"pending:{table}"]:
+        if not layer.notes[_PENDING + table]:
             return "loaded"
         return "discarded" if table in self._seconds else "not_run"
 
@@ -98,7 +99,7 @@ class LoadRun:
         started = perf_counter()
         try:
             yield
-            update.notes[f"pending:{table}"] = False
+            update.notes[_PENDING + table] = False
         except Exception as error:
             self._errors[table] = _describe(error)
             raise
@@ -131,6 +132,12 @@ def load_time(layer: Snapshot) -> datetime | None:
     return datetime.fromisoformat(layer.notes["as_of"]) if "as_of" in layer.notes else None
 
 
+def unfinished_tables(layer: Snapshot) -> list[str]:
+    """The tables that the layer's latest load has not committed."""
+    pending = [note for note, is_set in layer.notes.items() if note.startswith(_PENDING) and is_set]
+    return [note.removeprefix(_PENDING) for note in pending]
+
+
 def read_audit(warehouse: Warehouse) -> DataFrame:
     """Every recorded run of every layer's load."""
     return warehouse.audit.snapshot().read(AUDIT_TABLE, if_missing=AUDIT_SCHEMA)

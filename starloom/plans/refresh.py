@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Mapping
 from datetime import datetime
+from itertools import dropwhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from starloom.functions.measures import total
 from starloom.plans.bronze import build_bronze, land_extracts
 from starloom.plans.dataset import Dataset
 from starloom.plans.gold import build_gold
-from starloom.plans.loads import LoadRun
+from starloom.plans.loads import LoadRun, load_time, unfinished_tables
 from starloom.plans.schemas import BRONZE, GOLD, SILVER
 from starloom.plans.silver import build_silver
 from starloom.quality.suites import GOLD_VERDICTS, SILVER_VERDICTS, check_gold, check_silver
@@ -27,6 +28,18 @@ def _drop_all_but(layer: Layer, tables: Collection[str]) -> None:
                 update.drop(name)
 
 
+def _layers_left(warehouse: Warehouse) -> list[Layer]:
+    """The layer in which the latest rebuild stopped and those after it; none if it finished."""
+    started = load_time(warehouse.bronze.snapshot())
+
+    def is_done(layer: Layer) -> bool:
+        state = layer.snapshot()
+        return not unfinished_tables(state) or load_time(state) != started
+
+    in_order = [warehouse.bronze, warehouse.silver, warehouse.gold, warehouse.quality]
+    return list(dropwhile(is_done, in_order))
+
+
 def build_warehouse(
     spark: SparkSession,
     extracts_dir: str,
@@ -35,6 +48,7 @@ def build_warehouse(
     *,
     files: Mapping[str, str] | None = None,
     strict: bool = False,
+    resume: bool = False,
 ) -> Dataset:
     """Rebuild the raw, cleansed and star layers from a folder of CSV files, then check them.
 
@@ -42,18 +56,28 @@ def build_warehouse(
     ``files`` gives for it within ``extracts_dir``. Nothing is left of a layer's earlier tables,
     but they are dropped only once their successors are complete. A failure is recorded in the
     audit, skips the later layers and is raised. Failing checks are findings, not failures.
+
+    With ``resume``, a rebuild that stopped goes on from its unfinished tables, with its run time.
     """
     warehouse = Warehouse(spark, warehouse_dir)
+    bronze, silver, gold = warehouse.bronze, warehouse.silver, warehouse.gold
+    layers, stopped_in = [bronze, silver, gold], None
+    if resume and (left := _layers_left(warehouse)):
+        layers, stopped_in, as_of = left, left[0], load_time(bronze.snapshot())
 
     def stored() -> Dataset:
         return Dataset.open(spark, warehouse.path, as_of)
 
-    build_bronze(warehouse, extracts_dir, as_of, files=files, strict=strict)
-    _drop_all_but(warehouse.bronze, BRONZE)
-    build_silver(warehouse, stored().raw, as_of)
-    _drop_all_but(warehouse.silver, SILVER)
-    build_gold(warehouse, stored().cleansed, as_of)
-    _drop_all_but(warehouse.gold, GOLD)
+    if bronze in layers:
+        options = {"files": files, "strict": strict, "resume": stopped_in is bronze}
+        build_bronze(warehouse, extracts_dir, as_of, **options)
+        _drop_all_but(bronze, BRONZE)
+    if silver in layers:
+        build_silver(warehouse, stored().raw, as_of, resume=stopped_in is silver)
+        _drop_all_but(silver, SILVER)
+    if gold in layers:
+        build_gold(warehouse, stored().cleansed, as_of)
+        _drop_all_but(gold, GOLD)
 
     data = stored()
     suites = {SILVER_VERDICTS: check_silver, GOLD_VERDICTS: check_gold}

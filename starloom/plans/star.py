@@ -163,6 +163,11 @@ class Star(ABC):
         """The rows of the fact."""
         return self.sales(*FACT_COLUMNS)
 
+    def tables(self) -> dict[str, DataFrame]:
+        """The dimensions and the fact, by name."""
+        dimensions = {dimension.table: rows for dimension, rows in self.dimensions().items()}
+        return dimensions | {FACT_SALES: self.fact}
+
     def sales(self, *columns: str) -> DataFrame:
         """One row per fact row, with the given columns of the fact and of its dimensions."""
         return self._joined(DIMENSIONS, columns).select(*columns)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
 
@@ -10,8 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.operators.frames import constant_rows
 from starloom.plans.dataset import Dataset
-from starloom.plans.gold import with_stored_gold
-from starloom.plans.silver import with_stored_silver
 from starloom.quality.rules import GOLD_CHECKS, SILVER_CHECKS, Check
 from starloom.session import run_together
 from starloom.sources.layers import Update, Warehouse
@@ -19,34 +16,37 @@ from starloom.sources.layers import Update, Warehouse
 SILVER_VERDICTS = "silver_checks"
 GOLD_VERDICTS = "gold_checks"
 
+Verdict = dict[str, object]
 
-def _run_checks(update: Update, data: Dataset, checks: Sequence[Check]) -> list[dict[str, object]]:
-    def run(check: Check) -> dict[str, object]:
-        update.replace(check.findings_table, check.find(data))
-        findings = update.row_count(check.findings_table)
-        return {
-            "check_name": check.name,
-            "table_name": check.table,
-            "findings": findings,
-            "status": check.status(findings),
-        }
 
-    return run_together(data.spark, [partial(run, check) for check in checks])
+def _run_check(update: Update, data: Dataset, check: Check) -> Verdict:
+    update.replace(check.findings_table, check.find(data))
+    findings = update.row_count(check.findings_table)
+    return {
+        "check_name": check.name,
+        "table_name": check.table,
+        "findings": findings,
+        "status": check.status(findings),
+    }
 
 
 def check_silver(update: Update, data: Dataset) -> None:
     """Store what each check of the cleansed layer finds, and a table of their verdicts."""
-    verdicts = _run_checks(update, data, SILVER_CHECKS)
+    data.pin_cleansed()
+    runs = [partial(_run_check, update, data, check) for check in SILVER_CHECKS]
+    verdicts = run_together(data.spark, runs)
     schema = "check_name STRING, table_name STRING, findings BIGINT, status STRING"
     update.replace(SILVER_VERDICTS, constant_rows(data.spark, verdicts, schema))
 
 
 def check_gold(update: Update, data: Dataset) -> None:
-    """Store what each check of a stored star schema finds, and a table of their verdicts."""
-    verdicts = [
-        verdict | {"checked_rows": data.gold.row_count(verdict["table_name"])}
-        for verdict in _run_checks(update, data, GOLD_CHECKS)
-    ]
+    """Store what each check of the star schema finds, and a table of their verdicts."""
+    tables = data.star.tables()
+
+    def run(check: Check) -> Verdict:
+        return _run_check(update, data, check) | {"checked_rows": tables[check.table].count()}
+
+    verdicts = run_together(data.spark, [partial(run, check) for check in GOLD_CHECKS])
     schema = "check_name STRING, checked_rows BIGINT, findings BIGINT, status STRING"
     update.replace(GOLD_VERDICTS, constant_rows(data.spark, verdicts, schema))
 
@@ -58,10 +58,8 @@ def quality_checks_silver(
     as_of: datetime | None = None,
 ) -> DataFrame:
     """Run the sixteen checks of the cleansed layer, and give each a count and a verdict."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    data = with_stored_silver(Dataset.open(spark, source_dir, as_of), warehouse)
-    with warehouse.quality.update() as update:
-        check_silver(update, data)
+    with Warehouse(spark, warehouse_dir).quality.update() as update:
+        check_silver(update, Dataset.open(spark, source_dir, as_of))
     return update.read(SILVER_VERDICTS)
 
 
@@ -72,8 +70,6 @@ def quality_checks_gold(
     as_of: datetime | None = None,
 ) -> DataFrame:
     """Check that surrogate keys are unique and that every fact reaches both dimensions."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    data = with_stored_gold(Dataset.open(spark, source_dir, as_of), warehouse)
-    with warehouse.quality.update() as update:
-        check_gold(update, data)
+    with Warehouse(spark, warehouse_dir).quality.update() as update:
+        check_gold(update, Dataset.open(spark, source_dir, as_of))
     return update.read(GOLD_VERDICTS)

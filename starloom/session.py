@@ -17,7 +17,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.autoBroadcastJoinThreshold": "32m",
+    # Beyond 2,000 partitions Spark otherwise averages the sizes of blocks, which hides hot keys.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Tasks write the years of the fact side by side instead of sorting their rows first.
     "spark.sql.maxConcurrentOutputFileWriters": "16",
     # Streaming state lives on disk, so it may outgrow the executors' memory.
@@ -25,6 +26,8 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A refresh has more stages than the default cache holds, and a stream repeats its own.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column takes longer than planning most queries.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -113,15 +113,19 @@ def start_buying_spells(
 ) -> StreamingQuery:
     """Keep each customer's spells of continued buying. A late line may extend one or join two."""
     sums = ["line_count", "sales_amount"]
+    # Days within one such stretch are never far enough apart to end a spell.
+    stretch = F.floor(F.unix_date("sls_order_dt") / (LONGEST_PAUSE_DAYS + 1)).alias("stretch")
 
     def apply(update: Update, batch: DataFrame) -> None:
-        days = batch.groupBy("sls_cust_id", F.col("sls_order_dt").alias("first_date")).agg(
-            F.count("*").alias("line_count"), total("sls_sales").alias("sales_amount")
+        stretches = batch.groupBy("sls_cust_id", stretch).agg(
+            F.min("sls_order_dt").alias("first_date"),
+            F.max("sls_order_dt").alias("last_date"),
+            F.count("*").alias("line_count"),
+            total("sls_sales").alias("sales_amount"),
         )
-        with staged(update.spark, days) as new:
+        with staged(update.spark, stretches.drop("stretch")) as new:
             touched = new.select("sls_cust_id").distinct()
-            periods = new.withColumn("last_date", F.col("first_date"))
-            periods = periods.unionByName(update.read_keys(BUYING_SPELLS, touched))
+            periods = new.unionByName(update.read_keys(BUYING_SPELLS, touched))
             spells = merge_periods(
                 periods, "sls_cust_id", "first_date", "last_date", LONGEST_PAUSE_DAYS, sums
             )
@@ -182,11 +186,13 @@ def start_late_customers(
     known = customers.selectExpr("cst_id AS sls_cust_id").distinct()
 
     def apply(update: Update, batch: DataFrame) -> None:
-        counted = batch.groupBy(*batch.columns).agg(F.count("*").alias("line_count"))
+        # Of a customer's registrations at one moment, only the first can ever be a match.
+        counted = batch.groupBy(*purchase, "changed_at").agg(
+            F.count("*").alias("line_count"), F.min("change_id").alias("change_id")
+        )
         with staged(update.spark, spread_join(counted, known, ["sls_cust_id"], "left_anti")) as new:
             touched = new.select("sls_cust_id").distinct()
-            registered = new.select(*registration).dropna()
-            update.append(log, unseen_changes(update, log, registered))
+            update.append(log, new.select(*registration).dropna())
             purchases = (
                 stack([new.dropna(subset=purchase), update.read_keys(LATE_CUSTOMERS, touched)])
                 .groupBy(*purchase)

@@ -5,10 +5,11 @@ from __future__ import annotations
 from datetime import date, datetime
 
 import pytest
-from pyspark.errors import SparkRuntimeException
+from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import functions as F
 
 from starloom.jobs import all_jobs
+from starloom.plans import cleansing
 from starloom.plans.dataset import Dataset
 from starloom.plans.gold import build_gold, fact_sales, load_gold, publish_gold_views
 from starloom.plans.loads import read_audit
@@ -100,6 +101,20 @@ def test_a_refresh_replaces_everything_and_a_failed_one_nothing_later(spark, war
     assert_rows(fact_sales(spark, warehouse.path), facts)
 
 
+def test_a_stopped_refresh_goes_on_without_reading_the_files_again(
+    spark, warehouse, tmp_path, monkeypatch
+):
+    with monkeypatch.context() as patch, pytest.raises(AnalysisException):
+        patch.setattr(cleansing, "SALES_DATES", ["no_such_column"])
+        build_warehouse(spark, write_extracts(tmp_path / "extracts"), warehouse.path, MONDAY)
+    assert not warehouse.gold.snapshot().tables
+
+    data = build_warehouse(spark, str(tmp_path / "nowhere"), warehouse.path, TUESDAY, resume=True)
+    assert data.as_of == MONDAY and data.star.fact.count() == 2
+    assert statuses(warehouse, "bronze", 2) == {}
+    assert statuses(warehouse, "silver", 2)[CUSTOMERS] == "kept"
+
+
 def test_a_resumed_load_keeps_what_was_finished(spark, warehouse, odd_dir):
     raw = Dataset.open(spark, odd_dir).raw
     with pytest.raises(SparkRuntimeException, match="the disk is gone"):

@@ -18,7 +18,7 @@ from starloom.models import (
     repeat_purchase,
     segments,
 )
-from starloom.plans.schemas import BRONZE, SALES
+from starloom.plans.schemas import BRONZE, CATEGORIES, PRODUCTS, SALES
 from tests.compare import assert_rows, connect
 from tests.tables import int_date, odd_tables, sale, write_tables
 
@@ -86,6 +86,13 @@ def test_close_or_few_points_still_use_every_segment_they_can(spark, distinct):
     assert {row.segment for row in found} == set(range(distinct))
 
 
+def assert_beats_recency_and_any_constant(predictions):
+    _, last_orders, outcomes, chances = map(list, zip(*predictions))
+    by_recency = area_under_curve([day.toordinal() for day in last_orders], outcomes)
+    assert area_under_curve(chances, outcomes) > by_recency
+    assert np.mean((np.array(chances) - outcomes) ** 2) < np.var(outcomes)
+
+
 def test_repeat_purchases_are_ranked_well_and_calibrated(spark, any_dir):
     predicted = repeat_purchase.repeat_purchase_model(spark, any_dir)
     buyers = connect(any_dir, "silver_sales").execute(BUYERS).fetchall()
@@ -93,10 +100,7 @@ def test_repeat_purchases_are_ranked_well_and_calibrated(spark, any_dir):
     found = predicted.collect()
     assert all(0 <= row.probability <= 1 for row in found)
     if len(found) >= 1000:
-        _, last_orders, outcomes, chances = map(list, zip(*found))
-        by_recency = area_under_curve([day.toordinal() for day in last_orders], outcomes)
-        assert area_under_curve(chances, outcomes) > by_recency
-        assert np.mean((np.array(chances) - outcomes) ** 2) < np.var(outcomes)
+        assert_beats_recency_and_any_constant(found)
 
 
 def test_offers_are_new_to_the_customer_and_beat_the_best_sellers(spark, any_dir):
@@ -134,9 +138,7 @@ def test_forecasts_cover_each_category_that_has_sold(spark, odd_dir, empty_dir):
     assert forecast.sales_forecast(spark, empty_dir).isEmpty()
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
-def test_forecasts_beat_the_mean_of_the_last_weeks(spark, data_dir, scale):
-    source = str(data_dir / scale)
+def assert_beats_the_mean_of_the_last_weeks(spark, source):
     sold = dict(connect(source, "silver_sales", "dim_products").execute(WEEKLY_UNITS).fetchall())
     last_weeks = [forecast.CUTOFF - timedelta(weeks=n) for n in range(1, 13)]
     errors = Counter()
@@ -146,6 +148,24 @@ def test_forecasts_beat_the_mean_of_the_last_weeks(spark, data_dir, scale):
     assert errors["model"] < errors["mean"]
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_forecasts_follow_the_season(spark, data_dir, scale):
+    assert_beats_the_mean_of_the_last_weeks(spark, str(data_dir / scale))
+
+
+def test_a_filler_date_on_a_third_of_the_orders_misleads_no_model(spark, data_dir, tmp_path):
+    tables = connect(data_dir / "sf0.01")
+    filled = "if(hash(sls_ord_num) % 3 = 0, 20231124, sls_order_dt) AS sls_order_dt"
+    source = write_tables(
+        tmp_path,
+        crm_sales_details=tables.execute(f"SELECT * REPLACE ({filled}) FROM {SALES}").fetchall(),
+        **{table: tables.table(table).fetchall() for table in (PRODUCTS, CATEGORIES)},
+    )
+    assert_beats_the_mean_of_the_last_weeks(spark, source)
+    predictions = repeat_purchase.repeat_purchase_model(spark, source).collect()
+    assert_beats_recency_and_any_constant(predictions)
+
+
 @pytest.mark.parametrize(
     ("job", "cutoff", "outcome"),
     [
@@ -166,8 +186,9 @@ def test_later_sales_change_no_prediction(spark, odd_dir, tmp_path, job, cutoff,
 
 def test_categories_are_predicted_far_better_than_by_the_commonest(spark, any_dir):
     found = categories.predict_product_category(spark, any_dir).collect()
-    products = connect(any_dir, "dim_products").table("dim_products").select("product_key, category")
-    assert sorted(row[:2] for row in found) == sorted(products.fetchall())
+    tables = connect(any_dir, "dim_products")
+    products = tables.execute("SELECT product_key, category FROM dim_products").fetchall()
+    assert sorted(row[:2] for row in found) == sorted(products)
     trained = {row.category for row in found if row.split == "train"}
     assert all(row.predicted_category in trained for row in found)
     assert all((row.split == "unlabelled") == (row.category is None) for row in found)

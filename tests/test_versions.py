@@ -29,8 +29,7 @@ def test_the_latest_row_wins_and_ties_go_to_the_smallest(spark):
     assert_rows(latest, [(1, hour(17), "b"), (2, None, None)])
 
 
-def test_each_version_ends_the_day_before_the_next_starts(cluster_like, monkeypatch):
-    monkeypatch.setattr(versions, "SALTS", 3)
+def test_each_version_ends_the_day_before_the_next_starts(cluster_like):
     dice = Random(1)
     starts = [None, *map(hour, range(0, 200, 7))]
     records = [(dice.choice(["hot", "hot", None]), dice.choice(starts), n % 4) for n in range(300)]
