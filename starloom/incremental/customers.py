@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators.conform import add_load_timestamp, schema_of
 from starloom.operators.frames import stack
-from starloom.operators.joins import spread_join
+from starloom.operators.joins import not_among, with_keys
 from starloom.operators.versions import build_history, latest_per_key
 from starloom.plans.cleansing import CUSTOMER_STATE, cleanse_customer_values
 from starloom.plans.dataset import Dataset
@@ -47,7 +47,7 @@ def change_log_of(table: str) -> str:
 def unseen_changes(update: Update, log: str, changes: DataFrame) -> DataFrame:
     """One copy of each change that the table ``log`` does not hold yet."""
     seen = update.read(log, if_missing=schema_of(changes))
-    return changes.distinct().join(seen.select("change_id"), "change_id", "left_anti")
+    return not_among(changes, seen.select("change_id")).distinct()
 
 
 def merge_changes(update: Update, changes: DataFrame, as_of: datetime) -> None:
@@ -55,9 +55,11 @@ def merge_changes(update: Update, changes: DataFrame, as_of: datetime) -> None:
 
     Unusable changes are quarantined. Changes that are older than one merged before do nothing.
     """
-    latest = latest_per_key(changes.where(is_usable_change()), ["cst_id"], CHANGE_ORDER)
+    usable = changes.where(is_usable_change())
+    latest = latest_per_key(usable, ["cst_id"], CHANGE_ORDER)
     positions = latest.select("cst_id", *CHANGE_ORDER)
     merged = update.read(LAST_CHANGES, if_missing=schema_of(positions))
+    merged = with_keys(merged, usable.select("cst_id").distinct())
     merged = merged.select("cst_id", F.struct(*CHANGE_ORDER).alias("merged"))
     is_newer = F.isnull("merged") | (F.struct(*CHANGE_ORDER) > F.col("merged"))
     quarantine = rejects_of(CUSTOMERS)
@@ -96,7 +98,7 @@ def merge_into_history(update: Update, changes: DataFrame) -> None:
         openings = update.read(HISTORY).where("valid_from IS NULL")
         openings = openings.select("cst_id", *CUSTOMER_STATE, F.lit(INSERT).alias("change_op"))
         earlier = stack([update.read(log, if_missing=schema_of(new)), openings])
-        events = new.unionByName(spread_join(earlier, touched, ["cst_id"], "left_semi"))
+        events = new.unionByName(with_keys(earlier, touched))
         events = latest_per_key(events, ["cst_id", "changed_at"], ["change_id"])
         versions = build_history(events, "cst_id", "changed_at", CUSTOMER_STATE, is_delete())
         update.upsert(HISTORY, versions, touched)

@@ -11,7 +11,7 @@ from starloom.functions.dates import month_of
 from starloom.functions.measures import total
 from starloom.operators.conform import add_load_timestamp
 from starloom.operators.frames import stack
-from starloom.operators.joins import spread_join
+from starloom.operators.joins import spread_join, with_keys, without_keys
 from starloom.plans.cleansing import cleanse_sales
 from starloom.plans.dataset import Dataset
 from starloom.plans.schemas import SALES, SALES_DELTA, SILVER, column_names
@@ -48,15 +48,17 @@ def _restate_totals(update: Update, added: DataFrame, removed: DataFrame) -> Non
         .agg(F.sum("lines").alias("more_lines"), F.sum("sales").alias("more_sales"))
         .where("more_lines != 0 OR more_sales != 0")
     )
-    before = spread_join(moves, update.read(MONTHLY_TOTALS), _GROUP, "left", nulls_equal=True)
-    figures = before.fillna(0, ["lines", "sales"]).selectExpr(
-        *_GROUP,
-        "lines AS old_lines",
-        "sales AS old_sales",
-        "lines + more_lines AS new_lines",
-        "sales + more_sales AS new_sales",
-    )
-    update.replace(RESTATED_TOTALS, figures)
+    with staged(update.spark, moves) as moved:
+        affected = with_keys(update.read(MONTHLY_TOTALS), moved.select(*_GROUP))
+        before = spread_join(moved, affected, _GROUP, "left", nulls_equal=True)
+        figures = before.fillna(0, ["lines", "sales"]).selectExpr(
+            *_GROUP,
+            "lines AS old_lines",
+            "sales AS old_sales",
+            "lines + more_lines AS new_lines",
+            "sales + more_sales AS new_sales",
+        )
+        update.replace(RESTATED_TOTALS, figures)
     restated = update.read(RESTATED_TOTALS)
     totals = restated.selectExpr(*_GROUP, "new_lines AS lines", "new_sales AS sales")
     update.upsert(MONTHLY_TOTALS, totals.where("lines > 0"), restated.select(*_GROUP))
@@ -65,7 +67,9 @@ def _restate_totals(update: Update, added: DataFrame, removed: DataFrame) -> Non
 def _newest_lines(arrived: DataFrame, stored: DataFrame) -> DataFrame:
     """Each order's lines in its latest extract, unless the stored ones come from a later one."""
     version = [*_ORDER, "extracted_at"]
-    sources = [arrived, stored] if "extracted_at" in stored.columns else [arrived]
+    sources = [arrived]
+    if "extracted_at" in stored.columns:
+        sources.append(with_keys(stored, arrived.select(*_ORDER).distinct()))
     versions = stack(source.select(*version) for source in sources).dropna()
     newest = versions.groupBy(*_ORDER).agg(F.max("extracted_at").alias("extracted_at"))
     return spread_join(arrived, newest, version, "left_semi")
@@ -79,7 +83,7 @@ def apply_extracts(update: Update, delta: DataFrame, as_of: datetime) -> None:
     """
     stored = update.read(SALES)
     applied = update.read(APPLIED_EXTRACTS, if_missing="extracted_at TIMESTAMP_NTZ")
-    arrived = spread_join(delta, applied, ["extracted_at"], "left_anti")
+    arrived = without_keys(delta, applied.select("extracted_at"))
     extracts = arrived.groupBy("extracted_at").agg(F.count("*").alias("line_count"))
     with staged(update.spark, cleanse_sales(_newest_lines(arrived, stored))) as lines:
         orders = lines.select(*_ORDER).distinct()
@@ -89,7 +93,7 @@ def apply_extracts(update: Update, delta: DataFrame, as_of: datetime) -> None:
             lambda: update.append(APPLIED_EXTRACTS, extracts),
         ]
         if MONTHLY_TOTALS in update:
-            replaced = spread_join(stored, orders, _ORDER, "left_semi")
+            replaced = with_keys(stored, orders)
             writes.append(lambda: _restate_totals(update, lines, replaced))
         run_together(update.spark, writes)
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starloom.incremental.customers import merge_customer_changes
 from starloom.incremental.sales import upsert_sales_orders
 from starloom.operators.dimensions import merge_members
-from starloom.operators.joins import spread_join
+from starloom.operators.joins import without_keys
 from starloom.operators.versions import latest_per_key
 from starloom.plans.cleansing import cleanse_products
 from starloom.plans.dataset import Dataset
@@ -40,7 +40,7 @@ def merge_facts(update: Update, sales: DataFrame) -> None:
     """Replace the facts of the orders that cleansed ``sales`` has from extracts new to the fact."""
     known = update.read(FACT_EXTRACTS, if_missing="extracted_at TIMESTAMP_NTZ")
     extracted = sales.where(F.isnotnull("extracted_at"))
-    with staged(update.spark, spread_join(extracted, known, known.columns, "left_anti")) as lines:
+    with staged(update.spark, without_keys(extracted, known)) as lines:
         orders = lines.selectExpr("sls_ord_num AS order_number").distinct()
         update.upsert(FACT_SALES, fact_rows(update, lines), orders)
         update.append(FACT_EXTRACTS, lines.select("extracted_at").distinct())

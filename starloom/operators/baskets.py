@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.measures import divide_up
-from starloom.operators.joins import spread_join
+from starloom.operators.joins import spread_join, with_keys
 from starloom.operators.ranks import top_per_key
 from starloom.sources.scratch import materialize
 
@@ -121,5 +121,5 @@ def frequent_sets(baskets: Baskets, min_baskets: int) -> Iterator[DataFrame]:
         counts = grown.groupBy(*members).agg(F.count("*").alias("baskets"))
         frequent = materialize(counts.where(F.col("baskets") >= min_baskets), "sets")
         yield frequent.withColumnRenamed("item", f"item_{len(members)}")
-        holders = spread_join(grown, frequent, members, "left_semi")
+        holders = with_keys(grown, frequent.select(*members))
         baskets = Baskets(holders, prefix, baskets.all_ordinary)

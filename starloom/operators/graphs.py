@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import spread_join
+from starloom.operators.joins import fits_broadcast, spread_join
 from starloom.sources.scratch import materialize
 
 ITERATIONS_PER_CHECKPOINT = 5
@@ -58,15 +58,17 @@ def page_rank(
     degrees = [F.count("*").alias("neighbours"), F.sum(weight).alias("strength")]
     nodes = materialize(arcs.groupBy("node").agg(*degrees), "nodes")
     share = (F.col(weight) / F.col("strength")).alias("share")
-    weighed = spread_join(arcs, nodes, ["node"])
-    shares = materialize(weighed.select("node", "target", share), "shares")
+    shares = spread_join(arcs, nodes, ["node"]).select("node", "target", share)
+    # With the arcs into a node side by side, what it receives is added up before any shuffle.
+    shares = materialize(shares.repartitionByRange("target", "node"), "shares")
 
     even = 1 / max(nodes.count(), 1)
     received = ((1 - damping) * even + damping * F.sum(F.expr("share * score"))).alias("score")
     scores = nodes.select("node", F.lit(even).alias("score"))
+    are_few = fits_broadcast(scores)
     for done in range(iterations):
         if done and done % ITERATIONS_PER_CHECKPOINT == 0:
             scores = materialize(scores, "scores")
-        passed_on = spread_join(shares, scores, ["node"])
+        passed_on = spread_join(shares, F.broadcast(scores) if are_few else scores, ["node"])
         scores = passed_on.groupBy("target").agg(received).toDF("node", "score")
     return nodes.join(scores, "node").drop("strength")

@@ -59,14 +59,17 @@ def _cell_bytes(field: StructField) -> str:
     return f"8 + coalesce(octet_length(to_json({quoted(field.name)})), 0)"
 
 
+def _row_bytes(df: DataFrame) -> Column:
+    return F.expr(" + ".join(["16L", *map(_cell_bytes, df.schema)]))
+
+
 def _measure(df: DataFrame, keys: Sequence[str]) -> tuple[int, bool]:
     """The bytes that the rows take in memory, and whether one key has too many for a task.
 
     Keys are counted by hash bucket, so this takes one scan and shuffles only those counts.
     """
-    row_bytes = F.expr(" + ".join(["16L", *map(_cell_bytes, df.schema)]))
     buckets = df.groupBy(F.pmod(F.hash(*keys), F.lit(KEY_BUCKETS))).agg(
-        F.count("*").alias("rows"), F.sum(row_bytes).alias("bytes")
+        F.count("*").alias("rows"), F.sum(_row_bytes(df)).alias("bytes")
     )
     excess = F.max("rows") - F.sum("rows") / KEY_BUCKETS
     size, has_hot_key = buckets.agg(total("bytes"), excess > ROWS_PER_TASK).first()
@@ -80,6 +83,35 @@ def _planned_bytes(df: DataFrame) -> tuple[int, int]:
     return int(estimate), settings.autoBroadcastJoinThreshold()
 
 
+def fits_broadcast(df: DataFrame) -> bool:
+    """Whether Spark knows ``df`` to be small, or it measures at most ``BROADCAST_BYTES``."""
+    estimate, threshold = _planned_bytes(df)
+    if threshold < 0:
+        return False
+    return estimate <= threshold or df.agg(total(_row_bytes(df))).first()[0] <= BROADCAST_BYTES
+
+
+def _filtered(df: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    sized = F.broadcast(keys) if fits_broadcast(keys) else keys
+    return spread_join(df, sized, keys.columns, how, nulls_equal=True)
+
+
+def with_keys(df: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that have one of the distinct ``keys``. If these are few, ``df`` is not shuffled."""
+    return _filtered(df, keys, "left_semi")
+
+
+def without_keys(df: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that ``with_keys`` leaves out. In both, null is a key like any other."""
+    return _filtered(df, keys, "left_anti")
+
+
+def not_among(batch: DataFrame, known: DataFrame) -> DataFrame:
+    """The rows of a batch whose keys the far larger ``known`` lacks, which is then only scanned."""
+    found = with_keys(known, batch.select(*known.columns).distinct()).distinct()
+    return spread_join(batch, found, known.columns, "left_anti", nulls_equal=True)
+
+
 def lookup(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """Left join on like-named columns, carried out in the way that suits the size of ``right``.
 

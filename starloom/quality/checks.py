@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starloom.functions.measures import any_of, divide_up, total
 from starloom.operators import quality
 from starloom.operators.frames import labelled, stack
-from starloom.operators.joins import lookup, spread_join
+from starloom.operators.joins import lookup, with_keys
 from starloom.operators.ranks import exact_quantiles
 from starloom.operators.sketches import may_repeat
 from starloom.plans.dataset import Dataset
@@ -159,7 +159,7 @@ def check_order_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
         .agg((disagrees | may_repeat("fingerprint")).alias("is_suspect"))
     )
     suspects = materialize(screened.where("is_suspect").select(*order), "suspects")
-    lines = spread_join(sales, suspects, order, "left_semi").groupBy(*sales.columns).count()
+    lines = with_keys(sales, suspects).groupBy(*sales.columns).count()
     orders = lines.groupBy(*order).agg(
         F.sum("count").alias("line_count"),
         F.count_distinct("sls_cust_id").alias("customer_count"),

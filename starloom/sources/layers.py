@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from starloom.operators.conform import FAULT, conform_schema, schema_of
 from starloom.operators.frames import constant_rows, stack
-from starloom.operators.joins import spread_join
+from starloom.operators.joins import without_keys
 from starloom.sources.files import Folder
 from starloom.sources.scratch import scratch_path
 
@@ -112,11 +112,7 @@ class Snapshot:
         amendments = self._amendments(table)
         superseded = amendments.where(SUPERSEDES).select(*table.key)
         newer = amendments.where(F.isnull(SUPERSEDES)).drop(SUPERSEDES)
-        return _without(rows, superseded).unionByName(newer)
-
-    def read_keys(self, name: str, keys: DataFrame) -> DataFrame:
-        """The rows of a table that have one of the ``keys``."""
-        return spread_join(self.read(name), keys, keys.columns, "left_semi", nulls_equal=True)
+        return without_keys(rows, superseded).unionByName(newer)
 
     def row_count(self, name: str) -> int:
         """How many rows a reader of the table sees; 0 if it is missing."""
@@ -140,10 +136,6 @@ class Snapshot:
         return conform_schema(partitioned, schema)
 
 
-def _without(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    return spread_join(rows, keys, keys.columns, "left_anti", nulls_equal=True)
-
-
 class Update(Snapshot):
     """Changes to a layer that only their author sees until they are committed together."""
 
@@ -205,9 +197,9 @@ class Update(Snapshot):
             raise ValueError(f"{name} has been amended by {table.key}, not by {key}")
         self.tables[name] = table
         if table.amended_rows >= table.rows * AMENDED_SHARE:
-            self._rewrite(name, stack([_without(self.read(name), keys), rows]))
+            self._rewrite(name, stack([without_keys(self.read(name), keys), rows]))
             return
-        earlier = _without(self._amendments(table), keys)
+        earlier = without_keys(self._amendments(table), keys)
         amendments = stack([earlier, rows, keys.withColumn(SUPERSEDES, F.lit(True))])
         folder, written = self._write(name, conform_schema(amendments, table.schema, [SUPERSEDES]))
         self.tables[name] = replace(table, key=key, amendments=folder, amended_rows=written["rows"])

@@ -26,7 +26,7 @@ from starloom.incremental.customers import (
 from starloom.operators.conform import conform_schema
 from starloom.operators.frames import stack
 from starloom.operators.intervals import merge_periods
-from starloom.operators.joins import spread_join
+from starloom.operators.joins import not_among, with_keys
 from starloom.operators.windows import hour_slices, later, with_running
 from starloom.plans.cleansing import cleanse_customer_values, cleanse_sales
 from starloom.plans.dataset import Dataset
@@ -84,7 +84,7 @@ def start_customer_states(
                 F.lit(1).alias("change_count"),
             )
             states = (
-                arrived.unionByName(update.read_keys(CUSTOMER_STATES, touched))
+                arrived.unionByName(with_keys(update.read(CUSTOMER_STATES), touched))
                 .groupBy("cst_id")
                 .agg(latest.alias("latest"), F.sum("change_count").alias("change_count"))
                 .select("cst_id", "latest.*", "change_count")
@@ -125,7 +125,7 @@ def start_buying_spells(
         )
         with staged(update.spark, stretches.drop("stretch")) as new:
             touched = new.select("sls_cust_id").distinct()
-            periods = new.unionByName(update.read_keys(BUYING_SPELLS, touched))
+            periods = new.unionByName(with_keys(update.read(BUYING_SPELLS), touched))
             spells = merge_periods(
                 periods, "sls_cust_id", "first_date", "last_date", LONGEST_PAUSE_DAYS, sums
             )
@@ -183,22 +183,23 @@ def start_late_customers(
     """
     log = change_log_of(LATE_CUSTOMERS)
     purchase, registration = ["extracted_at", "sls_cust_id"], ["sls_cust_id", *CHANGE_ORDER]
-    known = customers.selectExpr("cst_id AS sls_cust_id").distinct()
+    known = customers.selectExpr("cst_id AS sls_cust_id")
 
     def apply(update: Update, batch: DataFrame) -> None:
         # Of a customer's registrations at one moment, only the first can ever be a match.
         counted = batch.groupBy(*purchase, "changed_at").agg(
             F.count("*").alias("line_count"), F.min("change_id").alias("change_id")
         )
-        with staged(update.spark, spread_join(counted, known, ["sls_cust_id"], "left_anti")) as new:
+        with staged(update.spark, not_among(counted, known)) as new:
             touched = new.select("sls_cust_id").distinct()
             update.append(log, new.select(*registration).dropna())
+            earlier = with_keys(update.read(LATE_CUSTOMERS), touched)
             purchases = (
-                stack([new.dropna(subset=purchase), update.read_keys(LATE_CUSTOMERS, touched)])
+                stack([new.dropna(subset=purchase), earlier])
                 .groupBy(*purchase)
                 .agg(F.sum("line_count").alias("line_count"))
             )
-            matches = _with_registration(purchases, update.read_keys(log, touched))
+            matches = _with_registration(purchases, with_keys(update.read(log), touched))
             update.upsert(LATE_CUSTOMERS, matches, touched)
 
     warehouse.silver.declare(LATE_CUSTOMERS, MATCH_SCHEMA)

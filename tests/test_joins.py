@@ -39,8 +39,20 @@ def test_a_lookup_is_joined_as_its_measured_size_demands(spark, monkeypatch, lim
         assert rows(joined) == rows(left.join(table, "key", "left"))
 
 
+@pytest.mark.parametrize("limit", [1000, 10])
+def test_keys_are_broadcast_only_if_they_measure_little(spark, monkeypatch, limit):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", limit)
+    left, right = sides(session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}))
+    keys = right.select("key").distinct()
+    assert ("Broadcast" in plan(joins.with_keys(left, keys))) == (limit == 1000)
+    assert_rows(joins.with_keys(left, keys), [row for row in LEFT if row[0] != 3])
+    assert_rows(joins.without_keys(left, keys), [(3, "c")])
+    assert_rows(joins.not_among(left, right.select("key")), [(3, "c")])
+
+
 def test_nothing_is_broadcast_where_the_session_forbids_it(cluster_like):
     assert "Broadcast" not in plan(joins.lookup(*sides(cluster_like), ["key"]))
+    assert not joins.fits_broadcast(cluster_like.range(1))
 
 
 def test_null_keys_match_only_when_asked_to(cluster_like):
