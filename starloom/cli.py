@@ -19,8 +19,9 @@ from starloom.plans.schemas import BRONZE
 from starloom.quality.suites import GOLD_VERDICTS, SILVER_VERDICTS
 from starloom.session import build_session
 from starloom.sources.catalog import register_layer
-from starloom.sources.extracts import validate_extract
+from starloom.sources.extracts import validate_extract, watch_lines
 from starloom.sources.layers import Warehouse
+from starloom.streaming.sales import start_sales_files
 
 Command = Callable[[SparkSession, argparse.Namespace], int]
 
@@ -99,6 +100,13 @@ def sql(spark: SparkSession, args: argparse.Namespace) -> int:
     return 0
 
 
+def watch(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Append the sales CSV files that are new in a folder to the cleansed sales, each once."""
+    lines, warehouse = watch_lines(spark, args.inbox), Warehouse(spark, args.warehouse)
+    start_sales_files(lines, warehouse, interval=args.every).awaitTermination()
+    return 0
+
+
 def compact(spark: SparkSession, args: argparse.Namespace) -> int:
     """Rewrite tables that increments have scattered, and list the folders no longer in use."""
     for layer in Warehouse(spark, args.warehouse).layers:
@@ -111,6 +119,9 @@ def compact(spark: SparkSession, args: argparse.Namespace) -> int:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="starloom", description="A sales warehouse on Spark.")
     parser.add_argument("--master", help="the Spark master, if spark-submit does not set one")
+    parser.add_argument("--memory", help="the memory of a local master, such as 8g")
+    pairs = {"action": "append", "type": _assignment, "default": []}
+    parser.add_argument("--conf", metavar="NAME=VALUE", help="override a Spark setting", **pairs)
     commands = parser.add_subparsers(required=True, dest="name")
     commands.add_parser("jobs", help="List the jobs that can be run.")
 
@@ -119,7 +130,6 @@ def _parser() -> argparse.ArgumentParser:
     results.add_argument("--rows", type=int, default=50, help="how many rows to show otherwise")
     extracts = argparse.ArgumentParser(add_help=False)
     extracts.add_argument("extracts", help="a folder with a subfolder of CSV files per raw table")
-    pairs = {"action": "append", "type": _assignment, "default": []}
     extracts.add_argument("--file", metavar="TABLE=PATH", help="another place in it", **pairs)
     warehouse = argparse.ArgumentParser(add_help=False)
     warehouse.add_argument("warehouse", help="the folder of the warehouse")
@@ -140,6 +150,9 @@ def _parser() -> argparse.ArgumentParser:
     running.add_argument("--warehouse", help="where the job stores its tables, if it stores any")
     running.add_argument("--set", metavar="NAME=VALUE", help="a parameter of the job", **pairs)
     add(sql, warehouse, results).add_argument("query")
+    watching = add(watch, warehouse)
+    watching.add_argument("inbox", help="the folder in which the files arrive")
+    watching.add_argument("--every", help='keep running, and look this often, such as "1 minute"')
     add(compact, warehouse)
     return parser
 
@@ -153,4 +166,5 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("starloom").setLevel(logging.INFO)
-    return args.command(SparkSession.getActiveSession() or build_session(args.master), args)
+    active = SparkSession.getActiveSession()
+    return args.command(active or build_session(args.master, dict(args.conf), args.memory), args)

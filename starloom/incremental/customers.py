@@ -8,10 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.conform import add_load_timestamp, schema_of
-from starloom.operators.frames import stack
 from starloom.operators.joins import not_among, with_keys
-from starloom.operators.versions import build_history, latest_per_key
-from starloom.plans.cleansing import CUSTOMER_STATE, cleanse_customer_values
+from starloom.operators.versions import latest_per_key
+from starloom.plans.cleansing import cleanse_customer_values
 from starloom.plans.dataset import Dataset
 from starloom.plans.schemas import CUSTOMER_CHANGES, CUSTOMERS, SILVER, column_names
 from starloom.plans.silver import store_cleansed_if_missing
@@ -26,7 +25,6 @@ CHANGE_ORDER = ["changed_at", "change_id"]
 CUSTOMER_COLUMNS = column_names(SILVER[CUSTOMERS])
 # Each changed customer's latest change. It outlasts a delete, so no older change can undo that.
 LAST_CHANGES = side_table(CUSTOMERS, "last_changes")
-HISTORY = "customer_history"
 
 
 def is_usable_change() -> Column:
@@ -77,34 +75,6 @@ def merge_changes(update: Update, changes: DataFrame, as_of: datetime) -> None:
         run_together(update.spark, writes)
 
 
-def open_history(update: Update, customers: DataFrame) -> None:
-    """Start the history with one version per cleansed customer, valid since before any change."""
-    never = F.lit(None).cast("timestamp_ntz")
-    versions = customers.select("cst_id", F.lit(1).alias("version_no"), *CUSTOMER_STATE)
-    period = {"valid_from": never, "valid_to": never, "is_current": F.lit(True)}
-    update.replace(HISTORY, versions.withColumns(period))
-
-
-def merge_into_history(update: Update, changes: DataFrame) -> None:
-    """Work new changes into the history of the customers they touch.
-
-    A late change can split an old version or give meaning to a change that had none, so these
-    customers' versions are rebuilt from their opening state and all their logged changes.
-    """
-    log = change_log_of(HISTORY)
-    usable = cleanse_customer_values(changes.where(is_usable_change())).drop("cst_create_date")
-    with staged(update.spark, unseen_changes(update, log, usable)) as new:
-        touched = new.select("cst_id").distinct()
-        openings = update.read(HISTORY).where("valid_from IS NULL")
-        openings = openings.select("cst_id", *CUSTOMER_STATE, F.lit(INSERT).alias("change_op"))
-        earlier = stack([update.read(log, if_missing=schema_of(new)), openings])
-        events = new.unionByName(with_keys(earlier, touched))
-        events = latest_per_key(events, ["cst_id", "changed_at"], ["change_id"])
-        versions = build_history(events, "cst_id", "changed_at", CUSTOMER_STATE, is_delete())
-        update.upsert(HISTORY, versions, touched)
-        update.append(log, new)
-
-
 def merge_customer_changes(
     spark: SparkSession,
     source_dir: str,
@@ -120,16 +90,3 @@ def merge_customer_changes(
     with warehouse.silver.update() as update:
         merge_changes(update, data.raw(CUSTOMER_CHANGES), data.as_of)
     return update.read(CUSTOMERS).select(*CUSTOMER_COLUMNS, "last_change_id")
-
-
-def customer_history(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
-) -> DataFrame:
-    """Keep every state of each customer with its period of validity (type 2 history)."""
-    data, silver = Dataset.open(spark, source_dir), Warehouse(spark, warehouse_dir).silver
-    with silver.update() as update:
-        if HISTORY not in update:
-            open_history(update, data.cleansed(CUSTOMERS))
-    with silver.update() as update:
-        merge_into_history(update, data.raw(CUSTOMER_CHANGES))
-    return update.read(HISTORY)

@@ -63,9 +63,9 @@ def _fit_probability(examples: DataFrame) -> Column:
         array_to_vector("features").alias("features"), F.expr("double(bought_again) AS label")
     )
     model = LogisticRegression(regParam=1e-3 + 1 / count, maxIter=25).fit(training)
-    weights = enumerate(model.coefficients.toArray().tolist())
-    terms = [f"{model.intercept}D", *(f"{weight}D * features[{at}]" for at, weight in weights)]
-    return F.expr(f"1 / (1 + exp(-({' + '.join(terms)})))")
+    # Further digits depend on the order in which the partitions were added up.
+    terms = [f"{weight:.4f}D * features[{at}]" for at, weight in enumerate(model.coefficients)]
+    return F.expr(f"1 / (1 + exp(-({model.intercept:.4f}D + {' + '.join(terms)})))")
 
 
 def predict_repeat_purchases(sales: DataFrame, cutoff: date, horizon_days: int) -> DataFrame:

@@ -2,18 +2,31 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import month_of
 from starloom.functions.measures import total
 from starloom.operators import profiling
 from starloom.operators.frames import labelled, stack
+from starloom.operators.joins import spread_join
 from starloom.plans.cleansing import cleanse_sales, cleanse_table
 from starloom.plans.dataset import Dataset
-from starloom.plans.schemas import BRONZE, SALES, text_lengths
+from starloom.plans.schemas import BRONZE, SALES, SALES_DELTA, text_lengths
+
+# The traits of a sales line whose distribution is watched, each cut into a few bins.
+# Each bin of prices is twice as wide as the one before.
+DRIFT_TRAITS = {
+    "quantity": "width_bucket(sls_quantity, 1, 9, 8)",
+    "price": "length(bin(sls_price))",
+    "lead_time": "width_bucket(datediff(sls_ship_dt, sls_order_dt), 0, 32, 16)",
+}
+# An extract may drift this far, plus what chance allows: this much over the root of its lines.
+MOST_DRIFT = 0.1
+CHANCE_DRIFT = 3
 
 
 def profile_columns(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -61,3 +74,31 @@ def reconcile_layers(spark: SparkSession, source_dir: str) -> DataFrame:
     )
     both = stack([source, gold])
     return both.groupBy("order_month").agg(*[total(col).alias(col) for col in both.columns[1:]])
+
+
+def _trait_shares(raw_sales: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group, ``trait`` and ``bin``, the ``share`` of the group's ``line_count``."""
+    binned = cleanse_sales(raw_sales).selectExpr(*by, *DRIFT_TRAITS.values())
+    bins = binned.toDF(*by, *DRIFT_TRAITS).unpivot(list(by), None, "trait", "bin")
+    lines = F.sum("count").over(Window.partitionBy(*by, "trait"))
+    figures = {"line_count": lines, "share": F.col("count") / lines}
+    return bins.groupBy(*bins.columns).count().withColumns(figures).drop("count")
+
+
+def check_extract_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far each nightly extract's quantities, prices and lead times are from the usual ones.
+
+    This finds what passes every rule line by line, such as prices that now come in cents. ``drift``
+    is the share of the extract's lines that would have to change bin to match the full sales.
+    """
+    data = Dataset.open(spark, source_dir)
+    usual = _trait_shares(data.raw(SALES), []).selectExpr("trait", "bin", "share AS usual")
+    extracts = _trait_shares(data.raw(SALES_DELTA), ["extracted_at"])
+    surplus = F.expr("greatest(share - coalesce(usual, 0), 0)")
+    tolerated = MOST_DRIFT + CHANCE_DRIFT / F.sqrt("line_count")
+    return (
+        spread_join(extracts, usual, ["trait", "bin"], "left", nulls_equal=True)
+        .groupBy("extracted_at", "trait", "line_count")
+        .agg(F.sum(surplus).alias("drift"))
+        .withColumn("status", F.when(F.col("drift") > tolerated, "fail").otherwise("pass"))
+    )

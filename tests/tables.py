@@ -25,7 +25,7 @@ LARGEST_INT = 2**31 - 1
 CUSTOMER_IDS = [*range(1, 41), -7, 2**40]
 LATE_CUSTOMER_IDS = [901, 902, 903, 904]
 PRODUCT_NUMBERS = [*(f"P-{number}" for number in range(1, 15)), "P-é", "P-～", "P-\U0001f332"]
-FIRST_NAMES = ["Ana", " Ana ", "Anna", "ANA", "Änna", "\tBo", "Bo ", "梅", "", " ", None]
+FIRST_NAMES = ["Ana", " Ana ", "Anna", "ANA", "Änna", "\tBo", "Bo\u00a0", "梅", "", " ", None]
 LAST_NAMES = ["Lind", "Lindt", "Lnd ", "Ström", "Strom", "\U0001d4d0b", "x" * 51, "", None]
 CODES = ["M", "F", "S", " m", "f ", "s", "Male", "M\r", "\tS", "", None]
 GENDERS = ["M", "F", "Male\r", " female ", "FE\nMALE", "\r", "x" * 21, "N/A", "", None]
@@ -176,7 +176,7 @@ def _nightly_extracts(dice: _Dice) -> Iterator[tuple]:
 
 
 def _file_lines(dice: _Dice, rows: Sequence[tuple]) -> Iterator[str]:
-    yield dice.choice(["id,name\r", "﻿a,b", "", "1,2"])
+    yield dice.choice(["id,name\r", "\ufeffa,b", "", "1,2"])
     for row in rows:
         fields = ["" if value is None else str(value).replace("\n", "") for value in row]
         fields = [field.removesuffix(".500000") for field in fields]

@@ -19,7 +19,7 @@ AS_OF = datetime(2025, 1, 1)
 
 # Each rule with its arguments after the frame, and what it makes of the values of column x.
 TEXT_RULES = [
-    (cleanse.trim_columns, [["x"]], {" a b ": "a b", "\ta ": "\ta ", " ": "", None: None}),
+    (cleanse.trim_columns, [["x"]], {" a b ": "a b", "\t\u00a0": "\t\u00a0", " ": "", None: None}),
     (cleanse.strip_line_breaks, [["x"]], {" No \r": "No", "a\nb": "ab", "\tx": "\tx", None: None}),
     (
         cleanse.decode_codes,

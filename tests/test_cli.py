@@ -9,6 +9,7 @@ import pytest
 
 from starloom.cli import main
 from starloom.jobs import all_jobs
+from starloom.plans.schemas import SALES
 from tests.compare import assert_rows, values
 from tests.tables import write_extracts
 
@@ -35,6 +36,14 @@ def test_from_files_to_sql(spark, tmp_path, capsys):
     assert unused and all(Path(folder).is_dir() for folder in unused)
 
 
+def test_watching_takes_each_file_once(warehouse, tmp_path):
+    inbox = Path(write_extracts(tmp_path / "extracts"), SALES)
+    assert main(["watch", warehouse.path, str(inbox)]) == 0
+    (inbox / "later.csv").write_text("header\nSO9,P-1,7,0,0,0,5,1,5\n")
+    assert main(["watch", warehouse.path, str(inbox)]) == 0
+    assert sorted(values(warehouse.silver.read(SALES), "sls_ord_num")) == ["SO1", "SO2", "SO9"]
+
+
 def test_parameters_reach_a_job_in_their_declared_type(spark, odd_dir, tmp_path):
     output = ["--output", str(tmp_path / "best")]
     assert main(["run", "top_products_by_country", odd_dir, "--set", "count=2", *output]) == 0

@@ -77,7 +77,7 @@ def test_a_loose_date_never_costs_its_row(spark, tmp_path):
 def test_each_file_loses_just_its_first_line_however_it_is_split(spark, tmp_path):
     write_lines(tmp_path / "long.csv", ["0", *map(str, range(1, 500))])
     write_lines(tmp_path / "blank_header.csv", ["", "500"])
-    write_lines(tmp_path / "only_header.csv", ["﻿id"])
+    write_lines(tmp_path / "only_header.csv", ["\ufeffid"])
     write_lines(tmp_path / "deeper" / "tiny.csv", ["id", "501", ""])
     write_lines(tmp_path / "empty.csv", [])
     (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(b"id\n502\n"))

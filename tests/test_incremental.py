@@ -6,7 +6,7 @@ from datetime import date, datetime
 
 import pytest
 
-from starloom.incremental import customers, sales, star
+from starloom.incremental import customers, history, sales, star
 from starloom.plans.schemas import CUSTOMER_CHANGES, CUSTOMERS, FACT_SALES, SALES, SALES_DELTA
 from starloom.sources.layers import Update, rejects_of
 from starloom.statements import statement
@@ -29,7 +29,7 @@ def later_part_dir(tmp_path_factory):
     "job",
     [
         customers.merge_customer_changes,
-        customers.customer_history,
+        history.customer_history,
         sales.upsert_sales_orders,
         star.upsert_fact_sales,
     ],

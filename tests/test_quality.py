@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from starloom.operators import profiling, quality
 from starloom.operators.sketches import may_repeat
+from starloom.quality.profiles import check_extract_drift
 from tests.compare import assert_rows, plan, values
+from tests.tables import sale, write_tables
 
 
 def test_a_lone_null_breaks_a_primary_key_but_not_uniqueness(spark):
@@ -19,7 +21,7 @@ def test_a_lone_null_breaks_a_primary_key_but_not_uniqueness(spark):
 
 
 def test_only_spaces_count_as_padding(spark):
-    texts = [(" a", "b"), (None, "b "), ("\ta", "b "), ("", None), ("a b", "b\r")]
+    texts = [(" a", "b"), (None, "b "), ("\ta", "b\u00a0"), ("", None), ("a b", "b\r")]
     df = spark.createDataFrame(texts, "x STRING, y STRING")
     assert_rows(quality.check_whitespace(df, ["x", "y"]), texts[:2])
 
@@ -99,3 +101,19 @@ def test_snapshots_differ_as_multisets(spark):
             (5, "added", 0, 1, None),
         ],
     )
+
+
+def test_an_extract_with_prices_in_cents_has_drifted(spark, tmp_path):
+    usual, faulty = datetime(2025, 1, 2), datetime(2025, 1, 3)
+    prices = range(20, 220)
+    source_dir = write_tables(
+        tmp_path,
+        crm_sales_details=[sale(price=price) for price in prices],
+        crm_sales_delta=[
+            (night, *sale(price=price * unit))
+            for night, unit in ((usual, 1), (faulty, 100))
+            for price in prices[::3]
+        ],
+    )
+    failed = check_extract_drift(spark, source_dir).where("status = 'fail'")
+    assert_rows(failed.select("extracted_at", "trait"), [(faulty, "price")])
