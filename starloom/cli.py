@@ -1,4 +1,4 @@
-"""The command line. It exits with 1 if a check fails, so that a scheduler can act on it."""
+"""The command line."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.jobs import Job, all_jobs, purpose
-from starloom.operators.frames import labelled, stack
+from starloom.operators.frames import stack
 from starloom.plans.bronze import extract_paths
 from starloom.plans.refresh import build_warehouse
 from starloom.plans.schemas import BRONZE
@@ -25,6 +25,9 @@ from starloom.streaming.sales import start_sales_files
 
 Command = Callable[[SparkSession, argparse.Namespace], int]
 
+# The exit code of a command that ran well but gave a failing verdict; errors exit with 1 or 2.
+CHECK_FAILED = 3
+
 # How the text of a job's parameter is read, by the type that the job declares for it.
 _CONVERTERS = {
     "datetime | None": datetime.fromisoformat,
@@ -50,7 +53,7 @@ def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
 
 def _exit_code(verdicts: DataFrame) -> int:
     has_failure = "status" in verdicts.columns and not verdicts.where("status = 'fail'").isEmpty()
-    return int(has_failure)
+    return CHECK_FAILED if has_failure else 0
 
 
 def _job_arguments(job: Job, args: argparse.Namespace) -> dict[str, object]:
@@ -77,7 +80,7 @@ def refresh(spark: SparkSession, args: argparse.Namespace) -> int:
 def validate(spark: SparkSession, args: argparse.Namespace) -> int:
     """Judge each CSV file in a folder against its table's schema, without loading anything."""
     verdicts = stack(
-        labelled(validate_extract(spark, path, BRONZE[table]), table_name=table)
+        validate_extract(spark, table, path, BRONZE[table])
         for table, path in extract_paths(args.extracts, dict(args.file)).items()
     )
     _deliver(verdicts, args)

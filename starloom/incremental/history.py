@@ -76,11 +76,11 @@ def customer_history(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Keep every state of each customer with its period of validity (type 2 history)."""
-    data, silver = Dataset.open(spark, source_dir), Warehouse(spark, warehouse_dir).silver
-    with silver.update() as update:
+    data, layer = Dataset.open(spark, source_dir), Warehouse(spark, warehouse_dir).history
+    with layer.update() as update:
         if HISTORY not in update:
             open_history(update, data.cleansed(CUSTOMERS))
-    with silver.update() as update:
+    with layer.update() as update:
         merge_into_history(update, data.raw(CUSTOMER_CHANGES))
     return update.read(HISTORY)
 

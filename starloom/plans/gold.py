@@ -29,6 +29,8 @@ from starloom.session import run_together
 from starloom.sources.catalog import publish_view
 from starloom.sources.layers import Snapshot, Update, Warehouse
 
+STORED_FACT_SCHEMA = f"{GOLD[FACT_SALES]}, order_year INT"
+
 SALES_BY_COUNTRY_AND_LINE = """
 SELECT c.country, p.product_line,
        count(*) AS line_count,
@@ -58,7 +60,7 @@ def key_sales(sales: DataFrame, read: Tables) -> DataFrame:
 
 def create_fact(update: Update) -> None:
     """Declare an empty fact, split by order year so that queries on a period skip the rest."""
-    update.create(FACT_SALES, f"{GOLD[FACT_SALES]}, order_year INT", ["order_year"])
+    update.create(FACT_SALES, STORED_FACT_SCHEMA, ["order_year"])
 
 
 def fact_rows(gold: Snapshot, sales: DataFrame) -> DataFrame:

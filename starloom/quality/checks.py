@@ -138,11 +138,7 @@ def check_references(
 def check_extract_files(spark: SparkSession, source_dir: str) -> DataFrame:
     """Judge each archived CSV file by its table's schema, and say where it first goes wrong."""
     lines, is_header = Dataset.open(spark, source_dir).raw(EXTRACT_LINES), F.col("line_no") == 1
-    judged = stack(
-        judge_lines(lines.where(F.col("source_table") == table), schema, is_header)
-        for table, schema in BRONZE.items()
-    )
-    return count_faults(judged, ["source_table", "file_id"])
+    return count_faults(judge_lines(lines, BRONZE, is_header), ["source_table", "file_id"])
 
 
 def check_order_consistency(spark: SparkSession, source_dir: str) -> DataFrame:

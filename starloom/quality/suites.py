@@ -16,6 +16,8 @@ from starloom.sources.layers import Update, Warehouse
 SILVER_VERDICTS = "silver_checks"
 GOLD_VERDICTS = "gold_checks"
 
+VERDICT_SCHEMA = "check_name STRING, table_name STRING, findings BIGINT, status STRING"
+
 Verdict = dict[str, object]
 
 
@@ -35,8 +37,7 @@ def check_silver(update: Update, data: Dataset) -> None:
     data.pin_cleansed()
     runs = [partial(_run_check, update, data, check) for check in SILVER_CHECKS]
     verdicts = run_together(data.spark, runs)
-    schema = "check_name STRING, table_name STRING, findings BIGINT, status STRING"
-    update.replace(SILVER_VERDICTS, constant_rows(data.spark, verdicts, schema))
+    update.replace(SILVER_VERDICTS, constant_rows(data.spark, verdicts, VERDICT_SCHEMA))
 
 
 def check_gold(update: Update, data: Dataset) -> None:
@@ -47,7 +48,7 @@ def check_gold(update: Update, data: Dataset) -> None:
         return _run_check(update, data, check) | {"checked_rows": tables[check.table].count()}
 
     verdicts = run_together(data.spark, [partial(run, check) for check in GOLD_CHECKS])
-    schema = "check_name STRING, checked_rows BIGINT, findings BIGINT, status STRING"
+    schema = f"{VERDICT_SCHEMA}, checked_rows BIGINT"
     update.replace(GOLD_VERDICTS, constant_rows(data.spark, verdicts, schema))
 
 
@@ -72,4 +73,4 @@ def quality_checks_gold(
     """Check that surrogate keys are unique and that every fact reaches both dimensions."""
     with Warehouse(spark, warehouse_dir).quality.update() as update:
         check_gold(update, Dataset.open(spark, source_dir, as_of))
-    return update.read(GOLD_VERDICTS)
+    return update.read(GOLD_VERDICTS).select("check_name", "checked_rows", "findings", "status")

@@ -47,12 +47,18 @@ def build_session(
 
 
 def session_with(spark: SparkSession, settings: Mapping[str, str | None]) -> SparkSession:
-    """A sibling of ``spark`` that differs only in ``settings``; ``None`` unsets one."""
+    """A sibling of ``spark`` with its SQL settings, except for these; ``None`` unsets one."""
     sibling = spark.newSession()
-    for key, value in {**spark.conf.getAll, **settings}.items():
+    initial = sibling.conf.getAll
+    for key, value in spark.conf.getAll.items():
+        # Settings outside Spark's own, such as a file system's credentials, go along too.
+        is_changed = initial.get(key) != value
+        if is_changed and (spark.conf.isModifiable(key) or not key.startswith("spark.")):
+            sibling.conf.set(key, value)
+    for key, value in settings.items():
         if value is None:
             sibling.conf.unset(key)
-        elif sibling.conf.get(key, None) != value:
+        else:
             sibling.conf.set(key, value)
     return sibling
 

@@ -27,8 +27,9 @@ def _view_text(layer: Layer, table: Table) -> str:
 
     def select(folder: str) -> str:
         # Files that were written before the table gained a column do not hold it.
-        stored = layer.spark.read.parquet(f"{layer.path}/{folder}").columns
-        return f"SELECT {columns(declared.difference(stored))} FROM {files(folder)}"
+        if lacking := set(table.added_columns):
+            lacking -= set(layer.spark.read.parquet(f"{layer.path}/{folder}").columns)
+        return f"SELECT {columns(lacking)} FROM {files(folder)}"
 
     no_rows = f"SELECT {columns(lacking=declared)} WHERE false"
     rows = " UNION ALL ".join(map(select, table.folders)) or no_rows

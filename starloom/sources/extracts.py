@@ -8,14 +8,16 @@ in parallel splits, and built-in expressions judge and convert the fields.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
+from operator import attrgetter
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from starloom.functions.dates import TIME_PATTERN, YEAR_PATTERN, date_from_loose_text
-from starloom.functions.measures import verdict
+from starloom.functions.measures import any_of, verdict
 from starloom.functions.text import quoted
 from starloom.operators.conform import FAULT
 from starloom.session import session_with
@@ -82,49 +84,64 @@ def _numbered(scanned: DataFrame) -> DataFrame:
     return scanned.withColumn("line_no", row_of_task + 1)
 
 
+class _Field(NamedTuple):
+    """A declared column, with SQL for its text among the ``_fields`` of a line."""
+
+    name: str
+    kind: str
+    text: str
+
+    @property
+    def cast(self) -> str:
+        """SQL for the value of well-formed text; null for a huge number or an impossible day."""
+        return f"try_cast({self.text} AS {self.kind})"
+
+
+def _fields_of(schema: str, as_text: Collection[str] = ()) -> list[_Field]:
+    def kind(field: StructField) -> str:
+        return "string" if field.name in as_text else field.dataType.simpleString()
+
+    declared = enumerate(StructType.fromDDL(schema))
+    return [_Field(field.name, kind(field), f"get(_fields, {at})") for at, field in declared]
+
+
+def _is_well_formed(fields: Sequence[_Field]) -> Column:
+    """Whether every field is written as its type demands, which a cast is too lax to tell."""
+    pattern = ",".join(f"(?:{_FIELD_PATTERNS[field.kind]})?" for field in fields)
+    return F.rlike("_content", F.lit(rf"\A{pattern}\z"))
+
+
+def _fault(fields: Sequence[_Field], fits: Column, value: Callable[[_Field], str]) -> Column:
+    """What is wrong with a line, given whether it ``fits`` the pattern and SQL for each value."""
+    typed = [field for field in fields if field.kind != "string"]
+    is_lost = any_of(F.expr(f"{field.text} != '' AND {value(field)} IS NULL") for field in typed)
+    return F.when(F.size("_fields") != len(fields), BAD_WIDTH).when(~fits | is_lost, BAD_VALUE)
+
+
+def _split(lines: DataFrame) -> DataFrame:
+    content = r"if(endswith(line_text, '\r'), left(line_text, length(line_text) - 1), line_text)"
+    stripped = lines.withColumn("_content", F.expr(content))
+    return stripped.withColumn("_fields", F.split("_content", ","))
+
+
 def parse_lines(lines: DataFrame, schema: str, loose_dates: Collection[str] = ()) -> DataFrame:
     """Add the declared columns that each ``line_text`` holds, and its ``fault``, null if none.
 
     One final CR is ignored, and lines that are then empty are dropped. Empty fields are null.
     A ``loose_dates`` column never spoils a line: text that is no date just gives null.
     """
-    return _parsed(lines.where(~_is_empty()), schema, loose_dates)
-
-
-def _parsed(lines: DataFrame, schema: str, loose_dates: Collection[str] = ()) -> DataFrame:
-    fields = StructType.fromDDL(schema).fields
-
-    def read_as(field: StructField) -> str:
-        return "string" if field.name in loose_dates else field.dataType.simpleString()
-
-    def value(position: int, field: StructField) -> Column:
-        text = f"nullif(_fields[{position}], '')"
-        converted = F.expr(f"if(_is_well_formed, try_cast({text} AS {read_as(field)}), NULL)")
-        return date_from_loose_text(converted) if field.name in loose_dates else converted
-
-    # The pattern settles how values are written; the casts find huge numbers and impossible days.
-    pattern = ",".join(f"(?:{_FIELD_PATTERNS[read_as(field)]})?" for field in fields)
-    failed_casts = [
-        f"({quoted(field.name)} IS NULL AND _fields[{position}] != '')"
-        for position, field in enumerate(fields)
-        if read_as(field) != "string"
-    ]
-    fault = F.expr(
-        f"CASE WHEN size(_fields) != {len(fields)} THEN '{BAD_WIDTH}'"
-        f" WHEN {' OR '.join(['NOT _is_well_formed', *failed_casts])} THEN '{BAD_VALUE}' END"
-    )
-    content = r"if(endswith(line_text, '\r'), left(line_text, length(line_text) - 1), line_text)"
+    fields = _fields_of(schema, as_text=loose_dates)
+    values = {
+        field.name: F.expr(f"if(_fits AND {field.text} != '', {field.cast}, NULL)")
+        for field in fields
+    }
     return (
-        lines.withColumn("_content", F.expr(content))
-        .withColumns(
-            {
-                "_fields": F.split("_content", ","),
-                "_is_well_formed": F.rlike("_content", F.lit(rf"\A{pattern}\z")),
-            }
-        )
-        .withColumns({field.name: value(position, field) for position, field in enumerate(fields)})
-        .withColumn(FAULT, fault)
-        .drop("_content", "_fields", "_is_well_formed")
+        _split(lines.where(~_is_empty()))
+        .withColumn("_fits", _is_well_formed(fields))
+        .withColumns(values)
+        .withColumn(FAULT, _fault(fields, F.col("_fits"), lambda field: quoted(field.name)))
+        .withColumns({name: date_from_loose_text(F.col(name)) for name in loose_dates})
+        .drop("_content", "_fields", "_fits")
     )
 
 
@@ -168,11 +185,20 @@ def read_extract(
     return staging.read("extract")
 
 
-def judge_lines(lines: DataFrame, schema: str, is_header: Column) -> DataFrame:
-    """Add whether each line ``is_data``, as headers and empty ones are not, and its ``fault``."""
-    is_data = ~is_header & ~_is_empty()
-    fault = F.when(is_data, F.col(FAULT)).alias(FAULT)
-    return _parsed(lines, schema).select(*lines.columns, is_data.alias("is_data"), fault)
+def judge_lines(lines: DataFrame, schemas: Mapping[str, str], is_header: Column) -> DataFrame:
+    """Add whether each line ``is_data``, as headers and empty ones are not, and its ``fault``.
+
+    A line is held to the schema of its ``source_table``. Lines of other tables are dropped.
+    """
+    table, is_data = F.col("source_table"), ~is_header & ~_is_empty()
+
+    def fault_in(name: str) -> Column:
+        fields = _fields_of(schemas[name])
+        return F.when(table == name, _fault(fields, _is_well_formed(fields), attrgetter("cast")))
+
+    fault = F.when(is_data, F.coalesce(*map(fault_in, schemas))).alias(FAULT)
+    known = _split(lines.where(table.isin(*schemas)))
+    return known.select(*lines.columns, is_data.alias("is_data"), fault)
 
 
 def count_faults(judged: DataFrame, by: Sequence[str], *measures: Column) -> DataFrame:
@@ -188,18 +214,18 @@ def count_faults(judged: DataFrame, by: Sequence[str], *measures: Column) -> Dat
     )
 
 
-def validate_extract(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def validate_extract(spark: SparkSession, table: str, path: str, schema: str) -> DataFrame:
     """``count_faults`` for each ``file`` at ``path``, worked out now without loading anything."""
-    split = ["file", "split_start"]
-    lines = _numbered(scan_lines(spark, path))
-    judged = judge_lines(lines, schema, is_header=F.expr(f"NOT ({_IS_DATA})"))
-    splits = count_faults(judged, split, F.count("*").alias("lines"))
+    file = ["source_table", "file"]
+    lines = _numbered(scan_lines(spark, path)).withColumn("source_table", F.lit(table))
+    judged = judge_lines(lines, {table: schema}, is_header=F.expr(f"NOT ({_IS_DATA})"))
+    splits = count_faults(judged, [*file, "split_start"], F.count("*").alias("lines"))
     so_far = Window.partitionBy("file").orderBy("split_start")
     lines_before = F.sum("lines").over(so_far) - F.col("lines")
     counts = [F.sum(count).alias(count) for count in ("data_lines", BAD_WIDTH, BAD_VALUE)]
     files = (
         splits.withColumn("first_bad_line", F.col("first_bad_line") + lines_before)
-        .groupBy("file")
+        .groupBy(*file)
         .agg(*counts, F.min("first_bad_line").alias("first_bad_line"))
         .withColumn("status", verdict(F.col(BAD_WIDTH) + F.col(BAD_VALUE)))
     )

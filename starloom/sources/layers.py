@@ -222,7 +222,7 @@ class Update(Snapshot):
     def _write(
         self, name: str, df: DataFrame, partition_by: Sequence[str] = (), **counts: Column
     ) -> tuple[str, dict[str, int]]:
-        folder = f"{name}/write={uuid4().hex}"
+        folder = f"{name}/write=v{self.version}-{uuid4().hex}"
         observation = Observation()
         metrics = [count.alias(label) for label, count in {"rows": F.count("*"), **counts}.items()]
         writer = df.observe(observation, *metrics).write.partitionBy(*partition_by)
@@ -284,12 +284,6 @@ class Layer:
         yield update
         update.commit()
 
-    def declare(self, name: str, schema: str) -> None:
-        """Create an empty table unless there is one of that name."""
-        with self.update() as update:
-            if name not in update:
-                update.create(name, schema)
-
     def full_refresh(self, name: str, df: DataFrame) -> DataFrame:
         """Replace one table with ``df``, and return it as stored."""
         with self.update() as update:
@@ -332,4 +326,6 @@ class Warehouse:
         self.gold = Layer(spark, self.path, "gold")
         self.quality = Layer(spark, self.path, "quality")
         self.audit = Layer(spark, self.path, "audit")
-        self.layers = (self.bronze, self.silver, self.gold, self.quality, self.audit)
+        # What no extract could bring back is kept apart from the layers that a rebuild replaces.
+        self.history = Layer(spark, self.path, "history")
+        self.layers = (self.bronze, self.silver, self.gold, self.quality, self.audit, self.history)

@@ -51,9 +51,10 @@ def materialize(df: DataFrame, label: str, spark: SparkSession | None = None) ->
 
     This cuts the lineage, and later plans get column pruning and a true size to plan joins by.
     """
-    path = scratch_path(df.sparkSession, label)
+    spark = spark or df.sparkSession
+    path = scratch_path(spark, label)
     df.write.parquet(path)
-    return (spark or df.sparkSession).read.schema(df.schema).parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 @contextmanager

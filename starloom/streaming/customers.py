@@ -42,7 +42,7 @@ from starloom.plans.schemas import (
 from starloom.sources.layers import Update, Warehouse
 from starloom.sources.scratch import staged
 from starloom.streaming.replay import Replay
-from starloom.streaming.sinks import start_updates
+from starloom.streaming.sinks import TableSink
 
 CUSTOMER_STATES = "customer_states"
 STATE_SCHEMA = (
@@ -92,9 +92,8 @@ def start_customer_states(
             update.upsert(CUSTOMER_STATES, states, touched)
             update.append(log, new.select("change_id"))
 
-    warehouse.silver.declare(CUSTOMER_STATES, STATE_SCHEMA)
     usable = changes.where(is_usable_change())
-    return start_updates(usable, warehouse.silver, CUSTOMER_STATES, apply, interval)
+    return TableSink(warehouse.silver, CUSTOMER_STATES, STATE_SCHEMA).start(usable, apply, interval)
 
 
 def stream_customer_changes(
@@ -131,10 +130,9 @@ def start_buying_spells(
             )
             update.upsert(BUYING_SPELLS, spells, touched)
 
-    warehouse.gold.declare(BUYING_SPELLS, SPELL_SCHEMA)
     purchases = cleanse_sales(sales).select("sls_cust_id", "sls_order_dt", "sls_sales")
     purchases = purchases.dropna(subset=["sls_cust_id", "sls_order_dt"])
-    return start_updates(purchases, warehouse.gold, BUYING_SPELLS, apply, interval)
+    return TableSink(warehouse.gold, BUYING_SPELLS, SPELL_SCHEMA).start(purchases, apply, interval)
 
 
 def stream_buying_spells(
@@ -202,11 +200,10 @@ def start_late_customers(
             matches = _with_registration(purchases, with_keys(update.read(log), touched))
             update.upsert(LATE_CUSTOMERS, matches, touched)
 
-    warehouse.silver.declare(LATE_CUSTOMERS, MATCH_SCHEMA)
     inserts = changes.where(F.col("change_op") == INSERT).withColumnRenamed("cst_id", "sls_cust_id")
     events = stack([delta.select(*purchase), inserts.select(*registration)])
     events = events.dropna(subset=["sls_cust_id"])
-    return start_updates(events, warehouse.silver, LATE_CUSTOMERS, apply, interval)
+    return TableSink(warehouse.silver, LATE_CUSTOMERS, MATCH_SCHEMA).start(events, apply, interval)
 
 
 def stream_match_late_customers(

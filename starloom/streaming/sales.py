@@ -21,7 +21,7 @@ from starloom.operators.joins import lookup
 from starloom.operators.quality import is_implausible_int_date, is_out_of_order
 from starloom.plans.cleansing import SALES_FIGURES, cleanse_sales
 from starloom.plans.dataset import Dataset
-from starloom.plans.gold import append_facts, create_fact, store_dimension
+from starloom.plans.gold import STORED_FACT_SCHEMA, append_facts, create_fact, store_dimension
 from starloom.plans.schemas import (
     BRONZE,
     EXTRACT_LINES,
@@ -40,7 +40,7 @@ from starloom.sources.extracts import EVIDENCE, data_lines, parse_lines
 from starloom.sources.layers import Update, Warehouse
 from starloom.sources.scratch import materialize, staged
 from starloom.streaming.replay import Replay
-from starloom.streaming.sinks import start_updates
+from starloom.streaming.sinks import TableSink
 
 DAILY_SALES = "daily_sales"
 DAILY_SCHEMA = "sls_order_dt DATE, line_count BIGINT, quantity BIGINT, sales_amount BIGINT"
@@ -72,8 +72,7 @@ def start_sales_files(
         # Totals of the earlier lines are now out of date; their next refresh starts them anew.
         update.drop(MONTHLY_TOTALS)
 
-    warehouse.silver.declare(SALES, STORED_SCHEMAS[SALES])
-    return start_updates(lines, warehouse.silver, "sales_files", apply, interval)
+    return TableSink(warehouse.silver, SALES, STORED_SCHEMAS[SALES]).start(lines, apply, interval)
 
 
 def stream_sales_files(
@@ -94,7 +93,8 @@ def start_fact_sales(
     sales: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
     """Cleanse raw lines and append them to the stored fact, with the stored dimensions' keys."""
-    return start_updates(cleanse_sales(sales), warehouse.gold, FACT_SALES, append_facts, interval)
+    sink = TableSink(warehouse.gold, FACT_SALES, STORED_FACT_SCHEMA)
+    return sink.start(cleanse_sales(sales), append_facts, interval)
 
 
 def stream_fact_sales(
@@ -133,8 +133,8 @@ def start_daily_sales(
     def apply(update: Update, days: DataFrame) -> None:
         update.replace(DAILY_SALES, days)
 
-    warehouse.gold.declare(DAILY_SALES, DAILY_SCHEMA)
-    return start_updates(totals, warehouse.gold, DAILY_SALES, apply, interval, "complete")
+    sink = TableSink(warehouse.gold, DAILY_SALES, DAILY_SCHEMA)
+    return sink.start(totals, apply, interval, output_mode="complete")
 
 
 def stream_daily_sales(
@@ -174,8 +174,7 @@ def start_quality_monitor(
             update.replace(EXTRACT_SCORES, scores.groupBy("extracted_at").agg(*sums))
             update.append(EXTRACT_FINDINGS, lines.where("bad_lines").drop("bad_lines"))
 
-    warehouse.quality.declare(EXTRACT_SCORES, SCORE_SCHEMA)
-    return start_updates(delta, warehouse.quality, EXTRACT_SCORES, apply, interval)
+    return TableSink(warehouse.quality, EXTRACT_SCORES, SCORE_SCHEMA).start(delta, apply, interval)
 
 
 def stream_quality_monitor(

@@ -3,45 +3,63 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from starloom.sources.files import Folder
 from starloom.sources.layers import Layer, Update
 
 
-def start_updates(
-    stream: DataFrame,
-    layer: Layer,
-    name: str,
-    apply: Callable[[Update, DataFrame], None],
-    interval: str | None = None,
-    output_mode: str = "append",
-) -> StreamingQuery:
-    """Start, or resume from the progress saved under ``name``, applying each batch to the layer.
+class TableSink:
+    """A table that one stream keeps current, created with ``schema`` if it is missing.
 
-    The batch's number is committed together with its changes. When Spark repeats a batch after a
-    crash, the number shows whether it has been applied already. With an ``interval``, such as
-    ``"1 minute"``, the query keeps running; without one it takes what has arrived and stops.
+    A batch's number is committed together with its changes. When Spark repeats a batch after a
+    crash, the number shows whether it has been applied already. Progress lasts as long as the
+    table: once that is dropped, the stream starts again from its beginning.
     """
-    progress = f"stream:{name}"
 
-    def commit(batch: DataFrame, batch_id: int) -> None:
+    def __init__(self, layer: Layer, table: str, schema: str):
+        self._layer, self._last_batch = layer, f"last_batch:{table}"
+        location = f"checkpoint:{table}"
         with layer.update() as update:
-            last_applied = update.notes.get(progress, -1)
-            if batch_id < last_applied:
-                raise RuntimeError(f"the saved progress of {name} is behind its tables")
-            if batch_id == last_applied:
-                # Stateful operators save their state only if the batch is computed.
-                batch.write.format("noop").mode("append").save()
-                return
-            apply(update, batch)
-            update.notes[progress] = batch_id
-
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return (
-        stream.writeStream.outputMode(output_mode)
-        .foreachBatch(commit)
-        .trigger(**trigger)
-        .start(checkpointLocation=f"{layer.path}/_streams/{name}")
-    )
+            if table not in update or location not in update.notes:
+                update.notes[location] = f"_streams/{table}-{uuid4().hex}"
+                update.notes[self._last_batch] = -1
+            if table not in update:
+                update.create(table, schema)
+        checkpoint, has_begun = update.notes[location], update.notes[self._last_batch] >= 0
+        self._checkpoint = f"{layer.path}/{checkpoint}"
+        if has_begun and not Folder(layer.spark, layer.path).exists(checkpoint):
+            raise FileNotFoundError(f"the progress of {table} is gone from {self._checkpoint}")
+
+    def start(
+        self,
+        stream: DataFrame,
+        apply: Callable[[Update, DataFrame], None],
+        interval: str | None = None,
+        output_mode: str = "append",
+    ) -> StreamingQuery:
+        """Start or resume applying each batch to the layer.
+
+        With an ``interval``, such as ``"1 minute"``, the query keeps running; without one it takes
+        what has arrived and stops.
+        """
+
+        def commit(batch: DataFrame, batch_id: int) -> None:
+            with self._layer.update() as update:
+                if batch_id > update.notes[self._last_batch]:
+                    apply(update, batch)
+                    update.notes[self._last_batch] = batch_id
+                else:
+                    # Stateful operators save their state only if the batch is computed.
+                    batch.write.format("noop").mode("append").save()
+
+        trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        return (
+            stream.writeStream.outputMode(output_mode)
+            .foreachBatch(commit)
+            .trigger(**trigger)
+            .start(checkpointLocation=self._checkpoint)
+        )

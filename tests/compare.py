@@ -37,10 +37,10 @@ def values(df: DataFrame, col: str) -> list:
     return [row[0] for row in df.select(col).collect()]
 
 
-def plan(df: DataFrame) -> str:
+def plan(df: DataFrame, mode: str = "simple") -> str:
     """The physical plan: the final one once the frame has been collected."""
     with redirect_stdout(io.StringIO()) as printed:
-        df.explain()
+        df.explain(mode)
     return printed.getvalue().partition("== Initial Plan ==")[0]
 
 

@@ -22,7 +22,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.checkpoint.dir": str(folder / "checkpoints"),
         "spark.sql.warehouse.dir": str(folder / "catalog"),
     }
-    session = build_session("local[*]", settings, memory="6g")
+    # A task that fails gets a second attempt, as it would on a cluster.
+    session = build_session("local[*, 2]", settings, memory="6g")
     # Several tests make jobs fail on purpose.
     session.sparkContext.setLogLevel("OFF")
     yield session

@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pytest
 
-from starloom.cli import main
+from starloom.cli import CHECK_FAILED, main
 from starloom.jobs import all_jobs
 from starloom.plans.schemas import SALES
 from tests.compare import assert_rows, values
@@ -16,7 +16,7 @@ from tests.tables import write_extracts
 
 def test_from_files_to_sql(spark, tmp_path, capsys):
     extracts, warehouse = write_extracts(tmp_path / "extracts"), str(tmp_path / "warehouse")
-    assert main(["validate", extracts]) == 1
+    assert main(["validate", extracts]) == CHECK_FAILED
     assert "|fail" in capsys.readouterr().out
 
     good_sales = tmp_path / "extracts" / "sales.csv"

@@ -90,8 +90,9 @@ def test_validation_counts_lines_across_splits(spark, tmp_path):
     write_lines(tmp_path / "bad.csv", ["id", *map(str, range(300)), "", "x", "1,2", "3"])
     write_lines(tmp_path / "header.csv", ["id"])
     splitting = session_with(spark, {"spark.sql.files.maxPartitionBytes": "256"})
-    verdicts = validate_extract(splitting, str(tmp_path), "id INT").drop("file")
-    assert_rows(verdicts, [(303, 1, 1, 303, "fail"), (0, 0, 0, None, "pass")])
+    verdicts = validate_extract(splitting, "ids", str(tmp_path), "id INT")
+    counts = verdicts.drop("source_table", "file")
+    assert_rows(counts, [(303, 1, 1, 303, "fail"), (0, 0, 0, None, "pass")])
 
 
 def test_archived_lines_survive_being_laid_out_in_parts(spark, tmp_path, monkeypatch):

@@ -5,8 +5,11 @@ from __future__ import annotations
 from random import Random
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
+from starloom.operators.dimensions import assign_surrogate_key
 from starloom.session import session_with
 from starloom.sources import scratch
 from starloom.sources.catalog import register_layer
@@ -37,6 +40,19 @@ def test_a_failed_write_changes_no_table(spark, warehouse):
         warehouse.gold.read("b")
 
 
+def test_tasks_that_die_midway_lose_and_repeat_nothing(cluster_like, warehouse):
+    @F.udf("bigint")
+    def flaky(number):
+        if number % 5000 == 4999 and TaskContext.get().attemptNumber() == 0:
+            raise OSError("the executor is gone")
+        return number
+
+    numbers = cluster_like.range(20_000, numPartitions=4).select(flaky("id").alias("id"))
+    keyed = assign_surrogate_key(numbers, "key", ["id"]).withColumn("id", flaky("id"))
+    assert_rows(warehouse.gold.full_refresh("a", keyed), [(n + 1, n) for n in range(20_000)])
+    assert warehouse.gold.snapshot().row_count("a") == 20_000
+
+
 def test_updates_of_different_tables_combine_but_of_one_table_conflict(spark, warehouse):
     gold = warehouse.gold
     with gold.update() as update:

@@ -9,6 +9,7 @@ import pytest
 from starloom.jobs import all_jobs
 from starloom.plans.dataset import Dataset
 from starloom.plans.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, SALES
+from starloom.session import session_with
 from tests.compare import plan
 
 
@@ -51,3 +52,12 @@ def test_windows_run_on_aggregates_and_share_one_shuffle(spark, sample_dir, name
     found = plan_of(name, spark, sample_dir)
     assert found.count("Exchange") == 2
     assert "Window" not in found.split("Exchange", 1)[1]
+
+
+@pytest.mark.parametrize(
+    "name", ["check_extract_files", "check_sales_date_order", "cleansing_impact", "fact_sales"]
+)
+def test_generated_code_is_short_enough_for_the_jvm_to_compile(spark, sample_dir, name):
+    session = session_with(spark, {"spark.sql.adaptive.enabled": "false"})
+    code = plan(all_jobs()[name](session, sample_dir), "codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000

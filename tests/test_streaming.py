@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import date, datetime, timedelta
 from itertools import count
+from shutil import copytree, ignore_patterns
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 from starloom.incremental.sales import upsert_sales_orders
 from starloom.plans.schemas import BRONZE, CUSTOMER_CHANGES, CUSTOMERS, FEEDS, SALES, SALES_DELTA
 from starloom.sources.extracts import watch_lines
-from starloom.sources.layers import Update, rejects_of
+from starloom.sources.layers import Update, Warehouse, rejects_of
 from starloom.statements import statement
 from starloom.streaming import customers, sales
 from starloom.streaming.replay import watch_folder
@@ -49,11 +50,10 @@ def change(change_id, operation, changed_at, customer=1, name=None):
     ],
 )
 def test_a_crash_around_a_commit(spark, warehouse, odd_dir, monkeypatch, job, is_committed):
-    commit, batches = Update.commit, count()
+    commit, attempts = Update.commit, count()
 
     def crash_in_second_batch(update):
-        is_new_batch = update.notes != update.layer.snapshot().notes
-        crashes = is_new_batch and next(batches) == 1
+        crashes = 1 in update.notes.values() and next(attempts) == 0
         if is_committed or not crashes:
             commit(update)
         if crashes:
@@ -78,6 +78,20 @@ def test_a_late_line_joins_two_spells(spark, warehouse, tmp_path):
     assert_rows(joined, [(1, date(2024, 1, 1), date(2024, 3, 1), 3, 150)])
 
 
+def test_progress_is_reset_with_its_table_and_never_silently_lost(spark, warehouse, tmp_path):
+    inbox = Inbox(spark, tmp_path / "sales", BRONZE[SALES])
+    inbox.drop(sale())
+    for _ in range(2):
+        with warehouse.gold.update() as update:
+            update.drop(customers.BUYING_SPELLS)
+        customers.start_buying_spells(inbox.stream, warehouse).awaitTermination()
+        assert values(warehouse.gold.read(customers.BUYING_SPELLS), "line_count") == [1]
+
+    copy = copytree(warehouse.path, tmp_path / "copy", ignore=ignore_patterns("_streams"))
+    with pytest.raises(FileNotFoundError, match="progress of buying_spells"):
+        customers.start_buying_spells(inbox.stream, Warehouse(spark, str(copy)))
+
+
 def test_a_late_older_change_does_not_revive_a_customer(spark, warehouse, tmp_path):
     inbox = Inbox(spark, tmp_path / "changes", FEEDS[CUSTOMER_CHANGES])
     query = customers.start_customer_states(inbox.stream, warehouse, interval="100 milliseconds")
