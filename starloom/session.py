@@ -19,6 +19,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Beyond 2,000 partitions Spark otherwise averages the sizes of blocks, which hides hot keys.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Cleansing a few megabytes of Parquet is work enough for several tasks.
+    "spark.sql.files.openCostInBytes": "1m",
     # Tasks write the years of the fact side by side instead of sorting their rows first.
     "spark.sql.maxConcurrentOutputFileWriters": "16",
     # Streaming state lives on disk, so it may outgrow the executors' memory.

@@ -17,16 +17,20 @@ from starloom.statements import statement
 _SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string", "TIMESTAMP": "timestamp_ntz"}
 
 
-def connect(source_dir: str | Path, *results: str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB that holds the folder's source tables and the named stated results."""
+def connect(source_dir: str | Path) -> duckdb.DuckDBPyConnection:
+    """An in-process DuckDB with a view for each source table in the folder."""
     connection = duckdb.connect(config={"threads": 2})
     for table in BRONZE | FEEDS:
         connection.execute(f"CREATE VIEW {table} AS FROM '{source_dir}/{table}.parquet'")
-    for result in results:
-        connection.execute(f"CREATE TABLE {result} AS {statement(result)}")
     return connection
 
 
+def stated_rows(name: str, source_dir: str | Path) -> list[tuple]:
+    """The result of one of the library's SQL statements."""
+    with connect(source_dir) as connection:
+        return connection.execute(statement(name)).fetchall()
+
+
 def rows(df: DataFrame) -> Counter:
     """The rows as a multiset of tuples."""
     return Counter(map(tuple, df.collect()))

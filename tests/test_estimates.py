@@ -9,26 +9,11 @@ import pytest
 
 from starloom.operators import sketches
 from starloom.reports import estimates
-from tests.compare import assert_rows, connect
-
-EXACT_ACTIVITY = """
-SELECT grain, date_trunc(grain, sls_order_dt)::DATE, count(*),
-       count(DISTINCT sls_cust_id), count(DISTINCT sls_ord_num)
-FROM (SELECT *, unnest(['day', 'month', 'year']) AS grain FROM silver_sales)
-WHERE sls_order_dt IS NOT NULL
-GROUP BY ALL
-"""
-ORDER_VALUES = """
-SELECT date_trunc('month', day)::DATE, list(value ORDER BY value)
-FROM (SELECT sum(sls_sales) AS value, min(sls_order_dt) AS day
-      FROM silver_sales WHERE sls_ord_num IS NOT NULL GROUP BY sls_ord_num)
-WHERE value IS NOT NULL AND day IS NOT NULL
-GROUP BY ALL
-"""
+from tests.compare import assert_rows, stated_rows
 
 
 def test_active_customers_are_within_five_percent(spark, any_dir):
-    exact = connect(any_dir, "silver_sales").execute(EXACT_ACTIVITY).fetchall()
+    exact = stated_rows("exact_activity", any_dir)
     found = estimates.approx_active_customers(spark, any_dir).collect()
     for estimated, counted in zip(sorted(found), sorted(exact), strict=True):
         assert estimated[:3] == counted[:3]
@@ -37,7 +22,7 @@ def test_active_customers_are_within_five_percent(spark, any_dir):
 
 
 def test_order_value_quantiles_are_within_half_a_percentile(spark, any_dir):
-    months = dict(connect(any_dir, "silver_sales").execute(ORDER_VALUES).fetchall())
+    months = dict(stated_rows("monthly_order_values", any_dir))
     found = sorted(estimates.approx_order_value_quantiles(spark, any_dir).collect())
     expected = [(month, pct) for month in sorted(months) for pct in estimates.PERCENTILES]
     assert [row[:2] for row in found] == expected

@@ -9,6 +9,7 @@ from itertools import chain, islice
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from starloom.models import (
     anomalies,
@@ -18,29 +19,21 @@ from starloom.models import (
     repeat_purchase,
     segments,
 )
-from starloom.plans.schemas import BRONZE, CATEGORIES, PRODUCTS, SALES
-from tests.compare import assert_rows, connect
+from starloom.plans.schemas import (
+    BRONZE,
+    CATEGORIES,
+    DIM_PRODUCTS,
+    GOLD,
+    PRODUCTS,
+    SALES,
+    column_names,
+)
+from tests.compare import assert_rows, connect, stated_rows
 from tests.tables import int_date, odd_tables, sale, write_tables
 
-BUYERS = """
-SELECT sls_cust_id, max(sls_order_dt) FILTER (sls_order_dt < '2024-07-01') AS last_order_date,
-       bool_or(sls_order_dt BETWEEN '2024-07-01' AND '2024-12-31')
-FROM silver_sales
-WHERE sls_cust_id IS NOT NULL
-GROUP BY sls_cust_id
-HAVING last_order_date IS NOT NULL
-"""
-PURCHASES = """
-SELECT DISTINCT sls_order_dt < '2024-07-01', sls_cust_id, sls_prd_key
-FROM silver_sales
-WHERE sls_cust_id IS NOT NULL AND sls_prd_key IS NOT NULL AND sls_order_dt <= '2024-12-31'
-"""
-WEEKLY_UNITS = """
-SELECT (category, date_trunc('week', sls_order_dt)::DATE), coalesce(sum(sls_quantity), 0)
-FROM silver_sales JOIN dim_products ON product_number = sls_prd_key
-WHERE category IS NOT NULL AND sls_order_dt IS NOT NULL
-GROUP BY ALL
-"""
+
+def weekly_units(source_dir):
+    return {row[:2]: row[2] for row in stated_rows("weekly_category_units", source_dir)}
 
 
 def area_under_curve(scores, outcomes):
@@ -65,7 +58,7 @@ def converged_k_means_cost(points, seed):
 
 def test_segments_are_as_tight_as_converged_k_means(spark, any_dir):
     found = segments.customer_segments(spark, any_dir).collect()
-    buyers = connect(any_dir, "customer_rfm_scores").execute("FROM customer_rfm_scores").fetchall()
+    buyers = stated_rows("customer_rfm_scores", any_dir)
     assert sorted(row[:4] for row in found) == sorted(row[:4] for row in buyers)
     assert {row.segment for row in found} == set(range(5) if found else ())
     if len(found) >= 100:
@@ -95,8 +88,7 @@ def assert_beats_recency_and_any_constant(predictions):
 
 def test_repeat_purchases_are_ranked_well_and_calibrated(spark, any_dir):
     predicted = repeat_purchase.repeat_purchase_model(spark, any_dir)
-    buyers = connect(any_dir, "silver_sales").execute(BUYERS).fetchall()
-    assert_rows(predicted.drop("probability"), buyers)
+    assert_rows(predicted.drop("probability"), stated_rows("repeat_purchase_outcomes", any_dir))
     found = predicted.collect()
     assert all(0 <= row.probability <= 1 for row in found)
     if len(found) >= 1000:
@@ -105,8 +97,7 @@ def test_repeat_purchases_are_ranked_well_and_calibrated(spark, any_dir):
 
 def test_offers_are_new_to_the_customer_and_beat_the_best_sellers(spark, any_dir):
     earlier, later = defaultdict(set), defaultdict(set)
-    purchases = connect(any_dir, "silver_sales").execute(PURCHASES).fetchall()
-    for is_earlier, customer, product in purchases:
+    for is_earlier, customer, product in stated_rows("purchases_around_cutoff", any_dir):
         (earlier if is_earlier else later)[customer].add(product)
     buyers = Counter(product for owned in earlier.values() for product in owned)
     best_sellers = sorted(buyers, key=lambda product: (-buyers[product], product))
@@ -128,7 +119,7 @@ def test_offers_are_new_to_the_customer_and_beat_the_best_sellers(spark, any_dir
 
 
 def test_forecasts_cover_each_category_that_has_sold(spark, odd_dir, empty_dir):
-    sold = dict(connect(odd_dir, "silver_sales", "dim_products").execute(WEEKLY_UNITS).fetchall())
+    sold = weekly_units(odd_dir)
     weeks = [forecast.CUTOFF + timedelta(weeks=n) for n in range(12)]
     known = {category for category, week in sold if week < forecast.CUTOFF}
     found = forecast.sales_forecast(spark, odd_dir)
@@ -139,7 +130,7 @@ def test_forecasts_cover_each_category_that_has_sold(spark, odd_dir, empty_dir):
 
 
 def assert_beats_the_mean_of_the_last_weeks(spark, source):
-    sold = dict(connect(source, "silver_sales", "dim_products").execute(WEEKLY_UNITS).fetchall())
+    sold = weekly_units(source)
     last_weeks = [forecast.CUTOFF - timedelta(weeks=n) for n in range(1, 13)]
     errors = Counter()
     for category, _, actual, units in forecast.sales_forecast(spark, source).collect():
@@ -186,8 +177,8 @@ def test_later_sales_change_no_prediction(spark, odd_dir, tmp_path, job, cutoff,
 
 def test_categories_are_predicted_far_better_than_by_the_commonest(spark, any_dir):
     found = categories.predict_product_category(spark, any_dir).collect()
-    tables = connect(any_dir, "dim_products")
-    products = tables.execute("SELECT product_key, category FROM dim_products").fetchall()
+    category = column_names(GOLD[DIM_PRODUCTS]).index("category")
+    products = [(row[0], row[category]) for row in stated_rows(DIM_PRODUCTS, any_dir)]
     assert sorted(row[:2] for row in found) == sorted(products)
     trained = {row.category for row in found if row.split == "train"}
     assert all(row.predicted_category in trained for row in found)
@@ -200,6 +191,16 @@ def test_categories_are_predicted_far_better_than_by_the_commonest(spark, any_di
         assert wrong <= (len(held_out) - commonest) / 2
 
 
+@pytest.mark.parametrize("labels", [[], [""], ["", " Tents"]])
+def test_any_training_labels_come_back_as_they_are_spelled(spark, labels):
+    labelled = [(f"thing{number}", "Road", -1, label) for number, label in enumerate(labels)]
+    schema = "product_name STRING, product_line STRING, cost INT, category STRING"
+    products = spark.createDataFrame([*labelled, (None, None, None, None)], schema)
+    *known, unknown = categories.predict_categories(products, F.isnotnull("category")).collect()
+    assert [row.predicted_category for row in known] == labels
+    assert unknown.predicted_category in (labels or [None])
+
+
 def test_planted_orders_rank_first_for_the_right_reason(spark):
     ordinary = [
         sale(f"SO{n}", f"P-{n % 7}", n % 20, quantity=1 + n % 3, price=100 - n % 11)
