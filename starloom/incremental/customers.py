@@ -7,15 +7,15 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.incremental.feeds import open_feeds
 from starloom.operators.conform import add_load_timestamp, schema_of
 from starloom.operators.joins import not_among, with_keys
 from starloom.operators.versions import latest_per_key
 from starloom.plans.cleansing import cleanse_customer_values
-from starloom.plans.dataset import Dataset
 from starloom.plans.schemas import CUSTOMER_CHANGES, CUSTOMERS, SILVER, column_names
 from starloom.plans.silver import store_cleansed_if_missing
 from starloom.session import run_together
-from starloom.sources.layers import Update, Warehouse, rejects_of, side_table
+from starloom.sources.layers import Update, rejects_of, side_table
 from starloom.sources.scratch import staged
 
 INSERT, UPDATE, DELETE = "I", "U", "D"
@@ -85,7 +85,7 @@ def merge_customer_changes(
 
     ``last_change_id`` is the change that a row comes from, or null if it is from the full extract.
     """
-    data, warehouse = Dataset.open(spark, source_dir, as_of), Warehouse(spark, warehouse_dir)
+    data, warehouse = open_feeds(spark, source_dir, warehouse_dir, as_of)
     store_cleansed_if_missing(warehouse, CUSTOMERS, data)
     with warehouse.silver.update() as update:
         merge_changes(update, data.raw(CUSTOMER_CHANGES), data.as_of)

@@ -14,13 +14,13 @@ from starloom.incremental.customers import (
     is_usable_change,
     unseen_changes,
 )
+from starloom.incremental.feeds import open_feeds
 from starloom.incremental.sales import upsert_sales_orders
 from starloom.operators.conform import schema_of
 from starloom.operators.frames import stack
 from starloom.operators.joins import with_keys
 from starloom.operators.versions import as_of_join, build_history, latest_per_key
 from starloom.plans.cleansing import CUSTOMER_STATE, cleanse_customer_values
-from starloom.plans.dataset import Dataset
 from starloom.plans.schemas import CUSTOMER_CHANGES, CUSTOMERS
 from starloom.session import run_together
 from starloom.sources.layers import Update, Warehouse
@@ -76,11 +76,11 @@ def customer_history(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Keep every state of each customer with its period of validity (type 2 history)."""
-    data, layer = Dataset.open(spark, source_dir), Warehouse(spark, warehouse_dir).history
-    with layer.update() as update:
+    data, warehouse = open_feeds(spark, source_dir, warehouse_dir)
+    with warehouse.history.update() as update:
         if HISTORY not in update:
             open_history(update, data.cleansed(CUSTOMERS))
-    with layer.update() as update:
+    with warehouse.history.update() as update:
         merge_into_history(update, data.raw(CUSTOMER_CHANGES))
     return update.read(HISTORY)
 

@@ -9,15 +9,15 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import month_of
 from starloom.functions.measures import total
+from starloom.incremental.feeds import open_feeds
 from starloom.operators.conform import add_load_timestamp
 from starloom.operators.frames import stack
 from starloom.operators.joins import spread_join, with_keys, without_keys
 from starloom.plans.cleansing import cleanse_sales
-from starloom.plans.dataset import Dataset
 from starloom.plans.schemas import SALES, SALES_DELTA, SILVER, column_names
 from starloom.plans.silver import store_cleansed_if_missing
 from starloom.session import run_together
-from starloom.sources.layers import Update, Warehouse, side_table
+from starloom.sources.layers import Update, side_table
 from starloom.sources.scratch import staged
 
 APPLIED_EXTRACTS = side_table(SALES, "extracts")
@@ -108,7 +108,7 @@ def upsert_sales_orders(
 
     ``extracted_at`` is the extract that a line comes from, or null if it is from the full load.
     """
-    data, warehouse = Dataset.open(spark, source_dir, as_of), Warehouse(spark, warehouse_dir)
+    data, warehouse = open_feeds(spark, source_dir, warehouse_dir, as_of)
     store_cleansed_if_missing(warehouse, SALES, data)
     with warehouse.silver.update() as update:
         apply_extracts(update, data.raw(SALES_DELTA), data.as_of)
@@ -122,7 +122,7 @@ def refresh_monthly_totals(
     as_of: datetime | None = None,
 ) -> DataFrame:
     """Apply the nightly extracts, and report the monthly product totals that this run restated."""
-    data, warehouse = Dataset.open(spark, source_dir, as_of), Warehouse(spark, warehouse_dir)
+    data, warehouse = open_feeds(spark, source_dir, warehouse_dir, as_of)
     store_cleansed_if_missing(warehouse, SALES, data)
     with warehouse.silver.update() as update:
         if MONTHLY_TOTALS not in update:

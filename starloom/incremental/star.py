@@ -9,16 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.incremental.customers import merge_customer_changes
+from starloom.incremental.feeds import open_feeds
 from starloom.incremental.sales import upsert_sales_orders
 from starloom.operators.dimensions import merge_members
 from starloom.operators.joins import without_keys
 from starloom.operators.versions import latest_per_key
 from starloom.plans.cleansing import cleanse_products
-from starloom.plans.dataset import Dataset
 from starloom.plans.gold import build_gold, fact_rows, store_dimension
 from starloom.plans.schemas import CATEGORIES, FACT_SALES, GOLD, NEXT_PRODUCTS, PRODUCTS
 from starloom.plans.star import CUSTOMER, FACT_COLUMNS, PRODUCT, Dimension, Tables
-from starloom.sources.layers import Layer, Update, Warehouse, side_table
+from starloom.sources.layers import Layer, Update, side_table
 from starloom.sources.scratch import staged
 
 FACT_EXTRACTS = side_table(FACT_SALES, "extracts")
@@ -63,12 +63,12 @@ def merge_product_dimension(
 
     Returns one row per product number, with what the merge did to it as ``status``.
     """
-    data = Dataset.open(spark, source_dir)
+    data, warehouse = open_feeds(spark, source_dir, warehouse_dir)
     incoming = {
         PRODUCTS: cleanse_products(data.raw(NEXT_PRODUCTS)),
         CATEGORIES: data.cleansed(CATEGORIES),
     }
-    return _merged(Warehouse(spark, warehouse_dir).gold, PRODUCT, data.cleansed, incoming.get)
+    return _merged(warehouse.gold, PRODUCT, data.cleansed, incoming.get)
 
 
 def merge_customer_dimension(
@@ -82,7 +82,7 @@ def merge_customer_dimension(
     Returns one row per customer, with what the merge did as ``status``. A deleted customer stays,
     retired, for the facts that point at them.
     """
-    data, warehouse = Dataset.open(spark, source_dir, as_of), Warehouse(spark, warehouse_dir)
+    data, warehouse = open_feeds(spark, source_dir, warehouse_dir, as_of)
     merge_customer_changes(spark, source_dir, warehouse.path, as_of)
     changed = replace(data, silver=warehouse.silver.snapshot())
     return _merged(warehouse.gold, CUSTOMER, data.cleansed, changed.cleansed)
@@ -98,7 +98,7 @@ def upsert_fact_sales(
 
     Merge the dimensions first, so that the lines of new customers and products find their keys.
     """
-    data, warehouse = Dataset.open(spark, source_dir, as_of), Warehouse(spark, warehouse_dir)
+    data, warehouse = open_feeds(spark, source_dir, warehouse_dir, as_of)
     if not warehouse.gold.snapshot().has_all(GOLD):
         build_gold(warehouse, data.cleansed, data.as_of)
     sales = upsert_sales_orders(spark, source_dir, warehouse.path, as_of)

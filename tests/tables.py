@@ -48,14 +48,19 @@ ODD_FIELDS = [
 ]
 
 
+def write_table(folder: Path, table: str, rows: Iterable[Sequence[object]]) -> None:
+    """Write one source table into ``folder``."""
+    folder.mkdir(parents=True, exist_ok=True)
+    kinds = column_types((BRONZE | FEEDS)[table])
+    schema = pa.schema({col: _ARROW_TYPES[kind] for col, kind in kinds.items()})
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    pq.write_table(pa.Table.from_pylist(records, schema), folder / f"{table}.parquet")
+
+
 def write_tables(folder: Path, **tables: Iterable[Sequence[object]]) -> str:
     """Write every source table into ``folder``, empty unless its rows are given."""
-    folder.mkdir(parents=True, exist_ok=True)
-    for table, declared in (BRONZE | FEEDS).items():
-        kinds = column_types(declared)
-        schema = pa.schema({col: _ARROW_TYPES[kind] for col, kind in kinds.items()})
-        records = [dict(zip(schema.names, row, strict=True)) for row in tables.get(table, ())]
-        pq.write_table(pa.Table.from_pylist(records, schema), folder / f"{table}.parquet")
+    for table in BRONZE | FEEDS:
+        write_table(folder, table, tables.get(table, ()))
     return str(folder)
 
 

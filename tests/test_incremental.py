@@ -7,11 +7,20 @@ from datetime import date, datetime
 import pytest
 
 from starloom.incremental import customers, history, sales, star
-from starloom.plans.schemas import CUSTOMER_CHANGES, CUSTOMERS, FACT_SALES, SALES, SALES_DELTA
+from starloom.plans.dataset import Dataset
+from starloom.plans.refresh import build_warehouse
+from starloom.plans.schemas import (
+    CUSTOMER_CHANGES,
+    CUSTOMERS,
+    FACT_SALES,
+    NEXT_PRODUCTS,
+    SALES,
+    SALES_DELTA,
+)
 from starloom.sources.layers import Update, rejects_of
 from starloom.statements import statement
 from tests.compare import assert_matches_sql, assert_rows, rows
-from tests.tables import odd_tables, sale, write_tables
+from tests.tables import odd_tables, sale, write_extracts, write_table, write_tables
 
 NIGHT = datetime(2025, 1, 2)
 
@@ -88,3 +97,22 @@ def test_merging_the_same_extract_again_issues_no_key(spark, warehouse, odd_dir)
     assert not first.where("status = 'inserted'").isEmpty()
     assert rows(second.drop("status")) == rows(first.drop("status"))
     assert_rows(second.select("status").distinct(), [("unchanged",), ("retired",)])
+
+
+def test_a_night_of_feeds_alone_reaches_the_star_of_a_loaded_warehouse(spark, warehouse, tmp_path):
+    build_warehouse(spark, write_extracts(tmp_path / "extracts"), warehouse.path, NIGHT)
+    feeds = tmp_path / "feeds"
+    write_table(feeds, CUSTOMER_CHANGES, [(1, "I", NIGHT, 3, "KD3", "Bo", "Ek", "S", "M", NIGHT)])
+    write_table(feeds, NEXT_PRODUCTS, [(3, "AA-AA-P-0", "Tarp", 5, "M", None, None)])
+    write_table(feeds, SALES_DELTA, [(NIGHT, *sale("SO2", "P-0", customer=3, day=20250101))])
+    star.merge_customer_dimension(spark, str(feeds), warehouse.path)
+    star.merge_product_dimension(spark, str(feeds), warehouse.path)
+    star.upsert_fact_sales(spark, str(feeds), warehouse.path)
+
+    columns = ["order_number", "customer_key", "first_name", "product_key", "category"]
+    assert_rows(
+        Dataset.open(spark, warehouse.path).star.sales(*columns),
+        [("SO1", 1, "Ana", 1, "Tents"), ("SO2", 2, "Bo", 2, "Tents")],
+    )
+    versions = history.customer_history(spark, str(feeds), warehouse.path)
+    assert_rows(versions.select("cst_id", "valid_from"), [(7, None), (3, NIGHT)])
