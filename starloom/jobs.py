@@ -21,13 +21,15 @@ def all_jobs() -> dict[str, Job]:
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             for name, member in vars(import_module(found.name)).items():
                 is_own = inspect.isfunction(member) and member.__module__ == found.name
-                if is_own and not name.startswith("_") and _takes_source(member):
+                if is_own and not name.startswith("_") and _is_job(member):
                     jobs[name] = member
     return jobs
 
 
-def _takes_source(function: Callable[..., object]) -> bool:
-    return list(inspect.signature(function).parameters)[:2] == ["spark", "source_dir"]
+def _is_job(function: Callable[..., object]) -> bool:
+    signature = inspect.signature(function, eval_str=True)
+    takes_source = list(signature.parameters)[:2] == ["spark", "source_dir"]
+    return takes_source and signature.return_annotation is DataFrame
 
 
 def purpose(job: Job) -> str:
