@@ -34,8 +34,12 @@ def spread_join(
     aggregate uses the same key. Matching on a hash of the key too gives the join shuffles that
     nothing else shares. ``where`` is a further join condition.
     """
-    aliases = {key: f"_right_{key}" for key in on}
-    conditions = [F.col("_route") == F.col("_right_route")]
+    own = "_"
+    while any(column.startswith(own) for column in (*left.columns, *right.columns)):
+        own += "_"
+    aliases = {key: f"{own}right_{key}" for key in on}
+    left_route, right_route = f"{own}route", f"{own}other_route"
+    conditions = [F.col(left_route) == F.col(right_route)]
     conditions += [
         F.col(key).eqNullSafe(F.col(alias)) if nulls_equal else F.col(key) == F.col(alias)
         for key, alias in aliases.items()
@@ -45,10 +49,10 @@ def spread_join(
     # Keys of different widths are equal by value but hash differently.
     key_types = left.select(*on).union(right.select(*on)).schema
     route = F.hash(*[F.col(field.name).cast(field.dataType) for field in key_types])
-    routed_left = left.withColumn("_route", route)
-    routed_right = right.withColumn("_right_route", route).withColumnsRenamed(aliases)
+    routed_left = left.withColumn(left_route, route)
+    routed_right = right.withColumn(right_route, route).withColumnsRenamed(aliases)
     joined = routed_left.join(routed_right, conditions, how)
-    return joined.drop("_route", "_right_route", *aliases.values())
+    return joined.drop(left_route, right_route, *aliases.values())
 
 
 def _cell_bytes(field: StructField) -> str:
@@ -76,16 +80,19 @@ def _measure(df: DataFrame, keys: Sequence[str]) -> tuple[int, bool]:
     return size, bool(has_hot_key)
 
 
-def _planned_bytes(df: DataFrame) -> tuple[int, int]:
-    """The size that Spark plans with, and the size up to which it broadcasts unasked."""
-    estimate = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    settings = df.sparkSession._jsparkSession.sessionState().conf()
-    return int(estimate), settings.autoBroadcastJoinThreshold()
+def planned_bytes(df: DataFrame) -> int:
+    """The size that Spark plans with."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def _broadcast_threshold(df: DataFrame) -> int:
+    """The size up to which Spark broadcasts unasked; negative if it never does."""
+    return df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether Spark knows ``df`` to be small, or it measures at most ``BROADCAST_BYTES``."""
-    estimate, threshold = _planned_bytes(df)
+    estimate, threshold = planned_bytes(df), _broadcast_threshold(df)
     if threshold < 0:
         return False
     return estimate <= threshold or df.agg(total(_row_bytes(df))).first()[0] <= BROADCAST_BYTES
@@ -122,7 +129,7 @@ def lookup(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """
     on = list(on)
     right = right.dropna(subset=on)
-    estimate, threshold = _planned_bytes(right)
+    estimate, threshold = planned_bytes(right), _broadcast_threshold(right)
     if estimate <= threshold:
         return left.join(right, on, "left")
     if len(right.columns) == len(on):
