@@ -5,9 +5,10 @@
 2. Splitters sampled from those suffixes range-partition them by their leading bytes. Equal
    suffixes are told apart by their place, so any number of copies spreads over many buckets.
 3. Each bucket sorts its suffixes by multikey quicksort and compares neighbours byte by byte.
-4. Suffixes with a bucket's first or last lead may have partners across the boundary. They are
-   anchored more densely, which lengthens their leads, and sorted again, until a lead is a whole
-   window. Then one suffix on each side of a boundary is all that is left to compare.
+4. A suffix shares no more with any in another bucket than with the first or last of its own. The
+   windows that this leaves open are anchored more densely, which lengthens their leads, and the
+   distinct ones are sorted again, until a lead is a whole window. Then one suffix on each side of
+   a boundary is all that is left to compare.
 
 Hashes only rule repeats out. Whatever is removed has been compared in full.
 """
@@ -24,17 +25,26 @@ from pyspark.sql import functions as F
 
 from starloom.llm.arrays import Batches, KarpRabin, bytes_of, list_offsets, owners_of, windows
 from starloom.llm.corpus import ROW_KEY, SPANS, row_key, stored, text_bytes
-from starloom.llm.suffixes import Strings, choose_anchors, fold_periods, repeat_extents
+from starloom.llm.suffixes import (
+    Strings,
+    choose_anchors,
+    denser_anchors,
+    fold_periods,
+    repeat_extents,
+    shared_with_ends,
+)
 from starloom.operators.joins import spread_join
 
 _BYTES_AT_ONCE = 2**16
 _BATCH_BYTES = 2**21
+_SUFFIXES_AT_ONCE = 16_384
 _STRIDE_DIVISOR = 16
 _SUFFIXES_WORTH_A_TASK = 2000
 
 _ANCHORS = f"row_key {ROW_KEY}, lead BIGINT, position BIGINT, first BIGINT, last BIGINT"
 # ``context`` holds all windows of the anchor at ``position``; they start at ``first``.
 _SUFFIXES = f"row_key {ROW_KEY}, position BIGINT, first BIGINT, context BINARY"
+_RESULTS = f"doc_id BIGINT, n_bytes BIGINT, removed {SPANS}, kept BINARY"
 
 
 def remove_repeats(
@@ -57,7 +67,7 @@ def remove_repeats(
         F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")
     )
     marked = texts.join(found, "row_key", "left").select("row_key.doc_id", "text", "spans")
-    return marked.mapInArrow(_cut_out, f"doc_id BIGINT, n_bytes BIGINT, removed {SPANS}, kept BINARY")
+    return marked.mapInArrow(_cut_out, _RESULTS)
 
 
 def _repeated_spans(texts: DataFrame, length: int, bucket_suffixes: int) -> DataFrame:
@@ -70,17 +80,19 @@ def _repeated_spans(texts: DataFrame, length: int, bucket_suffixes: int) -> Data
 
     suffixes, count = _suffixes_with_shared_lead(texts, anchors.where("lead IS NOT NULL"), length)
     while True:
-        compare = partial(_compare_in_bucket, length=length, lead=length - stride + 1)
+        compare = partial(_compare_in_bucket, length=length, stride=stride)
         buckets = _range_partition(suffixes, count, bucket_suffixes)
-        compared = buckets.mapInArrow(compare, f"{_SUFFIXES}, start BIGINT, end BIGINT")
+        compared = buckets.mapInArrow(compare, f"{_SUFFIXES}, end BIGINT")
         compared = stored(compared, "compared")
-        spans.append(compared.where("end > start").select("row_key", "start", "end"))
-        at_boundary = compared.where("context IS NOT NULL")
+        spans.append(compared.where("end IS NOT NULL").select("row_key", "first", "end"))
+        suffixes = compared.where("end IS NULL").drop("end")
         if stride == 1:
-            return reduce(DataFrame.union, [*spans, _equal_across_boundaries(at_boundary, length)])
-        stride = max(stride // _STRIDE_DIVISOR, 1)
-        suffixes = _anchor_densely(at_boundary, length, stride)
-        count = suffixes.count()
+            return reduce(DataFrame.union, [*spans, _equal_across_boundaries(suffixes, length)])
+        stride, count = _denser(stride), suffixes.count()
+
+
+def _denser(stride: int) -> int:
+    return max(stride // _STRIDE_DIVISOR, 1)
 
 
 def _suffixes_with_shared_lead(
@@ -102,20 +114,6 @@ def _range_partition(suffixes: DataFrame, count: int, bucket_suffixes: int) -> D
     return suffixes.repartitionByRange(buckets, leading_bytes, "row_key", "position")
 
 
-def _anchor_densely(suffixes: DataFrame, length: int, stride: int) -> DataFrame:
-    """Share out the windows of each suffix among anchors that lie ``stride`` apart before it."""
-    steps = f"sequence((position - last) div {stride}, (position - first) div {stride})"
-    return (
-        suffixes.withColumn("last", F.expr(f"first + length(context) - {length}"))
-        .withColumn("step", F.explode(F.expr(steps)))
-        .withColumn("position", F.expr(f"position - step * {stride}"))
-        .withColumn("low", F.expr(f"greatest(first, position - {stride} + 1)"))
-        .withColumn("size", F.expr(f"least(last, position) - low + {length}"))
-        .withColumn("context", F.expr("substring(context, int(low - first) + 1, int(size))"))
-        .selectExpr("row_key", "position", "low AS first", "context")
-    )
-
-
 def _equal_across_boundaries(ends: DataFrame, length: int) -> DataFrame:
     """Of the first and last window of each bucket, those that another bucket has too."""
     counted = ends.withColumn("buckets", F.count("*").over(Window.partitionBy("context")))
@@ -149,49 +147,63 @@ def _anchor_texts(batches: Batches, length: int, stride: int) -> Batches:
 def _cut_suffixes(batches: Batches, length: int) -> Batches:
     for batch in windows(batches, _BATCH_BYTES):
         data, offsets = bytes_of(batch["text"])
-        text = owners_of(list_offsets(batch["anchors"]))
-        position, first, last = batch["anchors"].flatten().flatten()
-        starts, ends = offsets[text] + first.to_numpy(), offsets[text] + last.to_numpy() + length
-        whole = data.tobytes()
-        contexts = [whole[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
-        columns = [batch["row_key"].take(text), position, first, pa.array(contexts, pa.binary())]
-        yield pa.record_batch(columns, ["row_key", "position", "first", "context"])
-
-
-def _compare_in_bucket(batches: Batches, length: int, lead: int) -> Batches:
-    """The suffixes that have a repeated span, or keep their context as they lie at a boundary."""
+        whole, anchors = data.tobytes(), batch["anchors"].flatten()
+        texts = owners_of(list_offsets(batch["anchors"]))
+        for done in range(0, len(anchors), _SUFFIXES_AT_ONCE):
+            text = texts[done : done + _SUFFIXES_AT_ONCE]
+            position, first, last = anchors.slice(done, _SUFFIXES_AT_ONCE).flatten()
+            starts = offsets[text] + first.to_numpy()
+            ends = offsets[text] + last.to_numpy() + length
+            contexts = [whole[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
+            columns = [batch["row_key"].take(text), position, first, pa.array(contexts)]
+            yield pa.record_batch(columns, ["row_key", "position", "first", "context"])
+
+
+def _compare_in_bucket(batches: Batches, length: int, stride: int) -> Batches:
+    """Repeated spans from ``first`` to ``end``, and with a null end the suffixes to sort next."""
     batches = [batch for batch in batches if len(batch)]
     if not batches:
         return
     bucket = pa.concat_batches(batches)
     batches.clear()
     data, offsets = bytes_of(bucket["context"])
-    position = bucket["position"].to_numpy()
-    depth = position - bucket["first"].to_numpy()
-    anchor = offsets[:-1] + depth
+    position, first = bucket["position"].to_numpy(), bucket["first"].to_numpy()
+    anchor = offsets[:-1] + position - first
     ahead = Strings(data, anchor, offsets[1:] - anchor)
-    behind = Strings(data[::-1], len(data) - anchor, depth)
-    order = ahead.order()
+    behind = Strings(data[::-1], len(data) - anchor, position - first)
+    order, lead = ahead.order(), length - stride + 1
     shared = ahead.shared(order[:-1], order[1:])
     back, forth = repeat_extents(order, shared, behind, length, lead)
-
-    lead_number = np.concatenate([[0], np.cumsum(shared < lead)])
-    outermost = order[(lead_number == 0) | (lead_number == lead_number[-1])]
-    # Suffixes with equal contexts have been settled above, so one can stand for all of them.
-    distinct = {(depth[i], data[offsets[i] : offsets[i + 1]].tobytes()): i for i in outermost}
-    goes_on = np.zeros(len(bucket), bool)
-    goes_on[list(distinct.values())] = True
-    columns = {name: bucket[name] for name in ("row_key", "position", "first")}
-    columns["context"] = pc.if_else(goes_on, bucket["context"], None)
-    columns |= {"start": position - back, "end": position + forth}
-    yield pa.record_batch(columns).filter(goes_on | (forth > 0))
+    found = np.flatnonzero(forth)
+    yield _results(bucket, found, first=(position - back)[found], end=(position + forth)[found])
+
+    # Equal windows of one bucket have been settled above, so one can stand for all of them.
+    reach, distinct = shared_with_ends(order, shared, ahead.lengths), {}
+    for row in np.flatnonzero(reach >= lead):
+        context = data[offsets[row] : anchor[row] + reach[row]].tobytes()
+        depth = int(position[row] - first[row])
+        for at, low, high in denser_anchors(depth, len(context) - length, _denser(stride)):
+            origin = row, first[row] + at, first[row] + low
+            distinct[at - low, context[low : high + length]] = origin
+    rows, positions, firsts = np.array(list(distinct.values()), np.int64).T
+    yield _results(bucket, rows, position=positions, first=firsts, context=[c for _, c in distinct])
+
+
+def _results(bucket: pa.RecordBatch, rows: np.ndarray, **given: object) -> pa.RecordBatch:
+    kinds = {"position": pa.int64(), "first": pa.int64(), "context": pa.binary(), "end": pa.int64()}
+    columns = {
+        name: pa.array(given[name], kind) if name in given else pa.nulls(len(rows), kind)
+        for name, kind in kinds.items()
+    }
+    return pa.record_batch({"row_key": bucket["row_key"].take(rows), **columns})
 
 
 def _cut_out(batches: Batches) -> Batches:
     span_lists = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
     for batch in windows(batches, _BATCH_BYTES):
         bounds = list_offsets(batch["spans"]).tolist()
-        spans = list(zip(*(side.to_numpy().tolist() for side in batch["spans"].flatten().flatten())))
+        starts, ends = batch["spans"].flatten().flatten()
+        spans = list(zip(starts.to_numpy().tolist(), ends.to_numpy().tolist()))
         removed = [_maximal(spans[low:high]) for low, high in zip(bounds, bounds[1:])]
         kept = map(_without, batch["text"].to_pylist(), removed)
         columns = {

@@ -8,6 +8,7 @@ Only suffixes that start at anchors are sorted. Each stands for a run of windows
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -142,3 +143,21 @@ def repeat_extents(
             forth[side] = np.maximum(forth[side], after[is_repeat])
         ties = ties[shared[ties] > common[interval_of_tie]]
     return back, forth
+
+
+def shared_with_ends(order: np.ndarray, shared: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """For each suffix, the longer of its common prefixes with the first and the last in order."""
+    with_first = np.minimum.accumulate(np.append(lengths[order[0]], shared))
+    with_last = np.minimum.accumulate(np.append(lengths[order[-1]], shared[::-1]))[::-1]
+    return np.maximum(with_first, with_last)[np.argsort(order)]
+
+
+def denser_anchors(anchor: int, last: int, stride: int) -> Iterator[tuple[int, int, int]]:
+    """Share out the windows 0 to ``last`` among anchors ``stride`` apart, from ``anchor`` back.
+
+    Each anchor that gets any comes with its first and last window.
+    """
+    for at in range(anchor, -1, -stride):
+        low, high = max(at - stride + 1, 0), min(at, last)
+        if low <= high:
+            yield at, low, high
