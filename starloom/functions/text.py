@@ -34,3 +34,8 @@ def label_of(code: Column, labels: Mapping[str, str]) -> Column:
     """The label that ``labels`` gives the code, or null."""
     entries = [F.lit(part) for entry in labels.items() for part in entry]
     return F.try_element_at(F.create_map(*entries), code)
+
+
+def string_literal(text: str) -> str:
+    """``text`` as a literal in SQL."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -29,6 +29,12 @@ class Folder:
         matches = self._file_system.globStatus(self._at(pattern)) or ()
         return [match.getPath().getName() for match in matches]
 
+    def files(self, name: str) -> Iterator[str]:
+        """The files at any depth of a subfolder, relative to this folder."""
+        for entry in self._file_system.listStatus(self._at(name)):
+            path = f"{name}/{entry.getPath().getName()}"
+            yield from self.files(path) if entry.isDirectory() else [path]
+
     def last_name(self, pattern: str) -> str | None:
         """The one of those ``names`` that sorts last, without fetching the others."""
         matches = self._file_system.globStatus(self._at(pattern))
@@ -55,6 +61,16 @@ class Folder:
         finally:
             self._file_system.delete(self._at(name), True)
 
+    def successive(self, label: str) -> Iterator[str]:
+        """Create one uniquely named subfolder after another, of which only the last two remain."""
+        names = []
+        while True:
+            if len(names) == 2:
+                self._file_system.delete(self._at(names.pop(0)), True)
+            names.append(f"{label}-{uuid4().hex}")
+            self.make(names[-1])
+            yield f"{self.path}/{names[-1]}"
+
     def rename(self, name: str, new_name: str) -> None:
         """Give a file or folder a name that is still free."""
         if self.exists(new_name):

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import cache
 from uuid import uuid4
@@ -18,8 +19,8 @@ _application_folders: dict[tuple[str, str], str] = {}
 
 
 @cache
-def _single_machine_folder() -> str:
-    return tempfile.mkdtemp(prefix="starloom-")
+def _single_machine_folder() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="starloom-", ignore_cleanup_errors=True)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -28,9 +29,9 @@ def shared_folder(spark: SparkSession) -> str:
     named = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if named:
         return named
-    if not context.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    return _single_machine_folder()
+    return _single_machine_folder().name
 
 
 def _application_folder(spark: SparkSession) -> str:
@@ -57,6 +58,21 @@ def materialize(df: DataFrame, label: str, spark: SparkSession | None = None) ->
     return spark.read.schema(df.schema).parquet(path)
 
 
+def iteration_store(spark: SparkSession, label: str) -> Callable[[DataFrame], DataFrame]:
+    """Like ``materialize`` for the steps of a loop, each of which reads only the one before it.
+
+    The disk that earlier steps took is given back, however many steps there are.
+    """
+    folders = Folder(spark, _application_folder(spark)).successive(label)
+
+    def store(df: DataFrame) -> DataFrame:
+        path = f"{next(folders)}/rows"
+        df.write.parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
+
+    return store
+
+
 @contextmanager
 def staged(spark: SparkSession, df: DataFrame) -> Iterator[DataFrame]:
     """Like ``materialize`` for the length of a block, so that a stream leaves nothing behind."""

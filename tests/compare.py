@@ -11,7 +11,6 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from starloom.plans.schemas import BRONZE, FEEDS
 from starloom.statements import statement
 
 _SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string", "TIMESTAMP": "timestamp_ntz"}
@@ -20,8 +19,8 @@ _SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string", "TIMESTAMP": "timestamp_n
 def connect(source_dir: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each source table in the folder."""
     connection = duckdb.connect(config={"threads": 2})
-    for table in BRONZE | FEEDS:
-        connection.execute(f"CREATE VIEW {table} AS FROM '{source_dir}/{table}.parquet'")
+    for file in Path(source_dir).glob("*.parquet"):
+        connection.execute(f"CREATE VIEW {file.stem} AS FROM '{file}'")
     return connection
 
 
