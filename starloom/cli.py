@@ -16,11 +16,12 @@ from starloom.operators.frames import stack
 from starloom.plans.bronze import extract_paths
 from starloom.plans.refresh import build_warehouse
 from starloom.plans.schemas import BRONZE
+from starloom.plans.views import query_warehouse
 from starloom.quality.suites import GOLD_VERDICTS, SILVER_VERDICTS
 from starloom.session import build_session
-from starloom.sources.catalog import register_layer
 from starloom.sources.extracts import validate_extract, watch_lines
 from starloom.sources.layers import Warehouse
+from starloom.streaming.replay import BATCH_OPTIONS
 from starloom.streaming.sales import start_sales_files
 
 Command = Callable[[SparkSession, argparse.Namespace], int]
@@ -97,25 +98,24 @@ def run(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def sql(spark: SparkSession, args: argparse.Namespace) -> int:
     """Answer a Spark SQL query on a warehouse, whose tables are named like gold.fact_sales."""
-    for layer in Warehouse(spark, args.warehouse).layers:
-        register_layer(layer)
-    _deliver(spark.sql(args.query), args)
+    _deliver(*query_warehouse(spark, args.warehouse, args.query), args)
     return 0
 
 
 def watch(spark: SparkSession, args: argparse.Namespace) -> int:
     """Append the sales CSV files that are new in a folder to the cleansed sales, each once."""
-    lines, warehouse = watch_lines(spark, args.inbox), Warehouse(spark, args.warehouse)
+    warehouse = Warehouse(spark, args.warehouse)
+    lines = watch_lines(spark, args.inbox, **BATCH_OPTIONS)
     start_sales_files(lines, warehouse, interval=args.every).awaitTermination()
     return 0
 
 
 def compact(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Rewrite tables that increments have scattered, and list the folders no longer in use."""
+    """Rewrite tables that increments have scattered, and list the paths no longer in use."""
     for layer in Warehouse(spark, args.warehouse).layers:
         layer.compact()
-        for folder in layer.unused_folders():
-            print(folder)
+        for path in layer.unused_paths():
+            print(path)
     return 0
 
 

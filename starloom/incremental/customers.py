@@ -14,6 +14,7 @@ from starloom.operators.versions import latest_per_key
 from starloom.plans.cleansing import cleanse_customer_values
 from starloom.plans.schemas import CUSTOMER_CHANGES, CUSTOMERS, SILVER, column_names
 from starloom.plans.silver import store_cleansed_if_missing
+from starloom.plans.views import follow_silver
 from starloom.session import run_together
 from starloom.sources.layers import Update, rejects_of, side_table
 from starloom.sources.scratch import staged
@@ -89,4 +90,5 @@ def merge_customer_changes(
     store_cleansed_if_missing(warehouse, CUSTOMERS, data)
     with warehouse.silver.update() as update:
         merge_changes(update, data.raw(CUSTOMER_CHANGES), data.as_of)
+    follow_silver(warehouse)
     return update.read(CUSTOMERS).select(*CUSTOMER_COLUMNS, "last_change_id")

@@ -16,14 +16,17 @@ from starloom.operators.joins import spread_join, with_keys, without_keys
 from starloom.plans.cleansing import cleanse_sales
 from starloom.plans.schemas import SALES, SALES_DELTA, SILVER, column_names
 from starloom.plans.silver import store_cleansed_if_missing
+from starloom.plans.views import follow_silver
 from starloom.session import run_together
-from starloom.sources.layers import Update, side_table
+from starloom.sources.layers import Update, Warehouse, side_table
 from starloom.sources.scratch import staged
 
 APPLIED_EXTRACTS = side_table(SALES, "extracts")
 UNNUMBERED_LINES = side_table(SALES, "unnumbered")
 MONTHLY_TOTALS = side_table(SALES, "monthly_totals")
 RESTATED_TOTALS = side_table(SALES, "restated_totals")
+# What applied extracts have done to the monthly totals since these were last refreshed.
+PENDING_MOVES = side_table(SALES, "pending_moves")
 
 _ORDER = ["sls_ord_num"]
 _GROUP = ["order_month", "sls_prd_key"]
@@ -38,17 +41,17 @@ def monthly_totals(sales: DataFrame) -> DataFrame:
     )
 
 
-def _restate_totals(update: Update, added: DataFrame, removed: DataFrame) -> None:
-    """Adjust the totals that the lines belong to, and keep their old and new figures."""
-    taken = monthly_totals(removed).selectExpr(*_GROUP, "-lines AS lines", "-sales AS sales")
-    moves = (
-        monthly_totals(added)
-        .unionByName(taken)
-        .groupBy(*_GROUP)
-        .agg(F.sum("lines").alias("more_lines"), F.sum("sales").alias("more_sales"))
-        .where("more_lines != 0 OR more_sales != 0")
-    )
-    with staged(update.spark, moves) as moved:
+def _net(added: DataFrame, taken: DataFrame | None = None) -> DataFrame:
+    """Add up totals, less those that are ``taken``; groups that come to nothing are left out."""
+    if taken is not None:
+        added = added.union(taken.selectExpr(*_GROUP, "-lines", "-sales"))
+    sums = [F.sum(measure).alias(measure) for measure in ("lines", "sales")]
+    return added.groupBy(*_GROUP).agg(*sums).where("lines != 0 OR sales != 0")
+
+
+def _restate_totals(update: Update, moves: DataFrame) -> None:
+    """Adjust the totals by the ``moves``, and keep their old and new figures."""
+    with staged(update.spark, _net(moves).toDF(*_GROUP, "more_lines", "more_sales")) as moved:
         affected = with_keys(update.read(MONTHLY_TOTALS), moved.select(*_GROUP))
         before = spread_join(moved, affected, _GROUP, "left", nulls_equal=True)
         figures = before.fillna(0, ["lines", "sales"]).selectExpr(
@@ -78,8 +81,8 @@ def _newest_lines(arrived: DataFrame, stored: DataFrame) -> DataFrame:
 def apply_extracts(update: Update, delta: DataFrame, as_of: datetime) -> None:
     """Add the new orders of extracts that have not been applied yet, and replace amended ones.
 
-    Lines without an order number are quarantined. Stored monthly totals change in the same update,
-    so they cannot fall out of step with the lines.
+    Lines without an order number are quarantined. What the extracts do to the monthly totals is
+    noted in the same update, so their next refresh is right whichever job applied the extracts.
     """
     stored = update.read(SALES)
     applied = update.read(APPLIED_EXTRACTS, if_missing="extracted_at TIMESTAMP_NTZ")
@@ -87,14 +90,13 @@ def apply_extracts(update: Update, delta: DataFrame, as_of: datetime) -> None:
     extracts = arrived.groupBy("extracted_at").agg(F.count("*").alias("line_count"))
     with staged(update.spark, cleanse_sales(_newest_lines(arrived, stored))) as lines:
         orders = lines.select(*_ORDER).distinct()
+        moves = _net(monthly_totals(lines), monthly_totals(with_keys(stored, orders)))
         writes = [
             lambda: update.upsert(SALES, add_load_timestamp(lines, as_of), orders),
             lambda: update.append(UNNUMBERED_LINES, arrived.where("sls_ord_num IS NULL")),
             lambda: update.append(APPLIED_EXTRACTS, extracts),
+            lambda: update.append(PENDING_MOVES, moves),
         ]
-        if MONTHLY_TOTALS in update:
-            replaced = with_keys(stored, orders)
-            writes.append(lambda: _restate_totals(update, lines, replaced))
         run_together(update.spark, writes)
 
 
@@ -112,6 +114,7 @@ def upsert_sales_orders(
     store_cleansed_if_missing(warehouse, SALES, data)
     with warehouse.silver.update() as update:
         apply_extracts(update, data.raw(SALES_DELTA), data.as_of)
+    follow_silver(warehouse)
     return update.read(SALES).select(*column_names(SILVER[SALES]), "extracted_at")
 
 
@@ -121,12 +124,18 @@ def refresh_monthly_totals(
     warehouse_dir: str | None = None,
     as_of: datetime | None = None,
 ) -> DataFrame:
-    """Apply the nightly extracts, and report the monthly product totals that this run restated."""
-    data, warehouse = open_feeds(spark, source_dir, warehouse_dir, as_of)
-    store_cleansed_if_missing(warehouse, SALES, data)
+    """Apply the nightly extracts, and report the monthly product totals that they restate.
+
+    The old figures are those of the previous refresh, or of the full load. When no extract has
+    moved a total since, the previous report stands.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    upsert_sales_orders(spark, source_dir, warehouse.path, as_of)
     with warehouse.silver.update() as update:
+        moves = update.read(PENDING_MOVES)
         if MONTHLY_TOTALS not in update:
-            update.replace(MONTHLY_TOTALS, monthly_totals(update.read(SALES)))
-    with warehouse.silver.update() as update:
-        apply_extracts(update, data.raw(SALES_DELTA), data.as_of)
+            update.replace(MONTHLY_TOTALS, _net(monthly_totals(update.read(SALES)), moves))
+        if update.row_count(PENDING_MOVES) or RESTATED_TOTALS not in update:
+            _restate_totals(update, moves)
+            update.drop(PENDING_MOVES)
     return update.read(RESTATED_TOTALS)

@@ -12,38 +12,99 @@ from starloom.incremental.customers import merge_customer_changes
 from starloom.incremental.feeds import open_feeds
 from starloom.incremental.sales import upsert_sales_orders
 from starloom.operators.dimensions import merge_members
-from starloom.operators.joins import without_keys
+from starloom.operators.frames import stack
+from starloom.operators.joins import with_keys, without_keys
 from starloom.operators.versions import latest_per_key
 from starloom.plans.cleansing import cleanse_products
-from starloom.plans.gold import build_gold, fact_rows, store_dimension
-from starloom.plans.schemas import CATEGORIES, FACT_SALES, GOLD, NEXT_PRODUCTS, PRODUCTS
-from starloom.plans.star import CUSTOMER, FACT_COLUMNS, PRODUCT, Dimension, Tables
+from starloom.plans.gold import (
+    append_facts,
+    create_fact,
+    fact_rows,
+    store_dimension,
+    store_missing_dimensions,
+)
+from starloom.plans.schemas import CATEGORIES, FACT_SALES, NEXT_PRODUCTS, PRODUCTS, SALES
+from starloom.plans.star import (
+    CUSTOMER,
+    DIMENSIONS,
+    FACT_COLUMNS,
+    PRODUCT,
+    SALES_NAMES,
+    Dimension,
+    Tables,
+)
 from starloom.sources.layers import Layer, Update, side_table
 from starloom.sources.scratch import staged
 
 FACT_EXTRACTS = side_table(FACT_SALES, "extracts")
 
 
+def _newcomers(dimension: Dimension) -> str:
+    """The side table of the natural keys that have come since the fact was last updated."""
+    return side_table(dimension.table, "newcomers")
+
+
+def _dropped(dimension: Dimension) -> str:
+    """The side table of the keys that are no longer in use, and must not be issued again."""
+    return side_table(dimension.table, "dropped")
+
+
+def store_missing_star(gold: Layer, cleansed: Tables) -> None:
+    """Give incremental loads their starting point. A table that is there stays as it is."""
+    with gold.update() as update:
+        store_missing_dimensions(update, cleansed)
+        if FACT_SALES not in update:
+            create_fact(update)
+            append_facts(update, cleansed(SALES))
+
+
 def merge_dimension(update: Update, dimension: Dimension, members: DataFrame) -> None:
     """Merge a full set of members, still without keys, into a stored dimension.
 
     Where a natural key comes more than once, the member that would be keyed last stands for it.
     """
-    key, order = dimension.natural_key, dimension.key_order
-    incoming = latest_per_key(members.dropna(subset=[key]), [key], order)
-    stored = update.read(dimension.table).drop("status")
-    merged = merge_members(stored, incoming, dimension.surrogate_key, key, order)
-    update.replace(dimension.table, merged)
+    table, key, natural_key = dimension.table, dimension.surrogate_key, dimension.natural_key
+    order = dimension.key_order
+    incoming = latest_per_key(members.dropna(subset=[natural_key]), [natural_key], order)
+    dropped = update.read(_dropped(dimension), if_missing=f"{key} BIGINT")
+    issued = dropped.agg(F.max(key)).first()[0] or 0
+    stored = update.read(table).drop("status")
+    update.overwrite(table, merge_members(stored, incoming, key, natural_key, order, issued))
+    inserted = update.read(table).where("status = 'inserted'")
+    update.append(_newcomers(dimension), inserted.select(natural_key))
+
+
+def _drop_superseded(update: Update, dimension: Dimension) -> DataFrame | None:
+    """Remove the rows that a merge has kept only for the fact; returns their keys, if any."""
+    members = update.read(dimension.table)
+    if "status" not in members.columns or members.where("status IS NULL").isEmpty():
+        return None
+    superseded = members.where("status IS NULL").select(dimension.surrogate_key)
+    update.upsert(dimension.table, members.limit(0), superseded)
+    update.append(_dropped(dimension), superseded)
+    return superseded
 
 
 def merge_facts(update: Update, sales: DataFrame) -> None:
-    """Replace the facts of the orders that cleansed ``sales`` has from extracts new to the fact."""
+    """Bring the fact into line with the cleansed ``sales`` and with the dimensions beside it.
+
+    Orders are keyed anew if they come from an extract that is new to the fact, or name a member
+    who has come since. Where a merge has left one of several rows of a natural key, the others go
+    together with the copies of lines that point at them. All other facts stay as they are.
+    """
     known = update.read(FACT_EXTRACTS, if_missing="extracted_at TIMESTAMP_NTZ")
-    extracted = sales.where(F.isnotnull("extracted_at"))
-    with staged(update.spark, without_keys(extracted, known)) as lines:
-        orders = lines.selectExpr("sls_ord_num AS order_number").distinct()
-        update.upsert(FACT_SALES, fact_rows(update, lines), orders)
-        update.append(FACT_EXTRACTS, lines.select("extracted_at").distinct())
+    lines = stack([sales, known.limit(0)]).withColumnsRenamed(SALES_NAMES)
+    extracted = without_keys(lines.where(F.isnotnull("extracted_at")), known)
+    waiting = [name for name in map(_newcomers, DIMENSIONS) if update.row_count(name)]
+    stale = stack([extracted, *(with_keys(lines, update.read(name)) for name in waiting)])
+    superseded = [_drop_superseded(update, dimension) for dimension in DIMENSIONS]
+    with staged(update.spark, stale.select("order_number").distinct()) as orders:
+        renewed = fact_rows(update, with_keys(sales, orders.toDF("sls_ord_num")))
+        with staged(update.spark, renewed) as rows:
+            update.upsert(FACT_SALES, rows, orders, *[k for k in superseded if k is not None])
+    update.append(FACT_EXTRACTS, extracted.select("extracted_at").distinct())
+    for name in waiting:
+        update.drop(name)
 
 
 def _merged(gold: Layer, dimension: Dimension, before: Tables, after: Tables) -> DataFrame:
@@ -66,7 +127,7 @@ def merge_product_dimension(
     data, warehouse = open_feeds(spark, source_dir, warehouse_dir)
     incoming = {
         PRODUCTS: cleanse_products(data.raw(NEXT_PRODUCTS)),
-        CATEGORIES: data.cleansed(CATEGORIES),
+        CATEGORIES: replace(data, silver=warehouse.silver.snapshot()).cleansed(CATEGORIES),
     }
     return _merged(warehouse.gold, PRODUCT, data.cleansed, incoming.get)
 
@@ -96,11 +157,11 @@ def upsert_fact_sales(
 ) -> DataFrame:
     """Carry the nightly extracts through to the stored fact, keyed by the stored dimensions.
 
-    Merge the dimensions first, so that the lines of new customers and products find their keys.
+    No stored dimension is rebuilt. Lines that were stored before their customer or product was
+    merged gain its key now, so the merges may come before or after any earlier run of this job.
     """
     data, warehouse = open_feeds(spark, source_dir, warehouse_dir, as_of)
-    if not warehouse.gold.snapshot().has_all(GOLD):
-        build_gold(warehouse, data.cleansed, data.as_of)
+    store_missing_star(warehouse.gold, data.cleansed)
     sales = upsert_sales_orders(spark, source_dir, warehouse.path, as_of)
     with warehouse.gold.update() as update:
         merge_facts(update, sales)

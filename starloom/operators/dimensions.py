@@ -77,14 +77,20 @@ def resolve_surrogate_keys(fact: DataFrame, links: Iterable[Link]) -> DataFrame:
 
 
 def merge_members(
-    stored: DataFrame, incoming: DataFrame, key: str, natural_key: str, order_by: Sequence[str]
+    stored: DataFrame,
+    incoming: DataFrame,
+    key: str,
+    natural_key: str,
+    order_by: Sequence[str],
+    issued: int = 0,
 ) -> DataFrame:
     """Overwrite a dimension's members with ``incoming`` ones; every stored ``key`` stays valid.
 
     ``incoming`` has one row per natural key, which meets the stored row with the greatest key.
     The added ``status`` is unchanged, updated, retired if nothing came, or inserted for new
-    members, whose keys follow the stored ones in the given order. Other stored rows, whose natural
-    key is null or taken, remain for the facts that point at them, with a null status.
+    members. Their keys follow the stored ones and the greatest ever ``issued``, in the given order.
+    Other stored rows, whose natural key is null or taken, remain for the facts that point at them,
+    with a null status.
     """
     attributes = F.struct(*incoming.columns)
     heads = stored.dropna(subset=[natural_key]).groupBy(natural_key).agg(F.max(key).alias(key))
@@ -100,7 +106,7 @@ def merge_members(
         .withColumn("_new", F.coalesce(new, old))
         .select(key, "_new.*", "status")
     )
-    last_key = stored.agg(F.coalesce(F.max(key), F.lit(0))).first()[0]
+    last_key = stored.agg(F.greatest(F.max(key), F.lit(issued))).first()[0]
     unknown = paired.where(F.isnull(key)).select("_new.*")
     inserted = assign_surrogate_key(unknown, key, order_by, after=last_key)
     return kept.unionByName(inserted.withColumn("status", F.lit("inserted")))

@@ -1,4 +1,4 @@
-"""The business layer: the star schema, as results, as stored tables and as views for SQL."""
+"""The business layer: the star schema, as results and as stored tables."""
 
 from __future__ import annotations
 
@@ -13,35 +13,17 @@ from starloom.operators.conform import conform_schema
 from starloom.operators.dimensions import Link, project_business_names, resolve_surrogate_keys
 from starloom.operators.frames import labelled, stack
 from starloom.plans.dataset import Dataset
+from starloom.plans.descriptions import PURPOSES, described_schema
 from starloom.plans.loads import LoadRun
 from starloom.plans.schemas import FACT_SALES, GOLD, SALES
-from starloom.plans.silver import with_stored_silver
-from starloom.plans.star import (
-    CUSTOMER,
-    DIMENSIONS,
-    PRODUCT,
-    SALES_NAMES,
-    DerivedStar,
-    Dimension,
-    Tables,
-)
+from starloom.plans.star import CUSTOMER, DIMENSIONS, PRODUCT, SALES_NAMES, Dimension, Tables
 from starloom.session import run_together
-from starloom.sources.catalog import publish_view
 from starloom.sources.layers import Snapshot, Update, Warehouse
 
-STORED_FACT_SCHEMA = f"{GOLD[FACT_SALES]}, order_year INT"
-
-SALES_BY_COUNTRY_AND_LINE = """
-SELECT c.country, p.product_line,
-       count(*) AS line_count,
-       count(DISTINCT f.order_number) AS order_count,
-       count(DISTINCT f.customer_key) AS customer_count,
-       coalesce(sum(f.sales_amount), 0) AS sales_amount
-FROM fact_sales f
-LEFT JOIN dim_customers c ON f.customer_key = c.customer_key
-LEFT JOIN dim_products p ON f.product_key = p.product_key
-GROUP BY c.country, p.product_line
-"""
+STORED_FACT_SCHEMA = (
+    f"{described_schema(FACT_SALES)},"
+    " order_year INT COMMENT 'Year of the order; a filter on it skips the files of other years.'"
+)
 
 _STAR_SUMMARY = (
     "table_name STRING, order_year INT, row_count BIGINT, max_customer_key BIGINT,"
@@ -60,7 +42,7 @@ def key_sales(sales: DataFrame, read: Tables) -> DataFrame:
 
 def create_fact(update: Update) -> None:
     """Declare an empty fact, split by order year so that queries on a period skip the rest."""
-    update.create(FACT_SALES, STORED_FACT_SCHEMA, ["order_year"])
+    update.create(FACT_SALES, STORED_FACT_SCHEMA, ["order_year"], PURPOSES[FACT_SALES])
 
 
 def fact_rows(gold: Snapshot, sales: DataFrame) -> DataFrame:
@@ -75,8 +57,9 @@ def append_facts(update: Update, sales: DataFrame) -> None:
 
 def store_dimension(update: Update, dimension: Dimension, cleansed: Tables) -> None:
     """Declare a dimension anew and fill it, with fresh keys."""
-    update.create(dimension.table, GOLD[dimension.table])
-    update.append(dimension.table, dimension.build(cleansed))
+    table = dimension.table
+    update.create(table, described_schema(table), purpose=PURPOSES[table])
+    update.append(table, dimension.build(cleansed))
 
 
 def build_gold(warehouse: Warehouse, cleansed: Tables, as_of: datetime) -> None:
@@ -93,13 +76,11 @@ def build_gold(warehouse: Warehouse, cleansed: Tables, as_of: datetime) -> None:
             append_facts(update, cleansed(SALES))
 
 
-def publish_star_views(cleansed: Tables) -> None:
-    """Create or replace the views ``dim_customers``, ``dim_products`` and ``fact_sales``."""
-    sales = cleansed(SALES)
-    spark = sales.sparkSession
-    for dimension, rows in DerivedStar(spark, cleansed).dimensions().items():
-        publish_view(rows, dimension.table)
-    publish_view(key_sales(sales, spark.table), FACT_SALES)
+def store_missing_dimensions(update: Update, cleansed: Tables) -> None:
+    """Store the dimensions that the layer lacks. One that it has keeps its rows and keys."""
+    missing = [dimension for dimension in DIMENSIONS if dimension.table not in update]
+    stores = [partial(store_dimension, update, dimension, cleansed) for dimension in missing]
+    run_together(update.spark, stores)
 
 
 def dim_customers(
@@ -142,19 +123,3 @@ def load_gold(
     )
     described = stack(labelled(summary, table_name=table) for table, summary in summaries.items())
     return conform_schema(described, _STAR_SUMMARY)
-
-
-def publish_gold_views(
-    spark: SparkSession,
-    source_dir: str,
-    warehouse_dir: str | None = None,
-    as_of: datetime | None = None,
-    sql: str = SALES_BY_COUNTRY_AND_LINE,
-) -> DataFrame:
-    """Publish the star schema as views over stored cleansed tables, and answer ``sql`` on them.
-
-    Unless the source is a warehouse that already has them, the cleansed tables are stored first.
-    """
-    data = Dataset.open(spark, source_dir, as_of)
-    publish_star_views(with_stored_silver(data, Warehouse(spark, warehouse_dir)).cleansed)
-    return spark.sql(sql)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +25,7 @@ from starloom.plans.schemas import (
     SILVER,
     text_lengths,
 )
+from starloom.plans.views import follow_silver
 from starloom.sources.layers import Layer, Update, Warehouse
 
 STORED_SCHEMAS = {
@@ -76,14 +76,16 @@ def build_silver(
             store_cleansed(update, table, raw(table), run.as_of)
 
         run.load_each(load, at_once)
+    follow_silver(warehouse)
 
 
-def with_stored_silver(data: Dataset, warehouse: Warehouse) -> Dataset:
-    """``data`` with stored cleansed tables: its own, or else ones now loaded into ``warehouse``."""
+def warehouse_with_silver(data: Dataset, warehouse_dir: str | None) -> Warehouse:
+    """The source if it has stored cleansed tables, or else a warehouse that now gets them."""
     if data.silver.has_all(SILVER):
-        return data
+        return Warehouse(data.spark, data.source_dir)
+    warehouse = Warehouse(data.spark, warehouse_dir)
     build_silver(warehouse, data.raw, data.as_of)
-    return replace(data, silver=warehouse.silver.snapshot())
+    return warehouse
 
 
 def load_silver(
@@ -142,8 +144,10 @@ def recreate_customer_table(
 
 
 def _reload(table: str, data: Dataset, warehouse_dir: str | None) -> DataFrame:
-    with Warehouse(data.spark, warehouse_dir).silver.update() as update:
+    warehouse = Warehouse(data.spark, warehouse_dir)
+    with warehouse.silver.update() as update:
         store_cleansed(update, table, data.raw(table), data.as_of)
+    follow_silver(warehouse)
     return update.read(table).drop(LOAD_TIMESTAMP)
 
 

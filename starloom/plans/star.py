@@ -93,10 +93,10 @@ def integrate_customers(cleansed: Tables) -> DataFrame:
     return integrate_sources(cleansed(CUSTOMERS), "cst_key", erp)
 
 
-def customer_members(cleansed: Tables) -> DataFrame:
-    """The rows of the customer dimension, still without keys."""
+def customer_members(cleansed: Tables, keep: Sequence[str] = ()) -> DataFrame:
+    """The rows of the customer dimension, still without keys, and any further columns to keep."""
     customers = prefer_source(integrate_customers(cleansed), "gender", GENDER_SOURCES)
-    return project_business_names(customers, CUSTOMER_NAMES)
+    return project_business_names(customers, CUSTOMER_NAMES | dict(zip(keep, keep)))
 
 
 def categorize_products(products: DataFrame, categories: DataFrame) -> DataFrame:
@@ -120,6 +120,7 @@ class Dimension:
     natural_key: str
     key_order: Sequence[str]
     members: Callable[[Tables], DataFrame]
+    sources: Sequence[str]
 
     def columns_among(self, wanted: Sequence[str]) -> list[str]:
         """Those of the wanted columns that this dimension holds."""
@@ -130,8 +131,22 @@ class Dimension:
         return assign_surrogate_key(self.members(cleansed), self.surrogate_key, self.key_order)
 
 
-PRODUCT = Dimension(DIM_PRODUCTS, "product_key", "product_number", PRODUCT_ORDER, product_members)
-CUSTOMER = Dimension(DIM_CUSTOMERS, "customer_key", "customer_id", CUSTOMER_ORDER, customer_members)
+PRODUCT = Dimension(
+    DIM_PRODUCTS,
+    "product_key",
+    "product_number",
+    PRODUCT_ORDER,
+    product_members,
+    (PRODUCTS, CATEGORIES),
+)
+CUSTOMER = Dimension(
+    DIM_CUSTOMERS,
+    "customer_key",
+    "customer_id",
+    CUSTOMER_ORDER,
+    customer_members,
+    (CUSTOMERS, DEMOGRAPHICS, LOCATIONS),
+)
 DIMENSIONS = (PRODUCT, CUSTOMER)
 
 
@@ -146,8 +161,16 @@ class Star(ABC):
         """The rows of a dimension."""
 
     @abstractmethod
-    def _link(self, dimension: Dimension) -> str:
-        """The column through which the sales reach a dimension."""
+    def members(self, dimension: Dimension) -> DataFrame:
+        """The rows of a dimension, without keys where these would first have to be issued."""
+
+    @abstractmethod
+    def link(self, dimension: Dimension) -> str:
+        """The column through which the ``lines`` reach the ``members`` of a dimension."""
+
+    @abstractmethod
+    def lines(self) -> DataFrame:
+        """The sales before any join. A line is as many fact rows as it has pairs of members."""
 
     @abstractmethod
     def _joined(self, dimensions: Sequence[Dimension], columns: Sequence[str]) -> DataFrame:
@@ -185,7 +208,7 @@ class Star(ABC):
         of the other dimension. Sales are aggregated before they meet the members, so the busiest
         member brings no more rows to that join than any other.
         """
-        link, others = self._link(dimension), [each for each in DIMENSIONS if each != dimension]
+        link, others = self.link(dimension), [each for each in DIMENSIONS if each != dimension]
         tasks = [partial(self.dimension, dimension), partial(self._joined, others, columns)]
         members, sales = run_together(self._spark, tasks)
         figures = sales.dropna(subset=[link]).groupBy(link, *by).agg(*named(measures))
@@ -202,11 +225,17 @@ class StoredStar(Star):
     def dimension(self, dimension: Dimension) -> DataFrame:
         return self._gold.read(dimension.table).select(*column_names(GOLD[dimension.table]))
 
-    def _link(self, dimension: Dimension) -> str:
+    def members(self, dimension: Dimension) -> DataFrame:
+        return self.dimension(dimension)
+
+    def link(self, dimension: Dimension) -> str:
         return dimension.surrogate_key
 
+    def lines(self) -> DataFrame:
+        return self._gold.read(FACT_SALES)
+
     def _joined(self, dimensions: Sequence[Dimension], columns: Sequence[str]) -> DataFrame:
-        rows = self._gold.read(FACT_SALES)
+        rows = self.lines()
         for dimension in dimensions:
             key = dimension.surrogate_key
             if attributes := [col for col in dimension.columns_among(columns) if col != key]:
@@ -232,11 +261,17 @@ class DerivedStar(Star):
             self._keyed[dimension] = dimension.build(self._cleansed)
         return self._keyed[dimension]
 
-    def _link(self, dimension: Dimension) -> str:
+    def members(self, dimension: Dimension) -> DataFrame:
+        return dimension.members(self._cleansed)
+
+    def link(self, dimension: Dimension) -> str:
         return dimension.natural_key
 
+    def lines(self) -> DataFrame:
+        return project_business_names(self._cleansed(SALES), SALES_NAMES)
+
     def _joined(self, dimensions: Sequence[Dimension], columns: Sequence[str]) -> DataFrame:
-        rows = project_business_names(self._cleansed(SALES), SALES_NAMES)
+        rows = self.lines()
         tasks = [partial(self._lookup_table, dimension, columns) for dimension in dimensions]
         for dimension, table in zip(dimensions, run_together(self._spark, tasks)):
             # Even a dimension that adds no column is joined: a repeated member repeats its sales.

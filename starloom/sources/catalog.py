@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from starloom.functions.text import quoted
+from starloom.functions.text import quoted, string_literal
 from starloom.operators.conform import conforming_columns
-from starloom.sources.layers import SUPERSEDES, Layer, Table
+from starloom.sources.layers import Layer, Snapshot
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:
@@ -16,30 +16,38 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.table(name)
 
 
-def _view_text(layer: Layer, table: Table) -> str:
-    declared = set(StructType.fromDDL(table.schema).names)
-
-    def columns(lacking: set[str]) -> str:
-        return ", ".join(conforming_columns(table.schema, lacking))
-
-    def files(folder: str) -> str:
-        return f"parquet.{quoted(f'{layer.path}/{folder}')}"
-
-    def select(folder: str) -> str:
-        # Files that were written before the table gained a column do not hold it.
-        if lacking := set(table.added_columns):
-            lacking -= set(layer.spark.read.parquet(f"{layer.path}/{folder}").columns)
-        return f"SELECT {columns(lacking)} FROM {files(folder)}"
-
-    no_rows = f"SELECT {columns(lacking=declared)} WHERE false"
-    rows = " UNION ALL ".join(map(select, table.folders)) or no_rows
-    if table.amendments is None:
-        return rows
-    same_key = " AND ".join(f"o.{quoted(key)} <=> a.{quoted(key)}" for key in table.key)
-    return (
-        f"SELECT * FROM ({rows}) o ANTI JOIN {files(table.amendments)} a ON {same_key}"
-        f" UNION ALL {select(table.amendments)} WHERE {SUPERSEDES} IS NULL"
-    )
+def create_view(
+    spark: SparkSession, namespace: str, name: str, schema: str, purpose: str, query: str
+) -> None:
+    """Create or replace a view of the catalog, with the column comments of ``schema``."""
+    columns = [
+        quoted(field.name) + _comment(field.metadata.get("comment", ""))
+        for field in StructType.fromDDL(schema)
+    ]
+    view = f"{quoted(namespace)}.{quoted(name)} ({', '.join(columns)})"
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(namespace)}")
+    spark.sql(f"CREATE OR REPLACE VIEW {view}{_comment(purpose)} AS {query}")
+
+
+def _comment(text: str) -> str:
+    return f" COMMENT {string_literal(text)}" if text else ""
+
+
+def _scan_text(snapshot: Snapshot, name: str) -> str:
+    """SQL for one scan over all parts of a table."""
+    table, root = snapshot.tables[name], snapshot.layer.path
+    if not table.parts:
+        nulls = conforming_columns(table.schema, lacking=StructType.fromDDL(table.schema).names)
+        return f"SELECT {', '.join(nulls)} WHERE false"
+    pattern = f"{root}/{{{','.join(table.parts)}}}"
+    options = {"basePath": f"{root}/{name}"} if table.partition_by else {}
+    # Files that were written before the table gained a column do not hold it.
+    options["mergeSchema"] = str(bool(table.added_columns))
+    if lacking := set(table.added_columns):
+        lacking -= set(snapshot.spark.read.options(**options).parquet(pattern).columns)
+    settings = ", ".join(f"{key} = {string_literal(value)}" for key, value in options.items())
+    columns = ", ".join(conforming_columns(table.schema, lacking))
+    return f"SELECT {columns} FROM parquet.{quoted(pattern)} WITH ({settings})"
 
 
 def register_layer(layer: Layer) -> None:
@@ -48,8 +56,7 @@ def register_layer(layer: Layer) -> None:
     The names are catalog views, so other applications on the same metastore see them too. They
     stay on this snapshot until the layer is registered again.
     """
-    schema = quoted(layer.name)
-    layer.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}")
-    for name, table in layer.snapshot().tables.items():
-        view = f"{schema}.{quoted(name)}"
-        layer.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {_view_text(layer, table)}")
+    snapshot = layer.snapshot()
+    for name, table in snapshot.tables.items():
+        scan = _scan_text(snapshot, name)
+        create_view(layer.spark, layer.name, name, table.schema, table.purpose, scan)

@@ -2,8 +2,9 @@
 
 Spark's overwrite mode deletes a table's files before it writes the new ones, so a failed job
 leaves nothing behind, and two tables can never be switched together. Here every write goes to a
-new folder, and a small numbered manifest lists the folders of each table in the layer. Creating
-the next manifest is the only step that readers can see. No file is ever changed or removed.
+new folder, and a small numbered manifest lists the parts of each table in the layer. Creating the
+next manifest is the only step that readers can see. No file is ever changed or removed, and every
+read is a plain Parquet scan.
 """
 
 from __future__ import annotations
@@ -12,23 +13,24 @@ import json
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
+from functools import reduce
 from threading import Lock
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starloom.functions.text import quoted
 from starloom.operators.conform import FAULT, conform_schema, schema_of
 from starloom.operators.frames import constant_rows, stack
-from starloom.operators.joins import without_keys
+from starloom.operators.joins import with_keys, without_keys
 from starloom.sources.files import Folder
 from starloom.sources.scratch import scratch_path
 
-# Marks a row of a table's amendments that holds only a key, whose earlier rows no longer count.
-SUPERSEDES = "_supersedes"
-# Amendments are folded into their table once they have reached this share of its rows.
-AMENDED_SHARE = 0.25
+# No file has more rows, so changing one key never rewrites more than this.
+PART_ROWS = 2_000_000
 
 _commit_lock = Lock()
 
@@ -56,25 +58,36 @@ def rejects_of(table: str) -> str:
     return side_table(table, "rejects")
 
 
+def _write_of(part: str) -> str:
+    """The folder of the write that made a part."""
+    return "/".join(part.split("/")[:2])
+
+
+def _part_at(uri: str, table: str) -> str:
+    """The path of one of a table's files, relative to the layer."""
+    path = unquote(uri)
+    return path[path.rindex(f"/{table}/write=") + 1 :]
+
+
 @dataclass(frozen=True)
 class Table:
-    """A manifest's entry for one table. Folders are relative to the layer."""
+    """A manifest's entry for one table. Its parts are folders or files, relative to the layer."""
 
     schema: str
     partition_by: Sequence[str] = ()
-    # Columns that upserts have brought since the table was declared; appended rows may lack them.
+    purpose: str = ""
+    # Columns that upserts have brought since the table was declared; older parts lack them.
     added_columns: Sequence[str] = ()
-    folders: Sequence[str] = ()
+    parts: Sequence[str] = ()
     rows: int = 0
-    key: Sequence[str] = ()
-    amendments: str | None = None
-    amended_rows: int = 0
+    # The write that last changed the rows.
+    revision: str = ""
 
     def plus(self, folder: str, rows: int) -> Table:
         """The table with the rows of one more folder."""
         if not rows:
             return self
-        return replace(self, folders=[*self.folders, folder], rows=self.rows + rows)
+        return replace(self, parts=[*self.parts, folder], rows=self.rows + rows, revision=folder)
 
     def widened_for(self, df: DataFrame) -> Table:
         """The table with those columns of ``df`` that it does not have yet."""
@@ -105,35 +118,28 @@ class Snapshot:
         """The rows of a table. Given a schema ``if_missing``, a missing table reads as empty."""
         if name not in self and if_missing is None:
             raise MissingTableError(f"{self.layer.path} has no table {name}")
-        table = self.tables.get(name) or Table(if_missing)
-        rows = self._scan(table.schema, table.folders, name if table.partition_by else None)
-        if table.amendments is None:
-            return rows
-        amendments = self._amendments(table)
-        superseded = amendments.where(SUPERSEDES).select(*table.key)
-        newer = amendments.where(F.isnull(SUPERSEDES)).drop(SUPERSEDES)
-        return without_keys(rows, superseded).unionByName(newer)
+        return self._scan(name, self.tables.get(name) or Table(if_missing))
 
     def row_count(self, name: str) -> int:
         """How many rows a reader of the table sees; 0 if it is missing."""
-        table = self.tables.get(name)
-        if table is None:
-            return 0
-        return self.read(name).count() if table.amendments else table.rows
-
-    def _amendments(self, table: Table) -> DataFrame:
-        folders = [table.amendments] if table.amendments else []
-        return self._scan(f"{table.schema}, {SUPERSEDES} BOOLEAN", folders)
-
-    def _scan(self, schema: str, folders: Sequence[str], base: str | None = None) -> DataFrame:
-        spark, root = self.spark, self.layer.path
-        if not folders:
-            return constant_rows(spark, [], schema).limit(0)
-        paths = [f"{root}/{folder}" for folder in folders]
-        if base is None:
-            return spark.read.schema(schema).parquet(*paths)
-        partitioned = spark.read.schema(schema).option("basePath", f"{root}/{base}").parquet(*paths)
-        return conform_schema(partitioned, schema)
+        return self.tables[name].rows if name in self else 0
+
+    def revision(self, name: str) -> str:
+        """A mark that changes whenever the rows of a table do; empty if it never had any."""
+        return self.tables[name].revision if name in self else ""
+
+    def files(self, name: str) -> list[str]:
+        """The files of a table, relative to the layer."""
+        return sorted(_part_at(uri, name) for uri in self.read(name).inputFiles())
+
+    def _scan(self, name: str, table: Table, *metadata: str) -> DataFrame:
+        if not table.parts:
+            return constant_rows(self.spark, [], table.schema).limit(0)
+        reader = self.spark.read.schema(table.schema)
+        if table.partition_by:
+            reader = reader.option("basePath", f"{self.layer.path}/{name}")
+        rows = reader.parquet(*[f"{self.layer.path}/{part}" for part in table.parts])
+        return rows.select(*map(quoted, StructType.fromDDL(table.schema).names), *metadata)
 
 
 class Update(Snapshot):
@@ -149,14 +155,16 @@ class Update(Snapshot):
             if name in (other, owner_of(other)):
                 del self.tables[other]
 
-    def create(self, name: str, schema: str, partition_by: Sequence[str] = ()) -> None:
+    def create(
+        self, name: str, schema: str, partition_by: Sequence[str] = (), purpose: str = ""
+    ) -> None:
         """Declare an empty table in place of any earlier one, whatever its columns were."""
         self.drop(name)
-        self.tables[name] = Table(schema, partition_by)
+        self.tables[name] = Table(schema, partition_by, purpose)
 
     def append(self, name: str, df: DataFrame) -> None:
         """Add rows, cast to the table's columns. A missing table takes the columns of ``df``."""
-        table = self._appendable(name) if name in self else Table(schema_of(df))
+        table = self.tables.get(name) or Table(schema_of(df))
         rows = conform_schema(df, table.schema, optional=table.added_columns)
         folder, written = self._write(name, rows, table.partition_by)
         self.tables[name] = table.plus(folder, written["rows"])
@@ -166,12 +174,18 @@ class Update(Snapshot):
         self.create(name, schema_of(df), partition_by)
         self.append(name, df)
 
+    def overwrite(self, name: str, df: DataFrame) -> None:
+        """Replace the rows of a table, which keeps its declaration and its side tables."""
+        declared = self.tables[name].widened_for(df)
+        self.tables[name] = replace(declared, parts=(), rows=0, revision="")
+        self.append(name, df)
+
     def append_screened(self, name: str, df: DataFrame, evidence: Sequence[str]) -> None:
         """Add the rows with a null ``fault`` to an unpartitioned table, and quarantine the rest.
 
         The quarantine gets the fault and the ``evidence`` columns. One pass writes both.
         """
-        table, quarantine = self._appendable(name), rejects_of(name)
+        table, quarantine = self.tables[name], rejects_of(name)
         declared = StructType.fromDDL(table.schema).names
         is_rejected = F.isnotnull(FAULT)
         extra = {col: F.when(is_rejected, F.col(col)) for col in evidence if col not in declared}
@@ -184,40 +198,50 @@ class Update(Snapshot):
         self.tables[name] = table.plus(f"{folder}/is_rejected=false", good)
         self.tables[quarantine] = rejects.plus(f"{folder}/is_rejected=true", bad)
 
-    def upsert(self, name: str, rows: DataFrame, keys: DataFrame) -> None:
+    def upsert(self, name: str, rows: DataFrame, keys: DataFrame, *deleted: DataFrame) -> None:
         """Put ``rows`` in place of all that is stored for ``keys``; a key without rows is deleted.
 
-        ``keys`` must cover ``rows``, and ``rows`` may bring new columns. So that a small change
-        does not rewrite a large table, it joins the table's amendments, which readers lay over
-        the original rows. Only when these have grown large is the table written anew.
+        ``keys`` must cover ``rows``, and ``rows`` may bring new columns. Stored rows that match
+        one of the ``deleted`` frames, in whatever columns it has, go as well.
+
+        Only the files that hold such rows are written anew. They come out in order of the key, so
+        that later changes to neighbouring keys touch few files too.
         """
-        key = keys.columns
-        table = (self.tables.get(name) or Table(schema_of(rows))).widened_for(rows)
-        if table.amendments and list(table.key) != key:
-            raise ValueError(f"{name} has been amended by {table.key}, not by {key}")
-        self.tables[name] = table
-        if table.amended_rows >= table.rows * AMENDED_SHARE:
-            self._rewrite(name, stack([without_keys(self.read(name), keys), rows]))
-            return
-        earlier = without_keys(self._amendments(table), keys)
-        amendments = stack([earlier, rows, keys.withColumn(SUPERSEDES, F.lit(True))])
-        folder, written = self._write(name, conform_schema(amendments, table.schema, [SUPERSEDES]))
-        self.tables[name] = replace(table, key=key, amendments=folder, amended_rows=written["rows"])
+        table = self.tables[name] = self.tables.get(name, Table(schema_of(rows))).widened_for(rows)
+        outdated = [keys, *deleted]
+        touched = self._files_with(name, outdated)
+        stored = self._scan(name, replace(table, parts=sorted(touched)))
+        merged = stack([reduce(without_keys, outdated, stored) if touched else stored, rows])
+        # Sorting last by where a row came from lets the rows of one key span several tasks.
+        order = [*table.partition_by, *keys.columns, "_origin"]
+        merged = merged.withColumn("_origin", F.spark_partition_id()).orderBy(*order)
+        merged = conform_schema(merged, table.schema)
+        folder, written = self._write(name, merged, table.partition_by)
+        if touched:
+            broken = set(map(_write_of, touched))
+            parts = [part for part in table.parts if _write_of(part) not in broken]
+            parts += [f for f in self.files(name) if _write_of(f) in broken and f not in touched]
+            table = replace(table, parts=parts, rows=table.rows - stored.count(), revision=folder)
+        self.tables[name] = table.plus(folder, written["rows"])
 
     def compact(self, name: str) -> None:
         """Write a table that many appends or upserts have scattered into evenly sized files."""
-        self._rewrite(name, self.read(name).hint("rebalance", *self.tables[name].partition_by))
-
-    def _appendable(self, name: str) -> Table:
-        # Amendments would hide later rows with an amended key, so they are folded in first.
-        if self.tables[name].amendments:
-            self._rewrite(name, self.read(name))
-        return self.tables[name]
-
-    def _rewrite(self, name: str, df: DataFrame) -> None:
-        table = self.tables[name]
-        self.tables[name] = Table(table.schema, table.partition_by, table.added_columns)
-        self.append(name, df)
+        revision = self.revision(name)
+        # Spark packs small files into one task. No shuffle scatters the keys that lie together.
+        self.overwrite(name, self.read(name))
+        self.tables[name] = replace(self.tables[name], revision=revision)
+
+    def _files_with(self, name: str, key_sets: Sequence[DataFrame]) -> set[str]:
+        """The files that hold any of the keys. Only the key columns are read."""
+        if not self.tables[name].parts:
+            return set()
+        located = self._scan(name, self.tables[name], "_metadata")
+        file = F.col("_metadata.file_path").alias("file")
+        holders = stack(
+            with_keys(located.select(*keys.columns, file), keys).select("file")
+            for keys in key_sets
+        )
+        return {_part_at(row.file, name) for row in holders.distinct().collect()}
 
     def _write(
         self, name: str, df: DataFrame, partition_by: Sequence[str] = (), **counts: Column
@@ -226,7 +250,7 @@ class Update(Snapshot):
         observation = Observation()
         metrics = [count.alias(label) for label, count in {"rows": F.count("*"), **counts}.items()]
         writer = df.observe(observation, *metrics).write.partitionBy(*partition_by)
-        writer.parquet(f"{self.layer.path}/{folder}")
+        writer.option("maxRecordsPerFile", PART_ROWS).parquet(f"{self.layer.path}/{folder}")
         return folder, observation.get
 
     def commit(self) -> None:
@@ -291,28 +315,30 @@ class Layer:
         return update.read(name)
 
     def compact(self) -> None:
-        """Rewrite every table that lies in more than one folder."""
+        """Rewrite every table whose rows come from more than one write."""
         for name, table in self.snapshot().tables.items():
-            if len(table.folders) > 1 or table.amendments:
+            if len(set(map(_write_of, table.parts))) > 1:
                 with self.update() as update:
                     update.compact(name)
 
-    def unused_folders(self) -> list[str]:
-        """The folders that the latest manifest does not need, for a retention job to remove.
+    def unused_paths(self) -> list[str]:
+        """The folders and files that the latest manifest does not need, for a retention job.
 
         Readers of an earlier snapshot and updates under way may still be using them.
         """
-        used = {
-            "/".join(folder.split("/")[:2])
-            for table in self.snapshot().tables.values()
-            for folder in (*table.folders, table.amendments or "")
-        }
+        parts = {part for table in self.snapshot().tables.values() for part in table.parts}
+        used = set(map(_write_of, parts))
         written = [
             f"{table}/{write}"
             for table in self._folder.names()
             for write in self._folder.names(f"{table}/write=*")
         ]
-        return [f"{self.path}/{folder}" for folder in written if folder not in used]
+        unused = [folder for folder in written if folder not in used]
+        for folder in sorted({_write_of(part) for part in parts if part.endswith(".parquet")}):
+            for file in self._folder.files(folder):
+                if file.endswith(".parquet") and file not in parts:
+                    unused += [] if file.rpartition("/")[0] in parts else [file]
+        return [f"{self.path}/{path}" for path in unused]
 
 
 class Warehouse:
@@ -328,4 +354,6 @@ class Warehouse:
         self.audit = Layer(spark, self.path, "audit")
         # What no extract could bring back is kept apart from the layers that a rebuild replaces.
         self.history = Layer(spark, self.path, "history")
-        self.layers = (self.bronze, self.silver, self.gold, self.quality, self.audit, self.history)
+        # The definitions of the gold views, and the keys that have been issued for them.
+        self.published = Layer(spark, self.path, "published")
+        self.layers = tuple(layer for layer in vars(self).values() if isinstance(layer, Layer))

@@ -1,8 +1,8 @@
 """Keeping what is known of each customer current as sales and changes arrive.
 
 An event may be any amount late, so this state never expires. It lives in the stored tables, not
-in the executors, and each batch rewrites only the customers it touches. Each ``start_`` function
-takes streams from any source; the job after it replays stored tables through it.
+in the executors, and a batch rewrites only the files of the customers it touches. Each ``start_``
+function takes streams from any source; the job after it replays stored tables through it.
 """
 
 from __future__ import annotations
@@ -97,11 +97,11 @@ def start_customer_states(
 
 
 def stream_customer_changes(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, restart: bool = False
 ) -> DataFrame:
     """Replay the CRM's change feed, and return the latest state of every customer it names."""
     data, warehouse = Dataset.open(spark, source_dir), Warehouse(spark, warehouse_dir)
-    replay = Replay(warehouse, CUSTOMER_STATES)
+    replay = Replay(warehouse.silver, CUSTOMER_STATES, [data.raw(CUSTOMER_CHANGES)], restart)
     changes = replay.rows(data.raw(CUSTOMER_CHANGES), FEEDS[CUSTOMER_CHANGES])
     replay.run(lambda: start_customer_states(changes, warehouse))
     return warehouse.silver.read(CUSTOMER_STATES)
@@ -136,12 +136,12 @@ def start_buying_spells(
 
 
 def stream_buying_spells(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, restart: bool = False
 ) -> DataFrame:
     """Replay the sales lines into spells of buying, each ended by more than 30 idle days."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    replay = Replay(warehouse, BUYING_SPELLS)
-    sales = replay.rows(Dataset.open(spark, source_dir).raw(SALES), BRONZE[SALES])
+    data, warehouse = Dataset.open(spark, source_dir), Warehouse(spark, warehouse_dir)
+    replay = Replay(warehouse.gold, BUYING_SPELLS, [data.raw(SALES)], restart)
+    sales = replay.rows(data.raw(SALES), BRONZE[SALES])
     replay.run(lambda: start_buying_spells(sales, warehouse))
     return warehouse.gold.read(BUYING_SPELLS)
 
@@ -207,11 +207,12 @@ def start_late_customers(
 
 
 def stream_match_late_customers(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, restart: bool = False
 ) -> DataFrame:
     """Replay extracts and change feed side by side, matching new customers' sales to sign-ups."""
     data, warehouse = Dataset.open(spark, source_dir), Warehouse(spark, warehouse_dir)
-    replay = Replay(warehouse, LATE_CUSTOMERS)
+    sources = [data.raw(table) for table in (SALES_DELTA, CUSTOMER_CHANGES, CUSTOMERS)]
+    replay = Replay(warehouse.silver, LATE_CUSTOMERS, sources, restart)
     delta = replay.rows(data.raw(SALES_DELTA), FEEDS[SALES_DELTA])
     changes = replay.rows(data.raw(CUSTOMER_CHANGES), FEEDS[CUSTOMER_CHANGES])
     replay.run(lambda: start_late_customers(delta, changes, data.raw(CUSTOMERS), warehouse))

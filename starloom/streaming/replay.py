@@ -1,4 +1,4 @@
-"""Feeding stored tables to the streaming jobs, to backfill or rebuild what these maintain."""
+"""Running a streaming job over stored tables, to fill its table from nothing."""
 
 from __future__ import annotations
 
@@ -12,7 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 from starloom.sources.extracts import watch_lines
 from starloom.sources.files import Folder
 from starloom.sources.landing import write_extract_files
-from starloom.sources.layers import Warehouse
+from starloom.sources.layers import Layer
+from starloom.streaming.sinks import forget_progress, has_only_streamed_rows
 
 DELIVERIES = 3
 # A backlog is worked off in batches of at most this many bytes, so a restart repeats little.
@@ -25,14 +26,39 @@ def watch_folder(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return reader.parquet(path)
 
 
+class ReplayConflictError(RuntimeError):
+    """Going on would mix the replayed rows with others, or leave some of them out."""
+
+
+def _digest(rows: DataFrame) -> str:
+    hashes = F.xxhash64("*", *map(F.isnull, rows.columns)).cast("decimal(28, 0)")
+    return str(tuple(rows.agg(F.count("*"), F.sum(hashes).cast("string")).first()))
+
+
 class Replay:
-    """Tables cut into deliveries, in no order of time, that appear one by one in watched folders.
+    """Tables cut into a few deliveries, in no order of time, that appear in watched folders.
 
-    The folders record how far a replay got, so running it again delivers only what is left.
+    A replay that stopped goes on where it was, and one that finished does nothing more. It refuses
+    a ``table`` that holds rows of another job or of other ``sources``, unless told to ``restart``:
+    that empties the table first.
     """
 
-    def __init__(self, warehouse: Warehouse, name: str):
-        self._spark, self._path = warehouse.spark, f"{warehouse.path}/replays/{name}"
+    def __init__(self, layer: Layer, table: str, sources: list[DataFrame], restart: bool = False):
+        folder, origin = f"replay_folder:{table}", f"replay_sources:{table}"
+        digests = list(map(_digest, sources))
+        with layer.update() as update:
+            is_own = folder in update.notes and has_only_streamed_rows(update, table)
+            if restart or not is_own or update.notes[origin] != digests:
+                if update.row_count(table) and not restart:
+                    whose = "a replay of other source rows" if is_own else "another job"
+                    raise ReplayConflictError(
+                        f"{layer.name}.{table} holds rows from {whose};"
+                        " pass restart=True to empty it and replay from the start"
+                    )
+                update.drop(table)
+                forget_progress(update, table)
+                update.notes |= {folder: f"_replays/{table}-{uuid4().hex}", origin: digests}
+        self._spark, self._path = layer.spark, f"{layer.path}/{update.notes[folder]}"
         self._feeds: list[Folder] = []
 
     def _prepare(self, write: Callable[[str], None]) -> str:

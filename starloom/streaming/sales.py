@@ -1,13 +1,12 @@
 """Keeping the sales tables current as lines arrive.
 
 No line is ever too late, so none of these jobs sets a watermark. Each ``start_`` function takes a
-stream from any source; the job after it replays a stored table through it.
+stream from any source; the job after it replays a stored table through it (see ``Replay``).
 """
 
 from __future__ import annotations
 
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,21 +20,24 @@ from starloom.operators.joins import lookup
 from starloom.operators.quality import is_implausible_int_date, is_out_of_order
 from starloom.plans.cleansing import SALES_FIGURES, cleanse_sales
 from starloom.plans.dataset import Dataset
-from starloom.plans.gold import STORED_FACT_SCHEMA, append_facts, create_fact, store_dimension
+from starloom.plans.gold import (
+    STORED_FACT_SCHEMA,
+    append_facts,
+    create_fact,
+    store_missing_dimensions,
+)
 from starloom.plans.schemas import (
     BRONZE,
     EXTRACT_LINES,
     FACT_SALES,
     FEEDS,
-    GOLD,
     PRODUCTS,
     SALES,
     SALES_DELTA,
 )
 from starloom.plans.silver import STORED_SCHEMAS
-from starloom.plans.star import DIMENSIONS, FACT_COLUMNS
+from starloom.plans.star import FACT_COLUMNS
 from starloom.quality.rules import SALES_DATE_ORDER
-from starloom.session import run_together
 from starloom.sources.extracts import EVIDENCE, data_lines, parse_lines
 from starloom.sources.layers import Update, Warehouse
 from starloom.sources.scratch import materialize, staged
@@ -80,11 +82,13 @@ def stream_sales_files(
     source_dir: str,
     warehouse_dir: str | None = None,
     as_of: datetime | None = None,
+    restart: bool = False,
 ) -> DataFrame:
     """Deliver the archived sales CSV files to a watched folder; return the table they fill."""
     data, warehouse = Dataset.open(spark, source_dir, as_of), Warehouse(spark, warehouse_dir)
-    replay = Replay(warehouse, "sales_files")
-    lines = replay.files(data.raw(EXTRACT_LINES).where(F.col("source_table") == SALES))
+    archived = data.raw(EXTRACT_LINES).where(F.col("source_table") == SALES)
+    replay = Replay(warehouse.silver, SALES, [archived], restart)
+    lines = replay.files(archived)
     replay.run(lambda: start_sales_files(lines, warehouse, data.as_of))
     return warehouse.silver.read(SALES).drop(LOAD_TIMESTAMP)
 
@@ -102,15 +106,15 @@ def stream_fact_sales(
     source_dir: str,
     warehouse_dir: str | None = None,
     as_of: datetime | None = None,
+    restart: bool = False,
 ) -> DataFrame:
     """Store the dimensions once, then replay the sales lines into the fact and return it."""
     data, warehouse = Dataset.open(spark, source_dir, as_of), Warehouse(spark, warehouse_dir)
+    replay = Replay(warehouse.gold, FACT_SALES, [data.raw(SALES)], restart)
     with warehouse.gold.update() as update:
-        if not update.has_all(GOLD):
+        store_missing_dimensions(update, data.cleansed)
+        if FACT_SALES not in update:
             create_fact(update)
-            stores = [partial(store_dimension, update, each, data.cleansed) for each in DIMENSIONS]
-            run_together(spark, stores)
-    replay = Replay(warehouse, FACT_SALES)
     sales = replay.rows(data.raw(SALES), BRONZE[SALES])
     replay.run(lambda: start_fact_sales(sales, warehouse))
     return warehouse.gold.read(FACT_SALES).select(*FACT_COLUMNS)
@@ -138,12 +142,12 @@ def start_daily_sales(
 
 
 def stream_daily_sales(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, restart: bool = False
 ) -> DataFrame:
     """Replay the sales lines into daily totals, in which late lines revise past days."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    replay = Replay(warehouse, DAILY_SALES)
-    sales = replay.rows(Dataset.open(spark, source_dir).raw(SALES), BRONZE[SALES])
+    data, warehouse = Dataset.open(spark, source_dir), Warehouse(spark, warehouse_dir)
+    replay = Replay(warehouse.gold, DAILY_SALES, [data.raw(SALES)], restart)
+    sales = replay.rows(data.raw(SALES), BRONZE[SALES])
     replay.run(lambda: start_daily_sales(sales, warehouse))
     return warehouse.gold.read(DAILY_SALES)
 
@@ -178,12 +182,12 @@ def start_quality_monitor(
 
 
 def stream_quality_monitor(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, restart: bool = False
 ) -> DataFrame:
     """Replay the nightly extracts through the sales checks, and return each extract's score."""
     data, warehouse = Dataset.open(spark, source_dir), Warehouse(spark, warehouse_dir)
     numbers = materialize(data.cleansed(PRODUCTS).select("prd_key").distinct(), "products")
-    replay = Replay(warehouse, EXTRACT_SCORES)
+    replay = Replay(warehouse.quality, EXTRACT_SCORES, [data.raw(SALES_DELTA), numbers], restart)
     delta = replay.rows(data.raw(SALES_DELTA), FEEDS[SALES_DELTA])
     replay.run(lambda: start_quality_monitor(delta, numbers, warehouse))
     return warehouse.quality.read(EXTRACT_SCORES)

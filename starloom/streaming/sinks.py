@@ -9,7 +9,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from starloom.sources.files import Folder
-from starloom.sources.layers import Layer, Update
+from starloom.sources.layers import Layer, Snapshot, Update
+
+
+def forget_progress(update: Update, table: str) -> None:
+    """Make the stream into a table start again from its beginning."""
+    update.notes[f"checkpoint:{table}"] = f"_streams/{table}-{uuid4().hex}"
+    update.notes[f"last_batch:{table}"] = -1
+    update.notes[f"streamed:{table}"] = ""
+
+
+def has_only_streamed_rows(layer: Snapshot, table: str) -> bool:
+    """Whether no other job has changed the table since its stream last did."""
+    return layer.revision(table) == layer.notes.get(f"streamed:{table}", "")
 
 
 class TableSink:
@@ -21,12 +33,11 @@ class TableSink:
     """
 
     def __init__(self, layer: Layer, table: str, schema: str):
-        self._layer, self._last_batch = layer, f"last_batch:{table}"
+        self._layer, self._table, self._last_batch = layer, table, f"last_batch:{table}"
         location = f"checkpoint:{table}"
         with layer.update() as update:
             if table not in update or location not in update.notes:
-                update.notes[location] = f"_streams/{table}-{uuid4().hex}"
-                update.notes[self._last_batch] = -1
+                forget_progress(update, table)
             if table not in update:
                 update.create(table, schema)
         checkpoint, has_begun = update.notes[location], update.notes[self._last_batch] >= 0
@@ -52,6 +63,7 @@ class TableSink:
                 if batch_id > update.notes[self._last_batch]:
                     apply(update, batch)
                     update.notes[self._last_batch] = batch_id
+                    update.notes[f"streamed:{self._table}"] = update.revision(self._table)
                 else:
                     # Stateful operators save their state only if the batch is computed.
                     batch.write.format("noop").mode("append").save()

@@ -6,20 +6,26 @@ from datetime import date, datetime
 
 import pytest
 
-from starloom.incremental import customers, history, sales, star
+from starloom.incremental import customers, history, nightly, sales, star
 from starloom.plans.dataset import Dataset
+from starloom.plans.gold import load_gold
+from starloom.plans.loads import read_audit
 from starloom.plans.refresh import build_warehouse
 from starloom.plans.schemas import (
     CUSTOMER_CHANGES,
     CUSTOMERS,
+    DIM_CUSTOMERS,
     FACT_SALES,
     NEXT_PRODUCTS,
     SALES,
     SALES_DELTA,
 )
+from starloom.plans.silver import load_silver
+from starloom.quality.suites import GOLD_VERDICTS
+from starloom.sources import layers
 from starloom.sources.layers import Update, rejects_of
 from starloom.statements import statement
-from tests.compare import assert_matches_sql, assert_rows, rows
+from tests.compare import assert_matches_sql, assert_rows, rows, values
 from tests.tables import odd_tables, sale, write_extracts, write_table, write_tables
 
 NIGHT = datetime(2025, 1, 2)
@@ -83,12 +89,74 @@ def test_totals_follow_a_moved_order_and_count_nothing_twice(spark, warehouse, t
     assert_rows(silver.read(sales.APPLIED_EXTRACTS), [(NIGHT, 2)])
 
 
-def test_a_small_extract_does_not_rewrite_the_large_tables(spark, warehouse, sample_dir):
-    star.upsert_fact_sales(spark, sample_dir, warehouse.path)
-    for layer, name in ((warehouse.silver, SALES), (warehouse.gold, FACT_SALES)):
-        table = layer.snapshot().tables[name]
-        assert 0 < table.amended_rows < table.rows / 4
-        assert layer.unused_folders() == []
+def test_totals_are_restated_whichever_job_applied_the_extracts(spark, warehouse, odd_dir):
+    sales.upsert_sales_orders(spark, odd_dir, warehouse.path)
+    for _ in range(2):
+        restated = sales.refresh_monthly_totals(spark, odd_dir, warehouse.path)
+        assert assert_matches_sql(restated, statement("refresh_monthly_totals"), odd_dir)
+
+
+def test_a_small_extract_does_not_rewrite_the_large_tables(spark, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(layers, "PART_ROWS", 10)
+    lines = [sale(f"SO{order:03}") for order in range(100)]
+    full = write_tables(tmp_path / "a", crm_sales_details=lines)
+    star.upsert_fact_sales(spark, full, warehouse.path)
+    tables = ((warehouse.silver, SALES), (warehouse.gold, FACT_SALES))
+    before = [set(layer.snapshot().files(name)) for layer, name in tables]
+    night = write_tables(tmp_path / "b", crm_sales_delta=[(NIGHT, *sale("SO042", quantity=7))])
+    assert star.upsert_fact_sales(spark, night, warehouse.path).count() == 100
+    for (layer, name), files in zip(tables, before):
+        assert len(files) == 10 and len(files - set(layer.snapshot().files(name))) == 1
+
+
+@pytest.mark.parametrize(
+    "first", [None, star.upsert_fact_sales, load_gold], ids=["new", "upserted", "loaded"]
+)
+def test_lines_gain_their_keys_whenever_the_merges_come(spark, warehouse, odd_dir, first):
+    for job in filter(None, [first, star.merge_customer_dimension, star.merge_product_dimension]):
+        job(spark, odd_dir, warehouse.path)
+    fact = star.upsert_fact_sales(spark, odd_dir, warehouse.path)
+    assert_matches_sql(fact, statement("merged_fact_sales"), odd_dir)
+    customers_left = warehouse.gold.read(DIM_CUSTOMERS)
+    assert_matches_sql(customers_left, statement("merge_customer_dimension"), odd_dir)
+
+
+def test_a_failed_night_keeps_the_old_star_and_can_be_rerun(spark, warehouse, odd_dir, monkeypatch):
+    def fail(*_):
+        raise OSError("the disk is gone")
+
+    load_gold(spark, odd_dir, warehouse.path)
+    before = warehouse.gold.snapshot().tables
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(nightly, "merge_facts", fail)
+        nightly.update_warehouse(spark, odd_dir, warehouse.path)
+    assert warehouse.gold.snapshot().tables == before
+
+    for _ in range(2):
+        report = nightly.update_warehouse(spark, odd_dir, warehouse.path)
+        assert_matches_sql(report, statement("update_warehouse"), odd_dir)
+    runs = read_audit(warehouse).where(f"table_name = '{FACT_SALES}'").orderBy("run_no")
+    assert values(runs, "status") == ["loaded", "failed", "loaded", "loaded"]
+    assert warehouse.quality.read(GOLD_VERDICTS).count() == 3
+
+
+def test_feeds_may_come_on_different_nights_and_no_key_is_reused(spark, warehouse, tmp_path):
+    # The product without a number is keyed last, and is dropped by the first merge.
+    products = [(1, "AA-AA-P-1", "Tent", 5, "M", None, None), (2, None, "Odd", 5, "M", NIGHT, None)]
+    full = write_tables(tmp_path / "full", crm_prd_info=products)
+    load_silver(spark, full, warehouse.path)
+    load_gold(spark, full, warehouse.path)
+    feeds = {
+        SALES_DELTA: [(NIGHT, *sale("SO2", "P-0", customer=3, day=20250101))],
+        CUSTOMER_CHANGES: [(1, "I", NIGHT, 3, "KD3", "Bo", "Ek", "S", "M", NIGHT)],
+        NEXT_PRODUCTS: [(3, "AA-AA-P-0", "Tarp", 5, "M", None, None)],
+    }
+    keys = []
+    for feed, records in feeds.items():
+        write_table(tmp_path / feed, feed, records)
+        report = nightly.update_warehouse(spark, str(tmp_path / feed), warehouse.path)
+        keys += report.select("max_customer_key", "max_product_key").collect()
+    assert keys == [(None, None), (1, None), (1, 3)]
 
 
 def test_merging_the_same_extract_again_issues_no_key(spark, warehouse, odd_dir):

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import re
+from pathlib import Path
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 from pyspark.errors import SparkRuntimeException
@@ -11,7 +14,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators.dimensions import assign_surrogate_key
 from starloom.session import session_with
-from starloom.sources import scratch
+from starloom.sources import layers, scratch
 from starloom.sources.catalog import register_layer
 from starloom.sources.layers import ConcurrentUpdateError, MissingTableError, side_table
 from tests.compare import assert_rows, plan, rows, values
@@ -76,11 +79,11 @@ def test_creating_a_table_anew_drops_its_columns_rows_and_side_tables(spark, war
     assert warehouse.silver.read("a").isEmpty()
 
 
-def test_any_mix_of_upserts_and_appends_reads_like_a_plain_list(spark, warehouse):
+def test_any_mix_of_upserts_and_appends_reads_like_a_plain_list(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(layers, "PART_ROWS", 5)
     dice, layer, schema = Random(3), warehouse.silver, "key INT, value INT"
     expected = [(key, 0) for key in [*range(60), None, 1, 1]]
     layer.full_refresh("t", spark.createDataFrame(expected, schema))
-    was_amended = []
     for step in range(1, 8):
         keys = dice.sample([None, *range(5), 70], 4)
         new = [(key, step) for key in dice.choices(keys, k=3)]
@@ -93,9 +96,27 @@ def test_any_mix_of_upserts_and_appends_reads_like_a_plain_list(spark, warehouse
                 expected = [row for row in expected if row[0] not in keys]
         expected += new
         assert_rows(layer.read("t"), expected)
-        was_amended.append(update.tables["t"].amendments is not None)
-    assert any(was_amended)
-    assert layer.snapshot().row_count("t") == len(expected)
+        assert layer.snapshot().row_count("t") == len(expected)
+
+
+def test_a_change_costs_its_own_files_however_many_came_before(cluster_like, tmp_path, monkeypatch):
+    monkeypatch.setattr(layers, "PART_ROWS", 100)
+    layer = layers.Warehouse(cluster_like, str(tmp_path / "a b%")).silver
+
+    def rows_written():
+        return sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("part-*.parquet"))
+
+    layer.full_refresh("t", cluster_like.range(0, 2000, numPartitions=2))
+    for step in range(1, 6):
+        changed = cluster_like.range(300 * step, 300 * step + 50)
+        with layer.update() as update:
+            update.upsert("t", changed, changed)
+        assert rows_written() == 2000 + 100 * step
+    with layer.update() as update:
+        update.append("t", cluster_like.range(300, 301))
+    assert rows_written() == 2501
+    assert_rows(layer.read("t"), [(key,) for key in [*range(2000), 300]])
+    assert not re.search("Join|Exchange|Union", plan(layer.read("t")))
 
 
 def test_sql_and_compaction_see_an_amended_table_as_readers_do(spark, warehouse):
@@ -110,13 +131,16 @@ def test_sql_and_compaction_see_an_amended_table_as_readers_do(spark, warehouse)
 
     register_layer(gold)
     assert_rows(spark.sql("SELECT * FROM gold.t"), expected)
+    assert plan(spark.table("gold.t")).count("FileScan") == 1
     assert spark.table("gold.unfilled").dtypes == [("id", "int")]
 
-    assert gold.unused_folders() == []
+    unused = gold.unused_paths()
+    assert unused and all(Path(path).is_file() for path in unused)
+    assert {1, 2} <= set(values(spark.read.parquet(*unused), "id"))
+    assert not set(unused) & {f"{gold.path}/{file}" for file in gold.snapshot().files("t")}
     gold.compact()
     assert_rows(gold.read("t"), expected)
-    assert "Join" not in plan(gold.read("t"))
-    assert len(gold.unused_folders()) == 2
+    assert len(gold.unused_paths()) == 2
 
 
 def test_a_layer_outlives_the_removal_of_its_old_manifests(spark, warehouse, tmp_path):
@@ -138,10 +162,16 @@ def test_intermediate_results_go_to_the_shared_folder(spark, tmp_path):
         assert sorted(values(staged, "id")) == [0, 1]
     assert not list(tmp_path.rglob("staged-*"))
 
+    store, numbers = scratch.iteration_store(session, "step"), session.range(1)
+    for _ in range(5):
+        numbers = store(numbers.selectExpr("id + 1 AS id"))
+    assert values(numbers, "id") == [5] and len(list(tmp_path.rglob("step-*"))) == 2
+
 
-def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch, master):
     monkeypatch.setattr(scratch, "SHARED_FOLDER_SETTING", "spark.starloom.never.set")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
-    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    monkeypatch.setattr(spark.sparkContext, "master", master)
     with pytest.raises(RuntimeError, match="all executors can reach"):
         scratch.scratch_path(spark, "anything")

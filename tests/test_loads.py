@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from starloom.jobs import all_jobs
 from starloom.plans import cleansing
 from starloom.plans.dataset import Dataset
-from starloom.plans.gold import build_gold, fact_sales, load_gold, publish_gold_views
+from starloom.plans.gold import build_gold, fact_sales, load_gold
 from starloom.plans.loads import read_audit
+from starloom.plans.publishing import publish_gold_views
 from starloom.plans.refresh import build_warehouse
 from starloom.plans.schemas import CUSTOMERS, FACT_SALES, GOLD, PRODUCTS, SALES, SILVER
 from starloom.plans.silver import build_silver, recreate_customer_table

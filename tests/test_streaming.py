@@ -10,12 +10,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from starloom.incremental.sales import upsert_sales_orders
+from starloom.incremental.star import upsert_fact_sales
+from starloom.plans.gold import load_gold
 from starloom.plans.schemas import BRONZE, CUSTOMER_CHANGES, CUSTOMERS, FEEDS, SALES, SALES_DELTA
+from starloom.plans.silver import silver_sales
 from starloom.sources.extracts import watch_lines
 from starloom.sources.layers import Update, Warehouse, rejects_of
 from starloom.statements import statement
 from starloom.streaming import customers, sales
-from starloom.streaming.replay import watch_folder
+from starloom.streaming.replay import ReplayConflictError, watch_folder
 from tests.compare import assert_matches_sql, assert_rows, values
 from tests.tables import sale, write_extracts, write_tables
 
@@ -65,6 +68,34 @@ def test_a_crash_around_a_commit(spark, warehouse, odd_dir, monkeypatch, job, is
     assert_matches_sql(job(spark, odd_dir, warehouse.path), statement(job.__name__), odd_dir)
 
 
+@pytest.mark.parametrize(
+    ("job", "full_load", "upsert"),
+    [
+        (sales.stream_fact_sales, load_gold, upsert_fact_sales),
+        (sales.stream_sales_files, silver_sales, upsert_sales_orders),
+    ],
+)
+def test_a_replay_never_mixes_with_other_rows(spark, warehouse, odd_dir, job, full_load, upsert):
+    full_load(spark, odd_dir, warehouse.path)
+    with pytest.raises(ReplayConflictError, match="another job"):
+        job(spark, odd_dir, warehouse.path)
+    for restart in (True, False):
+        replayed = job(spark, odd_dir, warehouse.path, restart=restart)
+        assert_matches_sql(replayed, statement(job.__name__), odd_dir)
+    upsert(spark, odd_dir, warehouse.path)
+    with pytest.raises(ReplayConflictError, match="another job"):
+        job(spark, odd_dir, warehouse.path)
+
+
+def test_a_replay_notices_that_its_source_has_grown(spark, warehouse, tmp_path):
+    one, two = (write_tables(tmp_path / str(n), crm_sales_details=[sale()] * n) for n in (1, 2))
+    assert values(sales.stream_daily_sales(spark, one, warehouse.path), "line_count") == [1]
+    with pytest.raises(ReplayConflictError, match="other source rows"):
+        sales.stream_daily_sales(spark, two, warehouse.path)
+    replayed = sales.stream_daily_sales(spark, two, warehouse.path, restart=True)
+    assert values(replayed, "line_count") == [2]
+
+
 def test_a_late_line_joins_two_spells(spark, warehouse, tmp_path):
     inbox = Inbox(spark, tmp_path / "sales", BRONZE[SALES])
 
