@@ -1,14 +1,17 @@
-"""Weekly demand per category: its present level, carried along the seasons of earlier years."""
+"""Weekly demand per category: its present level, carried along the seasons of all earlier years.
+
+No line is dropped or clipped. Levels and seasons are medians across weeks and years, so a dummy
+quantity, a filler date or a single peak moves neither, and the forecast scales with the unit.
+"""
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.measures import add_up
-from starloom.models.history import is_bulk_day
+from starloom.functions.measures import total
 from starloom.operators.joins import lookup
 from starloom.plans.dataset import Dataset
 from starloom.plans.schemas import SALES
@@ -17,30 +20,49 @@ from starloom.sources.scratch import materialize
 
 CUTOFF = date(2024, 10, 7)
 WEEKS_PER_YEAR = 52
-SEASON_YEARS = 3
 LEVEL_WEEKS = 26
-# Dummy lines carry absurd quantities; in training, a line counts for at most this many units.
-MAX_LINE_UNITS = 100
-# Seasons are blended with this many units of flat demand, which steadies small categories.
-FLAT_UNITS = 20
+# The weeks around the same week of an earlier year that speak for it; the week itself does twice.
+NEIGHBOURS = [-1, 0, 0, 1]
 
 
 def _weekly_units(sales: DataFrame, products: DataFrame, cutoff: date) -> DataFrame:
-    """The ``actual`` and the ``plausible`` units per category and ``week``, 0 from the cutoff."""
+    """The ``units`` per category and ``week``, which is 0 from the cutoff."""
     listings = products.groupBy(F.col("product_number").alias("sls_prd_key"), "category").count()
     lines = lookup(sales, materialize(listings.dropna(), "listings"), ["sls_prd_key"])
     week = F.floor(F.datediff("sls_order_dt", F.lit(cutoff)) / 7).cast("int")
-    quantity, matches = F.col("sls_quantity"), F.col("count")
-    is_demand = (quantity > 0) & ~is_bulk_day(sales, cutoff)
-    plausible = F.when(is_demand, F.least(quantity, F.lit(MAX_LINE_UNITS)))
     return (
         lines.dropna(subset=["category", "sls_order_dt"])
         .groupBy("category", week.alias("week"))
-        .agg(
-            F.sum(matches * quantity).alias("actual"),
-            F.sum(matches * plausible).alias("plausible"),
-        )
+        .agg(total(F.col("count") * F.col("sls_quantity")).alias("units"))
+    )
+
+
+def _centre(values: str) -> Column:
+    """The median of the means of all pairs in a short array (the Hodges-Lehmann estimator).
+
+    It is nearly as precise as the mean, yet a quarter of the values may be arbitrarily wrong.
+    """
+    means = f"flatten(transform({values}, a -> transform({values}, b -> (a + b) / 2)))"
+    return F.expr(f"get(sort_array({means}), int(size({values}) * size({values}) div 2))")
+
+
+def _years(past: DataFrame, weeks: int) -> DataFrame:
+    """Each category as it stood so many ``years`` before the cutoff, if it sold anything then.
+
+    ``sold`` maps the weeks around that day to their units, and ``level`` is the centre of the half
+    year before it.
+    """
+    since = F.ceil(-F.col("week") / WEEKS_PER_YEAR)
+    around = (
+        past.withColumn("years", F.explode(F.sequence(since - 1, since + 1)))
+        .withColumn("week", (F.col("week") + F.col("years") * WEEKS_PER_YEAR).cast("int"))
+        .where(F.col("week").between(-LEVEL_WEEKS, weeks))
     )
+    sold = F.map_from_entries(F.collect_list(F.struct("week", F.col("units").cast("double"))))
+    before = F.expr(f"transform(sequence(-{LEVEL_WEEKS}, -1), week -> coalesce(sold[week], 0))")
+    series = around.groupBy("category", "years").agg(sold.alias("sold"))
+    series = series.withColumn("before", before)
+    return series.withColumn("level", _centre("before"))
 
 
 def forecast_categories(
@@ -48,41 +70,35 @@ def forecast_categories(
 ) -> DataFrame:
     """Forecast each category's units for ``weeks`` weeks from ``cutoff``, from earlier sales only.
 
-    The level is what the half year before the cutoff sold. Earlier years show how much a week,
-    smoothed with its neighbours, sells for each unit sold in the like half year before it.
+    Earlier years show how much a week sells for each unit of the level that came before it. A
+    category without such a year stays at its level.
     """
     if not 0 < weeks < WEEKS_PER_YEAR:
         raise ValueError(f"can forecast 1 to {WEEKS_PER_YEAR - 1} weeks, not {weeks}")
     weekly = materialize(_weekly_units(sales, products, cutoff), "weeks")
-    span = F.sequence(F.lit(-SEASON_YEARS * WEEKS_PER_YEAR - LEVEL_WEEKS), F.lit(weeks - 1))
-    categories = weekly.where("week < 0").select("category").distinct()
-    calendar = categories.withColumn("week", F.explode(span))
-    series = calendar.join(weekly, ["category", "week"], "left").fillna(0)
-
-    week, units = F.col("week"), F.col("plausible")
-    category = Window.partitionBy("category")
-    timeline = category.orderBy("week")
-
-    def sold(first: int, count: int) -> Column:
-        return F.sum(F.when(week.between(first, first + count - 1), units)).over(category)
-
-    seasons, levels = [F.lit(FLAT_UNITS / LEVEL_WEEKS)], [F.lit(FLAT_UNITS)]
-    for year in range(1, SEASON_YEARS + 1):
-        lag = year * WEEKS_PER_YEAR
-        smoothed = add_up(F.lag(units, lag + step).over(timeline) for step in (-1, 0, 0, 1)) / 4
-        # A half year in which the category was launched would pass its growth off as season.
-        was_on_sale = sold(-lag - LEVEL_WEEKS, 4) > 0
-        seasons.append(F.when(was_on_sale, smoothed).otherwise(0))
-        levels.append(F.when(was_on_sale, sold(-lag - LEVEL_WEEKS, LEVEL_WEEKS)).otherwise(0))
-    forecast = sold(-LEVEL_WEEKS, LEVEL_WEEKS) * add_up(seasons) / add_up(levels)
+    past, ahead = weekly.where("week < 0"), F.explode(F.sequence(F.lit(0), F.lit(weeks - 1)))
+    years = _years(past, weeks).where("level > 0")
+    # A half year in which the category was launched would pass its growth off as season.
+    established = years.where("years > 0 AND array_max(slice(before, 1, 4)) > 0")
+    seasons = (
+        established.withColumn("week", ahead)
+        .withColumn("shift", F.explode(F.lit(NEIGHBOURS)))
+        .groupBy("category", "week")
+        .agg(F.collect_list(F.expr("coalesce(sold[week + shift], 0) / level")).alias("ratios"))
+    )
+    forecast = F.greatest(F.col("level") * F.coalesce(_centre("ratios"), F.lit(1)), F.lit(0))
     return (
-        series.withColumn("forecast_quantity", forecast)
-        .where(week >= 0)
+        past.select("category")
+        .distinct()
+        .join(years.where("years = 0").select("category", "level"), "category", "left")
+        .withColumn("week", ahead)
+        .join(seasons, ["category", "week"], "left")
+        .join(weekly, ["category", "week"], "left")
         .select(
             "category",
-            F.date_add(F.lit(cutoff), week * 7).alias("week_start"),
-            F.col("actual").alias("actual_quantity"),
-            "forecast_quantity",
+            F.date_add(F.lit(cutoff), F.col("week") * 7).alias("week_start"),
+            F.coalesce("units", F.lit(0)).alias("actual_quantity"),
+            forecast.alias("forecast_quantity"),
         )
     )
 

@@ -3,31 +3,33 @@
 from __future__ import annotations
 
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.models.history import is_bulk_day
 from starloom.plans.dataset import Dataset
 from starloom.plans.schemas import SALES
+from starloom.session import run_together
 from starloom.sources.scratch import materialize
 
 CUTOFF = date(2024, 7, 1)
 HORIZON_DAYS = 184
 RECENT_PERIODS = (90, 180, 365, 730)
+# How many models vote. Each sees every purchase before its own cutoff, however old.
+MODELS = 5
 
 
 def _histories(sales: DataFrame, cutoffs: list[date], horizon_days: int) -> DataFrame:
     """Each customer as seen at each ``cutoff``, and whether they ``bought_again`` after it."""
-    is_visit = ~is_bulk_day(sales, max(cutoffs))
     days = (
         sales.dropna(subset=["sls_cust_id", "sls_order_dt"])
         .groupBy("sls_cust_id", "sls_order_dt")
         .agg(F.sum("sls_sales").alias("spend"))
         .withColumn("cutoff", F.explode(F.lit(cutoffs)))
-        .withColumn("age", F.when(is_visit, F.datediff("cutoff", "sls_order_dt")))
+        .withColumn("age", F.datediff("cutoff", "sls_order_dt"))
     )
     facts = {
         "recency": "min(age) FILTER (WHERE age > 0)",
@@ -54,29 +56,43 @@ def _histories(sales: DataFrame, cutoffs: list[date], horizon_days: int) -> Data
     )
 
 
-def _fit_probability(examples: DataFrame) -> Column:
-    """The learned chance of ``bought_again``, as an expression of ``features``."""
-    count, returned = examples.agg(F.count("*"), F.count_if("bought_again")).first()
-    if returned in (0, count):
-        return F.lit((returned + 1) / (count + 2))
+def _fit_log_odds(examples: DataFrame, count: int) -> Column:
+    """The learned log odds of ``bought_again``, as an expression of ``features``."""
     training = examples.select(
         array_to_vector("features").alias("features"), F.expr("double(bought_again) AS label")
     )
     model = LogisticRegression(regParam=1e-3 + 1 / count, maxIter=25).fit(training)
     # Further digits depend on the order in which the partitions were added up.
     terms = [f"{weight:.4f}D * features[{at}]" for at, weight in enumerate(model.coefficients)]
-    return F.expr(f"1 / (1 + exp(-({model.intercept:.4f}D + {' + '.join(terms)})))")
+    return F.expr(f"{model.intercept:.4f}D + {' + '.join(terms)}")
+
+
+def _fit_probability(examples: DataFrame) -> Column:
+    """The median of what the models of single earlier cutoffs predict.
+
+    A filler date or an import spoils only the periods next to it, and the others outvote those.
+    """
+    periods = examples.groupBy("cutoff").agg(F.count("*"), F.count_if("bought_again")).collect()
+    fits = [
+        partial(_fit_log_odds, examples.where(F.col("cutoff") == cutoff), count)
+        for cutoff, count, returned in periods
+        if 0 < returned < count
+    ]
+    if not fits:
+        return F.lit((sum(row[2] for row in periods) + 1) / (sum(row[1] for row in periods) + 2))
+    ascending = F.sort_array(F.array(*run_together(examples.sparkSession, fits)))
+    median = (ascending[(len(fits) - 1) // 2] + ascending[len(fits) // 2]) / 2
+    return 1 / (1 + F.exp(-median))
 
 
 def predict_repeat_purchases(sales: DataFrame, cutoff: date, horizon_days: int) -> DataFrame:
     """Each earlier buyer's ``probability`` of an order within ``horizon_days`` from ``cutoff``.
 
-    A logistic regression learns from the customers as they were one horizon earlier and, for the
-    season, a year earlier, so nothing from the cutoff on can affect it. ``bought_again`` is what
-    the data show did happen, for judging the model.
+    Logistic regressions learn from all customers as they were one horizon earlier, two horizons
+    earlier and so on, so nothing from the cutoff on can affect them. ``bought_again`` is what the
+    data show did happen, for judging the model.
     """
-    lags = {0, horizon_days, max(horizon_days, 365)}
-    cutoffs = [cutoff - timedelta(days=lag) for lag in sorted(lags)]
+    cutoffs = [cutoff - timedelta(days=lag * horizon_days) for lag in range(MODELS + 1)]
     histories = materialize(_histories(sales, cutoffs, horizon_days), "histories")
     is_present = F.col("cutoff") == cutoff
     probability = _fit_probability(histories.where(~is_present)).alias("probability")

@@ -28,7 +28,7 @@ from starloom.plans.schemas import (
     SALES,
     column_names,
 )
-from tests.compare import assert_rows, connect, stated_rows
+from tests.compare import assert_rows, connect, rows, stated_rows, values
 from tests.tables import int_date, odd_tables, sale, write_tables
 
 
@@ -144,17 +144,45 @@ def test_forecasts_follow_the_season(spark, data_dir, scale):
     assert_beats_the_mean_of_the_last_weeks(spark, str(data_dir / scale))
 
 
-def test_a_filler_date_on_a_third_of_the_orders_misleads_no_model(spark, data_dir, tmp_path):
+@pytest.mark.parametrize(
+    "change",
+    [
+        "if(hash(sls_ord_num) % 3 = 0, 20231124, sls_order_dt) AS sls_order_dt",
+        "if(hash(sls_ord_num) % 40 = 0, 20231124, sls_order_dt) AS sls_order_dt",
+        "if(sls_quantity BETWEEN 1 AND 100, sls_quantity * 200, sls_quantity) AS sls_quantity",
+    ],
+    ids=["filler date", "peak day", "large units"],
+)
+def test_unusual_sales_mislead_no_model(spark, data_dir, tmp_path, change):
     tables = connect(data_dir / "sf0.01")
-    filled = "if(hash(sls_ord_num) % 3 = 0, 20231124, sls_order_dt) AS sls_order_dt"
     source = write_tables(
         tmp_path,
-        crm_sales_details=tables.execute(f"SELECT * REPLACE ({filled}) FROM {SALES}").fetchall(),
+        crm_sales_details=tables.execute(f"SELECT * REPLACE ({change}) FROM {SALES}").fetchall(),
         **{table: tables.table(table).fetchall() for table in (PRODUCTS, CATEGORIES)},
     )
     assert_beats_the_mean_of_the_last_weeks(spark, source)
-    predictions = repeat_purchase.repeat_purchase_model(spark, source).collect()
-    assert_beats_recency_and_any_constant(predictions)
+    predictions = repeat_purchase.repeat_purchase_model(spark, source)
+    assert_rows(predictions.drop("probability"), stated_rows("repeat_purchase_outcomes", source))
+    assert_beats_recency_and_any_constant(predictions.collect())
+
+
+def test_seasons_of_any_age_count_and_the_forecast_scales_with_the_unit(spark):
+    # Demand doubled for the twelve weeks nine and ten years ago, and is on record again this year.
+    weeks = {week - 52 * years: 1 + (week >= -1) for years in (9, 10) for week in range(-26, 13)}
+    weeks |= dict.fromkeys(range(-26, 0), 3)
+    lines = [("P", forecast.CUTOFF + timedelta(weeks=week), 10**6 * n) for week, n in weeks.items()]
+    sales = spark.createDataFrame(lines, "sls_prd_key STRING, sls_order_dt DATE, sls_quantity INT")
+    products = spark.createDataFrame([("P", "Tents")], "product_number STRING, category STRING")
+    found = forecast.forecast_categories(sales, products, forecast.CUTOFF, 12)
+    assert values(found, "forecast_quantity") == [6 * 10**6] * 12
+
+
+def test_no_offer_depends_on_how_accounts_are_split(spark, cluster_like, sample_dir, monkeypatch):
+    whole = rows(recommendations.product_recommendations(spark, sample_dir))
+    monkeypatch.setattr(recommendations, "CANDIDATES_PER_TASK", 3)
+    # With room for every product nothing is pruned, so this also shows the ten to be the best.
+    everything = recommendations.product_recommendations(cluster_like, sample_dir, count=900)
+    assert rows(everything.where("offer_rank <= 10")) == whole
 
 
 @pytest.mark.parametrize(
