@@ -15,13 +15,15 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.measures import divide_up
+from starloom.functions.measures import divide_up, total
 from starloom.operators.joins import spread_join, with_keys
 from starloom.operators.ranks import top_per_key
 from starloom.sources.scratch import materialize
 
 # A basket with more rows than this is oversized, and is never gathered in one place.
 ORDINARY_SIZE = 256
+# Rare items are taken out before pairing if that leaves less than this share of the rows.
+WORTH_PRUNING = 0.9
 
 
 class Baskets:
@@ -55,12 +57,26 @@ class Baskets:
         oversized = 0 if self.all_ordinary else self._oversized.select("basket").distinct().count()
         return self._ordinary.count() + oversized
 
+    def _rows(self) -> DataFrame:
+        rows = self._ordinary.select(*self._group, F.explode("items").alias("item"))
+        return rows if self.all_ordinary else rows.union(self._oversized.select(rows.columns))
+
     def item_counts(self) -> DataFrame:
         """Each ``item`` with the number of ``baskets`` that hold it."""
-        items = self._ordinary.select(F.explode("items").alias("item"))
-        if not self.all_ordinary:
-            items = items.union(self._oversized.select("item"))
-        return items.groupBy("item").agg(F.count("*").alias("baskets"))
+        return self._rows().groupBy("item").agg(F.count("*").alias("baskets"))
+
+    def without_rare_items(self, min_baskets: int) -> Baskets:
+        """Baskets with the same frequent sets, less the items that cannot be in one.
+
+        That takes a shuffle, so these baskets are returned as they are if it would save little.
+        """
+        counts, is_frequent = self.item_counts(), F.col("baskets") >= min_baskets
+        of_frequent = total(F.when(is_frequent, F.col("baskets")))
+        kept, rows = counts.agg(of_frequent, total("baskets")).first()
+        if kept >= WORTH_PRUNING * rows:
+            return self
+        frequent = materialize(counts.where(is_frequent).select("item"), "items")
+        return Baskets(with_keys(self._rows(), frequent), self.prefix, self.all_ordinary)
 
     def pairs(self, min_baskets: int) -> DataFrame:
         """Every occurrence of every pair ``item`` < ``partner`` that can reach ``min_baskets``."""
@@ -114,6 +130,7 @@ def frequent_sets(baskets: Baskets, min_baskets: int) -> Iterator[DataFrame]:
     Each frame has the members in ascending order as ``item_1``, ``item_2``, ... and the number of
     ``baskets``, and is computed when it is asked for.
     """
+    baskets = baskets.without_rare_items(min_baskets)
     while True:
         prefix = [*baskets.prefix, f"item_{len(baskets.prefix) + 1}"]
         members = [*prefix, "item"]

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from starloom.functions.measures import divide_up
 from starloom.operators.joins import fits_broadcast, spread_join
-from starloom.sources.scratch import materialize
+from starloom.sources.scratch import iteration_store, materialize
 
 ITERATIONS_PER_CHECKPOINT = 5
+# The arcs of a node with more than this are dealt out to several tasks.
+ARCS_PER_SLICE = 100_000
 
 
 def link_to_smallest(df: DataFrame, group: list[str], node: str) -> DataFrame:
@@ -37,15 +41,41 @@ def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
     MapReduce and Beyond", SoCC 2014).
     """
     ends = [F.greatest(a, b).alias("high"), F.least(a, b).alias("low")]
-    links = materialize(edges.select(*ends).where("high != low").distinct(), "links")
+    store = iteration_store(edges.sparkSession, "links")
+    links = store(edges.select(*ends).where("high != low").distinct())
     while True:
         step = Observation()
         contracted = _contract(links).observe(step, F.count_if("moved").alias("moved"))
-        links = materialize(contracted, "links").drop("moved")
+        links = store(contracted).drop("moved")
         if step.get["moved"] == 0:
             return links.toDF("node", "component")
 
 
+def lay_out_arcs(arcs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Each arc with its ``share`` of its node's strength, partitioned and sorted for ``pass_on``.
+
+    The layout is cached. A lost executor's part of it is made again from the stored arcs.
+    """
+    targets = nodes.selectExpr("node AS target", "slices AS target_slices")
+    shares = spread_join(spread_join(arcs, nodes, ["node"]), targets, ["target"]).selectExpr(
+        "node",
+        "pmod(xxhash64(target), slices) AS slice",
+        "target",
+        "target_slices",
+        "weight / strength AS share",
+    )
+    in_order = shares.repartition("node", "slice").sortWithinPartitions("node", "slice")
+    return in_order.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def pass_on(laid_out: DataFrame, scores: DataFrame, are_few: bool = False) -> DataFrame:
+    """The ``score`` that each node receives along its arcs. Only the scores move."""
+    copies = scores.selectExpr("node", "explode(sequence(0L, slices - 1)) AS slice", "score")
+    carried = laid_out.join(copies.hint("broadcast" if are_few else "merge"), ["node", "slice"])
+    received = carried.groupBy("target", "target_slices").agg(F.sum(F.expr("share * score")))
+    return received.toDF("node", "slices", "score")
+
+
 def page_rank(
     edges: DataFrame, a: str, b: str, weight: str, iterations: int, damping: float = 0.85
 ) -> DataFrame:
@@ -54,21 +84,27 @@ def page_rank(
         F.struct(F.col(source).alias("node"), F.col(target).alias("target"))
         for source, target in ((a, b), (b, a))
     ]
-    arcs = materialize(edges.select(F.inline(F.array(*both_ways)), weight), "arcs")
-    degrees = [F.count("*").alias("neighbours"), F.sum(weight).alias("strength")]
-    nodes = materialize(arcs.groupBy("node").agg(*degrees), "nodes")
-    share = (F.col(weight) / F.col("strength")).alias("share")
-    shares = spread_join(arcs, nodes, ["node"]).select("node", "target", share)
-    # With the arcs into a node side by side, what it receives is added up before any shuffle.
-    shares = materialize(shares.repartitionByRange("target", "node"), "shares")
-
+    arcs = edges.select(F.inline(F.array(*both_ways)), F.col(weight).alias("weight"))
+    arcs = materialize(arcs, "arcs")
+    nodes = arcs.groupBy("node").agg(
+        F.count("*").alias("neighbours"),
+        F.sum("weight").alias("strength"),
+        divide_up(F.count("*"), ARCS_PER_SLICE).alias("slices"),
+    )
+    nodes = materialize(nodes, "nodes")
     even = 1 / max(nodes.count(), 1)
-    received = ((1 - damping) * even + damping * F.sum(F.expr("share * score"))).alias("score")
-    scores = nodes.select("node", F.lit(even).alias("score"))
-    are_few = fits_broadcast(scores)
-    for done in range(iterations):
-        if done and done % ITERATIONS_PER_CHECKPOINT == 0:
-            scores = materialize(scores, "scores")
-        passed_on = spread_join(shares, F.broadcast(scores) if are_few else scores, ["node"])
-        scores = passed_on.groupBy("target").agg(received).toDF("node", "score")
-    return nodes.join(scores, "node").drop("strength")
+    scores = nodes.select("node", "slices", F.lit(even).alias("score"))
+    are_few, store = fits_broadcast(scores), iteration_store(edges.sparkSession, "scores")
+    damped = (1 - damping) * even + damping * F.col("score")
+
+    laid_out = lay_out_arcs(arcs, nodes)
+    try:
+        # Spark relies on the layout of a cached table only once it has been computed.
+        laid_out.count()
+        for done in range(1, iterations + 1):
+            scores = pass_on(laid_out, scores, are_few).withColumn("score", damped)
+            if done % ITERATIONS_PER_CHECKPOINT == 0 or done == iterations:
+                scores = store(scores)
+    finally:
+        laid_out.unpersist()
+    return nodes.select("node", "neighbours").join(scores.drop("slices"), "node")

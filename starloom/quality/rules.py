@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from datetime import date
 from typing import NamedTuple
 
@@ -41,11 +41,14 @@ EARLIEST_BIRTHDATE = date(1924, 1, 1)
 
 
 class Check(NamedTuple):
-    """A rule for one table. ``find`` returns what breaks it or, without a verdict, what to read."""
+    """A rule for one table. ``find`` returns what breaks it or, without a verdict, what to read.
+
+    It takes the dataset for a rule of the cleansed layer, and the tables by name for the star.
+    """
 
     name: str
     table: str
-    find: Callable[[Dataset], DataFrame]
+    find: Callable[..., DataFrame]
     has_verdict: bool = True
 
     @property
@@ -75,16 +78,15 @@ def _implausible_birthdates(data: Dataset) -> DataFrame:
 
 
 def _unique_key(dimension: Dimension) -> Check:
-    def repeated_keys(data: Dataset) -> DataFrame:
-        return quality.check_unique(data.star.dimension(dimension), [dimension.surrogate_key])
+    def repeated_keys(star: Mapping[str, DataFrame]) -> DataFrame:
+        return quality.check_unique(star[dimension.table], [dimension.surrogate_key])
 
     return Check(f"{dimension.surrogate_key}_unique", dimension.table, repeated_keys)
 
 
-def _orphaned_facts(data: Dataset) -> DataFrame:
-    fact = data.star.fact
-    dimensions = {each.surrogate_key: data.star.dimension(each) for each in DIMENSIONS}
-    return quality.find_orphans(fact, dimensions)
+def _orphaned_facts(star: Mapping[str, DataFrame]) -> DataFrame:
+    dimensions = {each.surrogate_key: star[each.table] for each in DIMENSIONS}
+    return quality.find_orphans(star[FACT_SALES], dimensions)
 
 
 PRODUCT_COSTS = _on_cleansed("non_negative", PRODUCTS, quality.check_non_negative, "prd_cost")

@@ -5,10 +5,12 @@ from __future__ import annotations
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from starloom.operators.frames import constant_rows
 from starloom.plans.dataset import Dataset
+from starloom.plans.schemas import FACT_SALES
 from starloom.quality.rules import GOLD_CHECKS, SILVER_CHECKS, Check
 from starloom.session import run_together
 from starloom.sources.layers import Update, Warehouse
@@ -21,8 +23,8 @@ VERDICT_SCHEMA = "check_name STRING, table_name STRING, findings BIGINT, status
 Verdict = dict[str, object]
 
 
-def _run_check(update: Update, data: Dataset, check: Check) -> Verdict:
-    update.replace(check.findings_table, check.find(data))
+def _run_check(update: Update, subject: Dataset | dict[str, DataFrame], check: Check) -> Verdict:
+    update.replace(check.findings_table, check.find(subject))
     findings = update.row_count(check.findings_table)
     return {
         "check_name": check.name,
@@ -42,10 +44,14 @@ def check_silver(update: Update, data: Dataset) -> None:
 
 def check_gold(update: Update, data: Dataset) -> None:
     """Store what each check of the star schema finds, and a table of their verdicts."""
-    tables = data.star.tables()
+    tables, fact = data.star.tables(), Observation()
+    # The fact may have to be derived, so it is counted in the pass that checks it.
+    watched = tables | {FACT_SALES: tables[FACT_SALES].observe(fact, F.count("*").alias("rows"))}
 
     def run(check: Check) -> Verdict:
-        return _run_check(update, data, check) | {"checked_rows": tables[check.table].count()}
+        verdict = _run_check(update, watched, check)
+        counted = fact.get.get("rows") if check.table == FACT_SALES else None
+        return verdict | {"checked_rows": counted or tables[check.table].count()}
 
     verdicts = run_together(data.spark, [partial(run, check) for check in GOLD_CHECKS])
     schema = f"{VERDICT_SCHEMA}, checked_rows BIGINT"

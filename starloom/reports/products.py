@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.amounts import margin
-from starloom.functions.measures import total
+from starloom.functions.measures import named, total
+from starloom.operators.joins import lookup, spread_join
 from starloom.operators.ordering import number_and_accumulate
 from starloom.operators.ranks import rank_descending, top_per_key
 from starloom.operators.versions import as_of_join, latest_per_key
 from starloom.plans.dataset import Dataset
 from starloom.plans.schemas import PRODUCTS, SALES
-from starloom.plans.star import PRODUCT
+from starloom.plans.star import CUSTOMER, PRODUCT, Star
+from starloom.session import run_together
 from starloom.sources.layers import Warehouse
 from starloom.sources.scratch import materialize
 
@@ -25,27 +29,40 @@ def _dated_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     return sales.dropna(subset=["sls_prd_key", "sls_order_dt"])
 
 
-def agg_products(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
-) -> DataFrame:
-    """Publish each product's orders, buyers, units, revenue, margin and rank in its category.
+def _sold_per_product(star: Star) -> DataFrame:
+    """What the fact rows of each product add up to, worked out before any line is joined.
 
-    The margin is over today's cost, and leaves out lines whose amount or quantity is unknown.
+    A customer who is in the dimension several times counts, with their lines, that many times.
     """
+    product, customer = star.link(PRODUCT), star.link(CUSTOMER)
+    lines = star.lines().dropna(subset=[product])
     is_costed = F.isnotnull("sales_amount") & F.isnotnull("quantity")
-    measures = {
-        "order_count": F.count_distinct("order_number"),
-        "customer_count": F.count_distinct("customer_key"),
+    sums = {
         "quantity": F.sum("quantity"),
         "sales_amount": F.sum("sales_amount"),
-    }
-    costed = {
         "costed_amount": F.sum(F.when(is_costed, F.col("sales_amount"))),
         "costed_quantity": F.sum(F.when(is_costed, F.col("quantity"))),
     }
-    earned = margin(*map(F.col, costed), F.col("cost")).alias("margin")
-    columns = ["customer_key", "order_number", "quantity", "sales_amount"]
-    sold = Dataset.open(spark, source_dir).star.totals(PRODUCT, columns, measures | costed)
+    copies = materialize(star.members(CUSTOMER).groupBy(customer).count(), "customers")
+    weighted = {name: F.sum(F.col(name) * F.coalesce("count", F.lit(1))) for name in sums}
+    bought = lookup(lines.groupBy(product, customer).agg(*named(sums)), copies, [customer])
+    figures = bought.groupBy(product).agg(F.sum("count").alias("customer_count"), *named(weighted))
+    orders = lines.groupBy(product).agg(F.count_distinct("order_number").alias("order_count"))
+    return materialize(orders.join(figures, product), "sold")
+
+
+def agg_products(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Publish each product's orders, buyers, units, revenue, margin and rank in its category.
+
+    The margin is over today's cost, and leaves out lines whose amount or quantity is unknown.
+    """
+    star = Dataset.open(spark, source_dir).star
+    tasks = [partial(star.dimension, PRODUCT), partial(_sold_per_product, star)]
+    sold = spread_join(*run_together(spark, tasks), [star.link(PRODUCT)], "left")
+    measures = ["order_count", "customer_count", "quantity", "sales_amount"]
+    earned = margin(F.col("costed_amount"), F.col("costed_quantity"), F.col("cost")).alias("margin")
     figures = sold.select("product_key", "product_number", "category", *measures, earned)
     figures = materialize(figures.fillna(0), "products")
     report = rank_descending(figures, ["category"], "sales_amount", "category_rank")

@@ -7,10 +7,12 @@ import re
 import pytest
 
 from starloom.jobs import all_jobs
+from starloom.operators import graphs
 from starloom.plans.dataset import Dataset
 from starloom.plans.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, SALES
 from starloom.session import session_with
-from tests.compare import plan
+from starloom.statements import statement
+from tests.compare import assert_matches_sql, plan
 
 
 def plan_of(name, spark, source_dir):
@@ -61,3 +63,21 @@ def test_generated_code_is_short_enough_for_the_jvm_to_compile(spark, sample_dir
     session = session_with(spark, {"spark.sql.adaptive.enabled": "false"})
     code = plan(all_jobs()[name](session, sample_dir), "codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000
+
+
+def test_page_rank_moves_only_the_scores_and_splits_hubs(cluster_like, odd_dir, monkeypatch):
+    pass_on, steps = graphs.pass_on, []
+
+    def watched(*arguments):
+        received = pass_on(*arguments)
+        if not steps:
+            received.collect()
+            steps.extend(plan(received).splitlines())
+        return received
+
+    monkeypatch.setattr(graphs, "pass_on", watched)
+    monkeypatch.setattr(graphs, "ARCS_PER_SLICE", 2)
+    ranks = all_jobs()["product_copurchase_rank"](cluster_like, odd_dir)
+    assert_matches_sql(ranks, statement("product_copurchase_rank"), odd_dir)
+    to_arcs = re.search("(?s)SortMergeJoin(.*?)InMemoryTableScan", "\n".join(steps))[1]
+    assert "Exchange" not in to_arcs and "Sort" not in to_arcs
