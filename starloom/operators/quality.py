@@ -52,8 +52,8 @@ def check_whitespace(df: DataFrame, cols: Iterable[str]) -> DataFrame:
 
 
 def profile_domain(df: DataFrame, col: str) -> DataFrame:
-    """The distinct values of a column with their ``row_count``, for a person to look over."""
-    return df.groupBy(col).agg(F.count("*").alias("row_count"))
+    """A column's distinct values, ascending, with their ``row_count``, for a person to read."""
+    return df.groupBy(col).agg(F.count("*").alias("row_count")).orderBy(col)
 
 
 def check_non_negative(df: DataFrame, col: str) -> DataFrame:

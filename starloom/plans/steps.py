@@ -6,6 +6,7 @@ that one step applied and nothing else.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +28,7 @@ from starloom.plans.schemas import (
 )
 from starloom.plans.silver import recreate_table
 from starloom.sources.catalog import publish_view
-from starloom.sources.extracts import read_extract
+from starloom.sources.extracts import load_extract
 from starloom.sources.layers import Warehouse
 
 
@@ -35,16 +36,27 @@ def _raw(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     return Dataset.open(spark, source_dir).raw(table)
 
 
-def products_from_files(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The well-formed lines of the archived product files, as typed rows."""
-    path = land_extract(Dataset.open(spark, source_dir), PRODUCTS)
-    return read_extract(spark, path, BRONZE[PRODUCTS], strict=False)
+def _from_files(
+    data: Dataset, warehouse_dir: str | None, table: str, loose_dates: Sequence[str] = ()
+) -> DataFrame:
+    path = land_extract(data, table)
+    with Warehouse(data.spark, warehouse_dir).bronze.update() as update:
+        load_extract(update, table, path, BRONZE[table], loose_dates=loose_dates)
+    return update.read(table)
+
 
+def products_from_files(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """The well-formed lines of the archived product files as typed rows; others are quarantined."""
+    return _from_files(Dataset.open(spark, source_dir), warehouse_dir, PRODUCTS)
 
-def demographics_from_files(spark: SparkSession, source_dir: str) -> DataFrame:
+
+def demographics_from_files(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """The archived demographics files, read so that a bad birth date gives null, not a reject."""
-    path = land_extract(Dataset.open(spark, source_dir), DEMOGRAPHICS)
-    return read_extract(spark, path, BRONZE[DEMOGRAPHICS], strict=False, loose_dates=["bdate"])
+    return _from_files(Dataset.open(spark, source_dir), warehouse_dir, DEMOGRAPHICS, ["bdate"])
 
 
 def recreated_products(

@@ -82,7 +82,7 @@ def check_whitespace(spark: SparkSession, source_dir: str) -> DataFrame:
 def profile_domain(spark: SparkSession, source_dir: str) -> DataFrame:
     """The distinct values of the standardised columns with their counts, for a person to read."""
     data = Dataset.open(spark, source_dir)
-    return stack(
+    listed = stack(
         labelled(
             quality.profile_domain(data.cleansed(table), col).withColumnRenamed(col, "cell_value"),
             table_name=table,
@@ -90,6 +90,7 @@ def profile_domain(spark: SparkSession, source_dir: str) -> DataFrame:
         )
         for table, col in rules.STANDARDISED_COLUMNS.items()
     )
+    return listed.orderBy("table_name", "cell_value")
 
 
 def check_product_costs(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -168,21 +169,24 @@ def check_order_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
 def check_daily_volumes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order days with far fewer or more lines than usual, as after a lost or repeated delivery.
 
-    Usual is the lower median of the same weekday in the weeks around, so a day without any line
-    is found too, and neither season nor weekends raise an alarm.
+    Usual is the median of the same weekday in the weeks around: between the two middle values, the
+    nearest to the day's own. So a day without any line is found, as is a crowd on a day that
+    usually has none, but neither season, weekends nor the ends of the data raise an alarm.
     """
     sales = Dataset.open(spark, source_dir).cleansed(SALES)
     weeks = F.explode(F.lit(list(range(-WEEKS_AROUND, WEEKS_AROUND + 1))))
     is_own, count = F.col("weeks") == 0, F.col("count")
     others = F.sort_array(F.collect_list(F.when(~is_own, count)), asc=False)
+    own = total(F.when(is_own, count))
+    upper, lower = (F.coalesce(F.get(others, WEEKS_AROUND - back), F.lit(0)) for back in (1, 0))
     days = (
         sales.groupBy("sls_order_dt")
         .count()
         .withColumn("weeks", weeks)
         .groupBy(F.date_add("sls_order_dt", 7 * F.col("weeks")).alias("order_date"))
         .agg(
-            total(F.when(is_own, count)).alias("line_count"),
-            F.get(others, WEEKS_AROUND).alias("usual_lines"),
+            own.alias("line_count"),
+            F.greatest(lower, F.least(own, upper)).alias("usual_lines"),
         )
         .dropna()
     )

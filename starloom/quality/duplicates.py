@@ -13,8 +13,9 @@ from starloom.operators.frames import stack
 from starloom.operators.graphs import connected_components, link_to_smallest
 from starloom.operators.joins import spread_join
 from starloom.operators.similarity import similar_texts
+from starloom.plans.cleansing import cleanse_customer_values
 from starloom.plans.dataset import Dataset
-from starloom.plans.schemas import CUSTOMERS, DEMOGRAPHICS
+from starloom.plans.schemas import CUSTOMERS, DEMOGRAPHICS, LOCATIONS
 from starloom.plans.star import customer_members
 from starloom.quality.rules import EARLIEST_BIRTHDATE
 from starloom.sources.scratch import materialize
@@ -101,19 +102,24 @@ def customer_golden_records(
 ) -> DataFrame:
     """Fold all records of a person into one, each attribute from the newest record that knows it.
 
-    Blank text, ``N/A`` and filler birth dates count as unknown. Among records of one day the
-    greatest id prevails, and then the greatest value.
+    Superseded records count too. Blank text, ``N/A`` and filler birth dates are unknown. Among
+    records of one moment the greatest id prevails, and then the greatest value.
     """
     data = Dataset.open(spark, source_dir, as_of)
+    raw = data.raw(CUSTOMERS).withColumn("made_at", F.col("cst_create_date"))
+    sources = {table: data.cleansed(table) for table in (DEMOGRAPHICS, LOCATIONS)}
+    sources[CUSTOMERS] = cleanse_customer_values(raw)
+    records = customer_members(sources.get, keep=["made_at"])
+
     is_known = {col: ~F.trim(col).isin("", UNKNOWN) for col in SURVIVING_TEXTS}
     is_known["birthdate"] = F.col("birthdate") >= EARLIEST_BIRTHDATE
     survivors = {
-        col: F.max(F.when(known, F.struct("create_date", "customer_id", col)))[col]
+        col: F.max(F.when(known, F.struct("made_at", "customer_id", col)))[col]
         for col, known in is_known.items()
     }
     masters = _clusters(data).withColumnRenamed("cst_id", "customer_id")
     return (
-        spread_join(customer_members(data.cleansed), masters, ["customer_id"])
+        spread_join(records, masters, ["customer_id"])
         .groupBy("master_id", "cluster_size")
         .agg(*named(survivors), F.min("create_date").alias("customer_since"))
     )
