@@ -9,127 +9,171 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 from starloom.llm.markup import CONTENT_MARK, FURNITURE_MARK, tag_of
-from starloom.llm.wrappers import PROSE_LABEL, TEXT_LABEL, Term
+from starloom.llm.wrappers import PAGE_LABEL, PROSE_LABEL, TEXT_LABEL, Term, is_like
 
-# A text is part of the template once it has been the same so many times, on half of the pages.
+# A text may be part of the template once it has been the same so many times.
 _LEAST_TEMPLATE_VISITS = 3
 _TEMPLATE_WEIGHT = 0.1
-# How much more a headline or a name like "story" makes text count, and a list of records less.
+# How much more each sign of an article makes text count, and a list of records less.
 _HINT_FACTOR = 4
+# A headline with this many characters around it heads a story, not just a summary.
+_STORY_CHARS = 400
+# Repeating these is how authors lay out a text, so they are not records.
+_AUTHORED = frozenset({PROSE_LABEL, "section", "table", "tr", "td", "th", "p", "figure"})
+_LISTS = ("ul", "ol")
 
 
 def article_blocks(page: Term) -> list[int]:
     """The numbers of the article's blocks, in page order, from a wrapper that matched the page."""
-    return _Chooser(page).blocks()
+    present = [part for part in _ungrouped(page) if part.blocks is not None]
+    usual_chars = sum(part.chars / min(part.visits, page.visits) for part in present)
+    region, headlines = _without_furniture(page, usual_chars), []
+    while (inner := _main_part(region)) is not None:
+        if inner.blocks is None:
+            return []
+        for earlier in region.parts[: region.parts.index(inner)]:
+            headlines += _own_headlines(earlier)
+        region = inner
+    chosen = [region] if _own_headlines(region) else [*headlines[-1:], region]
+    # On a host of nothing but copies all text is fixed, which then says nothing.
+    template_visits = float("inf") if _is_fixed(region) else region.visits / 2
+    return sorted(block for term in chosen for block in _read(term, template_visits))
 
 
-def _within(term: Term) -> Iterator[Term]:
-    waiting = [term]
-    while waiting:
-        yield (term := waiting.pop())
-        waiting += reversed(term.parts)
+def _present(term: Term) -> list[Term]:
+    return [part for part in term.parts if part.blocks is not None]
 
 
 def _slots(term: Term) -> list[Term]:
-    return [inner for inner in _within(term) if inner.label == TEXT_LABEL]
-
-
-def _is_headline(term: Term) -> bool:
-    return term.label.startswith("h1") and term.blocks is not None
-
-
-class _Chooser:
-    def __init__(self, page: Term):
-        self._page = page
-
-    def blocks(self) -> list[int]:
-        """Descend to the smallest element that holds the article, and read what is left in it."""
-        region, headlines = self._page, []
-        while (inner := self._main_part(region)) is not None:
-            for earlier in region.parts[: region.parts.index(inner)]:
-                if not self._is_furniture(earlier) or region is not self._page:
-                    headlines += self._headlines(earlier)
-            region = inner
-        chosen = [region] if self._headlines(region) else [*headlines[-1:], region]
-        varies = not self._is_template(region)
-        return sorted(block for term in chosen for block in self._read(term, varies))
-
-    def _is_template(self, term: Term) -> bool:
-        enough = max(_LEAST_TEMPLATE_VISITS, self._page.visits / 2)
-        return term.literal is not None and term.visits > enough
-
-    def _headlines(self, term: Term) -> list[Term]:
-        return [t for t in _within(term) if _is_headline(t) and not self._is_template(t)]
-
-    def _is_furniture(self, term: Term) -> bool:
-        """Whether the markup says so, unless that is just a frame like ``with-sidebar``."""
-        if not term.label.endswith(FURNITURE_MARK):
-            return False
-        if 2 * term.chars <= self._page.chars or 2 * term.link_chars > term.chars:
-            return True
-        return not any(_is_headline(t) or tag_of(t.label) == "main" for t in _within(term))
-
-    def _is_thread(self, term: Term) -> bool:
-        """Whether the term lists records, which have several fields or a fixed caption."""
-        if term.label == PROSE_LABEL or tag_of(term.label) in ("table", "section", "dl") and (
-            term.repeated or not term.label.startswith("section")
+    return [inner for inner in term.walk() if inner.label == TEXT_LABEL]
+
+
+def _is_fixed(term: Term) -> bool:
+    return term.literal is not None and term.visits >= _LEAST_TEMPLATE_VISITS
+
+
+def _is_h1(term: Term) -> bool:
+    return term.label.startswith("h1")
+
+
+def _headlines(term: Term) -> list[Term]:
+    return [inner for inner in term.walk() if _is_h1(inner) and not _is_fixed(inner)]
+
+
+def _own_headlines(term: Term) -> list[Term]:
+    return [headline for headline in _headlines(term) if headline.blocks is not None]
+
+
+def _ungrouped(term: Term) -> Iterator[Term]:
+    """The parts of a term, with the members of any group but prose in place of that group."""
+    for part in term.parts:
+        if part.is_group and part.label != PROSE_LABEL:
+            for member in _ungrouped(part):
+                yield member._replace(repeated=member.repeated or member.visits > part.visits)
+        else:
+            yield part
+
+
+def _without_furniture(term: Term, page_chars: float) -> Term:
+    """Leave out what the markup calls furniture, except for the headline in an inner header."""
+    parts = []
+    for part in _ungrouped(term):
+        if not part.label.endswith(FURNITURE_MARK) or _is_frame(part, page_chars):
+            parts.append(_without_furniture(part, page_chars) if part.parts else part)
+        elif "header" in part.label and term.label != PAGE_LABEL:
+            parts += filter(_is_h1, part.walk())
+    return Term(term.label, tuple(parts), *term[2:])
+
+
+def _is_frame(term: Term, page_chars: float) -> bool:
+    """Whether a name like ``with-sidebar``, or a form, is really around the whole content."""
+    share = (term.chars - term.link_chars) / term.visits / (page_chars or 1)
+    if share > 0.8 and tag_of(term.label) == "form":
+        return True
+    is_headed = any(tag_of(inner.label) in ("h1", "main") for inner in term.walk())
+    return share > 0.3 and is_headed and "header" not in term.label
+
+
+def _is_thread(term: Term) -> bool:
+    """Whether the term is mostly a list of records, with several fields or under a caption."""
+    if tag_of(term.label) in _AUTHORED - {"section"} or not term.parts:
+        return False
+    prose = [member for part in term.parts if part.is_group for member in part.parts]
+    lists = [member for member in prose if tag_of(member.label) in _LISTS]
+    records = [part for holder in (term, *lists) for part in holder.parts] + [term]
+    has_caption = _is_fixed(term.parts[0]) or any(member.label[0] == "h" for member in prose)
+    return any(
+        record.repeated
+        and tag_of(record.label) not in _AUTHORED
+        and 4 * record.chars > 3 * term.chars
+        and (has_caption or len(_slots(record)) > 1)
+        for record in records
+    ) and not _headlines(term)
+
+
+def _appeal(term: Term, region: Term) -> tuple[float, int]:
+    """How much the term's text per page counts, and how many signs of an article it has."""
+    weights = [(s.chars - s.link_chars) * (_TEMPLATE_WEIGHT ** _is_fixed(s)) for s in _slots(term)]
+    weight = 1 + sum(weights) / min(term.visits, region.visits)
+    if _is_thread(term) and not term.label.endswith(CONTENT_MARK):
+        return weight / _HINT_FACTOR, 0
+    signs = any(inner.label.endswith(CONTENT_MARK) for inner in term.walk())
+    if _headlines(term):
+        signs += 1 + (weight > _STORY_CHARS)
+    return weight * _HINT_FACTOR**signs, signs
+
+
+def _main_part(region: Term) -> Term | None:
+    """The one part of the region that holds the article's whole body, if there is such a part."""
+    present = _present(region)
+    if not present or tag_of(region.label) == "article":
+        return None
+    appeals = [_appeal(part, region) for part in present]
+    appeal, signs = max(appeals)
+    best, share = present[appeals.index((appeal, signs))], appeal / sum(each for each, _ in appeals)
+    if best.is_group or _is_h1(best) or _starts_in(region, best, signs):
+        return None
+    if signs:
+        return best if share > 1 / 2 else None
+    if lacking := _lacking_article(region, best, appeal):
+        return lacking
+    twins = [part for part in present if part is not best and is_like(part, best)]
+    has_many_blocks = sum(slot.visits for slot in _slots(best)) > best.visits
+    stands_out = best.label in ("div", "td", "tr") and has_many_blocks and share > 2 / 3
+    return best if not best.repeated and share > 1 / 2 and (stands_out or not twins) else None
+
+
+def _starts_in(region: Term, best: Term, signs: int) -> bool:
+    """Whether the region has the headline itself, and more of the article than its best part."""
+    own = [part for part in region.parts if part.is_group or _is_h1(part)]
+    if region.label == PAGE_LABEL or _headlines(best) or not any(map(_headlines, own)):
+        return False
+    return not signs or sum(len(_slots(part)) for part in own) > 1
+
+
+def _lacking_article(region: Term, best: Term, appeal: float) -> Term | None:
+    """The part that holds the article on other pages with ``best``, if this one lacks it."""
+    for part in region.parts:
+        occur_once = not part.repeated and not best.repeated
+        must_meet = occur_once and part.visits + best.visits > region.visits
+        if part.blocks is None and must_meet and _headlines(part):
+            return part if _appeal(part, region)[0] > appeal else None
+    return None
+
+
+def _read(term: Term, template_visits: float) -> Iterator[int]:
+    """The blocks in a term, less the template's texts, lists of links and trailing threads."""
+    yield from term.blocks or ()
+    body = 0
+    for part in term.parts:
+        is_plain = "." not in part.label and part.label not in _LISTS
+        is_written = part.is_group or (term.label == PROSE_LABEL and is_plain)
+        if (
+            part.blocks is None
+            or (_is_fixed(part) and part.visits > template_visits)
+            or (2 * part.link_chars > part.chars and not is_written and not _is_h1(part))
+            or (body > _STORY_CHARS / 2 * term.visits and _is_thread(part))
         ):
-            return False
-        records = [t for t in (term, *term.parts) if t.repeated and t.label != PROSE_LABEL]
-        records = [t for t in records if tag_of(t.label) != "section"]
-        if not records or any(map(_is_headline, _within(term))):
-            return False
-        has_caption = self._is_template(term.parts[0]) if term.parts else False
-        return any(2 * t.chars > term.chars and (has_caption or len(_slots(t)) > 1) for t in records)
-
-    def _weight(self, term: Term) -> float:
-        """The characters that a term has had outside links and furniture."""
-        if term.label == TEXT_LABEL:
-            is_fixed = term.literal is not None and term.visits > 2
-            return (term.chars - term.link_chars) * (_TEMPLATE_WEIGHT if is_fixed else 1)
-        return sum([self._weight(part) for part in term.parts if not self._is_furniture(part)])
-
-    def _appeal(self, term: Term) -> float:
-        if self._is_thread(term):
-            return self._weight(term) / _HINT_FACTOR
-        is_named = any(inner.label.endswith(CONTENT_MARK) for inner in _within(term))
-        return (self._weight(term) + 1) * _HINT_FACTOR ** (is_named + bool(self._headlines(term)))
-
-    def _main_part(self, region: Term) -> Term | None:
-        """The one part of the region that holds all of the article, if there is such a part."""
-        parts = [p for p in region.parts if p.blocks is not None and not self._is_furniture(p)]
-        if not parts or tag_of(region.label) == "article":
-            return None
-        own_prose = [part for part in parts if part.is_group or _is_headline(part)]
-        if region is not self._page and any(map(self._headlines, own_prose)):
-            return None
-        appeals = [self._appeal(part) for part in parts] if len(parts) > 1 else [1]
-        best = parts[appeals.index(max(appeals))]
-        is_named = best.label.endswith(CONTENT_MARK)
-        is_paragraph = not is_named and all(t.is_group or not t.parts for t in best.parts) and (
-            len(_slots(best)) == 1 and _slots(best)[0].visits <= best.visits
-        )
-        is_one_of_many = best.is_group or (best.repeated and not is_named) or is_paragraph
-        return None if is_one_of_many or 3 * max(appeals) < 2 * sum(appeals) else best
-
-    def _read(self, term: Term, varies: bool) -> Iterator[int]:
-        yield from term.blocks or ()
-        body = 0
-        for part in term.parts:
-            if part.blocks is None or (varies and self._is_template(part)):
-                continue
-            if self._is_furniture(part):
-                if "header" in part.label and term is not self._page:
-                    for headline in self._headlines(part):
-                        yield from self._read(headline, varies)
-                continue
-            is_linked = 2 * part.link_chars > part.chars and not self._holds_prose(term, part)
-            if not is_linked and not (_HINT_FACTOR * body > part.chars and self._is_thread(part)):
-                body += part.chars
-                yield from self._read(part, varies)
-
-    @staticmethod
-    def _holds_prose(parent: Term, part: Term) -> bool:
-        """Whether links in the part are an author's, or its own parts are yet to be judged."""
-        is_written = parent.label == PROSE_LABEL and part.label not in ("ul", "ol")
-        return is_written or part.is_group or _is_headline(part)
+            continue
+        body += part.chars
+        yield from _read(part, template_visits)

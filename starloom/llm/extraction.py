@@ -20,12 +20,9 @@ from xxhash import xxh64_intdigest
 from starloom.llm.arrays import Batches, windows
 from starloom.llm.article import article_blocks
 from starloom.llm.corpus import stored, whole_text
-from starloom.llm.wrappers import Term, dumps, generalise, loads, read_page
+from starloom.llm.wrappers import Term, dumps, generalise, infer, loads, read_page
 from starloom.operators.joins import lookup
 
-# A stored wrapper grows no further than this. What it lacks is aligned when a page is extracted.
-MOST_TERMS = 2000
-
 _SHARES = 32
 _SHAPES_IN_MEMORY = 1024
 _BYTES_AT_ONCE = 2**20
@@ -95,12 +92,11 @@ def _align_within(shapes: DataFrame, share: Column) -> DataFrame:
     def aligned(batches: Batches) -> Iterator[tuple[str, int, Term]]:
         rows = (row for batch in batches for row in batch.to_pylist())
         for key, own in groupby(rows, itemgetter("host", "share")):
-            wrapper = None
-            for _, alike in groupby(own, itemgetter("shape")):
-                shape = reduce(generalise, (loads(row["wrapper"]) for row in alike))
-                wider = generalise(wrapper, shape) if wrapper else shape
-                wrapper = wider if wider.size() <= MOST_TERMS else wrapper
-            if wrapper:
+            distinct = (
+                reduce(generalise, (loads(row["wrapper"]) for row in alike))
+                for _, alike in groupby(own, itemgetter("shape"))
+            )
+            if wrapper := infer(distinct):
                 yield *key, wrapper
 
     dealt = shapes.withColumn("share", share).repartition("host", "share")

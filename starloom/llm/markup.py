@@ -9,6 +9,8 @@ from html import unescape
 OPEN, CLOSE, TEXT = range(3)
 # The last character of a label says whether its markup calls the element furniture or content.
 FURNITURE_MARK, CONTENT_MARK = "!", "*"
+# Stands in a label for the number in a name like ``post-4711``, which differs from page to page.
+NUMBER_MARK = "#"
 
 # Elements below this depth still separate blocks of text, but add no structure.
 _MOST_DEPTH = 48
@@ -20,6 +22,8 @@ _TAG = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
+_CLASS_NUMBER, _ID_NUMBER = re.compile(r"(?<=[-_])\d{3,}$"), re.compile(r"\d+")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -31,16 +35,15 @@ _BLOCK_TAGS = _HEADINGS | _FURNITURE_TAGS | frozenset(
     """address article blockquote caption center dd details div dl dt fieldset figcaption figure
     hgroup legend li main ol p pre section summary table td th tr ul""".split()
 )
-# The open elements that a start tag ends, where their own end tags may be left out.
-_ENDS = {
-    "li": {"p", "li"},
-    "dt": {"p", "dt", "dd"},
-    "dd": {"p", "dt", "dd"},
-    "td": {"p", "td", "th"},
-    "th": {"p", "td", "th"},
-    "tr": {"p", "td", "th", "tr"},
-    **dict.fromkeys(("audio", "button", "canvas", "object", "select", "svg", "video"), ()),
+# For a start tag, the elements that it ends without an end tag, and those that shield them from it.
+_LISTS, _CELLS = {"ul", "ol", "dl", "menu", "table"}, {"td", "th"}
+_IMPLIED_ENDS = {
+    "li": ({"li"}, _LISTS),
+    **dict.fromkeys(("dt", "dd"), ({"dt", "dd"}, _LISTS)),
+    **dict.fromkeys(_CELLS, (_CELLS, {"table"})),
+    "tr": ({"tr", *_CELLS}, {"table"}),
 }
+_ALLOWED_IN_PARAGRAPH = frozenset("audio button canvas object select svg video".split())
 # Words in a class, id or role that name the parts around an article, and the article itself.
 _FURNITURE_WORDS = frozenset(
     """ad ads advert adverts advertisement advertising alert aside banner breadcrumb breadcrumbs
@@ -58,31 +61,55 @@ def tag_of(label: str) -> str:
 
 
 def _label(tag: str, attributes: str) -> str:
-    """The tag with its first class or id, less the digits that differ from page to page."""
+    """The tag with its first class or id, and any mark."""
     name, words, is_hidden = "", set(), False
     if attributes:
         values = {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(attributes)}
         names = " ".join(values.get(key, "") for key in ("class", "id", "role")).split()
         words = {part.lower() for name in names for part in _NAME_PART.findall(name)}
-        name = "." + re.sub(r"\d\d+|(?<=[-_])\d|[^\w-]", "", names[0])[:40] if names else ""
+        if names:
+            number = _CLASS_NUMBER if values.get("class") else _ID_NUMBER
+            name = "." + number.sub(NUMBER_MARK, re.sub(r"[^\w-]", "", names[0][:40]))
+        if tag in _HEADINGS:
+            words.discard("header")
         is_hidden = "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
     if is_hidden or tag in _FURNITURE_TAGS or words & _FURNITURE_WORDS:
         return tag + name + FURNITURE_MARK
     return tag + name + CONTENT_MARK * bool(tag in _CONTENT_WORDS or words & _CONTENT_WORDS)
 
 
+def _left_open(open_tags: list[str], tag: str, closes: bool) -> int:
+    """How many of the open elements a start or end tag leaves open."""
+    depth = len(open_tags)
+    if closes:
+        matches = _HEADINGS if tag in _HEADINGS else (tag,)
+        for level in range(depth - 1, -1, -1):
+            if open_tags[level] in matches:
+                return level
+        return depth
+    if depth and open_tags[-1] == "p" and tag not in _ALLOWED_IN_PARAGRAPH:
+        depth -= 1
+    if tag in _IMPLIED_ENDS:
+        ended, shields = _IMPLIED_ENDS[tag]
+        for level in range(depth - 1, -1, -1):
+            if open_tags[level] in shields:
+                break
+            if open_tags[level] in ended:
+                depth = level
+    return depth
+
+
 def tokens(html: str) -> Iterator[tuple[int, str, int]]:
     """(OPEN, label, 0), (CLOSE, tag, 0) and (TEXT, text, characters in links), in page order.
 
     Scripts, styles and comments are left out, and inline elements dissolve into their text. A text
     is never empty; it has its references decoded and single spaces between its words.
     """
-    pieces = _TAG.split(html)
-    pieces += [None, "", "br", ""]
+    pieces = [*_TAG.split(html), None, "", "br", ""]
     open_tags, run, linked, in_link = [], [], 0, False
     for text, closes, tag, attributes in zip(*(pieces[skip::5] for skip in (0, 2, 3, 4))):
         if text:
-            run.append(unescape(text))
+            run.append(_decoded(text) if "&" in text else text)
             linked += in_link * len(run[-1])
         if tag is None:
             continue
@@ -95,18 +122,18 @@ def tokens(html: str) -> Iterator[tuple[int, str, int]]:
             if block := " ".join("".join(run).split()):
                 yield TEXT, block, min(linked, len(block))
             run, linked = [], 0
-        if closes:
+        if tag not in _BLOCK_TAGS or (tag == "svg" and attributes.endswith("/")):
+            continue
+        for _ in range(len(open_tags) - _left_open(open_tags, tag, bool(closes))):
+            yield CLOSE, open_tags.pop(), 0
             in_link = False
-            if tag in _HEADINGS and open_tags and open_tags[-1] in _HEADINGS:
-                tag = open_tags[-1]
-            ended = None
-            while ended != tag and tag in open_tags:
-                yield CLOSE, (ended := open_tags.pop()), 0
-        elif tag in _BLOCK_TAGS and not (tag == "svg" and attributes.endswith("/")):
-            while open_tags and open_tags[-1] in _ENDS.get(tag, ("p",)):
-                yield CLOSE, open_tags.pop(), 0
-            if len(open_tags) < _MOST_DEPTH:
-                open_tags.append(tag)
-                yield OPEN, _label(tag, attributes), 0
+        if not closes and len(open_tags) < _MOST_DEPTH:
+            open_tags.append(tag)
+            yield OPEN, _label(tag, attributes), 0
     while open_tags:
         yield CLOSE, open_tags.pop(), 0
+
+
+def _decoded(text: str) -> str:
+    # A number with thousands of digits names no character, and Python would refuse to read it.
+    return unescape(_OVERLONG_REFERENCE.sub("\ufffd", text))

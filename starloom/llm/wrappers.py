@@ -9,22 +9,25 @@ from __future__ import annotations
 
 import json
 from collections import defaultdict
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from itertools import groupby
 from typing import NamedTuple
 
 from xxhash import xxh32_intdigest
 
-from starloom.llm.markup import OPEN, TEXT, tokens
+from starloom.llm.markup import NUMBER_MARK, OPEN, TEXT, tag_of, tokens
 
-TEXT_LABEL, PROSE_LABEL = "#text", "(prose)"
+PAGE_LABEL, TEXT_LABEL, PROSE_LABEL = "page", "#text", "(prose)"
 
 # What authors write in any order and number, which makes it one repeated group of optionals.
 _PROSE = frozenset([TEXT_LABEL, *"blockquote dl figure h1 h2 h3 h4 h5 h6 ol p pre ul".split()])
-# Elements whose bare label says too little to take a few in a row for a repetition.
+# Labels that, like numbered ones, say too little to take a few in a row for a repetition.
 _LAYOUT = frozenset("div section table td tr".split())
 _MOST_LAYOUT_IN_A_ROW = 8
+# Aligning siblings takes quadratic time, so beyond so many in a page their order is given up.
 _MOST_SIBLINGS = 64
+# A host's wrapper grows no further than this. What it lacks is aligned when a page is extracted.
+MOST_TERMS, _MOST_HOST_SIBLINGS = 2000, 128
 _LONGEST_SQUARE = 4
 
 
@@ -51,9 +54,12 @@ class Term(NamedTuple):
         """Whether the term stands for its parts alone, with no tag around them."""
         return self.label[0] == "("
 
-    def size(self) -> int:
-        """The number of terms in the expression."""
-        return 1 + sum(part.size() for part in self.parts)
+    def walk(self) -> Iterator[Term]:
+        """This term and all within it, in order."""
+        waiting = [self]
+        while waiting:
+            yield (term := waiting.pop())
+            waiting += reversed(term.parts)
 
     def pattern(self) -> str:
         """The expression in short, like ``ul[li[(#text?)+]+]``."""
@@ -82,7 +88,7 @@ def loads(text: str) -> Term:
 
 def read_page(html: str, numbered: bool = True) -> tuple[Term, list[str]]:
     """The wrapper of a single page, and the blocks of text that its slots name if ``numbered``."""
-    texts, open_elements = [], [("page", [])]
+    texts, open_elements = [], [(PAGE_LABEL, [])]
     for kind, value, linked in tokens(html):
         if kind == OPEN:
             open_elements.append((value, []))
@@ -95,7 +101,7 @@ def read_page(html: str, numbered: bool = True) -> tuple[Term, list[str]]:
             label, parts = open_elements.pop()
             term = _enclose(label, _fold(parts))
         open_elements[-1][1].append(term)
-    return _enclose("page", _fold(open_elements[0][1])), texts
+    return _enclose(PAGE_LABEL, _fold(open_elements[0][1])), texts
 
 
 def generalise(a: Term, b: Term) -> Term:
@@ -107,7 +113,8 @@ def generalise(a: Term, b: Term) -> Term:
     elif a.is_group:
         parts = _members([*a.parts, *b.parts])
     else:
-        parts = tuple(_bounded(_resolve_mismatches(_align(a.parts, b.parts))))
+        merged = _resolve_mismatches(_align(a.parts, b.parts))
+        parts = tuple(_bounded(merged, _MOST_HOST_SIBLINGS + _MOST_SIBLINGS))
     return Term(
         a.label,
         parts,
@@ -121,6 +128,17 @@ def generalise(a: Term, b: Term) -> Term:
     )
 
 
+def infer(pages: Iterable[Term]) -> Term | None:
+    """Generalise one page after another into a wrapper of bounded size; None if no page fits."""
+    wrapper = None
+    for page in pages:
+        wider = generalise(wrapper, page) if wrapper else page
+        widths = [len(term.parts) for term in wider.walk()]
+        if len(widths) <= MOST_TERMS and max(widths) <= _MOST_HOST_SIBLINGS:
+            wrapper = wider
+    return wrapper
+
+
 def _enclose(label: str, parts: Sequence[Term], repeated: bool = False) -> Term:
     chars = link_chars = literal = 0
     for part in parts:
@@ -156,21 +174,23 @@ def _fold(terms: list[Term]) -> list[Term]:
     """Find the repetitions that one page shows by itself."""
     if len(terms) == 1 and terms[0].label == TEXT_LABEL:
         return [Term(PROSE_LABEL, (terms[0],), False, True, *terms[0][4:-1], ())]
-    folded = []
-    for label, run in groupby(_gather(terms, PROSE_LABEL, _PROSE), lambda term: term.label):
-        run = list(run)
-        is_repetition = len(run) > (_MOST_LAYOUT_IN_A_ROW if label in _LAYOUT else 1)
+    folded, labels = [], {term.label for term in terms}
+    prose = {label for label in labels if label in _PROSE or tag_of(label) in _PROSE}
+    for label, run in groupby(_gather(terms, PROSE_LABEL, prose), lambda term: term.label):
+        run, is_vague = list(run), label in _LAYOUT or NUMBER_MARK in label
+        are_alike = len(run) > 1 and not is_vague and all(is_like(run[0], term) for term in run)
+        is_repetition = are_alike or len(run) > _MOST_LAYOUT_IN_A_ROW
         folded += [_generalise_all(run)._replace(repeated=True)] if is_repetition else run
-    return _bounded(folded)
+    return _bounded(folded, _MOST_SIBLINGS)
 
 
-def _bounded(terms: list[Term]) -> list[Term]:
-    """Give up the order of very many siblings, as aligning them takes quadratic time."""
-    return terms if len(terms) <= _MOST_SIBLINGS else [_enclose("(any)", _members(terms), True)]
+def _bounded(terms: list[Term], most: int) -> list[Term]:
+    return terms if len(terms) <= most else [_enclose("(any)", _members(terms), repeated=True)]
 
 
 def _inner_labels(term: Term) -> set[str]:
-    return {inner.label for part in term.parts for inner in (part.parts if part.is_group else [part])}
+    ungrouped = (part.parts if part.is_group else [part] for part in term.parts)
+    return {inner.label for members in ungrouped for inner in members}
 
 
 def _likeness(a: Term, b: Term) -> float:
@@ -180,9 +200,15 @@ def _likeness(a: Term, b: Term) -> float:
     return shared * (1 - abs(a.link_chars / (a.chars or 1) - b.link_chars / (b.chars or 1)))
 
 
+def is_like(a: Term, b: Term) -> bool:
+    """Whether two terms could be two occurrences of one thing."""
+    return a.label == b.label and _likeness(a, b) > 0.5
+
+
 def _affinity(a: Term, b: Term) -> float:
     shorter, longer = sorted(term.chars / term.visits + 1 for term in (a, b))
-    return 1 + _likeness(a, b) + shorter / longer + (a.literal is not None and a.literal == b.literal)
+    has_same_text = a.literal is not None and a.literal == b.literal
+    return 1 + _likeness(a, b) + shorter / longer + has_same_text
 
 
 def _align(these: Sequence[Term], those: Sequence[Term]) -> list[tuple[Term, bool]]:
@@ -219,7 +245,7 @@ def _resolve_mismatches(aligned: list[tuple[Term, bool]]) -> list[Term]:
             if width > 1:
                 members = {term.label for term in terms}
                 plain = [term._replace(optional=term.optional or odd) for term, odd in aligned]
-                return _gather_square(plain, members)
+                return _gather(plain, f"({' '.join(sorted(members))})", members)
             settled[-2:] = [(generalise(*terms)._replace(repeated=True), all(mismatches))]
     return [term._replace(optional=term.optional or is_odd) for term, is_odd in settled]
 
@@ -228,12 +254,7 @@ def _closing_square(aligned: list[tuple[Term, bool]]) -> int:
     """The width of two like runs that end the sequence, if one is all mismatches; else 0."""
     for width in range(1, min(_LONGEST_SQUARE, len(aligned) // 2) + 1):
         halves = aligned[-2 * width : -width], aligned[-width:]
-        if any(all(is_odd for _, is_odd in half) for half in halves) and all(
-            a.label == b.label and _likeness(a, b) > 0.5 for (a, _), (b, _) in zip(*halves)
-        ):
+        has_surplus = any(all(is_odd for _, is_odd in half) for half in halves)
+        if has_surplus and all(is_like(a, b) for (a, _), (b, _) in zip(*halves)):
             return width
     return 0
-
-
-def _gather_square(terms: list[Term], members: set[str]) -> list[Term]:
-    return _gather(terms, f"({' '.join(sorted(members))})", members)
