@@ -98,7 +98,7 @@ class KarpRabin:
     def stretches(
         self, values: np.ndarray, starts: np.ndarray | slice, ends: np.ndarray | slice
     ) -> np.ndarray:
-        """A 64-bit hash of each stretch of unsigned ``values`` that does not depend on its place."""
+        """A 64-bit hash of each stretch of unsigned ``values``, wherever it lies."""
         size = len(values) + 1
         if size > len(self._powers):
             self._powers = np.cumprod(np.full(size, _BASE, np.uint64))

@@ -35,7 +35,7 @@ def bit_planes(fingerprints: np.ndarray) -> np.ndarray:
 def close_pairs(
     fingerprints: np.ndarray, starts: np.ndarray, stops: np.ndarray, radius: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """In portions, each ``i`` with each ``j`` from ``starts[i]`` to ``stops[i]`` within ``radius``."""
+    """In portions, the pairs within ``radius`` of an i and a j in ``starts[i]:stops[i]``."""
     planes = bit_planes(fingerprints)
     counts = np.where(starts < stops, (stops - 1) // LANES - starts // LANES + 1, 0)
     queries, blocks = np.repeat(np.arange(len(counts)), counts), ranges(starts // LANES, counts)

@@ -9,10 +9,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.functions.text import string_literal
 from starloom.llm.arrays import lists, structs, windows
 from starloom.llm.bpe import Encoder, Vocabulary
 from starloom.llm.corpus import SPANS, free_name, stored, whole_text
-from starloom.llm.expressions import let, literal, running_sums
+from starloom.llm.expressions import let, running_sums
 from starloom.operators.joins import spread_join, with_keys, without_keys
 from starloom.operators.ordering import number_and_accumulate
 
@@ -81,7 +82,7 @@ def _in_parts(messages: DataFrame, part_bytes: int) -> DataFrame:
 def _rendering() -> str:
     role = f"""CASE m.speaker
         WHEN perspective THEN 'assistant'
-        WHEN {literal(SYSTEM)} THEN 'system'
+        WHEN {string_literal(SYSTEM)} THEN 'system'
         ELSE concat('user name=', m.speaker)
     END"""
     return let(
@@ -90,7 +91,7 @@ def _rendering() -> str:
             'loss_spans', filter(spans, (span, i) -> messages[i].speaker = perspective)
         )""",
         rendered=f"""transform(messages, m -> concat(
-            {literal(TURN_START)}, {role}, '\\n', m.text, {literal(TURN_END)}, '\\n'
+            {string_literal(TURN_START)}, {role}, '\\n', m.text, {string_literal(TURN_END)}, '\\n'
         ))""",
         ends=running_sums("transform(rendered, message -> length(message))"),
         spans=f"""transform(messages, (m, i) -> named_struct(
@@ -110,7 +111,8 @@ def add_token_masks(samples: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def encode(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         encoder = Encoder(vocabulary)
         for texts, spans in columns:
-            for batch in windows([pa.record_batch({"text": texts, "spans": spans})], _BYTES_AT_ONCE):
+            rows = pa.record_batch({"text": texts, "spans": spans})
+            for batch in windows([rows], _BYTES_AT_ONCE):
                 ids, offsets = encoder.encode(batch["text"])
                 mask = encoder.mask(ids, offsets, batch["spans"])
                 yield structs(

@@ -31,7 +31,7 @@ class CountTree:
         return cls(nodes)
 
     def leaf_at(self, position: int) -> tuple[int, int, int]:
-        """The leaf that holds a character, or the nearest one, with its start and end in the text."""
+        """The leaf that holds a character, or the nearest, with its start and end in the text."""
         chars = self.nodes[:, CHARS]
         position = min(max(position, 0), chars[1] - 1)
         node, start = 1, 0

@@ -1,7 +1,7 @@
 """Finding test items in training documents, even where their passages have been reordered.
 
 A *seed* is a run of as many words as the shortest match that counts. One scan cuts each document
-down to an excerpt: the words in seeds that pass a Bloom filter of the benchmark. Excerpts are joined
+down to an excerpt: the words in seeds that pass a Bloom filter of the items. Excerpts are joined
 with items on their seeds, and each pair that could reach the threshold is tiled. The filter has a
 bounded size and only saves work, so the benchmark may be of any size.
 """

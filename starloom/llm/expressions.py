@@ -3,11 +3,6 @@
 from __future__ import annotations
 
 
-def literal(text: str) -> str:
-    """``text`` as a string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def let(body: str, **values: str) -> str:
     """``body`` with each name bound to its value, which may use the names before it.
 

@@ -119,7 +119,13 @@ def packed_pieces(spark: SparkSession, source_dir: str, tokenizer: str | None =
     """Where the tokens of each document lie in training sequences of 1,024 tokens."""
     docs = read_table(spark, source_dir, "documents")
     return pack_examples(docs, Vocabulary.load(tokenizer), DOCUMENT_SEQUENCES).selectExpr(
-        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset"
+        "doc_id",
+        "start",
+        "length",
+        "crc32(ids) AS ids_crc32",
+        "doc_tokens",
+        "sequence_id",
+        "offset",
     )
 
 
@@ -132,7 +138,8 @@ def token_counts(spark: SparkSession, source_dir: str, tokenizer: str | None = N
     )
     scanned = scan_documents(read_table(spark, source_dir, "documents"))
     counted = count_tokens(scanned.select("doc_id", "text", redactions.alias("edits")), vocabulary)
-    edited = apply_edits(counted.withColumn("before", F.col("n_tokens")), F.col("edits"), vocabulary)
+    counted = counted.withColumn("before", F.col("n_tokens"))
+    edited = apply_edits(counted, F.col("edits"), vocabulary)
     return edited.selectExpr(
         "doc_id",
         "before AS n_tokens",
@@ -140,3 +147,17 @@ def token_counts(spark: SparkSession, source_dir: str, tokenizer: str | None = N
         "n_tokens AS n_tokens_edited",
         "n_recounted_chars",
     )
+
+
+JOBS = (
+    page_texts,
+    rule_verdicts,
+    quality_scores,
+    near_duplicates,
+    repeated_passages,
+    benchmark_leaks,
+    secret_findings,
+    token_counts,
+    chat_samples,
+    packed_pieces,
+)

@@ -10,12 +10,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.functions.text import string_literal
 from starloom.llm.corpus import doc_id, stored, whole_text
-from starloom.llm.expressions import let, literal
+from starloom.llm.expressions import let
 from starloom.operators.joins import lookup
 
-_WORD = literal(r"[^\x20\x09-\x0D]+")
-_SYMBOLS = literal(r"[#*$%&|<>]+")
+_WORD = string_literal(r"[^\x20\x09-\x0D]+")
+_SYMBOLS = string_literal(r"[#*$%&|<>]+")
 # The prior weighs as much as so many documents. The upper bound is met when hosts differ by no more
 # than chance; it still lets a host with much evidence depart from the others.
 _LEAST_STRENGTH, _MOST_STRENGTH = 2.0, 1000.0
@@ -91,7 +92,8 @@ def beta_prior(hosts: DataFrame) -> tuple[float, float]:
     the spread that chance explains. Each host counts once, so that a giant does not set the norm.
     """
     rate = F.col("failures") / F.col("documents")
-    mean, spread, noise = hosts.agg(F.avg(rate), F.var_pop(rate), F.expr("avg(1 / documents)")).first()
+    moments = hosts.agg(F.avg(rate), F.var_pop(rate), F.avg(1 / F.col("documents")))
+    mean, spread, noise = moments.first()
     mean = mean or 0.0
     strength = _MOST_STRENGTH
     if 0 < mean < 1 and noise < 1:

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.llm.expressions import literal
+from starloom.functions.text import string_literal
 from starloom.llm.secret_features import (
     CREDENTIAL_WORDS,
     DICTIONARY,
@@ -20,7 +20,8 @@ from starloom.llm.secret_features import (
 _PATHS = ("", "", "news.site.org", "src/main.py", "deploy/.env", "config/app.yaml", "README.md")
 _EXAMPLE_PATHS = ("tests/test_login.py", "docs/example.md", "fixtures/users.json")
 _OPERATORS = (' = "', "='", "=", ": ", '": "', " ")
-_PLACEHOLDERS = ("your_api_key_here", "<YOUR-TOKEN>", "changeme", "xxxxxxxxxxxxxxxx", "$DB_PASSWORD")
+_UUID_GROUPS = "(.{8})(.{4})(.{4})(.{4})(.{12}).*"
+_PLACEHOLDERS = ("your_api_key_here", "<YOUR-TOKEN>", "changeme", "x" * 16, "$DB_PASSWORD")
 
 
 def _number(salt: str, low: int, high: int) -> str:
@@ -32,7 +33,7 @@ def _pick(salt: str, choices: Sequence[str]) -> str:
 
 
 def _word(salt: str, words: Sequence[str] = DICTIONARY) -> str:
-    listed = literal("\t".join(words))
+    listed = string_literal("\t".join(words))
     return f"split({listed}, '\\t')[{_number(salt, 0, len(words) - 1)}]"
 
 
@@ -41,7 +42,7 @@ def _ingredients() -> dict[str, str]:
     digest = "sha2(string(id), 256)"
     return {
         "hex": f"left({digest}, {_pick('size', ['32', '40', '64'])})",
-        "uuid": f"regexp_replace({digest}, '(.{{8}})(....)(....)(....)(.{{12}}).*', '$1-$2-$3-$4-$5')",
+        "uuid": f"regexp_replace({digest}, '{_UUID_GROUPS}', '$1-$2-$3-$4-$5')",
         "digits": f"left(translate({digest}, 'abcdef', '739152'), {_number('size', 8, 24)})",
         "letters": f"translate({digest}, '0123456789bcf', 'toinshrleaoun')",
         "noise": "translate(base64(unhex(sha2(string(id), 384))), '+/', 'xQ')",

@@ -5,7 +5,8 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from starloom.llm.expressions import let, literal
+from starloom.functions.text import string_literal
+from starloom.llm.expressions import let
 
 # Characters on each side of a candidate that count as its neighbourhood.
 CONTEXT_CHARS = 40
@@ -59,16 +60,16 @@ def _any_of(words: Sequence[str]) -> str:
 
 
 def _share(pattern: str, text: str = "candidate") -> str:
-    remaining = f"length(regexp_replace({text}, {literal(pattern)}, ''))"
+    remaining = f"length(regexp_replace({text}, {string_literal(pattern)}, ''))"
     return f"1 - {remaining} / greatest(length(candidate), 1)"
 
 
 def _has(text: str, pattern: str) -> str:
-    return f"if({text} RLIKE {literal(pattern)}, 1, 0)"
+    return f"if({text} RLIKE {string_literal(pattern)}, 1, 0)"
 
 
 def features(dictionary: Sequence[str]) -> str:
-    """SQL for the array of features of a ``candidate`` with its ``path``, ``before`` and ``after``."""
+    """SQL for the features of a ``candidate`` with its ``path``, ``before`` and ``after``."""
     # A transition is a character whose successor is of another class.
     numbers = [
         "length(candidate)",

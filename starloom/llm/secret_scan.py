@@ -15,8 +15,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.functions.text import string_literal
 from starloom.llm.corpus import free_name, stored
-from starloom.llm.expressions import let, literal, running_sums
+from starloom.llm.expressions import let, running_sums
 from starloom.llm.secret_features import CANDIDATE, CONTEXT_CHARS, DICTIONARY, features
 
 REDACTION = "[SECRET]"
@@ -89,7 +90,7 @@ def scan_secrets(
         F.coalesce(path.cast("string"), F.lit("")).alias("path"),
     )
     score = let(
-        f"if(candidate = {literal(REDACTION)}, 0, {forest.score()})",
+        f"if(candidate = {string_literal(REDACTION)}, 0, {forest.score()})",
         path=f"{scan}.path",
         before=f"right(gaps[i], {CONTEXT_CHARS})",
         after=f"left(gaps[i + 1], {CONTEXT_CHARS})",
@@ -101,12 +102,12 @@ def scan_secrets(
                 'score', score, 'is_secret', score >= {min_score}
             )),
             'redacted', concat(gaps[0], concat_ws('', transform(scores, (score, i) -> concat(
-                if(score >= {min_score}, {literal(REDACTION)}, candidates[i]), gaps[i + 1]
+                if(score >= {min_score}, {string_literal(REDACTION)}, candidates[i]), gaps[i + 1]
             ))))
         )""",
         whole=f"{scan}.text",
-        candidates=f"regexp_extract_all(coalesce(whole, ''), {literal(CANDIDATE)}, 0)",
-        gaps=f"if(size(candidates) = 0, array(whole), split(whole, {literal(CANDIDATE)}))",
+        candidates=f"regexp_extract_all(coalesce(whole, ''), {string_literal(CANDIDATE)}, 0)",
+        gaps=f"if(size(candidates) = 0, array(whole), split(whole, {string_literal(CANDIDATE)}))",
         scores=f"transform(candidates, (candidate, i) -> {score})",
         ends=running_sums("transform(candidates, (found, i) -> length(gaps[i]) + length(found))"),
     )

@@ -110,7 +110,8 @@ def link_fingerprints(distinct: DataFrame, max_distance: int, tile_rows: int = 1
 def _classes(prints: DataFrame, max_distance: int) -> DataFrame:
     """Each distinct ``fingerprint`` with its ``first`` row and a label of its ``component``."""
     precedence = F.struct(F.isnull("row_key.doc_id").alias("lacks_id"), "row_key")
-    distinct = stored(prints.groupBy("fingerprint").agg(F.min(precedence).alias("first")), "classes")
+    distinct = prints.groupBy("fingerprint").agg(F.min(precedence).alias("first"))
+    distinct = stored(distinct, "classes")
     links = link_fingerprints(distinct.select("fingerprint"), max_distance)
     roots = connected_components(links, "a", "b").toDF("fingerprint", "root")
     return spread_join(distinct, roots, ["fingerprint"], "left").select(

@@ -58,7 +58,8 @@ class Featuriser:
         shares = counts / np.maximum(np.diff(words.word_offsets), 1)[owner]
         values = np.where(buckets < WORD_BUCKETS, np.sqrt(shares), 1).astype(np.float32)
         offsets = np.searchsorted(owner, np.arange(len(texts) + 1))
-        statistics = np.column_stack([self._character_shares(texts), *_word_statistics(words, text)])
+        columns = [self._character_shares(texts), *_word_statistics(words, text)]
+        statistics = np.column_stack(columns)
         return Features(buckets.astype(np.int16), values, offsets, statistics)
 
     def _character_shares(self, texts: pa.Array) -> np.ndarray:
