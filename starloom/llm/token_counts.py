@@ -24,7 +24,7 @@ from starloom.llm.count_tree import CHARS, TOKENS, CountTree
 LEAF_WORDS = 16
 EDITS = "ARRAY<STRUCT<start: BIGINT, end: BIGINT, replacement: STRING>>"
 
-_BYTES_AT_ONCE = 8 * 2**20
+_BYTES_AT_ONCE = 2 * 2**20
 _TREE = "STRUCT<chars: ARRAY<INT>, tokens: ARRAY<INT>>"
 
 
