@@ -133,11 +133,11 @@ def _main_part(region: Term) -> Term | None:
     best, share = present[appeals.index((appeal, signs))], appeal / sum(each for each, _ in appeals)
     if best.is_group or _is_h1(best) or _starts_in(region, best, signs):
         return None
-    if signs:
+    twins = [part for part in present if part is not best and is_like(part, best)]
+    if signs and (not twins or _headlines(best)):
         return best if share > 1 / 2 else None
     if lacking := _lacking_article(region, best, appeal):
         return lacking
-    twins = [part for part in present if part is not best and is_like(part, best)]
     has_many_blocks = sum(slot.visits for slot in _slots(best)) > best.visits
     stands_out = best.label in ("div", "td", "tr") and has_many_blocks and share > 2 / 3
     return best if not best.repeated and share > 1 / 2 and (stands_out or not twins) else None

@@ -182,6 +182,12 @@ def test_a_page_that_lacks_the_article_of_its_template_has_no_text():
     assert main_texts([hollow, *pages]) == ["", *pages.values()]
 
 
+def test_a_body_that_adverts_interrupt_is_read_whole():
+    blocks = [prose(Random(words), words) for words in (200, 20, 30)]
+    html = "<div class=ad>Buy</div>".join(f"<div class=story><p>{text}</div>" for text in blocks)
+    assert main_texts([html]) == ["\n".join(blocks)]
+
+
 def test_markup_inside_an_article():
     html = """<TITLE>no</TITLE><script>a = "</p><p>no"</script><Article data-x="a>b"><h1>A &amp;amp;
         B</h1><!-- <p>no --><p>un<b>broken</b> 1 < 2 &#233;&eacute;<br>next <a href=x>link</a>
