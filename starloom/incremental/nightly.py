@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import month_of
 from starloom.functions.measures import total
-from starloom.incremental.customers import merge_changes
+from starloom.incremental.customers import LAST_CHANGES, merge_changes
 from starloom.incremental.feeds import open_feeds
 from starloom.incremental.sales import apply_extracts
 from starloom.incremental.star import merge_dimension, merge_facts, store_missing_star
@@ -53,11 +53,11 @@ _APPLY: dict[str, Callable[[Update, DataFrame, datetime], None]] = {
 
 
 def _load_what_is_missing(warehouse: Warehouse, data: Dataset) -> None:
-    # Tables that feeds have changed already would give the dimensions other keys than a full load.
-    is_new = not warehouse.silver.snapshot().tables
     loads = [partial(store_cleansed_if_missing, warehouse, table, data) for table in SILVER]
     run_together(data.spark, loads)
-    start = replace(data, silver=warehouse.silver.snapshot()) if is_new else data
+    silver = warehouse.silver.snapshot()
+    # Customers that the feed has changed already would get other keys than a full load gives them.
+    start = data if LAST_CHANGES in silver else replace(data, silver=silver)
     store_missing_star(warehouse.gold, start.cleansed)
 
 

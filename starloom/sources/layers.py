@@ -30,7 +30,7 @@ from starloom.sources.files import Folder
 from starloom.sources.scratch import scratch_path
 
 # No file has more rows, so changing one key never rewrites more than this.
-PART_ROWS = 2_000_000
+PART_ROWS = 10_000_000
 
 _commit_lock = Lock()
 
