@@ -70,14 +70,23 @@ def measure_texts(docs: DataFrame, host: Column) -> DataFrame:
 
 
 def _repeated_words(words: str) -> str:
-    """Sort the runs of three words, and count the words of those that equal a neighbour."""
+    """Count the words in the runs of three that equal a neighbour once all runs are sorted.
+
+    Numbers sort much faster than texts, so only runs with a shared hash are compared as texts.
+    """
+    run = f"{words}[at], {words}[at + 1], {words}[at + 2]"
     return let(
         "size(array_distinct(flatten(transform(repeats.at, at -> sequence(at, at + 2)))))",
+        keys=f"""sort_array(transform(
+            sequence(0, size({words}) - 3), at -> shiftleft(bigint(hash({run})), 32) | at
+        ))""",
+        suspects="""transform(
+            filter(keys, (key, i) -> shiftright(key ^ get(keys, i - 1), 32) = 0
+                OR shiftright(key ^ get(keys, i + 1), 32) = 0),
+            key -> int(key & 2147483647)
+        )""",
         runs=f"""sort_array(transform(
-            sequence(0, size({words}) - 3),
-            at -> named_struct(
-                'run', concat_ws(' ', {words}[at], {words}[at + 1], {words}[at + 2]), 'at', at
-            )
+            suspects, at -> named_struct('run', concat_ws(' ', {run}), 'at', at)
         ))""",
         repeats="""filter(
             runs, (r, i) -> r.run = get(runs, i - 1).run OR r.run = get(runs, i + 1).run
