@@ -34,10 +34,15 @@ def article_blocks(page: Term) -> list[int]:
         for earlier in region.parts[: region.parts.index(inner)]:
             headlines += _own_headlines(earlier)
         region = inner
+    if _is_fixed(region):
+        # On a host of nothing but copies even the article is fixed, which then says nothing.
+        return article_blocks(_all_slots(page))
     chosen = [region] if _own_headlines(region) else [*headlines[-1:], region]
-    # On a host of nothing but copies all text is fixed, which then says nothing.
-    template_visits = float("inf") if _is_fixed(region) else region.visits / 2
-    return sorted(block for term in chosen for block in _read(term, template_visits))
+    return sorted(block for term in chosen for block in _read(term, region.visits / 2))
+
+
+def _all_slots(term: Term) -> Term:
+    return term._replace(literal=None, parts=tuple(map(_all_slots, term.parts)))
 
 
 def _present(term: Term) -> list[Term]:
@@ -111,10 +116,18 @@ def _is_thread(term: Term) -> bool:
     ) and not _headlines(term)
 
 
+def _weight(term: Term) -> float:
+    """The characters outside links, of which those of the template count for little."""
+    if _is_fixed(term):
+        return (term.chars - term.link_chars) * _TEMPLATE_WEIGHT
+    if term.label == TEXT_LABEL:
+        return term.chars - term.link_chars
+    return sum(map(_weight, term.parts))
+
+
 def _appeal(term: Term, region: Term) -> tuple[float, int]:
     """How much the term's text per page counts, and how many signs of an article it has."""
-    weights = [(s.chars - s.link_chars) * (_TEMPLATE_WEIGHT ** _is_fixed(s)) for s in _slots(term)]
-    weight = 1 + sum(weights) / min(term.visits, region.visits)
+    weight = 1 + _weight(term) / min(term.visits, region.visits)
     if _is_thread(term) and not term.label.endswith(CONTENT_MARK):
         return weight / _HINT_FACTOR, 0
     signs = any(inner.label.endswith(CONTENT_MARK) for inner in term.walk())

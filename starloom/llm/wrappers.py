@@ -98,10 +98,11 @@ def read_page(html: str, numbered: bool = True) -> tuple[Term, list[str]]:
             term = Term(TEXT_LABEL, (), True, False, 1, len(value), linked, digest, blocks)
             texts.append(value)
         else:
-            label, parts = open_elements.pop()
-            term = _enclose(label, _fold(parts))
+            label, content = open_elements.pop()
+            term = _enclose(label, content, _fold(content))
         open_elements[-1][1].append(term)
-    return _enclose(PAGE_LABEL, _fold(open_elements[0][1])), texts
+    label, content = open_elements.pop()
+    return _enclose(label, content, _fold(content)), texts
 
 
 def generalise(a: Term, b: Term) -> Term:
@@ -139,14 +140,21 @@ def infer(pages: Iterable[Term]) -> Term | None:
     return wrapper
 
 
-def _enclose(label: str, parts: Sequence[Term], repeated: bool = False) -> Term:
+def _enclose(
+    label: str, content: Sequence[Term], parts: Sequence[Term], repeated: bool = False
+) -> Term:
+    """One occurrence of an element or group, whose ``parts`` generalise its ``content``."""
     chars = link_chars = literal = 0
-    for part in parts:
-        chars, link_chars = chars + part.chars, link_chars + part.link_chars
-        literal = None if literal is None or part.literal is None else literal + part.literal
+    for term in content:
+        chars, link_chars = chars + term.chars, link_chars + term.link_chars
+        literal = None if literal is None or term.literal is None else literal + term.literal
     return Term(label, tuple(parts), False, repeated, 1, chars, link_chars, literal, ())
 
 
+def _group(label: str, content: Sequence[Term]) -> Term:
+    return _enclose(label, content, _members(content), repeated=True)
+
+
 def _generalise_all(terms: Sequence[Term]) -> Term:
     if len(terms) == 1:
         return terms[0]
@@ -166,7 +174,7 @@ def _gather(terms: Sequence[Term], label: str, members: Collection[str]) -> list
     """Put each run of terms with one of the ``members`` labels into a repeated group."""
     gathered = []
     for is_member, run in groupby(terms, lambda term: term.label in members):
-        gathered += [_enclose(label, _members(list(run)), repeated=True)] if is_member else run
+        gathered += [_group(label, list(run))] if is_member else run
     return gathered
 
 
@@ -185,7 +193,7 @@ def _fold(terms: list[Term]) -> list[Term]:
 
 
 def _bounded(terms: list[Term], most: int) -> list[Term]:
-    return terms if len(terms) <= most else [_enclose("(any)", _members(terms), repeated=True)]
+    return terms if len(terms) <= most else [_group("(any)", terms)]
 
 
 def _inner_labels(term: Term) -> set[str]:

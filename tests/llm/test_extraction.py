@@ -37,7 +37,7 @@ LAYOUTS = {
     ),
     "meaningless names": (
         "<div class=k1>{menu}</div>{notice}<div class=k2><div class=k3><h1>{title}</h1>{body}"
-        "<div class=k4>{fixed}</div><ul class=k5>{menu}</ul></div>"
+        "<div class=k4><p>Note<p>{fixed}</div><ul class=k5>{menu}</ul></div>"
         "<div class=k6><h3>Your views</h3>{comments}</div></div><div class=k8>{advert}</div>",
         "<p>{}</p>",
         "<div class=k7><span>{}</span><p>{}</p></div>",
@@ -174,6 +174,7 @@ def test_a_host_may_mix_its_layouts():
 def test_telling_markup_needs_hardly_any_other_page(layout, count):
     pages = dict(site(layout, count))
     assert main_texts(pages) == list(pages.values())
+    assert main_texts([*pages] * 5) == [*pages.values()] * 5
 
 
 def test_a_page_that_lacks_the_article_of_its_template_has_no_text():
