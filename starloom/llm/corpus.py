@@ -50,7 +50,8 @@ def text_bytes() -> Column:
 
 def row_key() -> Column:
     """What findings are joined back on. It also tells apart texts with a null or shared id."""
-    return F.struct(doc_id(), F.xxhash64(text_bytes()).alias("digest")).alias("row_key")
+    # With the very type that it has once stored, a join can use a partitioning by this key.
+    return F.struct(doc_id(), F.xxhash64(text_bytes())).cast(ROW_KEY).alias("row_key")
 
 
 def free_name(df: DataFrame, name: str) -> str:

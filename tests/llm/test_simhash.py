@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from random import Random
 
 import numpy as np
@@ -12,7 +13,7 @@ from xxhash import xxh64_intdigest
 from starloom.llm.bit_slices import close_pairs
 from starloom.llm.queries import near_duplicates
 from starloom.llm.simhash import drop_near_duplicates, link_fingerprints, near_duplicate_groups
-from tests.compare import assert_rows
+from tests.compare import assert_rows, plan
 from tests.llm.samples import documents, odd_documents, prose, read_rows
 
 
@@ -87,12 +88,13 @@ def test_groups_of_edited_copies_and_odd_rows(spark):
     assert_rows(near_duplicate_groups(documents(spark, rows)), expected)
 
 
-def test_one_whole_row_of_each_group_stays(spark):
+def test_one_whole_row_of_each_group_stays_and_texts_are_shuffled_once(cluster_like):
     a, b, c = (prose(Random(seed), 60) for seed in range(3))
     rows = [(None, a), (7, a + "\n"), (3, a), (3, a), (3, b), (None, c), (9, None), (8, " ")]
-    docs = documents(spark, rows)
+    docs = documents(cluster_like, rows)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
+    assert len(re.findall(r"Exchange hashpartitioning\S*row_key_#", plan(kept))) == 1
     assert_rows(kept.select("doc_id", "text"), [(3, a), (3, b), (None, c), (8, " ")])
 
 
