@@ -55,7 +55,7 @@ def pack_examples(
     capacity: Capacity = Capacity(),
     loss_spans: str | None = None,
     end_id: int = 0,
-    pool_bytes: int = 12 * 2**20,
+    pool_bytes: int = 6 * 2**20,
 ) -> DataFrame:
     """Encode each ``text``, add ``end_id``, and place every token in exactly one sequence.
 
@@ -83,6 +83,7 @@ def pack_examples(
             sequences = list(fill_sequences(offsets, mask, capacity))
             yield _pieces(batch["doc_id"], ids, mask, offsets, sequences, next_id)
             next_id += len(sequences)
+            pa.default_memory_pool().release_unused()
 
     spans = [F.col(loss_spans).cast(SPANS).alias("spans")] if loss_spans else []
     rows = examples.select(doc_id(), whole_text(), *spans)
@@ -137,7 +138,8 @@ def fill_sequences(
                 break
             pool.take(best, stop)
             sequence.append((start, stop))
-            tokens, loss = tokens - (stop - start), loss - int(loss_before[stop] - loss_before[start])
+            tokens -= stop - start
+            loss -= int(loss_before[stop] - loss_before[start])
         yield sequence
 
 
