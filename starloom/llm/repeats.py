@@ -64,7 +64,7 @@ def remove_repeats(
     texts = docs.select(row_key(), text_bytes())
     spans = _repeated_spans(texts, min_bytes, bucket_suffixes)
     found = spans.groupBy("row_key").agg(
-        F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")
+        F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")
     )
     marked = texts.join(found, "row_key", "left").select("row_key.doc_id", "text", "spans")
     return marked.mapInArrow(_cut_out, _RESULTS)
