@@ -1,3 +1,3 @@
 """A sales data warehouse on Spark: raw extracts in, a checked star schema and reports out."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

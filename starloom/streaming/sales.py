@@ -39,7 +39,7 @@ from starloom.plans.silver import STORED_SCHEMAS
 from starloom.plans.star import FACT_COLUMNS
 from starloom.quality.rules import SALES_DATE_ORDER
 from starloom.sources.extracts import EVIDENCE, data_lines, parse_lines
-from starloom.sources.layers import Update, Warehouse
+from starloom.sources.layers import Update, Warehouse, side_table
 from starloom.sources.scratch import materialize, staged
 from starloom.streaming.replay import Replay
 from starloom.streaming.sinks import TableSink
@@ -48,7 +48,7 @@ DAILY_SALES = "daily_sales"
 DAILY_SCHEMA = "sls_order_dt DATE, line_count BIGINT, quantity BIGINT, sales_amount BIGINT"
 
 EXTRACT_SCORES = "extract_scores"
-EXTRACT_FINDINGS = "extract_findings"
+EXTRACT_FINDINGS = side_table(EXTRACT_SCORES, "findings")
 SCORE_SCHEMA = (
     "extracted_at TIMESTAMP_NTZ, line_count BIGINT, bad_due_dates BIGINT, bad_date_order BIGINT,"
     " bad_amounts BIGINT, unknown_products BIGINT, bad_lines BIGINT"
@@ -135,7 +135,7 @@ def start_daily_sales(
     )
 
     def apply(update: Update, days: DataFrame) -> None:
-        update.replace(DAILY_SALES, days)
+        update.overwrite(DAILY_SALES, days)
 
     sink = TableSink(warehouse.gold, DAILY_SALES, DAILY_SCHEMA)
     return sink.start(totals, apply, interval, output_mode="complete")
@@ -175,7 +175,7 @@ def start_quality_monitor(
         judged = lookup(cleansed, known, ["sls_prd_key"]).withColumns(faults)
         with staged(update.spark, judged.select(*cleansed.columns, *faults)) as lines:
             scores = lines.groupBy("extracted_at").agg(*counts).union(update.read(EXTRACT_SCORES))
-            update.replace(EXTRACT_SCORES, scores.groupBy("extracted_at").agg(*sums))
+            update.overwrite(EXTRACT_SCORES, scores.groupBy("extracted_at").agg(*sums))
             update.append(EXTRACT_FINDINGS, lines.where("bad_lines").drop("bad_lines"))
 
     return TableSink(warehouse.quality, EXTRACT_SCORES, SCORE_SCHEMA).start(delta, apply, interval)

@@ -96,6 +96,13 @@ def test_a_replay_notices_that_its_source_has_grown(spark, warehouse, tmp_path):
     assert values(replayed, "line_count") == [2]
 
 
+def test_a_restarted_monitor_keeps_each_finding_once(spark, warehouse, tmp_path):
+    source_dir = write_tables(tmp_path / "source", crm_sales_delta=[(NOON, *sale())])
+    for _ in range(2):
+        sales.stream_quality_monitor(spark, source_dir, warehouse.path, restart=True)
+    assert warehouse.quality.read(sales.EXTRACT_FINDINGS).count() == 1
+
+
 def test_a_late_line_joins_two_spells(spark, warehouse, tmp_path):
     inbox = Inbox(spark, tmp_path / "sales", BRONZE[SALES])
 
