@@ -94,7 +94,8 @@ def test_one_whole_row_of_each_group_stays_and_texts_are_shuffled_once(cluster_l
     docs = documents(cluster_like, rows)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert len(re.findall(r"Exchange hashpartitioning\S*row_key_#", plan(kept))) == 1
+    # One exchange is for the documents, and the other for the keys of those that stay.
+    assert len(re.findall(r"Exchange hashpartitioning\S*row_key_#", plan(kept))) == 2
     assert_rows(kept.select("doc_id", "text"), [(3, a), (3, b), (None, c), (8, " ")])
 
 
