@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.text import UNKNOWN
-from starloom.operators.joins import lookup
+from starloom.operators.joins import Measure, lookup, measure_rows
 from starloom.operators.ordering import number_rows
 from starloom.sources.scratch import materialize
 
@@ -21,17 +21,22 @@ class Link(NamedTuple):
     fact_column: str
     natural_key: str
     surrogate_key: str
+    measure: Measure = measure_rows
 
 
 def lookup_attributes(
-    df: DataFrame, table: DataFrame, on: Mapping[str, str], cols: Sequence[str]
+    df: DataFrame,
+    table: DataFrame,
+    on: Mapping[str, str],
+    cols: Sequence[str],
+    measure: Measure = measure_rows,
 ) -> DataFrame:
     """Append ``cols`` of the matching rows of ``table``; ``on`` maps columns of ``df`` to its.
 
     A row without a match stays, with nulls. A row with several matches is repeated for each.
     """
     keys = [F.col(theirs).alias(ours) for ours, theirs in on.items()]
-    return lookup(df, table.select(*keys, *cols), list(on)).select(*df.columns, *cols)
+    return lookup(df, table.select(*keys, *cols), list(on), measure).select(*df.columns, *cols)
 
 
 def integrate_sources(
@@ -72,7 +77,8 @@ def resolve_surrogate_keys(fact: DataFrame, links: Iterable[Link]) -> DataFrame:
     for link in links:
         in_place = [link.surrogate_key if col == link.fact_column else col for col in fact.columns]
         on = {link.fact_column: link.natural_key}
-        fact = lookup_attributes(fact, link.dimension, on, [link.surrogate_key]).select(*in_place)
+        keyed = lookup_attributes(fact, link.dimension, on, [link.surrogate_key], link.measure)
+        fact = keyed.select(*in_place)
     return fact
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +17,9 @@ BROADCAST_BYTES = 128 * 2**20
 ROWS_PER_TASK = 1_000_000
 KEY_BUCKETS = 1024
 
+# Says of a table and its key columns what ``measure_rows`` does.
+Measure = Callable[[DataFrame, Sequence[str]], tuple[int, bool]]
+
 
 def spread_join(
     left: DataFrame,
@@ -67,7 +70,7 @@ def _row_bytes(df: DataFrame) -> Column:
     return F.expr(" + ".join(["16L", *map(_cell_bytes, df.schema)]))
 
 
-def _measure(df: DataFrame, keys: Sequence[str]) -> tuple[int, bool]:
+def measure_rows(df: DataFrame, keys: Sequence[str]) -> tuple[int, bool]:
     """The bytes that the rows take in memory, and whether one key has too many for a task.
 
     Keys are counted by hash bucket, so this takes one scan and shuffles only those counts.
@@ -119,7 +122,9 @@ def not_among(batch: DataFrame, known: DataFrame) -> DataFrame:
     return spread_join(batch, found, known.columns, "left_anti", nulls_equal=True)
 
 
-def lookup(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+def lookup(
+    left: DataFrame, right: DataFrame, on: Sequence[str], measure: Measure = measure_rows
+) -> DataFrame:
     """Left join on like-named columns, carried out in the way that suits the size of ``right``.
 
     Unless Spark already knows it to be small, ``right`` is measured. Up to ``BROADCAST_BYTES``
@@ -136,7 +141,7 @@ def lookup(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
         # With no columns to add, the join has an effect only through the keys that repeat.
         repeated = right.groupBy(*on).agg(F.count("*").alias("_rows")).where("_rows > 1")
         right = materialize(spread_join(right, repeated, on, "left_semi"), "repeats")
-    size, has_hot_key = _measure(right, on)
+    size, has_hot_key = measure(right, on)
     if threshold >= 0 and size <= BROADCAST_BYTES:
         return left.join(F.broadcast(right), on, "left")
     if not has_hot_key:

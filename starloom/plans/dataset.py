@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import datetime
 from functools import cached_property, partial
 
@@ -56,11 +56,18 @@ class Dataset:
 
     def cleansed(self, table: str) -> DataFrame:
         """The business columns of a cleansed table."""
+        if table in self._derived:
+            return self._derived[table]
         if table in self.silver:
             return self.silver.read(table).select(*column_names(SILVER[table]))
-        if table not in self._derived:
-            self._derived[table] = cleanse_table(table, self.raw(table), self.as_of)
-        return self._derived[table]
+        return self._derived.setdefault(table, cleanse_table(table, self.raw(table), self.as_of))
+
+    def with_cleansed(self, table: str, rows: DataFrame) -> Dataset:
+        """The same dataset, with other rows in one cleansed table."""
+        changed = replace(self)
+        changed._raw.update(self._raw)
+        changed._derived.update(self._derived | {table: rows})
+        return changed
 
     def pin_cleansed(self) -> None:
         """Settle what the cleansed tables hold, for several steps that read them side by side.

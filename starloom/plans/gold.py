@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
 
@@ -12,6 +13,7 @@ from starloom.functions.measures import total
 from starloom.operators.conform import conform_schema
 from starloom.operators.dimensions import Link, project_business_names, resolve_surrogate_keys
 from starloom.operators.frames import labelled, stack
+from starloom.operators.joins import measure_rows
 from starloom.plans.dataset import Dataset
 from starloom.plans.descriptions import PURPOSES, described_schema
 from starloom.plans.loads import LoadRun
@@ -19,6 +21,7 @@ from starloom.plans.schemas import FACT_SALES, GOLD, SALES
 from starloom.plans.star import CUSTOMER, DIMENSIONS, PRODUCT, SALES_NAMES, Dimension, Tables
 from starloom.session import run_together
 from starloom.sources.layers import Snapshot, Update, Warehouse
+from starloom.sources.scratch import scratch_scope
 
 STORED_FACT_SCHEMA = (
     f"{described_schema(FACT_SALES)},"
@@ -31,13 +34,17 @@ _STAR_SUMMARY = (
 )
 
 
-def key_sales(sales: DataFrame, read: Tables) -> DataFrame:
-    """Fact rows for cleansed lines, with the keys of the dimensions that ``read`` supplies."""
-    links = [
-        Link(read(each.table), each.natural_key, each.natural_key, each.surrogate_key)
-        for each in DIMENSIONS
-    ]
-    return resolve_surrogate_keys(project_business_names(sales, SALES_NAMES), links)
+def _link_to(gold: Snapshot, dimension: Dimension) -> Link:
+    """The way to a stored dimension. Its size is noted in the layer until its rows change."""
+    table, natural_key = dimension.table, dimension.natural_key
+    note, revision = f"key_size:{table}", gold.revision(table)
+
+    def measure(keys: DataFrame, on: Sequence[str]) -> tuple[int, bool]:
+        if revision not in gold.notes.get(note, {}):
+            gold.notes[note] = {revision: measure_rows(keys, on)}
+        return tuple(gold.notes[note][revision])
+
+    return Link(gold.read(table), natural_key, natural_key, dimension.surrogate_key, measure)
 
 
 def create_fact(update: Update) -> None:
@@ -47,7 +54,9 @@ def create_fact(update: Update) -> None:
 
 def fact_rows(gold: Snapshot, sales: DataFrame) -> DataFrame:
     """Cleansed lines as the fact stores them, with the keys of the dimensions beside it."""
-    return key_sales(sales, gold.read).withColumn("order_year", F.year("order_date"))
+    links = [_link_to(gold, dimension) for dimension in DIMENSIONS]
+    keyed = resolve_surrogate_keys(project_business_names(sales, SALES_NAMES), links)
+    return keyed.withColumn("order_year", F.year("order_date"))
 
 
 def append_facts(update: Update, sales: DataFrame) -> None:
@@ -59,7 +68,9 @@ def store_dimension(update: Update, dimension: Dimension, cleansed: Tables) -> N
     """Declare a dimension anew and fill it, with fresh keys."""
     table = dimension.table
     update.create(table, described_schema(table), purpose=PURPOSES[table])
-    update.append(table, dimension.build(cleansed))
+    members = dimension.members(cleansed)
+    with scratch_scope(update.spark):
+        update.append(table, dimension.keyed(members))
 
 
 def build_gold(warehouse: Warehouse, cleansed: Tables, as_of: datetime) -> None:

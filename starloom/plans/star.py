@@ -126,9 +126,9 @@ class Dimension:
         """Those of the wanted columns that this dimension holds."""
         return [col for col in column_names(GOLD[self.table]) if col in wanted]
 
-    def build(self, cleansed: Tables) -> DataFrame:
+    def keyed(self, members: DataFrame) -> DataFrame:
         """The members with their keys, computed now."""
-        return assign_surrogate_key(self.members(cleansed), self.surrogate_key, self.key_order)
+        return assign_surrogate_key(members, self.surrogate_key, self.key_order)
 
 
 PRODUCT = Dimension(
@@ -258,7 +258,7 @@ class DerivedStar(Star):
 
     def dimension(self, dimension: Dimension) -> DataFrame:
         if dimension not in self._keyed:
-            self._keyed[dimension] = dimension.build(self._cleansed)
+            self._keyed[dimension] = dimension.keyed(self.members(dimension))
         return self._keyed[dimension]
 
     def members(self, dimension: Dimension) -> DataFrame:

@@ -18,6 +18,7 @@ from starloom.plans.star import DIMENSIONS, FACT_COLUMNS, SALES_NAMES, Dimension
 from starloom.session import run_together
 from starloom.sources.catalog import create_view, register_layer
 from starloom.sources.layers import Update, Warehouse
+from starloom.sources.scratch import scratch_scope
 
 _VIEWS = "views"
 
@@ -48,7 +49,9 @@ def _issue_stale_keys(update: Update, warehouse: Warehouse) -> None:
     def issue(dimension: Dimension) -> None:
         note, sources = f"sources:{dimension.table}", list(map(silver.revision, dimension.sources))
         if update.notes.get(note) != sources:
-            update.replace(dimension.table, dimension.build(cleansed))
+            members = dimension.members(cleansed)
+            with scratch_scope(update.spark):
+                update.replace(dimension.table, dimension.keyed(members))
             update.notes[note] = sources
 
     run_together(warehouse.spark, [partial(issue, dimension) for dimension in DIMENSIONS])

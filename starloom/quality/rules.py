@@ -7,7 +7,9 @@ from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from starloom.functions.amounts import breaks_amount_rule
 from starloom.operators import quality
 from starloom.plans.cleansing import SALES_FIGURES
 from starloom.plans.dataset import Dataset
@@ -77,6 +79,12 @@ def _implausible_birthdates(data: Dataset) -> DataFrame:
     return quality.check_date_range(demographics, "bdate", EARLIEST_BIRTHDATE, data.as_of.date())
 
 
+def suspect_sales(data: Dataset) -> DataFrame:
+    """The cleansed lines that break any of the ``SALES_LINE_CHECKS``, found in one scan."""
+    has_bad_amount = breaks_amount_rule(*map(F.col, SALES_FIGURES))
+    return data.cleansed(SALES).where(quality.is_out_of_order(SALES_DATE_ORDER) | has_bad_amount)
+
+
 def _unique_key(dimension: Dimension) -> Check:
     def repeated_keys(star: Mapping[str, DataFrame]) -> DataFrame:
         return quality.check_unique(star[dimension.table], [dimension.surrogate_key])
@@ -96,6 +104,7 @@ SALES_SEQUENCE = _on_cleansed("date_order", SALES, quality.check_date_order, SAL
 AMOUNTS = _on_cleansed("amounts", SALES, quality.check_amounts, *SALES_FIGURES)
 BIRTHDATES = Check("date_range", DEMOGRAPHICS, _implausible_birthdates)
 
+SALES_LINE_CHECKS = (SALES_SEQUENCE, AMOUNTS)
 SILVER_CHECKS = (
     *(
         _on_cleansed("primary_key", table, quality.check_primary_key, [key])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
 
@@ -10,10 +11,17 @@ from pyspark.sql import functions as F
 
 from starloom.operators.frames import constant_rows
 from starloom.plans.dataset import Dataset
-from starloom.plans.schemas import FACT_SALES
-from starloom.quality.rules import GOLD_CHECKS, SILVER_CHECKS, Check
+from starloom.plans.schemas import FACT_SALES, SALES
+from starloom.quality.rules import (
+    GOLD_CHECKS,
+    SALES_LINE_CHECKS,
+    SILVER_CHECKS,
+    Check,
+    suspect_sales,
+)
 from starloom.session import run_together
 from starloom.sources.layers import Update, Warehouse
+from starloom.sources.scratch import staged
 
 SILVER_VERDICTS = "silver_checks"
 GOLD_VERDICTS = "gold_checks"
@@ -36,9 +44,20 @@ def _run_check(update: Update, subject: Dataset | dict[str, DataFrame], check: C
 
 def check_silver(update: Update, data: Dataset) -> None:
     """Store what each check of the cleansed layer finds, and a table of their verdicts."""
+
+    def run(subject: Dataset, checks: Sequence[Check]) -> dict[Check, Verdict]:
+        runs = [partial(_run_check, update, subject, check) for check in checks]
+        return dict(zip(checks, run_together(data.spark, runs)))
+
+    def run_on_suspect_sales() -> dict[Check, Verdict]:
+        with staged(data.spark, suspect_sales(data)) as lines:
+            return run(data.with_cleansed(SALES, lines), SALES_LINE_CHECKS)
+
     data.pin_cleansed()
-    runs = [partial(_run_check, update, data, check) for check in SILVER_CHECKS]
-    verdicts = run_together(data.spark, runs)
+    others = [check for check in SILVER_CHECKS if check not in SALES_LINE_CHECKS]
+    tasks = [run_on_suspect_sales, partial(run, data, others)]
+    of_lines, of_others = run_together(data.spark, tasks)
+    verdicts = [(of_lines | of_others)[check] for check in SILVER_CHECKS]
     update.replace(SILVER_VERDICTS, constant_rows(data.spark, verdicts, VERDICT_SCHEMA))
 
 

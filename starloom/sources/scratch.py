@@ -6,6 +6,7 @@ import re
 import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
 
@@ -16,6 +17,7 @@ from starloom.sources.files import Folder
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _application_folders: dict[tuple[str, str], str] = {}
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 @cache
@@ -43,8 +45,19 @@ def _application_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path below the shared folder that lasts until the application ends."""
-    return f"{_application_folder(spark)}/{label}-{uuid4().hex}"
+    """An unused path in the shared folder. It lasts as long as its scope, or the application."""
+    return f"{_scope.get() or _application_folder(spark)}/{label}-{uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Give back the disk of all that is materialized in a block, which stores its own result."""
+    with Folder(spark, _application_folder(spark)).temporary("scope") as path:
+        token = _scope.set(path)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
 
 
 def materialize(df: DataFrame, label: str, spark: SparkSession | None = None) -> DataFrame:
