@@ -41,7 +41,7 @@ def find_contamination(
 
     ``benchmark`` has an ``item_id`` and a ``text``. An item contaminates a document if tiles of at
     least ``min_match`` words, in any order, cover ``min_coverage`` of the item's words. Words are
-    runs of letters and digits, compared in lower case by 64-bit hashes. ``item_id``, ``coverage``
+    those of ``WordSplitter``, compared in lower case by 64-bit hashes. ``item_id``, ``coverage``
     and ``tiles``, as spans of code points in the document, describe the item that is covered most;
     the smallest id wins a tie. A clean document has null, 0 and no tiles.
 
@@ -92,9 +92,12 @@ def _overlaps(
     shared = spread_join(seen, _telling_seeds(items, min_match, min_coverage), ["seed"])
     patterns = items.selectExpr("item", "words AS pattern")
     pairs = spread_join(shared.select("row_key", "item").distinct(), patterns, ["item"])
-    pairs = spread_join(pairs, suspects.drop("seeds").distinct(), ["row_key"])
-    pairs = pairs.where(F.size("words") / F.size("pattern") >= min_coverage)
-    tiled = pairs.mapInArrow(partial(_tile_pairs, min_match=min_match), _OVERLAPS)
+    # An excerpt travels once, ahead of its items. A join would copy it for each of them, and a
+    # page may hold a whole benchmark.
+    pairs = pairs.select("row_key", F.col("item.doc_id").alias("item_id"), "pattern")
+    queue = suspects.drop("seeds").unionByName(pairs, allowMissingColumns=True)
+    in_order = queue.repartition("row_key").sortWithinPartitions("row_key", F.isnotnull("pattern"))
+    tiled = in_order.mapInArrow(partial(_tile_pairs, min_match=min_match), _OVERLAPS)
     return excerpts, tiled.where(F.col("coverage") >= min_coverage)
 
 
@@ -162,9 +165,7 @@ def _cut_excerpts(batches: Batches, size: int, bloom: np.ndarray) -> Batches:
         hits = _passing(seeds, bloom)
         words_left = words.word_offsets[_texts_of(words, hits) + 1] - hits
         hits, words_left = hits[words_left >= size], words_left[words_left >= size]
-        # The word after a seed is kept too. It ends any match, so that none bridges a gap.
-        kept = np.unique(ranges(hits, np.minimum(size + 1, words_left)))
-        is_gap = ~np.isin(kept, ranges(hits, np.full(len(hits), size)))
+        kept, is_gap = _covered(hits, words_left, size)
         offsets = np.searchsorted(kept, words.word_offsets)
         origin = words.char_offsets[_texts_of(words, kept)]
         columns = {
@@ -181,20 +182,54 @@ def _texts_of(words: Words, places: np.ndarray) -> np.ndarray:
     return np.searchsorted(words.word_offsets, places, "right") - 1
 
 
+def _covered(hits: np.ndarray, words_left: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The places of the words in the seeds at ``hits``, and which of these places are gaps.
+
+    The word after a run of seeds is kept as a gap. It ends any match, so that none bridges it.
+    """
+    kept = np.unique(ranges(hits, np.minimum(size + 1, words_left)))
+    return kept, kept - hits[np.searchsorted(hits, kept, "right") - 1] == size
+
+
+class _Excerpt:
+    """A document's excerpt, indexed so that tiling an item reads only the words they share."""
+
+    def __init__(self, columns: list[np.ndarray], min_match: int, hasher: KarpRabin):
+        words, self._starts, self._ends = columns
+        self._words, self._size, self._hasher = words.view(np.uint64), min_match, hasher
+        seeds = hasher.sliding(self._words, min_match)
+        self._places = np.argsort(seeds)
+        self._seeds = seeds[self._places]
+
+    def tile(self, pattern: np.ndarray) -> tuple[float, list[tuple[int, int]]]:
+        """The share of an item's words that tiles cover, and their spans in the document."""
+        seeds = np.unique(self._hasher.sliding(pattern, self._size))
+        first, stop = (np.searchsorted(self._seeds, seeds, side) for side in ("left", "right"))
+        hits = np.sort(self._places[ranges(first, stop - first)])
+        kept, is_gap = _covered(hits, len(self._words) - hits, self._size)
+        shared = np.where(is_gap, 0, self._words[kept])
+        tiles = greedy_tiles(pattern, shared, self._size, self._hasher)
+        starts, ends = self._starts[kept], self._ends[kept]
+        spans = sorted((starts[at], ends[at + length - 1]) for _, at, length in tiles)
+        return sum(length for *_, length in tiles) / len(pattern), spans
+
+
 def _tile_pairs(batches: Batches, min_match: int) -> Batches:
-    hasher = KarpRabin()
+    """Tile each ``pattern`` against the last excerpt before it, which has a null one."""
+    hasher, excerpt = KarpRabin(), None
     span_lists = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
     for batch in batches:
-        coverages, spans = [], []
-        for pair in zip(*(batch[name] for name in ("pattern", "words", "starts", "ends"))):
-            pattern, words, starts, ends = (cell.values.to_numpy() for cell in pair)
-            tiles = greedy_tiles(pattern.view(np.uint64), words.view(np.uint64), min_match, hasher)
-            coverages.append(sum(length for *_, length in tiles) / len(pattern))
-            spans.append(sorted((starts[at], ends[at + length - 1]) for _, at, length in tiles))
+        results = []
+        for pattern, *cells in zip(*batch.select(["pattern", "words", "starts", "ends"]).columns):
+            if pattern.is_valid:
+                results.append(excerpt.tile(pattern.values.to_numpy().view(np.uint64)))
+            else:
+                excerpt = _Excerpt([cell.values.to_numpy() for cell in cells], min_match, hasher)
+        pairs = batch.select(["row_key", "item_id"]).filter(batch["pattern"].is_valid())
         columns = {
-            "row_key": batch["row_key"],
-            "item_id": batch["item"].field(0),
-            "coverage": pa.array(coverages, pa.float64()),
-            "tiles": pa.array(spans, span_lists),
+            "row_key": pairs["row_key"],
+            "item_id": pairs["item_id"],
+            "coverage": pa.array([coverage for coverage, _ in results], pa.float64()),
+            "tiles": pa.array([spans for _, spans in results], span_lists),
         }
         yield pa.record_batch(columns)
