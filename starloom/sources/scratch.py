@@ -44,9 +44,13 @@ def _application_folder(spark: SparkSession) -> str:
     return _application_folders[owner]
 
 
+def _current_folder(spark: SparkSession) -> str:
+    return _scope.get() or _application_folder(spark)
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder. It lasts as long as its scope, or the application."""
-    return f"{_scope.get() or _application_folder(spark)}/{label}-{uuid4().hex}"
+    return f"{_current_folder(spark)}/{label}-{uuid4().hex}"
 
 
 @contextmanager
@@ -76,7 +80,7 @@ def iteration_store(spark: SparkSession, label: str) -> Callable[[DataFrame], Da
 
     The disk that earlier steps took is given back, however many steps there are.
     """
-    folders = Folder(spark, _application_folder(spark)).successive(label)
+    folders = Folder(spark, _current_folder(spark)).successive(label)
 
     def store(df: DataFrame) -> DataFrame:
         path = f"{next(folders)}/rows"
