@@ -12,6 +12,10 @@ import pyarrow.compute as pc
 from starloom.llm.arrays import KarpRabin, bytes_of, offsets_of
 
 _WORDS_AT_ONCE = 16_384
+# The first and last code points of the Unicode blocks of Han ideographs.
+_IDEOGRAPHS = ((0x3400, 0x9FFF), (0xF900, 0xFAFF), (0x20000, 0x3FFFF))
+# Two neighbouring characters are in one word only if both are of the kind that joins.
+_SEPARATES, _STANDS_ALONE, _JOINS = range(3)
 
 
 class Words(NamedTuple):
@@ -36,18 +40,23 @@ def code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 class WordSplitter:
-    """Finds the runs of letters and digits, in any script."""
+    """Finds the runs of letters and digits. Each ideograph is a word, as no spaces part them."""
 
     def __init__(self) -> None:
-        self._is_in_word = np.char.isalnum(all_characters())
+        kinds = np.where(np.char.isalnum(all_characters()), _JOINS, _SEPARATES).astype(np.uint8)
+        for first, last in _IDEOGRAPHS:
+            block = kinds[first : last + 1]
+            block[block == _JOINS] = _STANDS_ALONE
+        self._kinds = kinds
         self._hasher = KarpRabin()
 
     def split(self, texts: pa.Array) -> Words:
         """The lower-cased words of texts without nulls."""
         codes, char_offsets = code_points(pc.utf8_lower(texts))
-        in_word = self._is_in_word[codes]
+        kinds = self._kinds[codes]
+        in_word, joins = kinds != _SEPARATES, kinds == _JOINS
         goes_on = np.zeros(len(codes) + 1, bool)
-        goes_on[1:-1] = in_word[1:] & in_word[:-1]
+        goes_on[1:-1] = joins[1:] & joins[:-1]
         goes_on[char_offsets] = False
         starts = np.flatnonzero(in_word & ~goes_on[:-1])
         ends = np.flatnonzero(in_word & ~goes_on[1:]) + 1

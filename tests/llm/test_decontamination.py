@@ -82,6 +82,26 @@ def test_reordered_passages_are_found_and_odd_rows_are_clean(spark):
     assert_rows(kept.select("doc_id", "text"), clean)
 
 
+def test_a_page_may_hold_a_whole_benchmark(spark):
+    dice = Random(9)
+    items = [(item, prose(dice, 40)) for item in range(5000)]
+    page = "\n".join(text for _, text in items)
+    docs = documents(spark, [(1, page), (1, page), (2, items[7][1])])
+    found = find_contamination(docs, frame(spark, "benchmark", items))
+    assert_rows(found.select("doc_id", "n_items", "item_id"), [(1, 5000, 0)] * 2 + [(2, 1, 7)])
+
+
+def test_chinese_and_japanese_items_are_found_without_spaces(spark):
+    # The questions are made up for the test.
+    story, question = "小明有12个苹果他给了妹妹五个", "请问他现在还剩下几个苹果"
+    japanese = "りんごが三つあります全部でいくらですか"
+    benchmark = frame(spark, "benchmark", [(1, f"{story}，{question}？"), (2, japanese)])
+    texts = [f"作业{question}因为{story}答案", f"問題{japanese}答え", "妹妹现在有几个苹果请问小明"]
+    found = find_contamination(documents(spark, enumerate(texts)), benchmark).collect()
+    tiles = {row.doc_id: [texts[row.doc_id][slice(*tile)] for tile in row.tiles] for row in found}
+    assert tiles == {0: [question, story], 1: [japanese], 2: []}
+
+
 def test_the_query_flags_the_sample_documents_that_quote_an_item(spark, corpus_dir):
     def folded(text):
         return " ".join(re.findall(r"\w+", text.lower()))
