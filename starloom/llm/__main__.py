@@ -4,11 +4,17 @@ from __future__ import annotations
 
 import argparse
 from collections.abc import Sequence
+from inspect import signature
 
 from starloom.jobs import purpose
 from starloom.llm.queries import JOBS
 from starloom.session import build_session
 
+OPTIONS = {
+    "tokenizer": "a byte-level BPE file, for the jobs that encode",
+    "reviewed": "a Parquet table of labelled findings, for secret_findings",
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Write the result of the named job as Parquet."""
@@ -21,8 +27,13 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser.add_argument("job", choices=jobs, metavar="job", help="one of those listed below")
     parser.add_argument("source", help="a folder of NAME.parquet tables")
     parser.add_argument("output", help="a new Parquet folder for the result")
+    for name, meaning in OPTIONS.items():
+        parser.add_argument(f"--{name}", metavar="PATH", help=meaning)
     args = parser.parse_args(argv)
-    jobs[args.job](build_session(), args.source).write.parquet(args.output)
+    options = {name: value for name in OPTIONS if (value := getattr(args, name))}
+    if unknown := options.keys() - signature(jobs[args.job]).parameters.keys():
+        parser.error(f"{args.job} does not take --{min(unknown)}")
+    jobs[args.job](build_session(), args.source, **options).write.parquet(args.output)
 
 
 if __name__ == "__main__":

@@ -42,15 +42,20 @@ def rate_documents(docs: DataFrame, labels: DataFrame, keep: list[str]) -> DataF
     return score_quality(described, train_quality_model(described, known, list(metadata)), keep)
 
 
-def scan_documents(docs: DataFrame) -> DataFrame:
-    """Scan for secrets with a forest fitted to the starter findings; ``source`` is the path."""
-    forest = train_secret_forest(starter_findings(docs.sparkSession))
-    return scan_secrets(docs, forest, F.col("source"))
+def scan_documents(docs: DataFrame, reviewed: str | None = None) -> DataFrame:
+    """Scan for secrets, taking ``source`` for the path.
+
+    The forest learns from the starter findings and from any in the Parquet table ``reviewed``.
+    """
+    findings = starter_findings(docs.sparkSession)
+    if reviewed:
+        findings = findings.union(docs.sparkSession.read.parquet(reviewed).select(findings.columns))
+    return scan_secrets(docs, train_secret_forest(findings), F.col("source"))
 
 
-def secret_findings(spark: SparkSession, source_dir: str) -> DataFrame:
+def secret_findings(spark: SparkSession, source_dir: str, reviewed: str | None = None) -> DataFrame:
     """Each document's candidates for credentials, their verdicts, and its redacted text."""
-    return scan_documents(read_table(spark, source_dir, "documents")).selectExpr(
+    return scan_documents(read_table(spark, source_dir, "documents"), reviewed).selectExpr(
         "doc_id",
         "bigint(size(findings)) AS n_candidates",
         "bigint(size(filter(findings, finding -> finding.is_secret))) AS n_secrets",

@@ -11,9 +11,13 @@ from starloom.llm.expressions import let
 # Characters on each side of a candidate that count as its neighbourhood.
 CONTEXT_CHARS = 40
 
+_KEY_HEADER = "-----BEGIN [A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
+
 CANDIDATE = "|".join(
     [
-        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[\s\S]{0,16384}?-----END [A-Z ]{0,30}-----",
+        # A private key of any length, and one that is cut off before its last line.
+        _KEY_HEADER + r"(?:[^-]++|-(?!----))*+-----END [A-Z ]{0,30}-----",
+        _KEY_HEADER + r"(?:(?:\s|\\[rn])*+[A-Za-z0-9+/=]{16,}+)++",
         # A value that is assigned in quotes, the password of a URL, or the value of a variable.
         r"""(?<=["':=])(?:(?<=[=:] ?["'])[^\s"']{8,}+(?=["'])"""
         r"""|(?<=:)[^\s:/@"']{6,}+(?=@)|(?<==)[^\s"'&;,=]{8,}+={0,2})""",

@@ -7,10 +7,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from starloom.llm.__main__ import main
 from starloom.llm.secret_examples import starter_findings
 from starloom.llm.secret_scan import REDACTION, scan_secrets, train_secret_forest
 from tests.compare import assert_rows, plan
-from tests.llm.samples import documents, odd_documents
+from tests.llm.samples import documents, odd_documents, write_corpus
 
 # Made up for the test, like every value below.
 HEX, NOISE = "3fa9c1d07be24658a0c9e1f7b3d5264890acbe17", "q7ZtX2mK9vLp4RwB8nYc3HdJ6sFg1TaE5uVo"
@@ -24,6 +25,10 @@ SECRETS = [
     ("db_password: '{}'", "Winter2291!"),
     ("postgres://admin:{}@db.invalid/shop", "x8Kq2LmZ7p"),
     ("{}\n", f"-----BEGIN RSA PRIVATE KEY-----\n{NOISE * 9}\n-----END RSA PRIVATE KEY-----"),
+    ("{}\n", f"-----BEGIN PRIVATE KEY-----\n{NOISE * 900}\n-----END PRIVATE KEY-----"),
+    ("{}\nand the rest is lost", f"-----BEGIN EC PRIVATE KEY-----\n{NOISE}\n{NOISE[::-1]}"),
+    ('"pem": "{}...', f"-----BEGIN PRIVATE KEY-----\\n{NOISE}\\n{NOISE[::-1]}"),
+    ("{}", f"-----BEGIN PGP PRIVATE KEY BLOCK-----\n{NOISE}\n-----END PGP PRIVATE KEY BLOCK-----"),
 ]
 HARMLESS = [
     f"fixed in commit {HEX} last week",
@@ -86,6 +91,30 @@ def test_own_labels_overrule_however_few_they_are(spark, labels, verdict):
     assert_rows(found.selectExpr("findings[0].is_secret"), [(verdict,)])
 
 
+def test_reviewed_findings_teach_the_job_a_new_kind_of_false_alarm(spark, forest, tmp_path):
+    harmless, secret = "log in with hf_" + NOISE, f'token = "{HEX}"'
+    rows = [(1, harmless, None, "fixtures/login.txt"), (2, secret, None, "deploy/.env")]
+    assert all(row.findings[0].is_secret for row in scan(spark, forest, rows).collect())
+    reviewed, output = str(tmp_path / "reviewed"), str(tmp_path / "scanned")
+    spark.range(1500).selectExpr(
+        "false AS is_secret",
+        "concat('hf_', left(translate(base64(unhex(sha2(string(id), 256))), '+/', 'aB'), 36))"
+        " AS candidate",
+        "'fixtures/login.txt' AS path",
+        "'log in with ' AS before",
+        "'' AS after",
+    ).write.parquet(reviewed)
+    source = write_corpus(tmp_path, documents=rows)
+    main(["secret_findings", source, output, "--reviewed", reviewed])
+    assert_rows(spark.read.parquet(output).select("doc_id", "n_secrets"), [(1, 0), (2, 1)])
+
+
+def test_many_headers_without_a_key_are_left_alone(spark, forest):
+    text = "-----BEGIN PRIVATE KEY----- is how one starts. " * 20_000 + "a - b " * 200_000
+    (row,) = scan(spark, forest, [(1, text)]).collect()
+    assert row.redacted == text
+
+
 def test_the_sample_corpus_is_redacted_in_one_native_pass(spark, forest, corpus_dir):
     docs = spark.read.parquet(f"{corpus_dir}/documents.parquet")
     scanned = scan_secrets(docs, forest, F.col("source"))
