@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm.bpe import Vocabulary
-from starloom.llm.corpus import read_table, stored
+from starloom.llm.corpus import freeing_shuffles, read_table
 from starloom.llm.decontamination import drop_contaminated
 from starloom.llm.packing import pack_examples
 from starloom.llm.queries import DOCUMENT_SEQUENCES, MIN_QUALITY, rate_documents, scan_documents
 from starloom.llm.simhash import drop_near_duplicates
+from starloom.sources.scratch import iteration_store, scratch_scope
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -60,8 +61,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet and read again."""
-    docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
+    """Apply the stages to ``documents``. Each result is written as Parquet and read again.
+
+    Stages give back their disk, so the shared folder never holds over two copies of the corpus.
+    """
+    docs, store = read_table(spark, sf_dir, "documents"), iteration_store(spark, "stage")
+    for _, stage in STAGES:
+        with scratch_scope(spark):
+            result = stage(spark, docs, sf_dir)
+            with freeing_shuffles(spark):
+                docs = store(result)
     return docs

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,12 +65,18 @@ def free_name(df: DataFrame, name: str) -> str:
     return name
 
 
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have each query in a block give back the disk that its shuffles took as soon as it ends."""
+    before = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` to the shared folder, and give back the disk that its shuffles took."""
-    settings = df.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLES)
-    settings.set(_FREE_SHUFFLES, "true")
-    try:
+    with freeing_shuffles(df.sparkSession):
         return materialize(df, label)
-    finally:
-        settings.set(_FREE_SHUFFLES, before)

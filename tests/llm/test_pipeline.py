@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pathlib import Path
 from random import Random
 
 import numpy as np
@@ -11,6 +12,7 @@ import corpus_pipeline
 from starloom.llm.__main__ import main
 from starloom.llm.corpus import stored
 from starloom.llm.queries import JOBS
+from starloom.sources.scratch import shared_folder
 from tests.compare import values
 from tests.llm.samples import documents, odd_documents, prose, read_rows, write_corpus
 
@@ -38,12 +40,14 @@ def test_each_stage_removes_what_was_planted_for_it(spark, vocabulary, tmp_path)
         labels=[(doc, int(doc in clean)) for doc in clean | junk if doc % 2],
         benchmark=[(1, item)],
     )
-    texts = {}
+    scratch = Path(shared_folder(spark))
+    texts, earlier_tables = {}, set(scratch.rglob("_SUCCESS"))
     for piece in sorted(corpus_pipeline.run(spark, source).collect()):
         data = b"".join(vocabulary.tokens[token] for token in np.frombuffer(piece.ids, "<u4"))
         texts[piece.doc_id] = texts.get(piece.doc_id, b"") + data
     expected = clean | {303: setting.format("[SECRET]")}
     assert texts == {doc: text.encode() + vocabulary.tokens[0] for doc, text in expected.items()}
+    assert len(set(scratch.rglob("_SUCCESS")) - earlier_tables) == 2
 
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES[:-1])
