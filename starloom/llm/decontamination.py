@@ -198,14 +198,12 @@ class _Excerpt:
         words, self._starts, self._ends = columns
         self._words, self._size, self._hasher = words.view(np.uint64), min_match, hasher
         seeds = hasher.sliding(self._words, min_match)
-        self._places = np.argsort(seeds)
+        self._places = np.argsort(seeds, kind="stable")
         self._seeds = seeds[self._places]
 
     def tile(self, pattern: np.ndarray) -> tuple[float, list[tuple[int, int]]]:
         """The share of an item's words that tiles cover, and their spans in the document."""
-        seeds = np.unique(self._hasher.sliding(pattern, self._size))
-        first, stop = (np.searchsorted(self._seeds, seeds, side) for side in ("left", "right"))
-        hits = np.sort(self._places[ranges(first, stop - first)])
+        hits = self._hits(pattern)
         kept, is_gap = _covered(hits, len(self._words) - hits, self._size)
         shared = np.where(is_gap, 0, self._words[kept])
         tiles = greedy_tiles(pattern, shared, self._size, self._hasher)
@@ -213,6 +211,18 @@ class _Excerpt:
         spans = sorted((starts[at], ends[at + length - 1]) for _, at, length in tiles)
         return sum(length for *_, length in tiles) / len(pattern), spans
 
+    def _hits(self, pattern: np.ndarray) -> np.ndarray:
+        """The places of those seeds of an item that its tiles may lie on, ascending."""
+        seeds = self._hasher.sliding(pattern, self._size)
+        first, stop = (np.searchsorted(self._seeds, seeds, side) for side in ("left", "right"))
+        rarest = np.argmin(stop - first)
+        for start in self._places[first[rarest] : stop[rarest]] - rarest:
+            if start >= 0 and np.array_equal(self._words[start : start + len(pattern)], pattern):
+                # No match is longer, however often the item's stock phrases occur elsewhere.
+                return start + np.arange(len(seeds))
+        _, distinct = np.unique(seeds, return_index=True)
+        return np.sort(self._places[ranges(first[distinct], (stop - first)[distinct])])
+
 
 def _tile_pairs(batches: Batches, min_match: int) -> Batches:
     """Tile each ``pattern`` against the last excerpt before it, which has a null one."""

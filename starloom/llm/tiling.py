@@ -60,11 +60,13 @@ def _longest_match(pattern: _Marked, text: _Marked, least: int, most: int) -> in
 
 
 def _mark_matches(pattern: _Marked, text: _Marked, length: int) -> list[Tile]:
-    places = defaultdict(deque)
-    for start, key in zip(*text.free_windows(length)):
+    starts, keys = pattern.free_windows(length)
+    text_starts, text_keys = text.free_windows(length)
+    places, is_shared = defaultdict(deque), np.isin(text_keys, keys)
+    for start, key in zip(text_starts[is_shared], text_keys[is_shared]):
         places[key].append(int(start))
     tiles = []
-    for start, key in zip(*pattern.free_windows(length)):
+    for start, key in zip(starts, keys):
         queue, window = places[key], slice(start, start + length)
         while queue and not text.is_free(queue[0], length):
             queue.popleft()

@@ -84,7 +84,7 @@ def test_reordered_passages_are_found_and_odd_rows_are_clean(spark):
 
 def test_a_page_may_hold_a_whole_benchmark(spark):
     dice = Random(9)
-    items = [(item, prose(dice, 40)) for item in range(5000)]
+    items = [(item, f"Which of the following is true of {prose(dice, 33)}") for item in range(5000)]
     page = "\n".join(text for _, text in items)
     docs = documents(spark, [(1, page), (1, page), (2, items[7][1])])
     found = find_contamination(docs, frame(spark, "benchmark", items))
