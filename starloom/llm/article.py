@@ -12,7 +12,7 @@ from starloom.llm.markup import CONTENT_MARK, FURNITURE_MARK, tag_of
 from starloom.llm.wrappers import PAGE_LABEL, PROSE_LABEL, TEXT_LABEL, Term, is_like
 
 # A text may be part of the template once it has been the same so many times.
-_LEAST_TEMPLATE_VISITS = 3
+LEAST_TEMPLATE_VISITS = 3
 _TEMPLATE_WEIGHT = 0.1
 # How much more each sign of an article makes text count, and a list of records less.
 _HINT_FACTOR = 4
@@ -54,7 +54,7 @@ def _slots(term: Term) -> list[Term]:
 
 
 def _is_fixed(term: Term) -> bool:
-    return term.literal is not None and term.visits >= _LEAST_TEMPLATE_VISITS
+    return term.literal is not None and term.visits >= LEAST_TEMPLATE_VISITS
 
 
 def _is_h1(term: Term) -> bool:

@@ -1,32 +1,63 @@
 """The main text of web pages, by wrappers that are inferred from all pages of each host.
 
-Tasks first add up the pages that have the same host and shape. The distinct shapes of a host are
-then aligned in several shares, and the shares with each other. So no page is shuffled for
-inference, a giant host is spread over many tasks, and no result depends on the partitioning.
+Tasks first add up the pages that have the same host and shape. The distinct shapes of each layout
+are then aligned in shares, and the shares of a host with each other. Whatever does not fit into a
+wrapper starts a further one, so every page counts in exactly one wrapper, which then reads it.
+No page is shuffled for inference, a giant host is spread over many tasks, and no result depends on
+the partitioning.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from functools import lru_cache, reduce
+from collections.abc import Iterator
+from functools import lru_cache
 from itertools import groupby, islice
 from operator import itemgetter
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from starloom.llm.arrays import Batches, windows
-from starloom.llm.article import article_blocks
+from starloom.llm.article import LEAST_TEMPLATE_VISITS, article_blocks
 from starloom.llm.corpus import stored, whole_text
-from starloom.llm.wrappers import Term, dumps, generalise, infer, loads, read_page
-from starloom.operators.joins import lookup
-
-_SHARES = 32
+from starloom.llm.wrappers import (
+    Term,
+    dumps,
+    generalise,
+    infer,
+    loads,
+    outgrows,
+    paths_of,
+    read_page,
+    shape_of,
+)
+from starloom.operators.joins import lookup, spread_join, with_keys, without_keys
+
+_SHAPES_PER_SHARE = 512
+_SHAPES_PER_WRAPPER = 2**16
+# However large a wrapper is, it takes in so many pages, or it could not tell what never changes.
+_LEAST_PAGES = 16
 _SHAPES_IN_MEMORY = 1024
 _BYTES_AT_ONCE = 2**20
-_WRAPPERS = "host STRING, shape BIGINT, wrapper STRING"
+_HASHES = pa.list_(pa.int64())
+_SUMS = pa.schema({"host": pa.string(), "shape": pa.int64(), "wrapper": pa.string()})
+_SHAPES = pa.schema([*_SUMS, ("pages", pa.int64()), ("paths", _HASHES)])
+_CLUSTERS = pa.schema([*_SUMS, ("shapes", _HASHES), ("outline", _HASHES), ("is_full", pa.bool_())])
+
+
+class _Cluster(NamedTuple):
+    """A wrapper, the page shapes that it has counted, and the outline of the first of them."""
+
+    wrapper: Term
+    shapes: list[int]
+    outline: list[int] | None
+
+    def plus(self, other: _Cluster) -> _Cluster:
+        wider = generalise(self.wrapper, other.wrapper)
+        return _Cluster(wider, self.shapes + other.shapes, self.outline)
 
 
 def host_of(url: str) -> Column:
@@ -36,11 +67,14 @@ def host_of(url: str) -> Column:
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """Per ``host`` the ``wrapper``, as JSON, that generalises the ``html`` of all its pages."""
-    hosted = pages.select(host_of("url"), whole_text("html").alias("text"))
-    shapes = hosted.where("host IS NOT NULL").mapInArrow(_add_up_shapes, _WRAPPERS)
-    shares = _align_within(shapes, F.pmod("shape", F.lit(_SHARES)))
-    return _align_within(shares, F.lit(0)).drop("shape")
+    """Per ``host`` and ``cluster``, the ``wrapper`` of all pages that have one of its ``shapes``.
+
+    Both are JSON. A host has a single cluster unless its pages are too varied for one wrapper.
+    """
+    shapes = _with_layouts(_distinct_shapes(pages.select(host_of("url"), _html())))
+    shares = _align_within(shapes.withColumn("shapes", F.array("shape")))
+    clusters = _align_within(shares.withColumn("share", F.when(F.col("is_full"), F.col("shape"))))
+    return clusters.selectExpr("host", "shape AS cluster", "to_json(shapes) AS shapes", "wrapper")
 
 
 def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
@@ -49,59 +83,147 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     The text has the article's headline and blocks, one to a line, with references decoded and
     white space collapsed. It is empty if there is no article or the html is null. ``wrappers`` may
     come from an earlier crawl; by default they are inferred from these pages. Each page is aligned
-    with its host's wrapper in full, and one without a host or wrapper is judged by itself.
-    Repeated rows each give a row, and other columns are ignored.
+    in full with the wrapper that has counted its shape, or else with its host's nearest one. A page
+    without a host or wrapper is judged by itself. Repeated rows each give a row, and other columns
+    are ignored.
     """
-    if wrappers is None:
-        wrappers = stored(infer_wrappers(pages), "wrappers")
+    are_own = wrappers is None
+    wrappers = stored(infer_wrappers(pages) if are_own else wrappers, "wrappers")
     rows = pages.select(
-        F.col("page_id").cast("long"),
-        F.col("url").cast("string"),
-        host_of("url"),
-        whole_text("html").alias("text"),
+        F.col("page_id").cast("long"), F.col("url").cast("string"), host_of("url"), _html()
     )
-    wrapped = lookup(rows, wrappers.select("host", "wrapper"), ["host"])
-    return wrapped.mapInArrow(_extract, "page_id BIGINT, url STRING, text STRING")
+    varied = wrappers.groupBy("host").count().where("count > 1").select("host")
+    if varied.isEmpty():
+        return _read_with(rows, wrappers, ["host"])
+    # Finding its shape means reading a page once more, so only hosts with a choice pay for it.
+    plain = _read_with(without_keys(rows, varied), without_keys(wrappers, varied), ["host"])
+    rows, wrappers = with_keys(rows, varied), with_keys(wrappers, varied)
+    counted = F.explode(F.from_json("shapes", "array<long>"))
+    routes = wrappers.select("host", counted.alias("shape"), "cluster")
+    if not are_own:
+        unseen = without_keys(_distinct_shapes(rows), routes.drop("cluster"))
+        routes = routes.unionByName(_nearest_clusters(unseen, wrappers))
+    shape = F.udf(lambda html: shape_of(read_page(html, numbered=False)[0]), "long")
+    shaped = rows.withColumn("shape", shape("text"))
+    routed = lookup(shaped, stored(routes, "routes"), ["host", "shape"])
+    return plain.unionByName(_read_with(routed, wrappers, ["host", "cluster"]))
+
+
+def _html() -> Column:
+    return whole_text("html").alias("text")
+
+
+def _rows(batches: Batches) -> Iterator[dict]:
+    return (row for batch in batches for row in batch.to_pylist())
+
+
+def _batches(rows: Iterator[tuple], schema: pa.Schema) -> Batches:
+    while some := list(islice(rows, _SHAPES_IN_MEMORY)):
+        yield pa.record_batch(list(map(pa.array, zip(*some), schema.types)), schema=schema)
 
 
-def _wrapper_batches(rows: Iterable[tuple[str, int, Term]]) -> Batches:
-    written = ((host, shape, dumps(wrapper)) for host, shape, wrapper in rows)
-    while some := list(islice(written, _SHAPES_IN_MEMORY)):
-        yield pa.record_batch(list(map(pa.array, zip(*some))), ["host", "shape", "wrapper"])
+def _distinct_shapes(pages: DataFrame) -> DataFrame:
+    """Per ``host`` and ``shape``, the ``wrapper`` of its ``pages`` and the ``paths`` in it."""
+
+    def totals(batches: Batches) -> Iterator[tuple]:
+        for key, alike in groupby(_rows(batches), itemgetter("host", "shape")):
+            wrapper = infer(loads(row["wrapper"]) for row in alike)
+            yield *key, dumps(wrapper), wrapper.visits, paths_of(wrapper)
+
+    hosted = pages.select("host", "text").where("host IS NOT NULL")
+    sums = hosted.mapInArrow(_add_up_shapes, from_arrow_schema(_SUMS))
+    in_order = sums.repartition("host", "shape").sortWithinPartitions("host", "shape")
+    shapes = in_order.mapInArrow(
+        lambda batches: _batches(totals(batches), _SHAPES), from_arrow_schema(_SHAPES)
+    )
+    return stored(shapes, "shapes")
 
 
 def _add_up_shapes(batches: Batches) -> Batches:
-    def sums() -> Iterator[tuple[str, int, Term]]:
+    def sums() -> Iterator[tuple[str, int, str]]:
         seen: dict[tuple[str, int], Term] = {}
         for batch in windows(batches, _BYTES_AT_ONCE):
             for host, html in zip(batch["host"].to_pylist(), batch["text"].to_pylist()):
                 page, _ = read_page(html, numbered=False)
-                key = host, xxh64_intdigest(page.pattern().encode()) >> 1
+                key = host, shape_of(page)
                 seen[key] = generalise(seen[key], page) if key in seen else page
             if len(seen) > _SHAPES_IN_MEMORY:
-                yield from ((*key, wrapper) for key, wrapper in seen.items())
+                yield from ((*key, dumps(wrapper)) for key, wrapper in seen.items())
                 seen.clear()
-        yield from ((*key, wrapper) for key, wrapper in seen.items())
+        yield from ((*key, dumps(wrapper)) for key, wrapper in seen.items())
+
+    return _batches(sums(), _SUMS)
 
-    return _wrapper_batches(sums())
 
+def _with_layouts(shapes: DataFrame) -> DataFrame:
+    """Add a ``share`` that the shapes of one layout have in common, and an ``outline`` to sort by.
 
-def _align_within(shapes: DataFrame, share: Column) -> DataFrame:
-    """One wrapper per host and share, with the share's number as its ``shape``."""
+    The outline lists a shape's paths from the host's commonest to its rarest, less those too rare
+    to be part of a template. The last names the layout, which is split if it has many shapes.
+    """
+    paths = shapes.select("host", "shape", "pages", F.explode("paths").alias("path"))
+    counts = paths.groupBy("host", "path").agg(
+        F.sum("pages").alias("seen"), F.count("*").alias("n")
+    )
+    recurring = counts.where(F.col("seen") >= LEAST_TEMPLATE_VISITS)
+    ranked = F.sort_array(F.collect_list(F.struct("seen", "path", "n")), asc=False).alias("ranked")
+    layouts = spread_join(paths, recurring, ["host", "path"]).groupBy("host", "shape").agg(ranked)
+    rarest = F.element_at("ranked", -1)
+    share = F.xxhash64(rarest["path"], F.pmod("shape", F.ceil(rarest["n"] / _SHAPES_PER_SHARE)))
+    return spread_join(shapes, layouts, ["host", "shape"], "left").select(
+        *_SUMS.names, share.alias("share"), F.col("ranked.path").alias("outline")
+    )
 
-    def aligned(batches: Batches) -> Iterator[tuple[str, int, Term]]:
-        rows = (row for batch in batches for row in batch.to_pylist())
-        for key, own in groupby(rows, itemgetter("host", "share")):
-            distinct = (
-                reduce(generalise, (loads(row["wrapper"]) for row in alike))
-                for _, alike in groupby(own, itemgetter("shape"))
-            )
-            if wrapper := infer(distinct):
-                yield *key, wrapper
 
-    dealt = shapes.withColumn("share", share).repartition("host", "share")
-    in_order = dealt.sortWithinPartitions("host", "share", "shape")
-    return in_order.mapInArrow(lambda batches: _wrapper_batches(aligned(batches)), _WRAPPERS)
+def _align_within(clusters: DataFrame) -> DataFrame:
+    """Merge the clusters of each host and share as far as they fit. The first shape names each."""
+
+    def aligned(batches: Batches) -> Iterator[tuple]:
+        for (host, _), own in groupby(_rows(batches), itemgetter("host", "share")):
+            read = (_Cluster(loads(row["wrapper"]), row["shapes"], row["outline"]) for row in own)
+            for (wrapper, shapes, outline), is_full in _merged(read):
+                yield host, shapes[0], dumps(wrapper), shapes, outline, is_full
+
+    dealt = clusters.repartition("host", "share")
+    return dealt.sortWithinPartitions("host", "share", "outline", "shape").mapInArrow(
+        lambda batches: _batches(aligned(batches), _CLUSTERS), from_arrow_schema(_CLUSTERS)
+    )
+
+
+def _merged(clusters: Iterator[_Cluster]) -> Iterator[tuple[_Cluster, bool]]:
+    """Merge neighbours, starting anew where one does not fit, and say whether that was needed."""
+    full, growing = None, next(clusters)
+    for cluster in clusters:
+        wider = growing.plus(cluster)
+        is_over = outgrows(wider.wrapper, growing.wrapper)
+        is_over |= len(wider.shapes) > _SHAPES_PER_WRAPPER
+        if is_over and growing.wrapper.visits >= _LEAST_PAGES:
+            if full:
+                yield full, True
+            full, growing = growing, cluster
+        else:
+            growing = wider
+    if not full:
+        yield growing, False
+    elif growing.wrapper.visits < _LEAST_PAGES:
+        yield full.plus(growing), True
+    else:
+        yield from ((full, True), (growing, True))
+
+
+def _nearest_clusters(shapes: DataFrame, wrappers: DataFrame) -> DataFrame:
+    """For each shape, a ``cluster`` with the one of its paths that the fewest clusters have."""
+    paths = F.udf(lambda wrapper: paths_of(loads(wrapper)), "array<long>")
+    known = wrappers.select("host", "cluster", F.explode(paths("wrapper")).alias("path"))
+    choice = F.struct(F.count("*").alias("n"), F.min("cluster").alias("cluster")).alias("choice")
+    wanted = shapes.select("host", "shape", F.explode("paths").alias("path"))
+    choices = spread_join(wanted, known.groupBy("host", "path").agg(choice), ["host", "path"])
+    return choices.groupBy("host", "shape").agg(F.min("choice")["cluster"].alias("cluster"))
+
+
+def _read_with(rows: DataFrame, wrappers: DataFrame, on: list[str]) -> DataFrame:
+    wrapped = lookup(rows, wrappers.select(*on, "wrapper"), on)
+    return wrapped.mapInArrow(_extract, "page_id BIGINT, url STRING, text STRING")
 
 
 def _extract(batches: Batches) -> Batches:

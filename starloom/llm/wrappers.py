@@ -10,10 +10,11 @@ from __future__ import annotations
 import json
 from collections import defaultdict
 from collections.abc import Collection, Iterable, Iterator, Sequence
+from functools import reduce
 from itertools import groupby
 from typing import NamedTuple
 
-from xxhash import xxh32_intdigest
+from xxhash import xxh32_intdigest, xxh64_intdigest
 
 from starloom.llm.markup import NUMBER_MARK, OPEN, TEXT, tag_of, tokens
 
@@ -26,7 +27,7 @@ _LAYOUT = frozenset("div section table td tr".split())
 _MOST_LAYOUT_IN_A_ROW = 8
 # Aligning siblings takes quadratic time, so beyond so many in a page their order is given up.
 _MOST_SIBLINGS = 64
-# A host's wrapper grows no further than this. What it lacks is aligned when a page is extracted.
+# Beyond this size a wrapper is slow to align with, so its host gets a further one.
 MOST_TERMS, _MOST_HOST_SIBLINGS = 2000, 128
 _LONGEST_SQUARE = 4
 
@@ -129,15 +130,31 @@ def generalise(a: Term, b: Term) -> Term:
     )
 
 
-def infer(pages: Iterable[Term]) -> Term | None:
-    """Generalise one page after another into a wrapper of bounded size; None if no page fits."""
-    wrapper = None
-    for page in pages:
-        wider = generalise(wrapper, page) if wrapper else page
-        widths = [len(term.parts) for term in wider.walk()]
-        if len(widths) <= MOST_TERMS and max(widths) <= _MOST_HOST_SIBLINGS:
-            wrapper = wider
-    return wrapper
+def infer(pages: Iterable[Term]) -> Term:
+    """The wrapper that generalises all the pages, of which there must be at least one."""
+    return reduce(generalise, pages)
+
+
+def outgrows(wider: Term, wrapper: Term) -> bool:
+    """Whether ``wider`` has more terms or siblings than ``wrapper``, and more than it should."""
+    now, before = ([len(term.parts) for term in each.walk()] for each in (wider, wrapper))
+    return len(now) > max(MOST_TERMS, len(before)) or max(now) > max(_MOST_HOST_SIBLINGS, *before)
+
+
+def shape_of(page: Term) -> int:
+    """A hash that pages share if they differ only in their texts and in how often things repeat."""
+    return xxh64_intdigest(page.pattern().encode()) >> 1
+
+
+def paths_of(wrapper: Term) -> list[int]:
+    """A hash for each distinct chain of labels that leads from the page to one of its terms."""
+    paths, waiting = set(), [(wrapper, 0)]
+    while waiting:
+        term, path = waiting.pop()
+        if not term.is_group:
+            paths.add(path := xxh64_intdigest(term.label.encode(), path) >> 1)
+        waiting += [(part, path) for part in term.parts]
+    return sorted(paths)
 
 
 def _enclose(

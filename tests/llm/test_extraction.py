@@ -230,6 +230,50 @@ def test_wrappers_do_not_depend_on_partitions_and_serve_later_crawls(cluster_lik
     assert_rows(found, [(number, url, text) for number, url, _, text in later])
 
 
+def template_page(dice, name, extra=""):
+    """A page whose notice only the other pages of its template can tell from the article."""
+    title, blocks = prose(dice, 5), [prose(dice, 40) for _ in range(4)]
+    body = "".join(f"<p>{block}</p>" for block in blocks)
+    html = (
+        f"<nav class=m{name}><div class=x{dice.getrandbits(30)}></div>{extra}</nav>"
+        f"<div class=k{name}><h1>{title}</h1>{body}<div class=f{name}>{NOTICE}</div></div>"
+    )
+    return html, "\n".join([title, *blocks])
+
+
+def assert_texts(spark, pages, wrappers=None):
+    crawl = [(number, "http://a.invalid", html) for number, (html, _) in enumerate(pages)]
+    found = extract_main_text(frame(spark, "pages", crawl), wrappers).select("page_id", "text")
+    assert_rows(found, [(number, text) for number, (_, text) in enumerate(pages)])
+
+
+def counting_all(spark, pages, partitions=3):
+    """The wrappers of a host with these pages, once they are known to have counted each one."""
+    crawl = [(number, "http://a.invalid", html) for number, (html, _) in enumerate(pages)]
+    wrappers = infer_wrappers(frame(spark, "pages", crawl, partitions))
+    assert sum(loads(row.wrapper).visits for row in wrappers.collect()) == len(pages)
+    return wrappers
+
+
+def test_a_host_with_more_layouts_than_one_wrapper_holds_gets_several(cluster_like):
+    dice = Random(1)
+    pages = [template_page(dice, name) for name in range(200) for _ in range(3)]
+    wrappers = counting_all(cluster_like, pages)
+    assert wrappers.count() > 1 and rows(wrappers) == rows(counting_all(cluster_like, pages, 1))
+    assert_texts(cluster_like, pages)
+    assert_texts(cluster_like, [template_page(dice, name) for name in range(200)], wrappers)
+
+
+def test_pages_with_too_many_terms_or_ever_new_siblings_all_count(spark):
+    dice, cells = Random(2), "".join(f"<div class=c{n}>x</div>" for n in range(30))
+    grid = "".join(f"<div class=r{n}>{cells}</div>" for n in range(30))
+    pages = [template_page(dice, "", grid) for _ in range(4)]
+    assert len([*read_page(pages[0][0])[0].walk()]) > MOST_TERMS
+    pages += site("names that change", 600)
+    assert counting_all(spark, pages).count() > 1
+    assert_texts(spark, pages)
+
+
 def test_the_query_returns_the_articles_of_the_sample_pages(spark, corpus_dir):
     expected = []
     for page, url, html in read_rows(corpus_dir, "pages"):
