@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from html import unescape
 
 OPEN, CLOSE, TEXT = range(3)
@@ -12,8 +13,12 @@ FURNITURE_MARK, CONTENT_MARK = "!", "*"
 # Stands in a label for the number in a name like ``post-4711``, which differs from page to page.
 NUMBER_MARK = "#"
 
-# Elements below this depth still separate blocks of text, but add no structure.
-_MOST_DEPTH = 48
+Token = tuple[int, str, int]
+
+# So many of the outermost and of the innermost levels of a page are never flattened.
+_KEPT_LEVELS = 24
+# Between those, so many marked elements stay nested. Further ones are set side by side.
+_NESTED_MARKS = 8
 _TAG = re.compile(
     r"""<(?:!--.*?(?:-->|\Z)
     |(script|style|title|textarea|template|noscript|iframe)(?=[\s>]).*?(?:</\1\s*>|\Z)
@@ -78,35 +83,36 @@ def _label(tag: str, attributes: str) -> str:
     return tag + name + CONTENT_MARK * bool(tag in _CONTENT_WORDS or words & _CONTENT_WORDS)
 
 
-def _left_open(open_tags: list[str], tag: str, closes: bool) -> int:
-    """How many of the open elements a start or end tag leaves open."""
+def _innermost(levels: dict[str, list[int]], tags: Iterable[str]) -> int:
+    return max([levels[tag][-1] for tag in tags if levels[tag]], default=-1)
+
+
+def _left_open(open_tags: list[str], levels: dict[str, list[int]], tag: str, closes: bool) -> int:
+    """How many of the open elements a tag leaves open. ``levels`` says where each name is open."""
     depth = len(open_tags)
     if closes:
-        matches = _HEADINGS if tag in _HEADINGS else (tag,)
-        for level in range(depth - 1, -1, -1):
-            if open_tags[level] in matches:
-                return level
-        return depth
+        if depth and open_tags[-1] == tag:
+            return depth - 1
+        level = _innermost(levels, _HEADINGS if tag in _HEADINGS else (tag,))
+        return depth if level < 0 else level
     if depth and open_tags[-1] == "p" and tag not in _ALLOWED_IN_PARAGRAPH:
         depth -= 1
     if tag in _IMPLIED_ENDS:
         ended, shields = _IMPLIED_ENDS[tag]
-        for level in range(depth - 1, -1, -1):
-            if open_tags[level] in shields:
-                break
-            if open_tags[level] in ended:
-                depth = level
+        for name in ended:
+            if levels[name] and levels[name][-1] > _innermost(levels, shields):
+                depth = min(depth, levels[name][-1])
     return depth
 
 
-def tokens(html: str) -> Iterator[tuple[int, str, int]]:
+def tokens(html: str) -> Iterator[Token]:
     """(OPEN, label, 0), (CLOSE, tag, 0) and (TEXT, text, characters in links), in page order.
 
     Scripts, styles and comments are left out, and inline elements dissolve into their text. A text
     is never empty; it has its references decoded and single spaces between its words.
     """
     pieces = [*_TAG.split(html), None, "", "br", ""]
-    open_tags, run, linked, in_link = [], [], 0, False
+    open_tags, levels, run, linked, in_link = [], defaultdict(list), [], 0, False
     for text, closes, tag, attributes in zip(*(pieces[skip::5] for skip in (0, 2, 3, 4))):
         if text:
             run.append(_decoded(text) if "&" in text else text)
@@ -124,16 +130,67 @@ def tokens(html: str) -> Iterator[tuple[int, str, int]]:
             run, linked = [], 0
         if tag not in _BLOCK_TAGS or (tag == "svg" and attributes.endswith("/")):
             continue
-        for _ in range(len(open_tags) - _left_open(open_tags, tag, bool(closes))):
+        for _ in range(len(open_tags) - _left_open(open_tags, levels, tag, bool(closes))):
+            levels[open_tags[-1]].pop()
             yield CLOSE, open_tags.pop(), 0
             in_link = False
-        if not closes and len(open_tags) < _MOST_DEPTH:
+        if not closes:
+            levels[tag].append(len(open_tags))
             open_tags.append(tag)
             yield OPEN, _label(tag, attributes), 0
     while open_tags:
         yield CLOSE, open_tags.pop(), 0
 
 
+def flattened(stream: Iterable[Token]) -> Iterable[Token]:
+    """The same texts in a tree of bounded depth, where what was inside furniture still is.
+
+    Only elements far from both the root and their deepest leaf change. Unmarked ones dissolve into
+    their parent. A marked one below many others interrupts its parent instead of nesting in it.
+    """
+    stream = list(stream)
+    middle = _middle_elements(stream)
+    return _flatten(stream, middle) if middle else stream
+
+
+def _middle_elements(stream: list[Token]) -> set[int]:
+    """Where the elements open and close that have many levels both above and below them."""
+    middle, starts, heights = set(), [], [0]
+    for place, (kind, _, _) in enumerate(stream):
+        if kind == OPEN:
+            starts.append(place)
+            heights.append(0)
+        elif kind == CLOSE:
+            start, height = starts.pop(), heights.pop()
+            heights[-1] = max(heights[-1], height + 1)
+            if height >= _KEPT_LEVELS and len(starts) >= _KEPT_LEVELS:
+                middle.update((start, place))
+    return middle
+
+
+def _flatten(stream: list[Token], middle: set[int]) -> Iterator[Token]:
+    marked, are_kept = [], []
+    for place, token in enumerate(stream):
+        kind, label, _ = token
+        if place not in middle:
+            yield token
+        elif kind == OPEN:
+            interrupts = len(marked) > _NESTED_MARKS
+            would_escape = interrupts and marked[-1].endswith(FURNITURE_MARK)
+            marks = FURNITURE_MARK if would_escape else (FURNITURE_MARK, CONTENT_MARK)
+            are_kept.append(label.endswith(marks))
+            if are_kept[-1]:
+                if interrupts:
+                    yield CLOSE, tag_of(marked[-1]), 0
+                marked.append(label)
+                yield token
+        elif are_kept.pop():
+            marked.pop()
+            yield token
+            if len(marked) > _NESTED_MARKS:
+                yield OPEN, marked[-1], 0
+
+
 def _decoded(text: str) -> str:
     # A number with thousands of digits names no character, and Python would refuse to read it.
     return unescape(_OVERLONG_REFERENCE.sub("\ufffd", text))

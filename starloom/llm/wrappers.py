@@ -16,7 +16,7 @@ from typing import NamedTuple
 
 from xxhash import xxh32_intdigest, xxh64_intdigest
 
-from starloom.llm.markup import NUMBER_MARK, OPEN, TEXT, tag_of, tokens
+from starloom.llm.markup import NUMBER_MARK, OPEN, TEXT, flattened, tag_of, tokens
 
 PAGE_LABEL, TEXT_LABEL, PROSE_LABEL = "page", "#text", "(prose)"
 
@@ -90,7 +90,7 @@ def loads(text: str) -> Term:
 def read_page(html: str, numbered: bool = True) -> tuple[Term, list[str]]:
     """The wrapper of a single page, and the blocks of text that its slots name if ``numbered``."""
     texts, open_elements = [], [(PAGE_LABEL, [])]
-    for kind, value, linked in tokens(html):
+    for kind, value, linked in flattened(tokens(html)):
         if kind == OPEN:
             open_elements.append((value, []))
             continue

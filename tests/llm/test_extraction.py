@@ -197,6 +197,32 @@ def test_markup_inside_an_article():
     assert main_texts([html]) == [expected]
 
 
+@pytest.mark.parametrize("opening", ["<div>", "<div class=story>"])
+@pytest.mark.parametrize("furniture", ["nav", "aside", "form", "div class=ad", "div hidden"])
+def test_furniture_is_left_out_at_any_depth(opening, furniture):
+    blocks = [prose(Random(number), 20) for number in range(150)]
+    extra = f"<{furniture}>Buy</{furniture.split()[0]}>"
+    html = "<article>" + "".join(opening + block + extra for block in blocks)
+    assert main_texts([html]) == ["\n".join(blocks)]
+
+
+@pytest.mark.parametrize("depth", [47, 48, 5000])
+def test_a_deep_article_ends_at_its_own_end_tag(depth):
+    blocks = [prose(Random(words), words) for words in (200, 20, 30)]
+    body = "<div>{}</div><p>{}</p><p>{}</p>".format(*blocks)
+    html = "<div>" * depth + f"<article><h1>Title</h1>{body}</article><nav>Home</nav>"
+    assert main_texts([html]) == ["\n".join(["Title", *blocks])]
+
+
+@pytest.mark.parametrize("reply", ["<div>", "<div class=reply>", "<div class=reply><article>"])
+@pytest.mark.parametrize("depth", [0, 60])
+def test_a_deep_thread_stays_inside_its_container(reply, depth):
+    first, last = prose(Random(1), 40), prose(Random(2), 40)
+    thread = f"{reply}Agreed" * 2000 + "</div>" * 2000 + "<p>A later comment</p>"
+    html = f"<article><p>{first}</p><div id=comments>{thread}</div><p>{last}</p></article>"
+    assert main_texts(["<div>" * depth + html]) == [f"{first}\n{last}"]
+
+
 def test_odd_pages_and_a_host_of_nothing_but_copies(spark):
     html, text = next(site("semantic", 1))
     long = [prose(Random(n), 5) for n in range(20_000)]
