@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.text import string_literal
@@ -30,16 +30,18 @@ def rotate_perspectives(
     """Render each dialogue once per speaker: that one as the assistant, the others as named users.
 
     ``turns`` has a ``conv_id``, a ``turn`` number, the ``speaker`` column and a ``text``. Returns
-    ``conv_id``, ``part``, ``perspective``, ``n_turns``, the rendered ``text`` and its
-    ``loss_spans``: the code points of the assistant's messages with their end markers.
+    ``conv_id``, ``part``, ``perspective``, ``n_turns``, ``n_context``, the rendered ``text`` and
+    its ``loss_spans``: the code points of the assistant's messages with their end markers.
 
     The speaker ``system`` keeps that role and gets no perspective, so a dialogue with no other
     gives no row. A null or blank speaker is ``unknown``, a null text is empty, and the rows with a
     null id form one dialogue. Turns without a number come last, ties go by speaker and text, and
     repeated rows are repeated turns. No name or text can forge a turn: ``<|`` becomes ``< |``.
 
-    A dialogue of over ``part_bytes`` is rendered in consecutive parts of whole turns, each for
-    those who speak in it. So no turn is lost, and no task gathers a dialogue of unbounded length.
+    A dialogue of over ``part_bytes`` is rendered in consecutive parts of whole turns, each for all
+    speakers of the dialogue, so every perspective has every turn; where its speaker is silent, a
+    part has no spans. A later part opens with ``n_context`` turns that bear no loss and do not
+    count towards its bytes: all earlier system turns, and the last earlier turn of anyone else.
     """
     name = F.trim(F.regexp_replace(whole_text(speaker), r"\s+", " "))
     said = {"speaker": F.coalesce(F.nullif(name, F.lit("")), F.lit(UNKNOWN)), "text": whole_text()}
@@ -50,33 +52,61 @@ def rotate_perspectives(
         *[F.replace(value, F.lit("<|"), F.lit("< |")).alias(key) for key, value in said.items()],
     )
     message = F.struct("unnumbered", "turn", "speaker", "text")
-    parts = _in_parts(messages, part_bytes).groupBy("conv_id", "part")
-    dialogues = parts.agg(F.sort_array(F.collect_list(message)).alias("messages"))
-    speakers = F.array_remove(F.array_distinct("messages.speaker"), SYSTEM)
-    return dialogues.withColumn("perspective", F.explode(speakers)).selectExpr(
+    dialogues = _in_parts(messages, part_bytes).groupBy("conv_id", "part").agg(
+        F.sort_array(F.collect_list(F.when(F.isnotnull("text"), message))).alias("messages"),
+        F.array_remove(F.collect_set("speaker"), SYSTEM).alias("speakers"),
+        F.count_if("is_context").alias("n_context"),
+    )
+    return dialogues.withColumn("perspective", F.explode("speakers")).selectExpr(
         "conv_id",
         "part",
         "perspective",
         "bigint(size(messages)) AS n_turns",
+        "n_context",
         f"inline(array({_rendering()}))",
     )
 
 
 def _in_parts(messages: DataFrame, part_bytes: int) -> DataFrame:
-    """Add ``part``. Only the dialogues that need several are sorted, over many tasks."""
+    """Add ``part``, and what parts take over. Only long dialogues are sorted, over many tasks."""
     size = F.expr(f"bigint(octet_length(text)) + octet_length(speaker) + {_MARKUP_BYTES}")
     sizes = messages.groupBy("conv_id").agg(F.sum(size).alias("size"))
     long_ids = stored(sizes.where(F.col("size") > part_bytes).select("conv_id"), "dialogues")
-    whole = messages.withColumn("part", F.lit(0).cast("long"))
+    whole = messages.withColumns({"part": F.lit(0).cast("long"), "is_context": F.lit(False)})
     if long_ids.isEmpty():
         return whole
     long = with_keys(messages, long_ids).withColumn("size", size)
     placed = number_and_accumulate(long, messages.columns, "size", "position", "reached")
     origins = placed.groupBy("conv_id").agg(F.min(F.expr("reached - size")).alias("origin"))
     parted = spread_join(placed, origins, ["conv_id"], nulls_equal=True).selectExpr(
-        *messages.columns, f"(reached - size - origin) div {part_bytes} AS part"
+        *messages.columns, "position", f"(reached - size - origin) div {part_bytes} AS part"
     )
-    return without_keys(whole, long_ids).unionByName(parted)
+    completed = _with_context(stored(parted, "parts")).drop("position")
+    return without_keys(whole, long_ids).unionByName(completed)
+
+
+def _with_context(turns: DataFrame) -> DataFrame:
+    """Add to each part its context, and a row without text for each speaker of its dialogue."""
+    is_system = F.col("speaker") == SYSTEM
+    last_spoken = F.max(F.when(~is_system, F.col("position"))).alias("position")
+    ends = stored(turns.groupBy("conv_id", "part").agg(last_spoken), "ends")
+    parts = ends.drop("position")
+    earlier = Window.partitionBy("conv_id").orderBy("part")
+    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
+    cues = ends.select("part", F.max("position").over(earlier).alias("position"))
+    preceding = spread_join(turns.drop("part"), cues, ["position"])
+    instructions = spread_join(
+        turns.where(is_system).withColumnRenamed("part", "given_in"),
+        parts,
+        ["conv_id"],
+        nulls_equal=True,
+        where=F.col("given_in") < F.col("part"),
+    ).drop("given_in")
+    context = preceding.unionByName(instructions).withColumn("is_context", F.lit(True))
+    speakers = turns.select("conv_id", "speaker").distinct()
+    listeners = spread_join(parts, speakers, ["conv_id"], nulls_equal=True)
+    added = context.unionByName(listeners, allowMissingColumns=True)
+    return turns.unionByName(added, allowMissingColumns=True)
 
 
 def _rendering() -> str:
@@ -88,7 +118,9 @@ def _rendering() -> str:
     return let(
         """named_struct(
             'text', concat_ws('', rendered),
-            'loss_spans', filter(spans, (span, i) -> messages[i].speaker = perspective)
+            'loss_spans', filter(
+                spans, (span, i) -> i >= n_context AND messages[i].speaker = perspective
+            )
         )""",
         rendered=f"""transform(messages, m -> concat(
             {string_literal(TURN_START)}, {role}, '\\n', m.text, {string_literal(TURN_END)}, '\\n'

@@ -7,6 +7,8 @@ from collections import defaultdict
 from itertools import compress
 from random import Random
 
+import pytest
+
 from starloom.llm.chat import TURN_END, add_token_masks, rotate_perspectives
 from starloom.llm.queries import chat_samples
 from tests.llm.samples import frame, prose, read_rows
@@ -14,14 +16,16 @@ from tests.llm.samples import frame, prose, read_rows
 MESSAGE = re.compile(r"<\|im_start\|>(.*?)\n(.*?)<\|im_end\|>\n", re.DOTALL)
 
 
-def parsed(sample):
+def parsed(sample, with_context=False):
     """The (speaker, text) of each turn, read back from a rendering whose mask has been checked."""
     turns = MESSAGE.findall(sample.text)
+    own = turns[sample.n_context :]
     learned = [sample.text[start:end] for start, end in sample.loss_spans]
-    assert learned == [text + TURN_END for role, text in turns if role == "assistant"]
+    assert learned == [text + TURN_END for role, text in own if role == "assistant"]
     assert len(turns) == sample.n_turns
     names = {"assistant": sample.perspective}
-    return [(names.get(role) or role.removeprefix("user name="), text) for role, text in turns]
+    wanted = turns if with_context else own
+    return [(names.get(role) or role.removeprefix("user name="), text) for role, text in wanted]
 
 
 def test_three_speakers_give_three_samples(spark):
@@ -67,6 +71,35 @@ def test_an_endless_dialogue_is_rendered_whole_in_bounded_parts(cluster_like):
         assert numbers[0] == 0 and [turn for part in numbers for turn in parts[conv, part]] == said
 
 
+@pytest.mark.parametrize("long_role", ["user", "system"])
+def test_an_answer_keeps_its_question_and_prompt_however_long(spark, long_role):
+    # Made up for the test.
+    said = {"system": "Be brief.", "user": "Why?", "assistant": "Because."}
+    said[long_role] = "long " * 220_000
+    turns = frame(spark, "conversations", [(1, n, *turn) for n, turn in enumerate(said.items())])
+    samples = rotate_perspectives(turns).where("part > 0").collect()
+    texts = {row.perspective: [text for _, text in MESSAGE.findall(row.text)] for row in samples}
+    assert sorted(texts) == ["assistant", "user"]
+    assert all(found == list(said.values()) for found in texts.values())
+
+
+def test_every_perspective_has_every_part_with_its_context(cluster_like):
+    # Made up for the test. Cy speaks only once, and some parts have nothing but a system turn.
+    dice = Random(3)
+    said = [("system", "rule " * 200), ("Cy", "Hi"), *[("system", "more " * 200)] * 2]
+    said += [(dice.choice(["Ana", "Ana", "Bo", "system"]), prose(dice, 9)) for _ in range(60)]
+    rows = [(conv, n, *turn) for conv in (1, None) for n, turn in enumerate(said)]
+    samples = rotate_perspectives(frame(cluster_like, "conversations", rows), part_bytes=500)
+    read = defaultdict(list)
+    for row in sorted(samples.collect(), key=lambda row: row.part):
+        before = read[row.conv_id, row.perspective]
+        spoken = [n for n, (speaker, _) in enumerate(before) if speaker != "system"]
+        context = [turn for n, turn in enumerate(before) if n not in spoken[:-1]]
+        assert parsed(row, with_context=True) == context + parsed(row)
+        before += parsed(row)
+    assert read == {(conv, name): said for conv in (1, None) for name in ("Ana", "Bo", "Cy")}
+
+
 def test_the_query_masks_the_tokens_of_each_speaker(spark, sample_dir, vocabulary, tokenize):
     dialogues = defaultdict(list)
     for conv, _, role, text in sorted(read_rows(sample_dir, "conversations")):
