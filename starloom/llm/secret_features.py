@@ -11,21 +11,6 @@ from starloom.llm.expressions import let
 # Characters on each side of a candidate that count as its neighbourhood.
 CONTEXT_CHARS = 40
 
-_KEY_HEADER = "-----BEGIN [A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
-
-CANDIDATE = "|".join(
-    [
-        # A private key of any length, and one that is cut off before its last line.
-        _KEY_HEADER + r"(?:[^-]++|-(?!----))*+-----END [A-Z ]{0,30}-----",
-        _KEY_HEADER + r"(?:(?:\s|\\[rn])*+[A-Za-z0-9+/=]{16,}+)++",
-        # A value that is assigned in quotes, the password of a URL, or the value of a variable.
-        r"""(?<=["':=])(?:(?<=[=:] ?["'])[^\s"']{8,}+(?=["'])"""
-        r"""|(?<=:)[^\s:/@"']{6,}+(?=@)|(?<==)[^\s"'&;,=]{8,}+={0,2})""",
-        # Any long run of the characters that keys are written in.
-        r"(?<![\w+/-])[\w+/-]{16,}+(?:\.[\w-]{16,}+){0,2}(?:={1,2}(?![^\s.,;]))?",
-    ]
-)
-
 # How the keys of well-known services, signed web tokens and private keys begin.
 KEY_PREFIXES = (
     "AKIA", "ASIA", "AIza", "ghp_", "gho_", "ghs_", "github_pat_", "glpat-", "hf_", "npm_",
@@ -58,6 +43,30 @@ DICTIONARY = tuple(
     """.split()
 )
 
+_KEY_HEADER = "-----BEGIN [A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
+_PADDING = rf"[ \t]{{0,{CONTEXT_CHARS}}}"
+# The cheap tests come first, so that the word is looked for only after a colon or an equals sign.
+_AFTER_CREDENTIAL = (
+    rf"(?<=[:= \t])(?=\S{{5}})(?<![^\s:=] )(?<=[:=]{_PADDING})"
+    rf"""(?<=(?i:{"|".join(CREDENTIAL_WORDS)})\w{{0,12}}["']?{_PADDING}[:=]{_PADDING})"""
+)
+
+CANDIDATE = "|".join(
+    [
+        # A private key of any length, and one that is cut off before its last line.
+        _KEY_HEADER + r"(?:[^-]++|-(?!----))*+-----END [A-Z ]{0,30}-----",
+        _KEY_HEADER + r"(?:(?:\s|\\[rn])*+[A-Za-z0-9+/=]{16,}+)++",
+        # A value that is assigned in quotes, the password of a URL, or the value of a variable.
+        r"""(?<=["':=])(?:(?<=[=:] ?["'])[^\s"']{8,}+(?=["'])"""
+        r"""|(?<=:)[^\s:/@"']{6,}+(?=@)|(?<==)[^\s"'&;,=]{8,}+={0,2})""",
+        # An unquoted value of a credential, but for a URL or assignment with a value of its own.
+        _AFTER_CREDENTIAL + r"""(?:(?<==)[^\s"'&;,=]{5,}+|(?<!=)(?!//)"""
+        r"""(?![\w+.:-]{1,40}(?:://|=[^\s"'&;,=]{8}))[^\s"']{4,}[^\s"'.,;])""",
+        # Any long run of the characters that keys are written in.
+        r"(?<![\w+/-])[\w+/-]{16,}+(?:\.[\w-]{16,}+){0,2}(?:={1,2}(?![^\s.,;]))?",
+    ]
+)
+
 
 def _any_of(words: Sequence[str]) -> str:
     return "|".join(map(re.escape, sorted(words, key=len, reverse=True)))
@@ -93,4 +102,5 @@ def features(dictionary: Sequence[str]) -> str:
         _has("lead", r"""[=:] ?["']?$"""),
         _has("concat(lead, ' ', lower(after))", rf"\b({_any_of(EXAMPLE_WORDS)})\b(?!\.\w)"),
     ]
-    return let(f"CAST(array({', '.join(numbers)}) AS ARRAY<DOUBLE>)", lead="lower(before)")
+    lead = r"regexp_replace(lower(before), '[ \t]+', ' ')"
+    return let(f"CAST(array({', '.join(numbers)}) AS ARRAY<DOUBLE>)", lead=lead)

@@ -89,10 +89,12 @@ def scan_secrets(
         F.make_valid_utf8(F.col("text").cast("string")).alias("text"),
         F.coalesce(path.cast("string"), F.lit("")).alias("path"),
     )
+    # A long name like ``database_password`` is a candidate itself, yet introduces the next one.
+    preceding = "concat_ws('', get(gaps, i - 1), get(candidates, i - 1), gaps[i])"
     score = let(
         f"if(candidate = {string_literal(REDACTION)}, 0, {forest.score()})",
         path=f"{scan}.path",
-        before=f"right(gaps[i], {CONTEXT_CHARS})",
+        before=f"right({preceding}, {CONTEXT_CHARS})",
         after=f"left(gaps[i + 1], {CONTEXT_CHARS})",
     )
     outcome = let(

@@ -23,6 +23,12 @@ SECRETS = [
     ("export API_KEY={}\n", NOISE),
     ("Authorization: Bearer {}", f"eyJ{NOISE}.eyJ{NOISE[::-1]}.{NOISE}"),
     ("db_password: '{}'", "Winter2291!"),
+    ("db_password: {}\nport: 5432", "Winter2291!"),
+    ("password = {}", "x8Kq2LmZ7p"),
+    ("database_password: {}", "Winter2291!"),
+    ("PASSWORD        =\t{}", "x8Kq2LmZ7p"),
+    ("use pwd:{}, then wait", "x8K&q2;LmZ7p"),
+    ("auth: postgres://admin:{}@db.invalid/shop", "x8Kq2LmZ7p"),
     ("postgres://admin:{}@db.invalid/shop", "x8Kq2LmZ7p"),
     ("{}\n", f"-----BEGIN RSA PRIVATE KEY-----\n{NOISE * 9}\n-----END RSA PRIVATE KEY-----"),
     ("{}\n", f"-----BEGIN PRIVATE KEY-----\n{NOISE * 900}\n-----END PRIVATE KEY-----"),
@@ -56,6 +62,23 @@ def test_findings_that_the_forest_has_not_seen_are_judged_well(spark, forest):
     assert accuracy > 0.97
 
 
+def test_assigned_secrets_are_redacted_from_whole_texts(spark, forest):
+    unseen = starter_findings(spark, per_kind=700).exceptAll(starter_findings(spark))
+    texts = unseen.where("is_secret AND before RLIKE '[:=] ?$'").selectExpr(
+        "path", "before", "after", "concat(before, candidate, after) AS text"
+    )
+    is_redacted = F.col("redacted") == F.concat("before", F.lit(REDACTION), "after")
+    scanned = scan_secrets(texts, forest, F.col("path"))
+    assert scanned.agg(F.avg(is_redacted.cast("int"))).first()[0] > 0.97
+
+
+def test_words_and_code_after_a_credential_word_stay(spark, forest):
+    texts = ["password: required", "token: string", "The key: Patience.", "key = value"]
+    texts += ["token = get_token()", "password = self.password", "key = items[0]", "auth: false"]
+    found = scan(spark, forest, enumerate(texts)).select("doc_id", "redacted")
+    assert_rows(found, list(enumerate(texts)))
+
+
 def test_secrets_are_located_and_redacted(spark, forest):
     rows = [(number, setting.format(value)) for number, (setting, value) in enumerate(SECRETS)]
     for row in scan(spark, forest, rows).collect():
