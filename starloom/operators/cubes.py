@@ -15,12 +15,15 @@ LEVEL = "rollup_level"
 
 
 def _at_every_level(df: DataFrame, dimensions: Sequence[str]) -> DataFrame:
+    """Repeat each row once for every subtotal that takes in any of its ``_cells``."""
     levels = df.withColumn(LEVEL, F.explode(F.lit(list(range(2 ** len(dimensions))))))
-    blanked = {
-        col: F.when(F.getbit(LEVEL, F.lit(bit)) == 0, F.col(col))
+    # Zipping pads a dimension that is summed up with as many nulls as it takes.
+    blanked = [
+        F.when(F.getbit(LEVEL, F.lit(bit)) == 0, F.col("_cells")[col]).otherwise(F.lit([None]))
         for bit, col in enumerate(reversed(dimensions))
-    }
-    return levels.withColumns(blanked)
+    ]
+    subtotals = F.array_distinct(F.arrays_zip(*reversed(blanked)))
+    return levels.select("*", F.inline(subtotals).alias(*dimensions)).drop("_cells")
 
 
 def cube(
@@ -32,17 +35,18 @@ def cube(
     """Group by every subset of ``dimensions``; ``rollup_level`` is the subset's grouping id.
 
     ``DataFrame.cube`` would shuffle each row once per subset and distinct count. Here the cells
-    in which a value occurs are brought together first, one row each, so that the value is counted
-    at all levels in place and only the counts are shuffled.
+    in which a value occurs are brought together in one row, by one shuffle, so that the value is
+    counted at all levels within that row. It never holds more cells than the result has.
     """
     rows = materialize(df.select(*dimensions, *distinct_counts.values(), *named(sums)), "cube")
+    cell = F.struct(*dimensions)
 
     def occurrences(name: str, col: str) -> DataFrame:
-        cells = rows.select(*dimensions, col).dropna(subset=[col]).distinct().repartition(col)
-        counted = _at_every_level(cells, dimensions).distinct()
-        return counted.drop(col).withColumn(name, F.lit(1))
+        cells = rows.dropna(subset=[col]).groupBy(col).agg(F.collect_set(cell).alias("_cells"))
+        return _at_every_level(cells.select("_cells", F.lit(1).alias(name)), dimensions)
 
     cell_sums = rows.groupBy(*dimensions).agg(*[F.sum(name).alias(name) for name in sums])
+    cell_sums = cell_sums.select(F.array(cell).alias("_cells"), *sums)
     parts = [_at_every_level(cell_sums, dimensions)]
     parts += [occurrences(name, col) for name, col in distinct_counts.items()]
     totals = [total(name).alias(name) for name in (*sums, *distinct_counts)]
