@@ -90,7 +90,9 @@ def stamped_customers(
 
 def product_versions_view(spark: SparkSession, source_dir: str) -> DataFrame:
     """The cleansed products, read through the view ``product_versions`` that this publishes."""
-    return publish_view(Dataset.open(spark, source_dir).cleansed(PRODUCTS), "product_versions")
+    # A view belongs to the session that reads its rows, which must be the caller's.
+    data = Dataset.open(spark, source_dir, sized=False)
+    return publish_view(data.cleansed(PRODUCTS), "product_versions")
 
 
 def identified_customers(spark: SparkSession, source_dir: str) -> DataFrame:
