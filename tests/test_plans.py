@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
 from starloom.jobs import all_jobs
 from starloom.operators import graphs
 from starloom.plans.dataset import Dataset
 from starloom.plans.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, SALES
+from starloom.plans.star import FLAT_COLUMNS
 from starloom.session import session_with
 from starloom.statements import statement
 from tests.compare import assert_matches_sql, plan
@@ -81,3 +83,15 @@ def test_page_rank_moves_only_the_scores_and_splits_hubs(cluster_like, odd_dir,
     assert_matches_sql(ranks, statement("product_copurchase_rank"), odd_dir)
     to_arcs = re.search("(?s)SortMergeJoin(.*?)InMemoryTableScan", "\n".join(steps))[1]
     assert "Exchange" not in to_arcs and "Sort" not in to_arcs
+
+
+def test_the_wider_dimension_is_joined_after_the_last_shuffle_of_the_sales(cluster_like, odd_dir):
+    flat = Dataset.open(cluster_like, odd_dir).star.sales(*FLAT_COLUMNS)
+    shuffled = re.findall(r"Exchange\nInput.*order_number.*", plan(flat, "formatted"))
+    assert shuffled and not any("product_name" in columns for columns in shuffled)
+
+
+def test_the_flat_table_is_stored_tightly(spark, odd_dir, warehouse, tmp_path):
+    all_jobs()["flat_sales"](spark, odd_dir, warehouse.path)
+    files = [pq.read_metadata(file) for file in tmp_path.rglob("part-*.parquet")]
+    assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}
