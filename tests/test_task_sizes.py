@@ -8,9 +8,11 @@ from starloom import session
 from starloom.jobs import all_jobs
 from starloom.models import recommendations
 from starloom.plans.dataset import Dataset
+from starloom.plans.publishing import publish_gold_views
 from starloom.plans.schemas import SALES
 from starloom.session import session_with, sized_session
-from tests.compare import plan, rows
+from starloom.statements import statement
+from tests.compare import assert_matches_sql, plan, rows
 from tests.tables import sale, write_tables
 
 
@@ -49,3 +51,13 @@ def test_offers_are_listed_by_as_many_tasks_as_their_candidates_need(spark, tmp_
     assert f", {2 * len(bought)}), REPARTITION_BY_NUM" in plan(offers)
     new = {(buyer, f"P{n}") for buyer in range(23) for n in range(5)} - set(bought)
     assert sorted(rows(offers.select("sls_cust_id", "sls_prd_key")).elements()) == sorted(new)
+
+
+def test_sql_on_large_views_gets_more_tasks_and_may_use_the_callers_names(caller, odd_dir):
+    answer = publish_gold_views(caller, odd_dir)
+    assert shuffle_partitions(answer) > 2
+    assert assert_matches_sql(answer, statement("publish_gold_views"), odd_dir)
+    facts = caller.table("fact_sales").count()
+    caller.range(2).createTempView("twice")
+    doubled = publish_gold_views(caller, odd_dir, sql="SELECT * FROM fact_sales, twice")
+    assert doubled.count() == 2 * facts
