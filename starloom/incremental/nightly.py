@@ -116,7 +116,7 @@ def update_warehouse(
     """
     warehouse = Warehouse(spark, warehouse_dir)
     as_of = as_of or load_time(warehouse.silver.snapshot())
-    data, _ = open_feeds(spark, source_dir, warehouse.path, as_of)
+    data, warehouse = open_feeds(spark, source_dir, warehouse.path, as_of)
     source = Folder(spark, source_dir)
     delivered = {table: feed for table, feed in FEED_OF.items() if source.exists(f"{feed}.parquet")}
     if not delivered:

@@ -25,7 +25,8 @@ from pyspark.sql.types import StructType
 from starloom.functions.text import quoted
 from starloom.operators.conform import FAULT, conform_schema, schema_of
 from starloom.operators.frames import constant_rows, stack
-from starloom.operators.joins import with_keys, without_keys
+from starloom.operators.joins import planned_bytes, with_keys, without_keys
+from starloom.session import TASK_BYTES
 from starloom.sources.files import Folder
 from starloom.sources.scratch import scratch_path
 
@@ -71,6 +72,12 @@ def _part_at(uri: str, table: str) -> str:
     return path[path.rindex(f"/{table}/write=") + 1 :]
 
 
+def _in_order(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    # Sorting last by where a row came from lets the rows of one key span several tasks.
+    ordered = df.withColumn("_origin", F.spark_partition_id()).orderBy(*columns, "_origin")
+    return ordered.drop("_origin")
+
+
 @dataclass(frozen=True)
 class Table:
     """A manifest's entry for one table. Its parts are folders or files, relative to the layer."""
@@ -206,17 +213,20 @@ class Update(Snapshot):
         ``keys`` must cover ``rows``, and ``rows`` may bring new columns. Stored rows that match
         one of the ``deleted`` frames, in whatever columns it has, go as well.
 
-        Only the files that hold such rows are written anew. They come out in order of the key, so
-        that later changes to neighbouring keys touch few files too.
+        Only the files that hold such rows are written anew. New rows come out in order of the key,
+        so that later changes to neighbouring keys touch few files too. The rows that stay are
+        copied as they lie, without a shuffle, unless they are too few for files of their own.
         """
         table = self.tables[name] = self.tables.get(name, Table(schema_of(rows))).widened_for(rows)
         outdated = [keys, *deleted]
         touched = self._files_with(name, outdated)
         stored = self._scan(name, replace(table, parts=sorted(touched)))
-        merged = stack([reduce(without_keys, outdated, stored) if touched else stored, rows])
-        # Sorting last by where a row came from lets the rows of one key span several tasks.
-        order = [*table.partition_by, *keys.columns, "_origin"]
-        merged = merged.withColumn("_origin", F.spark_partition_id()).orderBy(*order)
+        kept = reduce(without_keys, outdated, stored) if touched else stored
+        order = [*table.partition_by, *keys.columns]
+        if touched and planned_bytes(stored) > TASK_BYTES:
+            merged = stack([kept, _in_order(rows, order)])
+        else:
+            merged = _in_order(stack([kept, rows]), order)
         merged = conform_schema(merged, table.schema)
         folder, written = self._write(name, merged, table.partition_by)
         if touched:

@@ -119,6 +119,31 @@ def test_a_change_costs_its_own_files_however_many_came_before(cluster_like, tmp
     assert not re.search("Join|Exchange|Union", plan(layer.read("t")))
 
 
+@pytest.mark.parametrize("partition_by", [[], ["part"]])
+def test_the_rows_that_stay_in_large_files_are_not_shuffled(
+    spark, warehouse, monkeypatch, partition_by
+):
+    write, plans = layers.Update._write, []
+
+    def watched(update, name, df, *arguments):
+        plans.append(plan(df))
+        return write(update, name, df, *arguments)
+
+    monkeypatch.setattr(layers, "TASK_BYTES", 10)
+    monkeypatch.setattr(layers.Update, "_write", watched)
+    stored = spark.range(100).selectExpr("nullif(id, 50) AS id", "int(id % 2) AS part")
+    changed = spark.range(0, 120, 10).selectExpr("id", "7 AS part", "'new' AS note")
+    with warehouse.silver.update() as update:
+        update.replace("t", stored, partition_by)
+        update.upsert("t", changed, changed.select("id"), spark.range(1, 2))
+    above_the_scan, _ = plans[-1].split("FileScan")
+    assert "Exchange" not in above_the_scan
+    expected = [(n, n % 2, None) for n in range(2, 100) if n % 10]
+    expected += [(None, 0, None), *((n, 7, "new") for n in range(0, 120, 10))]
+    assert_rows(warehouse.silver.read("t"), expected)
+    assert warehouse.silver.snapshot().row_count("t") == len(expected)
+
+
 def test_sql_and_compaction_see_an_amended_table_as_readers_do(spark, warehouse):
     gold = warehouse.gold
     with gold.update() as update:
