@@ -18,13 +18,13 @@ from starloom.incremental.feeds import open_feeds
 from starloom.incremental.sales import upsert_sales_orders
 from starloom.operators.conform import schema_of
 from starloom.operators.frames import stack
-from starloom.operators.joins import with_keys
+from starloom.operators.joins import lookup, with_keys
 from starloom.operators.versions import as_of_join, build_history, latest_per_key
 from starloom.plans.cleansing import CUSTOMER_STATE, cleanse_customer_values
 from starloom.plans.schemas import CUSTOMER_CHANGES, CUSTOMERS
 from starloom.session import run_together
 from starloom.sources.layers import Update, Warehouse
-from starloom.sources.scratch import staged
+from starloom.sources.scratch import materialize, staged
 
 HISTORY = "customer_history"
 
@@ -58,7 +58,11 @@ def merge_into_history(update: Update, changes: DataFrame) -> None:
 
 
 def with_customer_version(sales: DataFrame, history: DataFrame) -> DataFrame:
-    """Add the ``version_no`` that each line's customer had at the end of its order day, if any."""
+    """Add the ``version_no`` that each line's customer had at the end of its order day, if any.
+
+    Versions are found once for each customer and day. The lines look up only the days on which
+    the first version does not hold, so they are not shuffled unless those are many.
+    """
     versions = history.selectExpr(
         "cst_id AS sls_cust_id",
         "version_no",
@@ -66,10 +70,14 @@ def with_customer_version(sales: DataFrame, history: DataFrame) -> DataFrame:
         "date(valid_to) AS closing_day",
     )
     daily = latest_per_key(versions, ["sls_cust_id", "first_day"], ["version_no"])
-    joined = as_of_join(sales, daily, "sls_cust_id", "sls_order_dt", "first_day")
-    # A delete closes a version without opening another.
-    valid = "if(closing_day <= sls_order_dt, NULL, version_no) AS version_no"
-    return joined.selectExpr(*sales.columns, valid)
+    visit = ["sls_cust_id", "sls_order_dt"]
+    joined = as_of_join(sales.select(*visit).dropna().distinct(), daily, *visit, "first_day")
+    # A delete closes a version without opening another. 0 stands for no version.
+    valid = "coalesce(if(closing_day <= sls_order_dt, NULL, version_no), 0) AS version_no"
+    others = materialize(joined.selectExpr(*visit, valid).where("version_no != 1"), "versions")
+    is_known = F.isnotnull("sls_cust_id") & F.isnotnull("sls_order_dt")
+    version = F.when(is_known, F.expr("nullif(coalesce(version_no, 1), 0)"))
+    return lookup(sales, others, visit).select(*sales.columns, version.alias("version_no"))
 
 
 def customer_history(
