@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from itertools import accumulate, combinations, product
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.operators.frames import constant_rows
@@ -22,6 +22,12 @@ from starloom.sources.scratch import materialize
 # How many segments must agree, by the least number of texts in a block. More segments cost more
 # signatures per text but mask less of it, which keeps chance meetings rare in a crowded block.
 INTACT_SEGMENTS = {2: 0, 32: 1, 5_000: 3, 500_000: 6}
+# A block with this many texts is dealt out by signature. A smaller one stays in one task.
+CROWDED_BLOCK = 5_000
+TEXTS_PER_TASK = 50_000
+
+# Texts of one length find each other; one of the two meetings is enough.
+_ONE_WAY = "growth > 0 OR text < other"
 
 
 def _layouts(intact: int, edits: int) -> Iterator[dict[str, int]]:
@@ -58,31 +64,55 @@ def _signature(edits: int) -> Column:
     return F.xxhash64("mask", F.expr(base_length), *map(stretch, range(edits + 1)))
 
 
+def _signed(texts: DataFrame, edits: int) -> DataFrame:
+    """Each ``signature`` that a text looks up, and whether the text ``is_filed`` under it too."""
+    # The layouts depend on the edits alone: a few hundred rows for two.
+    layouts = F.broadcast(_layout_table(texts.sparkSession, edits))
+    moves = ["growth", *(f"shift_{part}" for part in range(edits + 1))]
+    is_filed = F.expr(" AND ".join(f"{move} = 0" for move in moves)).alias("is_filed")
+    return (
+        texts.withColumn("length", F.length("text"))
+        .join(layouts, "intact")
+        .select("block", "text", "growth", _signature(edits).alias("signature"), is_filed)
+    )
+
+
+def _meetings_in_place(texts: DataFrame, edits: int) -> DataFrame:
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    gathered = texts.repartition(max(texts.count() // TEXTS_PER_TASK, cores), "block")
+    filed = F.collect_set(F.when(F.col("is_filed"), F.col("text")))
+    return (
+        _signed(gathered, edits)
+        .withColumn("others", filed.over(Window.partitionBy("signature", "block")))
+        .withColumn("other", F.explode("others"))
+        .where(_ONE_WAY)
+        .select("block", "text", "other")
+    )
+
+
+def _meetings_by_signature(texts: DataFrame, edits: int) -> DataFrame:
+    signed = _signed(texts, edits)
+    filed = signed.where("is_filed").select("block", "signature", F.col("text").alias("other"))
+    met = spread_join(signed, filed, ["block", "signature"], where=F.expr(_ONE_WAY))
+    return met.select("block", "text", "other")
+
+
 def similar_texts(df: DataFrame, block: str, text: str, max_edits: int) -> DataFrame:
     """The pairs ``text_a`` < ``text_b`` of each ``block`` within ``max_edits``, with ``distance``.
 
     An edit inserts, deletes or replaces one character. Repeated texts are compared once.
+    A text has many signatures, so except in a crowded block they are made after the shuffle.
     """
     texts = df.select(F.col(block).alias("block"), F.col(text).alias("text")).dropna().distinct()
     reached = [F.when(F.count("*") >= size, intact) for size, intact in INTACT_SEGMENTS.items()]
-    blocks = texts.groupBy("block").agg(F.coalesce(*reversed(reached)).alias("intact")).dropna()
-    texts = materialize(spread_join(texts, blocks, ["block"]), "texts")
-
-    # The layouts depend on ``max_edits`` alone: a few hundred rows for two edits.
-    layouts = F.broadcast(_layout_table(df.sparkSession, max_edits))
-    signed = (
-        texts.withColumn("length", F.length("text"))
-        .join(layouts, "intact")
-        .withColumn("signature", _signature(max_edits))
-    )
-    moves = ["growth", *(f"shift_{part}" for part in range(max_edits + 1))]
-    filed = signed.where(" AND ".join(f"{move} = 0" for move in moves))
-    meetings = spread_join(
-        signed.select("block", "signature", "text", "growth"),
-        filed.select("block", "signature", F.col("text").alias("other")),
-        ["block", "signature"],
-        where=F.expr("growth > 0 OR text < other"),
+    blocks = texts.groupBy("block").agg(
+        F.coalesce(*reversed(reached)).alias("intact"),
+        (F.count("*") >= CROWDED_BLOCK).alias("is_crowded"),
     )
+    texts = materialize(spread_join(texts, blocks.dropna(), ["block"]), "texts")
+
+    meetings = _meetings_in_place(texts.where("NOT is_crowded"), max_edits)
+    meetings = meetings.union(_meetings_by_signature(texts.where("is_crowded"), max_edits))
     pairs = meetings.select(
         F.col("block").alias(block),
         F.least("text", "other").alias("text_a"),

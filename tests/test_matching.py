@@ -9,7 +9,7 @@ from random import Random
 import pytest
 
 from starloom.operators import baskets, graphs, similarity
-from tests.compare import assert_rows
+from tests.compare import assert_rows, plan
 
 
 def edit_distance(one, other):
@@ -68,6 +68,28 @@ def test_no_similar_pair_is_missed_at_any_signature_length(spark, monkeypatch, i
     assert_rows(similarity.similar_texts(df, "day", "name", 2), expected)
 
 
+def test_only_crowded_blocks_shuffle_their_signatures(cluster_like, monkeypatch):
+    monkeypatch.setattr(similarity, "CROWDED_BLOCK", 50)
+    in_place, plans = similarity._meetings_in_place, []
+
+    def watched(texts, edits):
+        assert_rows(texts.select("block").distinct(), [(5,), (40,)])
+        plans.append(plan(meetings := in_place(texts, edits)))
+        return meetings
+
+    monkeypatch.setattr(similarity, "_meetings_in_place", watched)
+    texts = [(size, f"name {n**3}") for size in (5, 40, 60) for n in range(size)]
+    expected = [
+        (block, one, other, distance)
+        for (block, one), (other_block, other) in combinations(sorted(texts), 2)
+        if block == other_block and (distance := edit_distance(one, other)) <= 2
+    ]
+    df = cluster_like.createDataFrame(texts, "day INT, name STRING")
+    assert_rows(similarity.similar_texts(df, "day", "name", 2), expected)
+    (shuffle,) = [line for line in plans[0].splitlines() if "Exchange hashpartitioning" in line]
+    assert "signature" not in shuffle
+
+
 def test_components_span_long_chains_and_large_stars(spark):
     chain = Random(2).sample(range(100, 400), 300)
     star = [(999, leaf) for leaf in range(500, 700)]
