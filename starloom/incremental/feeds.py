@@ -8,6 +8,7 @@ from datetime import datetime
 from pyspark.sql import SparkSession
 
 from starloom.plans.dataset import Dataset
+from starloom.session import sized_session
 from starloom.sources.layers import Warehouse
 
 
@@ -17,9 +18,10 @@ def open_feeds(
     """The feeds in ``source_dir``, and the warehouse that they are to update.
 
     Feeds follow on from the full extracts that the warehouse has loaded. Only if it has loaded
-    none must the source hold those too.
+    none must the source hold those too. Tasks are sized for the warehouse, however small the feeds.
     """
-    data = Dataset.open(spark, source_dir, as_of)
-    warehouse = Warehouse(data.spark, warehouse_dir)
+    target = Warehouse(spark, warehouse_dir)
+    data = Dataset.open(sized_session(spark, target.largest_table_bytes()), source_dir, as_of)
+    warehouse = Warehouse(data.spark, target.path)
     loaded = warehouse.bronze.snapshot()
     return (replace(data, bronze=loaded) if loaded.tables else data), warehouse

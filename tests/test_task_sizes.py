@@ -11,6 +11,7 @@ from starloom.plans.dataset import Dataset
 from starloom.plans.publishing import publish_gold_views
 from starloom.plans.schemas import SALES
 from starloom.session import session_with, sized_session
+from starloom.sources import layers
 from starloom.statements import statement
 from tests.compare import assert_matches_sql, plan, rows
 from tests.tables import sale, write_tables
@@ -61,3 +62,16 @@ def test_sql_on_large_views_gets_more_tasks_and_may_use_the_callers_names(caller
     caller.range(2).createTempView("twice")
     doubled = publish_gold_views(caller, odd_dir, sql="SELECT * FROM fact_sales, twice")
     assert doubled.count() == 2 * facts
+
+
+def test_a_small_feed_updates_a_large_fact_with_tasks_sized_for_the_fact(
+    caller, warehouse, odd_dir, empty_dir, monkeypatch
+):
+    monkeypatch.setattr(layers, "TASK_BYTES", 10)
+    monkeypatch.setattr(session, "TASK_BYTES", 2**20)
+    upsert = all_jobs()["upsert_fact_sales"]
+    facts = upsert(caller, odd_dir, warehouse.path).count()
+    monkeypatch.setattr(layers, "STORED_ROW_BYTES", 2**21 // facts)
+    fact = upsert(caller, empty_dir, warehouse.path)
+    assert shuffle_partitions(fact) > 2
+    assert assert_matches_sql(fact, statement("upsert_fact_sales"), odd_dir)
