@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from starloom import session
 from starloom.jobs import all_jobs
 from starloom.models import recommendations
+from starloom.operators.joins import lookup
 from starloom.plans.dataset import Dataset
 from starloom.plans.publishing import publish_gold_views
 from starloom.plans.schemas import SALES
@@ -75,3 +77,18 @@ def test_a_small_feed_updates_a_large_fact_with_tasks_sized_for_the_fact(
     fact = upsert(caller, empty_dir, warehouse.path)
     assert shuffle_partitions(fact) > 2
     assert assert_matches_sql(fact, statement("upsert_fact_sales"), odd_dir)
+
+
+def test_a_catch_all_customer_is_split_once_it_outgrows_a_task(caller, monkeypatch):
+    monkeypatch.setattr(session, "TASK_BYTES", 2**16)
+    caller.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    caller.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    sized = sized_session(caller, 2**20)
+    sales = sized.range(60_000, numPartitions=12).selectExpr(
+        "if(id % 3 = 0, 0, id) AS customer", "xxhash64(id) AS amount"
+    )
+    countries = sized.range(60_000).selectExpr("id AS customer", "id % 9 AS country")
+    tasks = lookup(sales, countries, ["customer"]).groupBy(F.spark_partition_id())
+    loads = tasks.agg(F.count("*").alias("rows"), F.max("amount"), F.max("country")).collect()
+    assert sum(task.rows for task in loads) == 60_000
+    assert max(task.rows for task in loads) < 10_000
