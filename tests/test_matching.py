@@ -112,3 +112,17 @@ def test_page_rank_follows_the_weights(spark):
     df = spark.createDataFrame(edges, "a STRING, b STRING, weight INT")
     found = graphs.page_rank(df, "a", "b", "weight", iterations=7)
     assert dict(found.select("node", "score").collect()) == pytest.approx(scores)
+
+
+def test_page_rank_never_gathers_the_scores(spark, monkeypatch):
+    pass_on, plans = graphs.pass_on, []
+
+    def watched(*arguments):
+        plans.append(plan(received := pass_on(*arguments)).partition("InMemoryTableScan")[0])
+        return received
+
+    monkeypatch.setattr(graphs, "pass_on", watched)
+    ring = spark.range(4).selectExpr("id AS a", "(id + 1) % 4 AS b", "1 AS weight")
+    found = graphs.page_rank(ring, "a", "b", "weight", iterations=2)
+    assert [row.score for row in found.collect()] == pytest.approx([0.25] * 4)
+    assert len(plans) == 2 and all("SortMergeJoin" in step for step in plans)
