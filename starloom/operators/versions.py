@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import spread_join
+from starloom.operators.joins import broadcast_if_small, spread_join
 from starloom.operators.ranks import top_per_key
 from starloom.operators.windows import earlier, hour_slices, later, with_running
 from starloom.sources.scratch import materialize
@@ -62,7 +62,8 @@ def as_of_join(df: DataFrame, versions: DataFrame, key: str, day: str, start: st
 
     ``versions`` holds at most one row per key and start day, so the calendar bounds a key's
     timeline. Long timelines are cut into pages, and a row first finds its page and then its
-    version, rather than trying every version of the key.
+    version, rather than trying every version of the key. Pages and versions are measured, and
+    ``df`` is shuffled only for those that are too many to broadcast.
     """
     by_start = Window.partitionBy(key).orderBy(start)
     page = F.floor((F.row_number().over(by_start) - 1) / VERSIONS_PER_PAGE)
@@ -82,9 +83,9 @@ def as_of_join(df: DataFrame, versions: DataFrame, key: str, day: str, start: st
         later_pages = later_versions.groupBy(key, "_page").agg(
             F.min(start).alias(start), F.max_by("_until", start).alias("_until")
         )
-        found = spread_join(df, later_pages, [key], "left", where=covers)
+        found = spread_join(df, broadcast_if_small(later_pages), [key], "left", where=covers)
         paged = found.drop(start, "_until").fillna({"_page": 0})
-    joined = spread_join(paged, timeline, [key, "_page"], "left", where=covers)
+    joined = spread_join(paged, broadcast_if_small(timeline), [key, "_page"], "left", where=covers)
     return joined.drop("_page", "_until")
 
 

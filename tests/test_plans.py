@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from starloom.jobs import all_jobs
-from starloom.operators import graphs
+from starloom.operators import graphs, versions
 from starloom.plans.dataset import Dataset
 from starloom.plans.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, SALES
 from starloom.plans.star import FLAT_COLUMNS
@@ -95,3 +95,11 @@ def test_the_flat_table_is_stored_tightly(spark, odd_dir, warehouse, tmp_path):
     all_jobs()["flat_sales"](spark, odd_dir, warehouse.path)
     files = [pq.read_metadata(file) for file in tmp_path.rglob("part-*.parquet")]
     assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}
+
+
+def test_versions_that_measure_little_spare_the_sales_any_shuffle(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(versions, "VERSIONS_PER_PAGE", 1)
+    session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"})
+    margins = all_jobs()["margin_at_order_date"](session, odd_dir)
+    assert plan(margins).count("BroadcastHashJoin") == 2 and "SortMergeJoin" not in plan(margins)
+    assert assert_matches_sql(margins, statement("margin_at_order_date"), odd_dir)
